@@ -1,0 +1,111 @@
+"""Applying corrections to stored tables: booking changes, guests' contact history and duplicate customers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymart.concurrency import side_by_side
+from staymart.functions.bookings import guest_key
+from staymart.functions.numbers import add_counts
+from staymart.model import BOOKING_COLUMNS, CUSTOMER, RESERVATION
+from staymart.operators.grouping import named, survivor
+from staymart.operators.joins import lookup
+from staymart.operators.timelines import dated_versions
+from staymart.plans.keys import stored_name_parts
+from staymart.plans.merges import INSERTED, KEPT, UPDATED
+from staymart.schema import Field, Table
+from staymart.sources.warehouse import Draft
+
+CUSTOMER_HISTORY = Table(
+    "customer_history",
+    (
+        Field("guest_ref", "bigint"),
+        Field("version_no", "bigint"),
+        Field("phone_number", "string"),
+        Field("country", "string"),
+        Field("valid_from", "timestamp"),
+        Field("valid_to", "timestamp"),
+    ),
+    key=("guest_ref", "version_no"),
+)
+
+CUSTOMER_REDIRECTS = Table(
+    "customer_redirects", (Field("dropped_id", "bigint"), Field("surviving_id", "bigint")), key=("dropped_id",)
+)
+
+REKEYED_RESERVATION = RESERVATION.with_lineage(Field("old_customer_id", "bigint"))
+
+
+def is_delete() -> Column:
+    return F.col("change_kind") == "delete"
+
+
+def latest_message(columns: Sequence[str]) -> Column:
+    """Aggregate to the ``columns`` of the message that happened last; delivery order and repeats do not matter."""
+    return F.max_by(F.struct(*columns), F.struct("changed_at", "message_id"))
+
+
+def apply_changes(staging: DataFrame, messages: DataFrame) -> DataFrame:
+    """Staging after each booking's latest message has replaced, created or deleted it, with each row's ``action``.
+
+    Staged rows meet only the keys of the changed bookings, so a modest batch does not shuffle staging.
+    """
+    messages = messages.withColumnRenamed("booking_ref", "src_row")
+    touched = messages.select("src_row").distinct()
+    replaced = staging.join(touched, "src_row", "semi").select("src_row", F.lit(UPDATED).alias("action"))
+    changed = (
+        messages.groupBy("src_row")
+        .agg(latest_message(["change_kind", *BOOKING_COLUMNS]).alias("latest"))
+        .select("src_row", "latest.*")
+        .where(~is_delete())
+        .join(replaced, "src_row", "left")
+        .fillna(INSERTED, "action")
+    )
+    return staging.join(touched, "src_row", "anti").withColumn("action", F.lit(KEPT)).unionByName(changed.drop("change_kind"))
+
+
+def contact_history(messages: DataFrame) -> DataFrame:
+    """Each guest's phone and country as dated versions. A guest is named by their first ``message_id``."""
+    key = guest_key()
+    states = (
+        messages.where(~is_delete())
+        .dropna(subset=["name", "email"])
+        .groupBy(*named(key), "changed_at")
+        .agg(
+            F.max_by(F.struct("phone_number", "country"), "message_id").alias("contact"),
+            F.min("message_id").alias("guest_ref"),
+        )
+    )
+    versions = dated_versions(states, list(key), "changed_at", "contact", "guest_ref", timedelta(hours=1))
+    return versions.select("guest_ref", "version_no", "contact.*", "valid_from", "valid_to")
+
+
+def customer_redirects(customers: DataFrame) -> DataFrame:
+    """For each customer stored more than once, the keys to drop and the one with the longest history to keep."""
+    key = stored_name_parts()
+    comparable = customers.dropna(subset=["c_first_name", "c_last_name"]).where(F.col("c_email") != "").withColumns(key)
+    best = survivor([CUSTOMER.id], add_counts("c_completed_book", "c_cancelled_book"), CUSTOMER.id)[CUSTOMER.id]
+    repeated = comparable.groupBy(*key).agg(best.alias("surviving_id"), F.count("*").alias("copies")).where("copies > 1")
+    return (
+        lookup(comparable, repeated, list(key), "inner")
+        .where(F.col(CUSTOMER.id) != F.col("surviving_id"))
+        .select(F.col(CUSTOMER.id).alias("dropped_id"), "surviving_id")
+    )
+
+
+def collapse_customers(draft: Draft, customers: DataFrame, reservations: DataFrame) -> None:
+    """Write the redirects, the customers that remain, and the fact pointing at them."""
+    draft.write(CUSTOMER_REDIRECTS, customer_redirects(customers))
+    redirects = draft.read(CUSTOMER_REDIRECTS).withColumnRenamed("dropped_id", CUSTOMER.id)
+    rekeyed = lookup(reservations, redirects, [CUSTOMER.id]).withColumns(
+        {"old_customer_id": F.col(CUSTOMER.id), CUSTOMER.id: F.coalesce("surviving_id", CUSTOMER.id)}
+    )
+    side_by_side(
+        draft.warehouse.spark,
+        lambda: draft.write(REKEYED_RESERVATION, rekeyed),
+        lambda: draft.write(CUSTOMER, customers.join(redirects, CUSTOMER.id, "anti")),
+    )

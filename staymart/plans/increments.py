@@ -1,0 +1,114 @@
+"""Loading a further staged batch into an existing warehouse.
+
+A batch has a name. Each step is committed together with a mark of that name, so a restarted load skips what
+is done, and loading a batch twice adds nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymart.concurrency import side_by_side
+from staymart.functions.bookings import arrival_date, parsed_guest_key, typed
+from staymart.functions.folding import match_key
+from staymart.model import CUSTOMER, MARKET_SEGMENT, RESERVATION, ROOM_TYPE, STAGING
+from staymart.operators.grouping import union_all
+from staymart.operators.joins import lookup
+from staymart.operators.numbering import assign_keys, highest_key
+from staymart.plans import merges
+from staymart.plans.build import audit
+from staymart.plans.dimensions import DIMENSIONS
+from staymart.plans.fact import reservation_rows, with_measures
+from staymart.plans.keys import as_foreign_key, customer_keys, key_map, resolve_keys, rooms_by_hotel_name
+from staymart.plans.members import ID_DIMENSIONS, ROOM_ROLES
+from staymart.schema import REASONS, Table
+from staymart.sources.warehouse import PUBLISHED, Draft, Snapshot, Warehouse
+
+
+def run_once(warehouse: Warehouse, mark: str, step: Callable[[Draft], None]) -> Snapshot:
+    """Run and commit a step, unless the warehouse already bears its mark."""
+    draft = warehouse.begin()
+    if mark not in draft.marks:
+        step(draft)
+        draft.marks[mark] = draft.version + 1
+        draft.commit()
+    return draft
+
+
+def adopt_tables(warehouse: Warehouse, stored: Mapping[Table, DataFrame]) -> Snapshot:
+    """Start a warehouse from copies of tables that were kept elsewhere, faults included."""
+
+    def copy(draft: Draft) -> None:
+        side_by_side(warehouse.spark, *(partial(draft.write, table, rows) for table, rows in stored.items()))
+
+    return run_once(warehouse, "adopted", copy)
+
+
+def load_batch(warehouse: Warehouse, staging: DataFrame, batch: str) -> Snapshot:
+    """Extend all nine dimensions with the batch's members, then append its bookings to the fact.
+
+    Faulty members are flagged, and faulty bookings are quarantined. Between the two commits the dimensions
+    merely have members that no reservation uses yet, so readers always see a consistent warehouse.
+    """
+    run_once(warehouse, f"{batch}:dimensions", partial(_extend_dimensions, staging=staging))
+    return run_once(warehouse, f"{batch}:reservations", partial(_extend_fact, staging=staging))
+
+
+def _extend_dimensions(draft: Draft, staging: DataFrame) -> None:
+    stored = {table: draft.read_or_empty(table) for table in (*DIMENSIONS, RESERVATION)}
+    merges.merge_dimensions(draft, staging, stored)
+
+
+def _extend_fact(draft: Draft, staging: DataFrame) -> None:
+    earlier = draft.read_built(RESERVATION).agg(F.count("*").alias("rows"), F.max(RESERVATION.id).alias("key")).first()
+    customers = customer_keys(draft.read_built(CUSTOMER))
+    rows = reservation_rows(draft, staging, customers, parsed_guest_key(), earlier.key or 0)
+    draft.write_checked(RESERVATION, rows, quarantine=True, append=True)
+    audit(draft, [RESERVATION], earlier.rows + staging.count())
+
+
+def summarise_batch(warehouse: Warehouse, batch: str) -> DataFrame:
+    """Per table, how many rows a loaded batch kept, updated, inserted and quarantined."""
+    version = warehouse.snapshot().marks[f"{batch}:reservations"]
+    before, after = warehouse.snapshot(version - 1), warehouse.snapshot(version)
+    actions = [merges.read_merged(after, table).select(F.lit(table.name).alias("table_name"), "action") for table in DIMENSIONS]
+    is_new = F.col(RESERVATION.id) > highest_key(before.read_built(RESERVATION).select(RESERVATION.id))
+    action = F.when(~is_new, merges.KEPT).when(F.col(PUBLISHED), merges.INSERTED).otherwise("quarantined")
+    reservations = after.read_built(RESERVATION).where(is_new | F.col(PUBLISHED))
+    actions.append(reservations.select(F.lit(RESERVATION.name).alias("table_name"), action.alias("action")))
+    outcomes = (merges.KEPT, merges.UPDATED, merges.INSERTED, "quarantined")
+    return union_all(actions).groupBy("table_name").agg(*(F.count_if(F.col("action") == name).alias(name) for name in outcomes))
+
+
+def append_bookings(
+    warehouse: Warehouse, staging: DataFrame, batch: str, hotels: DataFrame, rooms: DataFrame, segments: DataFrame
+) -> Snapshot:
+    """Append a batch to the fact without touching any dimension, continuing its keys without gaps in load order.
+
+    Segments and rooms are looked up in the given tables, and are null if unknown. Bookings that name no real
+    arrival date go to the staging quarantine and use up no key.
+    """
+
+    def append(draft: Draft) -> None:
+        dated = staging.where(arrival_date().isNotNull())
+        rows = resolve_keys(with_measures(dated), {MARKET_SEGMENT: segments})
+        rows = rows.withColumns({table.id: typed(source) for table, source in ID_DIMENSIONS.items()})
+        by_name = {name: F.col(name) for name in ("hotel_key", "member_key")}
+        known_rooms = key_map(rooms_by_hotel_name(rooms, hotels), ROOM_TYPE, by_name)
+        for role in ROOM_ROLES:
+            on = {"hotel_key": match_key("hotel"), "member_key": match_key(f"{role}_room_type")}
+            rows = lookup(rows, as_foreign_key(known_rooms, ROOM_TYPE, f"{role}_room_id"), on)
+
+        after = highest_key(draft.read_built(RESERVATION).select(RESERVATION.id))
+        undated = staging.where(arrival_date().isNull()).withColumn(REASONS, F.lit("arrival"))
+        side_by_side(
+            warehouse.spark,
+            lambda: draft.write(RESERVATION, assign_keys(rows, RESERVATION.id, ["src_row"], after, dated), append=True),
+            lambda: draft.write(STAGING.quarantine, undated, append=True),
+        )
+
+    return run_once(warehouse, f"{batch}:reservations", append)

@@ -1,0 +1,150 @@
+"""Merging a staged batch into stored dimensions. Stored rows keep their keys, and merging again adds nothing.
+
+Each merge returns the whole table with an ``action`` per row: inserted, updated or kept. New members are
+numbered from ``after + 1`` in the order of their bookings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymart.functions.bookings import claimed_history, parsed_guest_key
+from staymart.functions.folding import match_key
+from staymart.model import COUNTRY, CUSTOMER, HOTEL, MARKET_SEGMENT, ROOM_TYPE
+from staymart.operators.constraints import with_reasons
+from staymart.operators.grouping import named, pick_survivors
+from staymart.operators.joins import lookup
+from staymart.operators.numbering import assign_keys, highest_key
+from staymart.plans.customers import GUEST_COLUMNS, customer_columns
+from staymart.plans.dimensions import DIMENSIONS, for_each_dimension
+from staymart.plans.keys import customer_keys, room_keys, stored_name_parts, text_keys
+from staymart.plans.members import ID_DIMENSIONS, attributes, id_members, room_members, text_members
+from staymart.schema import Field, Table
+from staymart.sources.scratch import materialise
+from staymart.sources.warehouse import Draft, Snapshot
+
+ACTION = Field("action", "string")
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+
+# What a returning guest's latest batch changes in their stored record.
+_REFRESHED_CUSTOMER_COLUMNS = ("c_phone_no", "c_completed_book", "c_cancelled_book")
+
+
+def merge_dimensions(draft: Draft, staging: DataFrame, stored: Mapping[Table, DataFrame]) -> None:
+    """Write each dimension among the ``stored`` tables, extended with the members of the staged batch.
+
+    Room types need the hotels as well. Other stored tables, such as the fact, only tell which keys are taken.
+    """
+
+    def merge(table: Table, values: DataFrame) -> None:
+        write_merged(draft, table, _merged_members(draft, table, values, stored))
+
+    def merge_customers() -> None:
+        write_merged(draft, CUSTOMER, merge_guests(stored[CUSTOMER], staging, last_used_key(CUSTOMER, stored)))
+
+    for_each_dimension(staging, [table for table in DIMENSIONS if table in stored], merge, merge_customers)
+
+
+def _merged_members(draft: Draft, table: Table, values: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    if table in ID_DIMENSIONS:
+        return merge_id_members(stored[table], values, table)
+    after = last_used_key(table, stored)
+    if table == ROOM_TYPE:
+        return merge_rooms(stored[table], values, draft.read(HOTEL), after)
+    if table == MARKET_SEGMENT:
+        return merge_segments(stored[table], values, after)
+    return merge_text_members(stored[table], values, table, after)
+
+
+def last_used_key(table: Table, stored: Mapping[Table, DataFrame]) -> int:
+    """The highest key of ``table`` that is stored or merely pointed to. A new member must not adopt orphans."""
+    pointers = (
+        rows.select(field.name) for child, rows in stored.items() for field in child.fields if field.parent == table
+    )
+    return highest_key(stored[table].select(table.id), *pointers)
+
+
+def write_merged(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Replace a table with its merged rows, keeping each row's action and flagging rows that break a rule."""
+    draft.write_checked(table.with_lineage(ACTION), with_reasons(rows, table, draft.parents_of(table)), quarantine=False)
+
+
+def read_merged(tables: Snapshot, table: Table) -> DataFrame:
+    """A merged table with ``action``, and with ``stored_id``: the key if the row was there before the merge."""
+    rows = tables.read(table.with_lineage(ACTION), lineage=True)
+    return rows.withColumn("stored_id", F.when(F.col("action") != INSERTED, F.col(table.id)))
+
+
+def merge_text_members(stored: DataFrame, values: DataFrame, table: Table, after: int) -> DataFrame:
+    """Add the staged members of a text dimension that no stored row equals."""
+    new = lookup(text_members(values, table), text_keys(stored, table), {"member_key": F.col("value_key")}, "anti")
+    return _together(table, stored, assign_keys(new, table.id, ["src_row"], after))
+
+
+def merge_id_members(stored: DataFrame, values: DataFrame, table: Table) -> DataFrame:
+    """Add the staged ids that are not stored."""
+    return _together(table, stored, id_members(values, table).join(stored, table.id, "anti"))
+
+
+def merge_segments(stored: DataFrame, values: DataFrame, after: int) -> DataFrame:
+    """Add new market segments, then reset every segment's discount to the current one."""
+    discount = attributes(MARKET_SEGMENT)["ms_discount"]
+    return merge_text_members(stored, values, MARKET_SEGMENT, after).withColumns(
+        {
+            "ms_discount": discount,
+            "action": F.when(discount.eqNullSafe(F.col("ms_discount")), F.col("action")).otherwise(UPDATED),
+        }
+    )
+
+
+def merge_rooms(stored: DataFrame, values: DataFrame, hotels: DataFrame, after: int) -> DataFrame:
+    """Add the staged room codes that their hotel does not have yet. ``hotels`` must already be merged."""
+    staged = room_members(values, text_keys(hotels, HOTEL))
+    on = {"room_hotel_id": F.col("hotel_id"), "member_key": F.col("value_key")}
+    new = lookup(staged, room_keys(stored), on, "anti")
+    return _together(ROOM_TYPE, stored, assign_keys(new, ROOM_TYPE.id, ["src_row", "role"], after))
+
+
+def merge_guests(stored: DataFrame, staging: DataFrame, after: int) -> DataFrame:
+    """Upsert staged guests by first name, last name and email.
+
+    Every stored customer who matches takes the phone and history of the guest's surviving booking, whose
+    ``src_row`` is recorded. Bookings without a name or an email cannot be matched and give no guest.
+    """
+    key = parsed_guest_key()
+    bookings = staging.select("src_row", *GUEST_COLUMNS).dropna(subset=["name", "email"])
+    survivors = pick_survivors(bookings, key, claimed_history(), "src_row")
+    guests = materialise(survivors.select(*key, "src_row", *named(customer_columns())), "guests")
+
+    fresh = guests.select(*key, "src_row", F.struct(*_REFRESHED_CUSTOMER_COLUMNS).alias("fresh"))
+    old = F.struct(*_REFRESHED_CUSTOMER_COLUMNS)
+    refreshed = lookup(stored, fresh, stored_name_parts()).withColumns(
+        {column: F.coalesce("fresh", old)[column] for column in _REFRESHED_CUSTOMER_COLUMNS}
+        | {"action": F.when(F.col("fresh") != old, UPDATED).otherwise(KEPT)}
+    )
+    new = materialise(guests.join(customer_keys(stored), list(key), "anti"), "new-guests")
+    return _together(CUSTOMER, refreshed, assign_keys(new, CUSTOMER.id, ["src_row"], after))
+
+
+def merge_country_list(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give stored countries their listed names and add new codes. Codes that are no longer listed stay."""
+    code = {"code_key": match_key("country_id")}
+    names = listed.select(*named(code), F.struct("country_name").alias("listed"))
+    renamed = F.isnotnull("listed") & ~F.col("listed.country_name").eqNullSafe(F.col("country_name"))
+    refreshed = lookup(stored, names, code).withColumns(
+        {
+            "country_name": F.when(renamed, F.col("listed.country_name")).otherwise(F.col("country_name")),
+            "action": F.when(renamed, UPDATED).otherwise(KEPT),
+        }
+    )
+    return _together(COUNTRY, refreshed, lookup(listed, stored.select(*named(code)), code, "anti"))
+
+
+def _together(table: Table, stored: DataFrame, new: DataFrame) -> DataFrame:
+    if ACTION.name not in stored.columns:
+        stored = stored.withColumn(ACTION.name, F.lit(KEPT))
+    inserted = new.withColumn(ACTION.name, F.lit(INSERTED))
+    return table.conform(stored, ACTION.name).unionByName(table.conform(inserted, ACTION.name))
