@@ -42,6 +42,15 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def elapsed(start: str, end: str) -> Column:
+    """The microseconds from one timestamp to another. Interval arithmetic would follow the session's clock changes."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def shift_time(moment: Column | str, span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + microseconds(span))
+
+
 def floor_time(moment: Column | str, span: timedelta) -> Column:
     """The start of the UTC hour, day or other span that holds a timestamp, in any session time zone."""
     micros = F.unix_micros(moment)

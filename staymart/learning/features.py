@@ -1,0 +1,37 @@
+"""Features of a booking. They use only what is known when it is made, and accept any dirt."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymart.operators.grouping import named
+
+FEATURES = "features"
+
+
+def clamp(number: Column | str, low: int, high: int) -> Column:
+    """The number held within bounds, so that one absurd value cannot sway a model. Null stays null."""
+    return F.when(F.isnotnull(number), F.least(F.greatest(number, F.lit(low)), F.lit(high)))
+
+
+def annual_angle(day: Column | str) -> Column:
+    """A date's place in the year, in radians."""
+    return F.unix_date(day) * (2 * math.pi / 365.2425)
+
+
+def with_features(
+    rows: DataFrame, keep: list[Column | str], categories: Mapping[str, Column], numbers: Mapping[str, Column], slots: int
+) -> DataFrame:
+    """The ``keep`` columns and a sparse ``features`` vector of ``slots`` entries.
+
+    Categories are hashed, so no pass has to list them first and an unseen one is no error. Nulls add nothing.
+    """
+    inputs = {f"is_{name}": value.cast("string") for name, value in categories.items()}
+    inputs |= {f"of_{name}": value.cast("double") for name, value in numbers.items()}
+    hasher = FeatureHasher(numFeatures=slots, inputCols=list(inputs), outputCol=FEATURES)
+    return hasher.transform(rows.select(*keep, *named(inputs))).drop(*inputs)
