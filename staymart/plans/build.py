@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart.model import COUNTRY, RESERVATION, RESERVATION_ROOM, STAGING
 from staymart.operators.constraints import IntegrityError
-from staymart.operators.grouping import union_all
+from staymart.operators.grouping import union_all, with_placeholders
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder
 from staymart.plans.extract import extract
 from staymart.plans.fact import build_bridge, build_fact
