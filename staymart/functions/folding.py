@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode ranges whose accents are folded. Text in any other script is only put in lower case.
-_RANGES = (
+_FOLDED_RANGES = (
     (0x00A0, 0x024F),  # Latin
     (0x0300, 0x0362),  # combining accents
     (0x0370, 0x04FF),  # Greek and Cyrillic
@@ -34,45 +35,44 @@ _LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
 _SHORT_I = "й"
 
 
-def _without_marks(form: str, char: str) -> str:
-    return "".join(part for part in unicodedata.normalize(form, char) if unicodedata.category(part)[0] != "M")
+def match_key(text: Column | str) -> Column:
+    """A key that is equal for texts differing only in case, accents or composition. Null stays null."""
+    composed = F.replace(F.lower(text), F.lit(unicodedata.normalize("NFD", _SHORT_I)), F.lit(_SHORT_I))
+    folded = F.translate(composed, *_translation(_collation_base))
+    for ligature, letters in _LIGATURES.items():
+        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
+    return _unless_ascii(text, folded)
 
 
-def _collation_base(char: str) -> str:
-    category = unicodedata.category(char)
-    if category == "Cf":
-        return ""
-    base = _without_marks("NFKD", char).lower()
-    is_spacing_accent = base == " " and category != "Zs"
-    return char if is_spacing_accent or char == _SHORT_I else _VARIANTS.get(base, base)
+def unaccented_lower(text: Column | str) -> Column:
+    """The text in lower case without its combining marks. Unlike a match key, it keeps every letter."""
+    return _unless_ascii(text, F.regexp_replace(F.translate(F.lower(text), *_translation(_unaccented)), r"\p{M}", ""))
 
 
+def _unless_ascii(text: Column | str, folded: Column) -> Column:
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
+
+
+@cache
 def _translation(base_of: Callable[[str], str]) -> tuple[str, str]:
     """Arguments for ``translate``, which deletes the characters that come after the last replacement."""
-    chars = (chr(code) for first, last in _RANGES for code in range(first, last + 1))
+    chars = (chr(code) for first, last in _FOLDED_RANGES for code in range(first, last + 1))
     bases = {char: base_of(char) for char in chars if char == char.lower()}
-    replaced = {char: base for char, base in bases.items() if len(base) == 1 and base != char}
+    replaced = {char: base for char, base in bases.items() if base and base != char}
     deleted = [char for char, base in bases.items() if not base]
     return "".join([*replaced, *deleted]), "".join(replaced.values())
 
 
-_TO_COLLATION_BASE = _translation(_collation_base)
-_TO_UNACCENTED = _translation(lambda char: _without_marks("NFD", char) or char)
-
+def _unaccented(char: str, form: str = "NFD") -> str:
+    """The one character that remains of a decomposition without its marks, or '' for a mark."""
+    base = "".join(part for part in unicodedata.normalize(form, char) if unicodedata.category(part)[0] != "M")
+    return base if len(base) <= 1 else char
 
-def _unless_ascii(text: Column | str, folded: Column) -> Column:
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
-
-
-def match_key(text: Column | str) -> Column:
-    """A key that is equal for texts differing only in case, accents or composition. Null stays null."""
-    composed = F.replace(F.lower(text), F.lit(unicodedata.normalize("NFD", _SHORT_I)), F.lit(_SHORT_I))
-    folded = F.translate(composed, *_TO_COLLATION_BASE)
-    for ligature, letters in _LIGATURES.items():
-        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return _unless_ascii(text, folded)
 
-
-def unaccented_lower(text: Column | str) -> Column:
-    """The text in lower case without its combining marks. Unlike a match key, it keeps every letter."""
-    return _unless_ascii(text, F.regexp_replace(F.translate(F.lower(text), *_TO_UNACCENTED), r"\p{M}", ""))
+def _collation_base(char: str) -> str:
+    category = unicodedata.category(char)
+    if category == "Cf":
+        return ""
+    base = _unaccented(char, "NFKD").lower()
+    is_spacing_accent = base == " " and category != "Zs"
+    return char if is_spacing_accent or char == _SHORT_I else _VARIANTS.get(base, base)

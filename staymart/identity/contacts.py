@@ -31,18 +31,21 @@ def contact_clusters(staging: DataFrame) -> DataFrame:
         "contacts",
     )
     values = nodes.unpivot("node", list(contact), "kind", "value").where("value != ''")
-    shared = values.groupBy("kind", "value").agg(F.min("node").alias("a"), F.count("*").alias("holders")).where("holders > 1")
+    holders = values.groupBy("kind", "value").agg(F.min("node").alias("a"), F.count("*").alias("holders"))
+    shared = materialise(holders.where("holders > 1"), "shared-contacts")
     edges = lookup(values, shared, ["kind", "value"], "inner").selectExpr("a", "node AS b")
 
-    labelled = lookup(nodes, connected_components(edges), ["node"])
-    clusters = labelled.dropna(subset="component").groupBy("component").agg(
-        F.min("node").alias("first_row"), F.sum("bookings").alias("size")
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    clusters = (
+        labelled.dropna(subset="component")
+        .groupBy("component")
+        .agg(F.min("node").alias("first_row"), F.sum("bookings").alias("size"))
     )
-    clustered = lookup(labelled, materialise(clusters, "clusters"), ["component"]).select(
-        *contact, F.coalesce("first_row", "node").alias("first_row"), F.coalesce("size", "bookings").alias("size")
+    clustered = lookup(labelled, materialise(clusters, "clusters"), ["component"]).selectExpr(
+        *contact, "coalesce(first_row, node) AS first_row", "coalesce(size, bookings) AS size"
     )
-    return lookup(staging, materialise(clustered, "clustered-contacts"), contact).select(
-        "src_row", F.coalesce("first_row", "src_row").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_rows")
+    return lookup(staging, materialise(clustered, "clustered-contacts"), contact).selectExpr(
+        "src_row", "coalesce(first_row, src_row) AS cluster_id", "coalesce(size, 1) AS cluster_rows"
     )
 
 

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.concurrency import side_by_side
 from staymart.functions.folding import match_key
 from staymart.functions.text import digits
 from staymart.operators.joins import lookup
@@ -54,10 +55,13 @@ def link_guests(staging: DataFrame, customers: DataFrame, min_probability: float
     A guest is named by their first ``src_row``. ``agreed_on`` lists the fields that agree, and ``candidates``
     counts the customers who fit equally well; of those, ``customer_id`` is the lowest.
     """
-    guests = comparable_records(customer_members(staging), "first_seen.src_row")
-    stored = comparable_records(customers, "customer_id")
-    model = fit_link_model(count_patterns(guests, stored))
-    links = best_links(guests, stored, model, min_probability)
+    guests, stored = side_by_side(
+        staging.sparkSession,
+        lambda: comparable_records(customer_members(staging), "first_seen.src_row"),
+        lambda: comparable_records(customers, "customer_id"),
+    )
+    shared = shared_values(guests, stored)
+    links = best_links(guests, shared, fit_link_model(count_patterns(shared)), min_probability)
     return links.withColumnsRenamed({"record_id": "src_row", "linked_id": "customer_id"})
 
 
@@ -70,21 +74,25 @@ def comparable_records(customers: DataFrame, record_id: str) -> DataFrame:
         "card": digits("c_credit_last"),
         "country": match_key("country_id"),
     }
-    hashes = (F.when(cleaned[field] != "", F.xxhash64(cleaned[field])).alias(field) for field in FIELDS)
+    hashes = (F.when(cleaned[field] != "", F.xxhash64(F.lit(field), cleaned[field])).alias(field) for field in FIELDS)
     return materialise(customers.select(F.col(record_id).alias("record_id"), *hashes), "link-records")
 
 
-def count_patterns(left: DataFrame, right: DataFrame) -> list[int]:
-    """For each agreement pattern, how many of all the pairs of a left and a right record show exactly it."""
+def shared_values(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each ``value`` of a set of fields that both sides have, with its number of records on each side."""
     sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    agreeing = (
-        _projections(sides, _PATTERNS)
-        .groupBy("pattern", "value")
-        .agg((F.count_if("is_left").cast("decimal(19,0)") * F.count_if(~F.col("is_left"))).alias("pairs"))
-        .groupBy("pattern")
-        .agg(F.sum("pairs"))
+    counted = _projections(sides, _PATTERNS).groupBy("value").agg(
+        F.count_if("is_left").alias("seekers"),
+        F.count_if(~F.col("is_left")).alias("candidates"),
+        F.min(F.when(~F.col("is_left"), F.col("record_id"))).alias("linked_id"),
     )
-    at_least = dict(agreeing.collect())
+    return materialise(counted.where("seekers > 0 AND candidates > 0"), "shared-values")
+
+
+def count_patterns(shared: DataFrame) -> list[int]:
+    """For each agreement pattern, how many of all the pairs of a left and a right record show exactly it."""
+    pairs = F.col("seekers").cast("decimal(19,0)") * F.col("candidates")
+    at_least = dict(shared.groupBy(_pattern_of_value()).agg(F.sum(pairs)).collect())
     counts = [int(at_least.get(pattern, 0)) for pattern in _PATTERNS]
     for bit in range(len(FIELDS)):
         for pattern in _PATTERNS:
@@ -104,29 +112,28 @@ def fit_link_model(pattern_counts: Sequence[int]) -> LinkModel:
     for _ in range(_EM_STEPS):
         by_chance = agreement_rates(counts - same)
         # Agreeing never counts against a pair, which is what lets best_links search by sets of fields.
-        model = LinkModel((same.sum() + 0.5) / (counts.sum() + 1), np.maximum(agreement_rates(same), by_chance), by_chance)
+        if_same = np.maximum(agreement_rates(same), by_chance)
+        model = LinkModel((same.sum() + 0.5) / (counts.sum() + 1), if_same, by_chance)
         same = counts * model.probabilities()
     return model
 
 
-def best_links(left: DataFrame, right: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
+def best_links(left: DataFrame, shared: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
     """For each left record the likeliest right one, found as its likeliest set of fields that some record shares."""
     probabilities = model.probabilities()
     likely = sorted(
         (pattern for pattern in _PATTERNS[1:] if probabilities[pattern] >= min_probability),
         key=lambda pattern: (probabilities[pattern], pattern),
     )
-    offers = _projections(right, likely).groupBy("pattern", "value").agg(
-        F.min("record_id").alias("linked_id"), F.count("*").alias("candidates")
-    )
+    offers = shared.withColumn("pattern", _pattern_of_value()).where(F.col("pattern").isin(likely))
     strength = F.array_position(F.lit(likely).cast("array<int>"), F.col("pattern"))
     best = (
-        lookup(_projections(left, likely), materialise(offers, "link-offers"), ["pattern", "value"], "inner")
+        lookup(_projections(left, likely), offers, ["value"], "inner")
         .groupBy("record_id")
         .agg(*(F.max_by(column, strength).alias(column) for column in ("linked_id", "pattern", "candidates")))
     )
     names = [",".join(np.array(FIELDS)[agrees]) for agrees in _AGREES]
-    return left.select("record_id").join(best, "record_id", "left").select(
+    return left.join(best, "record_id", "left").select(
         "record_id",
         "linked_id",
         F.get(F.lit(probabilities.tolist()), "pattern").alias("match_probability"),
@@ -136,12 +143,15 @@ def best_links(left: DataFrame, right: DataFrame, model: LinkModel, min_probabil
 
 
 def _projections(records: DataFrame, patterns: Sequence[int]) -> DataFrame:
-    """Each record once per pattern whose fields it has, with the hash of those fields as ``value``."""
+    """Each record once per pattern whose fields it has. ``value`` is their hash, with the pattern as its low bits."""
 
     def projection(pattern: int) -> str:
         fields = np.array(FIELDS)[_AGREES[pattern]]
-        complete = " AND ".join(["true", *(f"{field} IS NOT NULL" for field in fields)])
-        return f"struct({pattern}, IF({complete}, xxhash64({', '.join(['0', *fields])}), NULL))"
+        return f"({' ^ '.join(['0L', *fields])}) & {-len(_PATTERNS)} | {pattern}"
+
+    values = f"CAST(array({', '.join(map(projection, patterns))}) AS array<bigint>)"
+    return records.selectExpr("*", f"explode({values}) AS value").dropna(subset="value")
+
 
-    listed = f"CAST(array({', '.join(map(projection, patterns))}) AS array<struct<pattern: int, value: bigint>>)"
-    return records.selectExpr("*", f"inline({listed})").dropna(subset="value")
+def _pattern_of_value() -> Column:
+    return F.pmod("value", F.lit(len(_PATTERNS))).cast("int")

@@ -5,15 +5,16 @@ Every step is an aggregate over weeks, so all hotels are fitted at once.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.learning.features import annual_angle
 from staymart.reports.stays import with_hotel
 
 _WEEKS_PER_YEAR = 52
+_RADIANS_PER_DAY = 2 * math.pi / 365.2425
 
 # The annual wave's first two harmonics. Each is damped as if this many evenly spread arrivals had been seen too,
 # so a hotel with little history gets a flat forecast and not a noisy one.
@@ -34,7 +35,7 @@ def forecast_weekly_arrivals(reservations: DataFrame, rooms: DataFrame, start: d
     def arrivals_in_last(span: Column | int) -> Column:
         return F.when(week.between(-span, -1), F.col("arrivals")).otherwise(0)
 
-    angle = annual_angle(F.date_add(F.lit(start), 7 * week + 3))
+    angle = F.unix_date(F.date_add(F.lit(start), 7 * week + 3)) * _RADIANS_PER_DAY
     waves = {
         f"{wave.__name__}_{harmonic}": (wave(harmonic * angle), damping)
         for harmonic, damping in _HARMONIC_DAMPING.items()
@@ -42,11 +43,13 @@ def forecast_weekly_arrivals(reservations: DataFrame, rooms: DataFrame, start: d
     }
     # Only whole years count towards the wave, or the seasons seen once more than the others would look busier.
     in_whole_years = arrivals_in_last(F.col("weeks_open") - F.col("weeks_open") % _WEEKS_PER_YEAR)
-    models = weekly.groupBy("hotel_id").agg(
-        (F.sum(arrivals_in_last(_WEEKS_PER_YEAR)) / F.least(F.max("weeks_open"), F.lit(_WEEKS_PER_YEAR))).alias("level"),
-        *((2 * F.sum(in_whole_years * wave) / (F.sum(in_whole_years) + damping)).alias(name) for name, (wave, damping) in waves.items()),
-        F.array(*(F.sum(F.when(week == ahead, F.col("arrivals")).otherwise(0)) for ahead in range(weeks))).alias("actuals"),
+    level = F.sum(arrivals_in_last(_WEEKS_PER_YEAR)) / F.least(F.max("weeks_open"), F.lit(_WEEKS_PER_YEAR))
+    amplitudes = (
+        (2 * F.sum(in_whole_years * wave) / (F.sum(in_whole_years) + damping)).alias(name)
+        for name, (wave, damping) in waves.items()
     )
+    actuals = F.array(*(F.sum(F.when(week == ahead, F.col("arrivals")).otherwise(0)) for ahead in range(weeks)))
+    models = weekly.groupBy("hotel_id").agg(level.alias("level"), *amplitudes, actuals.alias("actuals"))
     season = sum((F.col(name) * wave for name, (wave, _) in waves.items()), F.lit(1.0))
     return models.select("*", F.posexplode("actuals").alias("week", "actual_arrivals")).select(
         "hotel_id",

@@ -1,46 +1,48 @@
-"""How likely a booking is to be cancelled, by logistic regression."""
+"""How likely a booking is to be cancelled, from a scorecard of log odds."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.bookings import booked_nights, typed
 from staymart.functions.folding import match_key
-from staymart.learning.features import FEATURES, clamp, with_features
+from staymart.learning.scorecard import LABEL, Scorecard, fit_scorecard, log_band, with_features
 from staymart.sources.scratch import materialise
 
-_TEXT_CATEGORIES = ("hotel", "country", "market_segment", "distribution_channel", "deposit_type", "customer_type", "meal")
+_TEXTS = ("hotel", "country", "market_segment", "distribution_channel", "deposit_type", "customer_type")
+_COUNTS = ("lead_time", "adults", "required_car_parking_spaces", "total_of_special_requests")
 
 
-def _featurise(bookings: DataFrame, keep: Column | str) -> DataFrame:
-    """The outcome and whatever follows from it, such as the assigned room or later changes, are left out."""
-    categories = {column: match_key(column) for column in _TEXT_CATEGORIES} | {
-        "adults": clamp("adults", 0, 4),
-        "children": clamp(typed("children"), 0, 1),
-        "cancelled_before": clamp("previous_cancellations", 0, 2),
-        "stayed_before": clamp("previous_bookings_not_canceled", 0, 2),
-        "parking": clamp("required_car_parking_spaces", 0, 1),
-        "requests": clamp("total_of_special_requests", 0, 4),
-        "waited": clamp("days_in_waiting_list", 0, 1),
+def _features() -> dict[str, Column]:
+    """What is known when a booking is made. Its status, assigned room and later changes would give the outcome away."""
+    return {
+        **{column: match_key(column) for column in _TEXTS},
+        **{column: log_band(column, per_doubling=2) for column in _COUNTS},
+        "cancelled_before": F.col("previous_cancellations") > 0,
+        "stayed_before": F.col("previous_bookings_not_canceled") > 0,
+        "nights": log_band(booked_nights()),
+        "waited": F.col("days_in_waiting_list") > 0,
         "by_agent": typed("agent").isNotNull(),
-        "by_company": typed("company").isNotNull(),
     }
-    numbers = {"lead": F.log1p(clamp("lead_time", 0, 1000)), "nights": F.log1p(clamp(booked_nights(), 0, 60))}
-    return with_features(bookings, [keep], categories, numbers, slots=2**13)
 
 
-def cancellation_risk(history: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Learn from the ``history`` whose outcome is known, and give each of the ``bookings`` a ``cancel_probability``."""
-    label = (F.col("is_canceled") != 0).cast("double").alias("label")
-    examples = materialise(_featurise(history.dropna(subset="is_canceled"), label), "cancellation-examples")
-    total, cancelled = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def learn_cancellations(history: DataFrame) -> Scorecard:
+    """Learn the log odds of a cancellation from the bookings whose outcome is known."""
+    label = (F.col("is_canceled") != 0).cast("double").alias(LABEL)
+    examples = materialise(with_features(history.dropna(subset="is_canceled"), _features(), label), "examples")
+    total, cancelled = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     if cancelled in (0, total):
         # With only one outcome seen, nothing tells bookings apart.
-        return bookings.select("src_row", F.lit((cancelled + 1) / (total + 2)).alias("cancel_probability"))
+        return Scorecard(math.log((cancelled + 1) / (total - cancelled + 1)), {})
+    regression = LogisticRegression(regParam=30 / total, maxIter=20, tol=1e-4)
+    return fit_scorecard(examples, cancelled / total, regression, link=lambda share: F.log(share / (1 - share)))
+
 
-    model = LogisticRegression(featuresCol=FEATURES, regParam=30 / total, maxIter=30, tol=1e-4).fit(examples)
-    scored = model.transform(_featurise(bookings, "src_row"))
-    return scored.select("src_row", vector_to_array("probability")[1].alias("cancel_probability"))
+def cancellation_risk(bookings: DataFrame, model: Scorecard) -> DataFrame:
+    """Each booking's ``cancel_probability``."""
+    probability = 1 / (1 + F.exp(-model.score()))
+    return with_features(bookings, _features(), "src_row").select("src_row", probability.alias("cancel_probability"))

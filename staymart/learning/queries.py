@@ -15,13 +15,15 @@ from staymart.sources.inputs import Inputs, read_inputs
 def predict_cancellation(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
     """Learn from earlier arrivals how likely each booking from ``from_year`` on is to be cancelled."""
     staging, is_later = Inputs(spark, data_dir)[STAGING], F.col("arrival_date_year") >= from_year
-    return cancellations.cancellation_risk(staging.where(~is_later), staging.where(is_later))
+    model = cancellations.learn_cancellations(staging.where(~is_later))
+    return cancellations.cancellation_risk(staging.where(is_later), model)
 
 
 def predict_daily_rate(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
     """Learn the usual nightly rate from earlier arrivals, to fill missing rates and question later ones."""
     staging, is_later = Inputs(spark, data_dir)[STAGING], F.col("arrival_date_year") >= from_year
-    return rates.usual_rates(staging.where(~is_later), staging.where(is_later | F.isnull("adr")))
+    model = rates.learn_rates(staging.where(~is_later))
+    return rates.usual_rates(staging.where(is_later | F.isnull("adr")), model)
 
 
 def forecast_arrivals(spark: SparkSession, data_dir: str, start: date = date(2021, 10, 4)) -> DataFrame:

@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.bookings import typed
 from staymart.functions.folding import match_key
-from staymart.learning.features import FEATURES, clamp, with_features
+from staymart.learning.scorecard import LABEL, Scorecard, fit_scorecard, log_band, with_features
 from staymart.sources.scratch import materialise
 
 
-def _featurise(bookings: DataFrame, *keep: Column | str) -> DataFrame:
+def _features() -> dict[str, Column]:
     hotel, room, month = match_key("hotel"), match_key("reserved_room_type"), typed("arrival_date_month")
-    categories = {
+    return {
         "hotel": hotel,
         "month": month,
         "room": room,
-        "hotel_season": F.concat_ws("/", hotel, month),
-        "hotel_room": F.concat_ws("/", hotel, room),
+        "hotel_season": F.concat_ws("/", month, hotel),
+        "hotel_room": F.concat_ws("/", room, hotel),
         "segment": match_key("market_segment"),
         "meal": match_key("meal"),
-        "adults": clamp("adults", 0, 5),
-        "children": clamp(typed("children"), 0, 3),
+        "adults": log_band("adults", per_doubling=3),
+        "children": log_band(typed("children"), per_doubling=2),
+        "lead_time": log_band("lead_time"),
     }
-    return with_features(bookings, list(keep), categories, {"lead": F.log1p(clamp("lead_time", 0, 1000))}, slots=2**14)
-
 
-def usual_rates(history: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Learn from the paid rates in ``history``, and give each of the ``bookings`` its ``adr`` and ``predicted_adr``.
 
-    The regression is on the rate's logarithm, where a wild rate weighs little and no prediction can be negative.
-    """
-    examples = materialise(_featurise(history.where(F.col("adr") > 0), F.log("adr").alias("label")), "rate-examples")
-    total, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+def learn_rates(history: DataFrame) -> Scorecard:
+    """Learn the logarithm of the paid rates, on which a wild rate weighs little and no prediction is negative."""
+    label = F.log("adr").alias(LABEL)
+    examples = materialise(with_features(history.where(F.col("adr") > 0), _features(), label), "examples")
+    total, mean, lowest, highest = examples.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
     if lowest == highest:
-        only_rate = F.zeroifnull(F.exp(F.lit(lowest)))
-        return bookings.select("src_row", "adr", only_rate.alias("predicted_adr"))
+        return Scorecard(lowest if total else -math.inf, {})
+    return fit_scorecard(examples, mean, LinearRegression(regParam=1 / total, solver="normal"))
+
 
-    regression = LinearRegression(featuresCol=FEATURES, regParam=0.5 / total, standardization=False, maxIter=30, tol=1e-4)
-    scored = regression.fit(examples).transform(_featurise(bookings, "src_row", "adr"))
-    return scored.select("src_row", "adr", F.exp(clamp("prediction", lowest, highest)).alias("predicted_adr"))
+def usual_rates(bookings: DataFrame, model: Scorecard) -> DataFrame:
+    """Each booking's ``adr`` beside its ``predicted_adr``."""
+    described = with_features(bookings, _features(), "src_row", "adr")
+    return described.select("src_row", "adr", F.exp(model.score()).alias("predicted_adr"))

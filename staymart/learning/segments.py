@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
-from staymart.learning.features import FEATURES
 from staymart.reports.stays import is_stay, nights
 from staymart.sources.scratch import materialise
 
@@ -42,7 +41,7 @@ def segment_customers(reservations: DataFrame, segments: int = 5, attempts: int
     if not scaled:
         return habits.withColumn("cluster_no", F.lit(0))
 
-    points = habits.withColumn(FEATURES, array_to_vector(F.array(*scaled)))
+    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     runs = (KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no") for seed in range(attempts))
     models = side_by_side(points.sparkSession, *(partial(run.fit, points) for run in runs))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop(FEATURES)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

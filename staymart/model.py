@@ -126,6 +126,9 @@ HOTEL = Table(
     lineage=(SRC_ROW,),
 )
 
+# A booking has a room in each of these roles.
+ROOM_ROLES = ("reserved", "assigned")
+
 # A room code means something only within its hotel.
 ROOM_TYPE = Table(
     "room_type",

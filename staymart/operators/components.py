@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialise
 
+# Contraction stops at this many edges, 8 MB, where a further pass would cost more to schedule than to do.
+FINISHING_EDGES = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """For bigint edges ``a, b``, each linked ``node`` with its ``component``, which is named after one member.
 
     In every pass each node merges into its neighbour with the lowest hash. That removes a constant share of the
@@ -18,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels: list[DataFrame] = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edges.count() > finishing_edges:
         leaders = _choose_leaders(edges, seed=len(levels))
         levels.append(leaders)
         contracted = edges
@@ -27,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             contracted = renamed.drop(end).withColumnRenamed("component", end)
         edges = _simplified(contracted)
 
-    components = levels.pop() if levels else edges.toDF("node", "component")
+    components = materialise(_finish(edges), "components")
     for leaders in reversed(levels):
         merged = lookup(leaders, components.toDF("component", "final"), ["component"])
-        components = materialise(merged.select("node", F.coalesce("final", "component").alias("component")), "components")
+        components = materialise(merged.selectExpr("node", "coalesce(final, component) AS component"), "components")
     return components
 
 
@@ -45,3 +52,23 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     leader = F.min_by("offered", F.xxhash64("offered", F.lit(seed)))
     return materialise(offers.groupBy("node").agg(leader.alias("component")), "leaders")
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """Label the few edges that remain in one task, by hooking roots onto lower ones until no edge joins two."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

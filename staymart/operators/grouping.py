@@ -17,6 +17,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregate each column to its sum, under the same name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -32,7 +37,9 @@ def survivor(columns: Sequence[str], score: Column, position: str) -> Column:
     return F.min_by(F.struct(*columns), F.struct(score.isNull(), -score, position))
 
 
-def pick_survivors(rows: DataFrame, keys: Mapping[str, Column], score: Column, position: str, *also: Column) -> DataFrame:
+def pick_survivors(
+    rows: DataFrame, keys: Mapping[str, Column], score: Column, position: str, *also: Column
+) -> DataFrame:
     """Keep one whole row per key, as chosen by :func:`survivor`, with the key and any further aggregates."""
     best = survivor(rows.columns, score, position).alias("_survivor")
     return rows.groupBy(*named(keys)).agg(best, *also).select("*", "_survivor.*").drop("_survivor")

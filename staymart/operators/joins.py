@@ -7,19 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.staymart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+from staymart.operators.sizes import fits_broadcast
 
 # Any key beyond these holds under 0.5% of the rows, and is left to adaptive execution's skew handling.
 _MOST_SALTED_KEYS = 200
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the broadcast limit, by the size that Spark derives from its files."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

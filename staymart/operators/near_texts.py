@@ -23,7 +23,7 @@ _SHORT_TEXT = 40
 
 def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """Each two rows of a ``group`` whose ``text`` is at most two edits apart: ``<key>_a, <key>_b, distance``."""
-    rows = materialise(rows.select(F.col(group).alias("group"), F.col(text).alias("text"), F.col(key).alias("key")), "texts")
+    rows = materialise(rows.select(group, text, key).toDF("group", "text", "key"), "texts")
     sizes = rows.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
     length = F.length("text")
     signatures = (

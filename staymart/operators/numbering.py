@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -10,12 +11,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialise
 
 # A table of at most this many rows is not worth dividing.
-SINGLE_RANGE_ROWS = 20_000
+SINGLE_RANGE_ROWS = 10_000
 
+# These bound what is collected to plan the ranges: two million numbers, reached at 200 billion rows.
 _TARGET_RANGE_ROWS = 4_000_000
 _MOST_RANGES = 50_000
 _SAMPLES_PER_RANGE = 40
@@ -24,45 +27,20 @@ _SAMPLES_PER_RANGE = 40
 def assign_keys(
     rows: DataFrame, key: str, order: Sequence[str], after: int = 0, order_source: DataFrame | None = None
 ) -> DataFrame:
-    """Number the rows consecutively from ``after + 1``. See :func:`running_total` for the other arguments."""
-    return running_total(rows, key, order, F.lit(1), after, order_source)
+    """Number the rows consecutively from ``after + 1``, the same way however the input is partitioned.
 
+    The ``order`` columns must identify a row, and the first must be an integer that is never null. If it alone
+    already runs without gaps, the keys follow from it and no row is moved.
 
-def running_total(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[str],
-    weight: Column,
-    start: int = 0,
-    order_source: DataFrame | None = None,
-) -> DataFrame:
-    """Add the sum of ``start`` and the integer ``weight`` of all rows up to this one.
-
-    The ``order`` columns must identify a row, and the first must be numeric and never null. Its values are cut
-    into ranges of similar size; each task sums one range and adds the total of the ranges before it. The result
-    depends neither on the cuts nor on how the input is partitioned.
-
-    Planning the ranges takes three narrow reads of ``rows``, so pass a stored table, or name one as
-    ``order_source`` that has exactly the same order values and weights.
+    Planning takes up to three narrow reads of ``rows``, so pass a stored table, or name one as ``order_source``
+    that has exactly the same order values.
     """
     source = rows if order_source is None else order_source
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    cuts = _cuts(source, order[0])
-    if not cuts:
-        return rows.coalesce(1).withColumn(name, F.sum(weight).over(Window.orderBy(*order).rowsBetween(*so_far)) + start)
-
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_range")
-    totals = dict(ranges.transform(source).groupBy("_range").agg(F.sum(weight)).collect())
-    offsets = accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=start)
-    offset = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[F.col("_range")]
-    within_range = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(*so_far))
-    return (
-        ranges.transform(rows)
-        .withColumn("_range", F.col("_range").cast("int"))
-        .repartitionById(len(cuts) + 1, "_range")
-        .withColumn(name, within_range + offset)
-        .drop("_range")
-    )
+    position, *ties = order
+    row_count, lowest, highest = source.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if row_count and not ties and highest - lowest + 1 == row_count:
+        return rows.withColumn(key, F.col(position).cast("bigint") - lowest + (after + 1))
+    return _running_total(rows, key, order, F.lit(1), after, source, row_count)
 
 
 def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
@@ -72,28 +50,44 @@ def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """
     stored = materialise(rows, "ranked")
     ties = materialise(stored.groupBy((-F.col(measure)).alias("_negated")).count(), "rank-ties")
-    ranks = running_total(ties, "_through", ["_negated"], F.col("count")).select(
+    ranks = _running_total(ties, "_through", ["_negated"], F.col("count"), 0, ties, ties.count()).select(
         "_negated", (F.col("_through") - F.col("count") + 1).alias(name)
     )
     return lookup(stored, ranks, {"_negated": -F.col(measure)})
 
 
-def _cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values that divide a column into ranges of similar size, from a sample of bounded size."""
-    row_count = rows.count()
+def highest_key(*columns: DataFrame) -> int:
+    """The greatest value in any of the one-column frames, or 0 if they hold none."""
+    (highest,) = union_all(column.toDF("used") for column in columns).agg(F.max("used")).first()
+    return 0 if highest is None else highest
+
+
+def _running_total(
+    rows: DataFrame, name: str, order: Sequence[str], weight: Column, start: int, source: DataFrame, row_count: int
+) -> DataFrame:
+    """Add the sum of ``start`` and the integer ``weight`` of all rows up to this one.
+
+    The first order column is cut into ranges of similar size. Each task sums one range and adds the total of the
+    ranges before it, so the result does not depend on where the cuts fall.
+    """
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if row_count <= SINGLE_RANGE_ROWS:
-        return []
+        ranged, offset = rows.coalesce(1).withColumn("_range", F.spark_partition_id()), F.lit(start)
+    else:
+        cuts = _cuts(source, order[0], row_count)
+        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_range")
+        totals = dict(ranges.transform(source).groupBy("_range").agg(F.sum(weight)).collect())
+        offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=start))
+        offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]
+        ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+        ranged = ranged.repartitionById(len(offsets), "_range")
+    return ranged.withColumn(name, F.sum(weight).over(so_far) + offset).drop("_range")
+
+
+def _cuts(rows: DataFrame, column: str, row_count: int) -> list[float]:
+    """Values that divide a column into ranges of similar size, from a sample of bounded size."""
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / SINGLE_RANGE_ROWS))
     range_count = min(max(2, busy_cores, row_count // _TARGET_RANGE_ROWS), _MOST_RANGES)
-    fraction = min(1.0, range_count * _SAMPLES_PER_RANGE / row_count)
+    fraction = range_count * _SAMPLES_PER_RANGE / row_count
     sample = sorted(float(value) for (value,) in rows.select(column).sample(fraction, seed=1).collect())
     return sorted({sample[len(sample) * index // range_count] for index in range(1, range_count)})
-
-
-def highest_key(*columns: DataFrame) -> int:
-    """The greatest value in any of the one-column frames, or 0 if they hold none."""
-    first, *others = (column.toDF("used") for column in columns)
-    for other in others:
-        first = first.union(other)
-    highest = first.agg(F.max("used")).first()[0]
-    return 0 if highest is None else highest

@@ -1 +1 @@
-"""The warehouse loads: extract, dimensions, fact, publishing and incremental merges."""
+"""Building the warehouse: extract, dimensions, fact, checks and publishing."""

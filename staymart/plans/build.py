@@ -26,6 +26,8 @@ LOAD_AUDIT = Table(
     ),
 )
 
+DERIVED_TABLES = (*DIMENSIONS, RESERVATION, RESERVATION_ROOM)
+
 _ONE_ROW_PER_BOOKING = (RESERVATION.name, RESERVATION_ROOM.name)
 _BUILD_MARK = "build"
 
@@ -37,19 +39,23 @@ def audit(draft: Draft, tables: Collection[Table], bookings: int) -> None:
     """
 
     def keys_of(table: Table) -> DataFrame:
-        key = F.when(F.col(PUBLISHED), F.concat_ws(",", *table.key)) if table.key else F.lit(None)
-        return draft.read_built(table).select(F.lit(table.name).alias("table_name"), PUBLISHED, key.alias("key"))
-
-    counts = (
-        with_placeholders(union_all(map(keys_of, tables)), [{"table_name": table.name} for table in tables])
-        .groupBy("table_name")
+        key = table.fields[0]
+        number = f"xxhash64({key.name})" if key.type == "string" else key.name
+        return draft.read_built(table).selectExpr(f"'{table.name}' AS table_name", PUBLISHED, f"{number} AS key")
+
+    # Each block of 64 neighbouring keys travels as one bit mask, so counting the distinct ones shuffles little.
+    blocks = (
+        union_all(map(keys_of, tables))
+        .groupBy("table_name", F.shiftright("key", 6))
         .agg(
-            F.count(PUBLISHED).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(~F.col(PUBLISHED)).alias("quarantined"),
-            (F.count("key") - F.count_distinct("key")).alias("repeated_keys"),
+            F.expr("count(key) - bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS repeated_keys"),
         )
     )
-    draft.write(LOAD_AUDIT, counts)
+    totals = (F.zeroifnull(F.sum(column)).alias(column) for column in LOAD_AUDIT.columns[1:])
+    names = [{"table_name": table.name} for table in tables]
+    draft.write(LOAD_AUDIT, with_placeholders(blocks, names).groupBy("table_name").agg(*totals))
     for table in draft.read(LOAD_AUDIT).collect():
         if table.repeated_keys:
             raise IntegrityError(f"{table.table_name} repeats {table.repeated_keys} keys.")
@@ -63,26 +69,27 @@ def build_from_files(warehouse: Warehouse, bookings_path: str, countries_path: s
     Lines and rows that break a rule are quarantined with their reasons, as are the rows that depend on them,
     so the published tables satisfy every declared constraint.
     """
-    draft = warehouse.begin(replace=True)
-    extract(draft, bookings_path, countries_path)
-    staging = draft.read(STAGING)
-    DimensionBuilder(draft, quarantine=True).build(staging)
-    build_fact(draft, staging, quarantine=True)
-    build_bridge(draft)
-    audit(draft, (STAGING, COUNTRY, *DIMENSIONS, RESERVATION, RESERVATION_ROOM), staging.count())
-    draft.commit()
+    with warehouse.begin(replace=True) as draft:
+        extract(draft, bookings_path, countries_path)
+        staging = draft.read(STAGING)
+        DimensionBuilder(draft, quarantine=True).build(staging)
+        build_fact(draft, staging, quarantine=True)
+        build_bridge(draft)
+        audit(draft, (STAGING, COUNTRY, *DERIVED_TABLES), staging.count())
     return draft
 
 
-def build_from_staging(warehouse: Warehouse, staging: DataFrame, quarantine: bool = False, bridge: bool = False) -> Snapshot:
+def build_from_staging(
+    warehouse: Warehouse, staging: DataFrame, quarantine: bool = False, bridge: bool = False
+) -> Snapshot:
     """Rebuild the dimensions, the fact and optionally its bridge from staged bookings, in one commit."""
-    draft = warehouse.begin()
-    DimensionBuilder(draft, quarantine).build(staging)
-    build_fact(draft, staging, quarantine)
-    if bridge:
-        build_bridge(draft)
-    audit(draft, (RESERVATION, RESERVATION_ROOM) if bridge else (RESERVATION,), staging.count())
-    draft.commit()
+    with warehouse.begin() as draft:
+        draft.drop(*DERIVED_TABLES)
+        DimensionBuilder(draft, quarantine).build(staging)
+        build_fact(draft, staging, quarantine)
+        if bridge:
+            build_bridge(draft)
+        audit(draft, (RESERVATION, RESERVATION_ROOM) if bridge else (RESERVATION,), staging.count())
     return draft
 
 
@@ -93,7 +100,7 @@ def resume_build(warehouse: Warehouse, staging: DataFrame, build: str, dimension
     finished tables keep their keys. ``build`` names the input, which keeps two inputs from being mixed.
     """
     draft = warehouse.begin()
-    has_other_tables = _BUILD_MARK not in draft.marks and any(map(draft.has, (*DIMENSIONS, RESERVATION)))
+    has_other_tables = _BUILD_MARK not in draft.marks and any(map(draft.has, DERIVED_TABLES))
     if has_other_tables or draft.marks.setdefault(_BUILD_MARK, build) != build:
         raise ValueError(f"{warehouse.location} holds tables of another build than {build!r}.")
     DimensionBuilder(draft, commit_each=True).build(staging, [table for table in DIMENSIONS if not draft.has(table)])

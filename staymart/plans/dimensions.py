@@ -22,12 +22,13 @@ from staymart.plans.customers import customer_members
 from staymart.plans.keys import text_keys
 from staymart.plans.members import (
     ID_DIMENSIONS,
+    SCREENED_DIMENSIONS,
     TEXT_DIMENSIONS,
-    UNUSABLE_VALUES,
     id_members,
     room_members,
     staged_values,
     text_members,
+    unusable_table,
     unusable_values,
 )
 from staymart.schema import Table
@@ -43,11 +44,10 @@ def for_each_dimension(
     tables: Collection[Table],
     descriptive_job: Callable[[Table, DataFrame], None],
     customer_job: Callable[[], None],
-    *value_jobs: Callable[[DataFrame], None],
 ) -> None:
     """Run one job per dimension side by side, except that room types wait for their hotels.
 
-    The jobs of the descriptive dimensions, and any ``value_jobs``, share one scan for the staged values.
+    The jobs of the descriptive dimensions share one scan of staging, and are given the values that it found.
     """
     spark = staging.sparkSession
     descriptive = [table for table in tables if table != CUSTOMER]
@@ -61,7 +61,7 @@ def for_each_dimension(
                     descriptive_job(table, values)
 
         chains = [(HOTEL, ROOM_TYPE), *((table,) for table in descriptive if table not in (HOTEL, ROOM_TYPE))]
-        side_by_side(spark, *(partial(in_turn, *chain) for chain in chains), *(partial(job, values) for job in value_jobs))
+        side_by_side(spark, *(partial(in_turn, *chain) for chain in chains))
 
     side_by_side(spark, *([run_descriptive] if descriptive else []), *([customer_job] if CUSTOMER in tables else []))
 
@@ -86,16 +86,15 @@ class DimensionBuilder:
         """
 
         def build_descriptive(table: Table, values: DataFrame) -> None:
+            if table in SCREENED_DIMENSIONS:
+                self.draft.write(unusable_table(table), unusable_values(values, table))
             self._write(table, self._numbered_members(values, table))
 
         def build_customers() -> None:
             customers = materialise(customer_members(staging), "customers")
             self._write(CUSTOMER, assign_keys(customers, CUSTOMER.id, ["src_row"]))
 
-        def report(values: DataFrame) -> None:
-            self.draft.write(UNUSABLE_VALUES, unusable_values(values))
-
-        for_each_dimension(staging, tables, build_descriptive, build_customers, report)
+        for_each_dimension(staging, tables, build_descriptive, build_customers)
 
     def _numbered_members(self, values: DataFrame, table: Table) -> DataFrame:
         if table in ID_DIMENSIONS:

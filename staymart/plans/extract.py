@@ -9,6 +9,7 @@ from staymart.concurrency import side_by_side
 from staymart.functions.folding import match_key
 from staymart.model import BOOKING_FIELDS, COUNTRY, STAGING
 from staymart.operators.grouping import union_all
+from staymart.operators.numbering import highest_key
 from staymart.schema import Field, Table
 from staymart.sources.csv import HEADER, MALFORMED, UNFIT, number_lines, parse_lines, read_lines
 from staymart.sources.warehouse import Draft, Snapshot
@@ -27,7 +28,7 @@ COUNTRY_FILE_FIELDS = (
 
 def rejected_lines(table: Table) -> Table:
     """The companion table of lines that could not be loaded into ``table``."""
-    texts = (Field(name, "string") for name in ("line", "reason", "detail"))
+    texts = (Field(name, "string") for name in ("line", "reason", "unfit_field"))
     return Table(f"{table.name}_rejected_lines", (Field("file_name", "string"), Field("line_no", "bigint"), *texts))
 
 
@@ -52,15 +53,20 @@ def load_bookings(draft: Draft, lines: DataFrame, after: int | None = None) -> N
     _write_lines(draft, STAGING, parse_lines(numbered, BOOKING_FIELDS), append=after is not None)
 
 
+def last_staged_row(tables: Snapshot) -> int:
+    return highest_key(tables.read_or_empty(STAGING).select("src_row"))
+
+
 def load_countries(draft: Draft, lines: DataFrame, into: Table = COUNTRY) -> None:
     """Load a country list, keyed by its three-letter codes. Of several lines with one code, the first counts."""
     parsed = parse_lines(number_lines(lines), COUNTRY_FILE_FIELDS)
-    has_code = F.length("alpha3").eqNullSafe(COUNTRY["country_id"].length)
+    reason = F.col("reason")
+    lacks_code = reason.isNull() & ~F.length("alpha3").eqNullSafe(COUNTRY["country_id"].length)
     same_code = Window.partitionBy("reason", match_key("alpha3")).orderBy("src_row")
     countries = (
-        parsed.withColumn("detail", F.when(F.isnull("reason") & ~has_code, "alpha3").otherwise(F.col("detail")))
-        .withColumn("reason", F.coalesce("reason", F.when(~has_code, UNFIT)))
-        .withColumn("reason", F.coalesce("reason", F.when(F.row_number().over(same_code) > 1, DUPLICATE)))
+        parsed.withColumn("unfit_field", F.coalesce("unfit_field", F.when(lacks_code, "alpha3")))
+        .withColumn("reason", F.coalesce(reason, F.when(lacks_code, UNFIT)))
+        .withColumn("reason", F.coalesce(reason, F.when(F.row_number().over(same_code) > 1, DUPLICATE)))
         .withColumnsRenamed({"alpha3": "country_id", "country": "country_name"})
     )
     _write_lines(draft, into, countries)
@@ -68,7 +74,7 @@ def load_countries(draft: Draft, lines: DataFrame, into: Table = COUNTRY) -> Non
 
 def _write_lines(draft: Draft, table: Table, parsed: DataFrame, append: bool = False) -> None:
     reason = F.col("reason")
-    rows = table.conform(parsed, "line_no", "line", "reason", "detail")
+    rows = table.conform(parsed, "line_no", "line", "reason", "unfit_field")
     draft.write_split(
         rows.withColumn("line", F.when(reason.isNotNull(), F.col("line"))),
         F.when(reason.isNull(), LOADED).when(reason == HEADER, HEADER).otherwise("rejected"),

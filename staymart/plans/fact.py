@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staymart.functions.bookings import arrival_date, booked_nights, guest_key, typed
 from staymart.functions.dates import shift_date
 from staymart.model import CUSTOMER, RESERVATION, RESERVATION_ROOM, ROOM_TYPE
+from staymart.operators.codegen import codegen_break
 from staymart.operators.constraints import orphan_fault, with_reasons
 from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
@@ -61,13 +62,13 @@ def reservation_rows(
     keys are resolved first, so rows are narrow by the time that the customer join may shuffle them.
     """
     dimensions = {table: draft.read_built(table) for table in DESCRIPTIVE_DIMENSIONS}
-    described = resolve_keys(with_measures(staging), dimensions)
+    described = resolve_keys(codegen_break(with_measures(staging)), dimensions)
     rows = lookup(described, as_foreign_key(customer_keys, CUSTOMER, CUSTOMER.id), guest, key_source=staging)
 
     foreign_keys = [field.name for field in RESERVATION.fields if field.parent is not None]
     faults = {orphan_fault(column): ~F.col(published_flag(column)) for column in foreign_keys}
     faults |= {f"{column}:type": F.col(f"{column}_given") & F.isnull(column) for column in CONVERTED}
-    numbered = assign_keys(rows, RESERVATION.id, ["src_row"], after, order_source=staging)
+    numbered = assign_keys(codegen_break(rows), RESERVATION.id, ["src_row"], after, order_source=staging)
     return RESERVATION.conform(with_reasons(numbered, RESERVATION, more_faults=faults), REASONS)
 
 
@@ -81,15 +82,16 @@ def build_fact(draft: Draft, staging: DataFrame, quarantine: bool = False) -> No
     draft.write_checked(RESERVATION, reservation_rows(draft, staging, customer_keys, guest_key()), quarantine)
 
 
-def build_bridge(draft: Draft) -> None:
-    """Write each reservation's rooms. Links that lack part of their key, or a published parent, are quarantined."""
-    links = draft.read_built(RESERVATION).select(
-        "src_row",
-        "reservation_id",
-        F.col("reserved_room_id").alias("reserved_room"),
-        F.col("assigned_room_id").alias("assigned_room"),
-        PUBLISHED,
+def build_bridge(draft: Draft, after: int | None = None) -> None:
+    """Write each reservation's rooms or, given the last key that is already linked as ``after``, add the later ones.
+
+    Links that lack part of their key, or a published parent, are quarantined.
+    """
+    links = draft.read_built(RESERVATION).selectExpr(
+        "src_row", "reservation_id", "reserved_room_id AS reserved_room", "assigned_room_id AS assigned_room", PUBLISHED
     )
+    if after is not None:
+        links = links.where(F.col(RESERVATION.id) > after)
     unpublished = {orphan_fault(RESERVATION.id): ~F.col(PUBLISHED)}
     checked = with_reasons(links, RESERVATION_ROOM, {ROOM_TYPE: draft.read(ROOM_TYPE)}, unpublished)
-    draft.write_checked(RESERVATION_ROOM, checked, quarantine=True)
+    draft.write_checked(RESERVATION_ROOM, checked, quarantine=True, append=after is not None)

@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from staymart.functions.bookings import name_parts_key, typed
 from staymart.functions.folding import match_key
-from staymart.model import CUSTOMER, ROOM_TYPE
+from staymart.model import CUSTOMER, ROOM_ROLES, ROOM_TYPE
+from staymart.operators.codegen import codegen_break
 from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
-from staymart.plans.members import ID_DIMENSIONS, ROOM_ROLES, TEXT_DIMENSIONS
+from staymart.operators.sizes import gathered_if_tiny
+from staymart.plans.members import ID_DIMENSIONS, TEXT_DIMENSIONS
 from staymart.schema import Table
 from staymart.sources.warehouse import PUBLISHED
 
 
 def key_map(members: DataFrame, table: Table, match_on: Mapping[str, Column]) -> DataFrame:
     """The table's key per match key. A ``published`` flag comes along, which saves checking the key later."""
-    flag = [F.min_by(PUBLISHED, table.id).alias(PUBLISHED)] if PUBLISHED in members.columns else []
-    return members.groupBy(*named(match_on)).agg(F.min(table.id).alias(table.id), *flag)
+    equal_members = gathered_if_tiny(members).groupBy(*named(match_on))
+    if PUBLISHED not in members.columns:
+        return equal_members.agg(F.min(table.id).alias(table.id))
+    published_first = F.expr(f"coalesce(min({table.id}) FILTER (WHERE {PUBLISHED}), min({table.id}))")
+    return equal_members.agg(published_first.alias(table.id), F.bool_or(PUBLISHED).alias(PUBLISHED))
 
 
 def text_keys(members: DataFrame, table: Table) -> DataFrame:
@@ -73,6 +78,7 @@ def resolve_keys(bookings: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
         if table in dimensions:
             keys = as_foreign_key(text_keys(dimensions[table], table), table, table.id)
             bookings = lookup(bookings, keys, {"member_key": match_key(source)})
+    bookings = codegen_break(bookings)
     for table, source in ID_DIMENSIONS.items():
         if table in dimensions:
             keys = as_foreign_key(key_map(dimensions[table], table, {"member_id": F.col(table.id)}), table, table.id)

@@ -20,11 +20,13 @@ from staymart.model import (
     HOTEL,
     MARKET_SEGMENT,
     MEAL,
+    ROOM_ROLES,
     ROOM_TYPE,
     SRC_ROW,
 )
 from staymart.operators.grouping import first_spellings
 from staymart.operators.joins import lookup
+from staymart.operators.sizes import gathered_if_tiny
 from staymart.rules import AGENT_CODE_PREFIX, AGENT_CODE_WIDTH, MEAL_PLANS, SEGMENT_DISCOUNTS
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
@@ -41,21 +43,13 @@ TEXT_DIMENSIONS = {
 # Dimensions keyed by an id that a staging column holds as text.
 ID_DIMENSIONS = {AGENT: "agent", COMPANY: "company"}
 
+SOURCE_COLUMNS = {table: source for table, (source, _) in TEXT_DIMENSIONS.items()} | ID_DIMENSIONS
+
 # A booking may go without these, and then says 'Undefined'. It needs a member of the other text dimensions.
 OPTIONAL_DIMENSIONS = (MARKET_SEGMENT, DISTRIBUTION_CHANNEL, MEAL)
 
-ROOM_ROLES = ("reserved", "assigned")
-
-UNUSABLE_VALUES = Table(
-    "unusable_values",
-    (
-        Field("dimension", "string"),
-        Field("value", "string"),
-        SRC_ROW,
-        Field("row_count", "bigint"),
-        Field("reason", "string"),
-    ),
-)
+# Dimensions for which a staged value can be unusable: a text that is needed but missing, or an id that is no number.
+SCREENED_DIMENSIONS = (CUSTOMER_TYPE, HOTEL, *ID_DIMENSIONS)
 
 
 def staged_values(staging: DataFrame, dimensions: Collection[Table]) -> DataFrame:
@@ -67,12 +61,12 @@ def staged_values(staging: DataFrame, dimensions: Collection[Table]) -> DataFram
     def candidate(table: Table, column: str, hotel: str = "CAST(NULL AS string)", role: int = 0) -> str:
         return f"struct('{table.name}' AS dimension, {column} AS value, {hotel} AS hotel, {role} AS role)"
 
-    sources = {table: source for table, (source, _) in TEXT_DIMENSIONS.items()} | ID_DIMENSIONS
-    candidates = [candidate(table, source) for table, source in sources.items() if table in dimensions]
+    candidates = [candidate(table, source) for table, source in SOURCE_COLUMNS.items() if table in dimensions]
     if ROOM_TYPE in dimensions:
         candidates += [candidate(ROOM_TYPE, f"{role}_room_type", "hotel", at) for at, role in enumerate(ROOM_ROLES)]
     values = staging.selectExpr("src_row", f"inline(array({', '.join(candidates)}))")
-    return materialise(first_spellings(values, ["value", "hotel"], ["dimension"], ["src_row", "role"]), "values")
+    distinct = first_spellings(values, ["value", "hotel"], ["dimension"], ["src_row", "role"])
+    return gathered_if_tiny(materialise(distinct, "values"))
 
 
 def text_members(values: DataFrame, table: Table) -> DataFrame:
@@ -98,8 +92,8 @@ def id_members(values: DataFrame, table: Table) -> DataFrame:
 def room_members(values: DataFrame, hotel_keys: DataFrame) -> DataFrame:
     """Each room code per hotel, tied to the hotel's key but not yet numbered, with its ``value_key``."""
     rooms = _of(values, ROOM_TYPE).where(F.isnotnull("value"))
-    return lookup(rooms, hotel_keys, {"member_key": F.col("hotel_key")}, "inner").select(
-        "src_row", "role", "value_key", F.col("value").alias("room_code"), "hotel_id", F.col("hotel").alias("staged_hotel")
+    return lookup(rooms, hotel_keys, {"member_key": F.col("hotel_key")}, "inner").selectExpr(
+        "src_row", "role", "value_key", "value AS room_code", "hotel_id", "hotel AS staged_hotel"
     )
 
 
@@ -110,20 +104,25 @@ def attributes(table: Table) -> dict[str, Column]:
     if table == MEAL:
         costs = {code: cost for code, (cost, _) in MEAL_PLANS.items()}
         descriptions = {code: description for code, (_, description) in MEAL_PLANS.items()}
-        return {"meal_cost": decode("meal_code", costs, Decimal("0.00")), "meal_descr": decode("meal_code", descriptions, "")}
+        return {
+            "meal_cost": decode("meal_code", costs, Decimal("0.00")),
+            "meal_descr": decode("meal_code", descriptions, ""),
+        }
     if table == AGENT:
         return {"agent_code": format_code("agent_id", AGENT_CODE_PREFIX, AGENT_CODE_WIDTH)}
     return {}
 
 
-def unusable_values(values: DataFrame) -> DataFrame:
-    """Staged values that should have given a member but cannot: missing texts, and ids that are no number."""
-    needed = [table.name for table in TEXT_DIMENSIONS if table not in OPTIONAL_DIMENSIONS]
-    is_missing = F.col("dimension").isin(needed) & F.isnull("value")
-    is_id = F.col("dimension").isin([table.name for table in ID_DIMENSIONS])
-    is_no_number = is_id & ~is_blank("value") & rounded_integer("value", "bigint").isNull()
-    reason = F.when(is_missing, "missing").when(is_no_number, "not_a_number")
-    return values.withColumn("reason", reason).where(F.isnotnull("reason"))
+def unusable_table(table: Table) -> Table:
+    """The companion table of staged values that gave no member of a dimension, with their first booking."""
+    return Table(f"{table.name}_unusable_values", (Field("value", "string"), SRC_ROW, Field("row_count", "bigint")))
+
+
+def unusable_values(values: DataFrame, table: Table) -> DataFrame:
+    """The staged values that should have given a member of a screened dimension, but cannot."""
+    if table in ID_DIMENSIONS:
+        return _of(values, table).where(~is_blank("value") & rounded_integer("value", "bigint").isNull())
+    return _of(values, table).where(F.isnull("value"))
 
 
 def _of(values: DataFrame, table: Table) -> DataFrame:

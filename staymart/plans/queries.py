@@ -1,4 +1,4 @@
-"""The loads as entry points over a data folder.
+"""The full loads as entry points over a data folder.
 
 Each runs a load into the warehouse at ``location``, by default a new one in the shared folder, and returns its
 outcome as read back from the stored tables.
@@ -6,18 +6,14 @@ outcome as read back from the stored tables.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staymart import model
 from staymart.concurrency import side_by_side
-from staymart.model import COUNTRY, CUSTOMER, HOTEL, MARKET_SEGMENT, RESERVATION, ROOM_TYPE, STAGING
+from staymart.model import COUNTRY, CUSTOMER, HOTEL, RESERVATION, ROOM_TYPE, STAGING
 from staymart.operators.joins import lookup
-from staymart.plans import build, changes, extract, increments, merges, publish, views
+from staymart.plans import build, extract, publish, views
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder, list_members
-from staymart.plans.members import staged_values
 from staymart.schema import Table
 from staymart.sources.archive import restore_booking_files, restore_country_file
 from staymart.sources.csv import read_lines
@@ -28,13 +24,6 @@ from staymart.sources.warehouse import Snapshot, Warehouse
 _TERMS = "deposit_type guest_babies guest_adults is_cancelled days_waiting_list booking_changes special_req adr"
 BOOKING_TERMS = Table("booking_terms", (model.SRC_ROW, *(RESERVATION[name] for name in _TERMS.split())))
 
-# A newer country list, as loaded before it is merged.
-COUNTRY_LIST = replace(COUNTRY, name="country_list")
-
-
-def _restore_files(inputs: Inputs) -> list[str]:
-    return side_by_side(inputs.spark, lambda: restore_booking_files(inputs), lambda: restore_country_file(inputs))
-
 
 def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the whole load from CSV exports to a checked warehouse, and count the rows built for each table."""
@@ -44,50 +33,33 @@ def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
 
 def extract_staging(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load all booking and country files, and say for each file what became of its lines."""
-    draft = Warehouse(spark, location).begin()
-    extract.extract(draft, *_restore_files(Inputs(spark, data_dir)))
-    draft.commit()
+    with Warehouse(spark, location).begin() as draft:
+        extract.extract(draft, *_restore_files(Inputs(spark, data_dir)))
     return extract.line_accounts(draft)
 
 
 def load_staging_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the booking files by position into the typed staging table, setting unreadable lines aside."""
-    draft = Warehouse(spark, location).begin()
-    extract.load_bookings(draft, read_lines(spark.read, restore_booking_files(Inputs(spark, data_dir))))
-    draft.commit()
+    """Turn the booking files into the typed staging table, keeping each unreadable line with its reason."""
+    with Warehouse(spark, location).begin() as draft:
+        extract.load_bookings(draft, read_lines(spark.read, restore_booking_files(Inputs(spark, data_dir))))
     return draft.read(STAGING, lineage=True).select("src_row", "file_name", *model.BOOKING_COLUMNS)
 
 
 def load_country_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the country list into a table of names keyed by three-letter code."""
-    draft = Warehouse(spark, location).begin()
-    extract.load_countries(draft, read_lines(spark.read, restore_country_file(Inputs(spark, data_dir))))
-    draft.commit()
+    with Warehouse(spark, location).begin() as draft:
+        extract.load_countries(draft, read_lines(spark.read, restore_country_file(Inputs(spark, data_dir))))
     return draft.read(COUNTRY)
 
 
-def _build_dimensions(spark: SparkSession, data_dir: str, location: str | None, *tables: Table) -> Snapshot:
-    inputs = Inputs(spark, data_dir)
-    draft = Warehouse(spark, location).begin()
-    if CUSTOMER in tables:
-        draft.write(COUNTRY, inputs[COUNTRY])
-    DimensionBuilder(draft).build(inputs[STAGING], tables)
-    draft.commit()
-    return draft
-
-
-def _dimension(spark: SparkSession, data_dir: str, location: str | None, table: Table) -> DataFrame:
-    return _build_dimensions(spark, data_dir, location, table).read(table)
-
-
 def transform_dimensions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build and store all nine dimensions from staging, parents first, and list their members."""
+    """Derive the nine dimensions in two scans of staging, and list every member with its key."""
     return list_members(_build_dimensions(spark, data_dir, location, *DIMENSIONS))
 
 
 def dim_market_segment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the market segments other than 'Undefined', each with its discount."""
-    return _dimension(spark, data_dir, location, MARKET_SEGMENT)
+    return _dimension(spark, data_dir, location, model.MARKET_SEGMENT)
 
 
 def dim_distribution_channel(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -96,7 +68,7 @@ def dim_distribution_channel(spark: SparkSession, data_dir: str, location: str |
 
 
 def dim_agent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the travel agents from ids held as text, each with a display code."""
+    """Build the travel agents, keyed by the number that the export writes as text, each with a display code."""
     return _dimension(spark, data_dir, location, model.AGENT)
 
 
@@ -116,7 +88,7 @@ def dim_hotel(spark: SparkSession, data_dir: str, location: str | None = None) -
 
 
 def dim_company(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the companies from ids held as text, keeping the source id as key."""
+    """Build the companies, of which the export tells nothing but a number. That number is the key."""
     return _dimension(spark, data_dir, location, model.COMPANY)
 
 
@@ -140,13 +112,13 @@ def fact_reservation(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def bridge_reservation_room(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the warehouse with the bridge that links each reservation to its reserved and assigned room."""
+    """Build the warehouse with its room bridge, and show which reservations were moved to another room type."""
     tables = build.build_from_staging(Warehouse(spark, location), Inputs(spark, data_dir)[STAGING], bridge=True)
     return views.room_links(tables)
 
 
 def read_back_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the warehouse, then follow the fact's keys to the flat view that reporting tools use."""
+    """Build the warehouse, then read each reservation back with names and codes in place of its keys."""
     warehouse = Warehouse(spark, location)
     build.build_from_staging(warehouse, Inputs(spark, data_dir)[STAGING])
     rooms = ("hotel_name", "reserved_room_code", "assigned_room_code")
@@ -163,7 +135,7 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str, location: str | N
 
 
 def publish_checked_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish each stored table entirely or not at all, by its declared constraints, and report which passed."""
+    """Check the stored tables against their declarations, and publish only those that are wholly sound."""
     candidates = Inputs(spark, data_dir).stored()
     trusted = {COUNTRY: candidates.pop(COUNTRY)}
     tables = publish.publish_sound_tables(Warehouse(spark, location), candidates, trusted)
@@ -181,89 +153,25 @@ def write_with_defaults(spark: SparkSession, data_dir: str, location: str | None
         "total_of_special_requests AS special_req",
         "adr",
     )
-    draft = Warehouse(spark, location).begin()
-    publish.insert(draft, BOOKING_TERMS, terms)
-    draft.commit()
+    with Warehouse(spark, location).begin() as draft:
+        draft.drop(BOOKING_TERMS)
+        publish.insert(draft, BOOKING_TERMS, terms)
     return draft.read(BOOKING_TERMS)
 
 
-def load_increment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load staging into the stored warehouse, restartably, and count what each table kept, changed and gained."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    increments.adopt_tables(warehouse, inputs.stored())
-    increments.load_batch(warehouse, inputs[STAGING], inputs.path(STAGING))
-    return increments.summarise_batch(warehouse, inputs.path(STAGING))
+def _restore_files(inputs: Inputs) -> list[str]:
+    return side_by_side(inputs.spark, lambda: restore_booking_files(inputs), lambda: restore_country_file(inputs))
 
 
-def _merge_dimensions(spark: SparkSession, data_dir: str, location: str | None, *tables: Table) -> Snapshot:
-    inputs, draft = Inputs(spark, data_dir), Warehouse(spark, location).begin()
-    merges.merge_dimensions(draft, inputs[STAGING], {table: inputs[table] for table in tables})
-    draft.commit()
+def _build_dimensions(spark: SparkSession, data_dir: str, location: str | None, *tables: Table) -> Snapshot:
+    inputs = Inputs(spark, data_dir)
+    with Warehouse(spark, location).begin() as draft:
+        draft.drop(*tables)
+        if CUSTOMER in tables:
+            draft.write(COUNTRY, inputs[COUNTRY])
+        DimensionBuilder(draft).build(inputs[STAGING], tables)
     return draft
 
 
-def merge_market_segments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Add newly staged segments to the stored ones, keeping their keys, and reset every discount."""
-    tables = _merge_dimensions(spark, data_dir, location, MARKET_SEGMENT)
-    return merges.read_merged(tables, MARKET_SEGMENT).select("ms_id", "stored_id", "ms_name", "ms_discount", "action")
-
-
-def merge_countries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Upsert a newer country list into the country table, keeping codes that it no longer has."""
-    inputs, draft = Inputs(spark, data_dir), Warehouse(spark, location).begin()
-    extract.load_countries(draft, read_lines(spark.read, restore_country_file(inputs)), into=COUNTRY_LIST)
-    merges.write_merged(draft, COUNTRY, merges.merge_country_list(inputs[COUNTRY], draft.read(COUNTRY_LIST)))
-    draft.commit()
-    return merges.read_merged(draft, COUNTRY).select(*COUNTRY.columns, "action")
-
-
-def merge_room_types(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Add newly staged hotels and then their room types to the stored ones, keeping all existing keys."""
-    tables = _merge_dimensions(spark, data_dir, location, HOTEL, ROOM_TYPE)
-    return lookup(merges.read_merged(tables, ROOM_TYPE), tables.read(HOTEL), [HOTEL.id]).select(
-        "room_id", F.col("stored_id").alias("stored_room_id"), "room_code", "hotel_id", "hotel_name"
-    )
-
-
-def merge_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Upsert staged guests into the stored customers by cleaned name and email, keeping existing keys."""
-    return merges.read_merged(_merge_dimensions(spark, data_dir, location, CUSTOMER), CUSTOMER).select(
-        "customer_id", "stored_id", "src_row", "c_phone_no", "c_completed_book", "c_cancelled_book"
-    )
-
-
-def append_reservations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Append staged bookings to a copy of the stored fact, continuing its keys without gaps in load order."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    increments.adopt_tables(warehouse, {RESERVATION: inputs[RESERVATION]})
-    tables = increments.append_bookings(
-        warehouse, inputs[STAGING], inputs.path(STAGING), inputs[HOTEL], inputs[ROOM_TYPE], inputs[MARKET_SEGMENT]
-    )
-    return tables.read(RESERVATION, lineage=True).select(
-        "reservation_id", "src_row", "ms_id", "reserved_room_id", "arrival_date", "adr"
-    )
-
-
-def apply_booking_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the change feed into staging with inserts, updates and deletes, whatever its delivery order."""
-    inputs, draft = Inputs(spark, data_dir), Warehouse(spark, location).begin()
-    merged = STAGING.with_lineage(merges.ACTION)
-    draft.write(merged, changes.apply_changes(inputs[STAGING], inputs[model.BOOKING_FEED]))
-    draft.commit()
-    return draft.read(merged, lineage=True).select(F.col("src_row").alias("booking_ref"), "action", *model.BOOKING_COLUMNS)
-
-
-def customer_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep each guest's phone and country as dated versions, which the single customer record discards."""
-    draft = Warehouse(spark, location).begin()
-    draft.write(changes.CUSTOMER_HISTORY, changes.contact_history(Inputs(spark, data_dir)[model.BOOKING_FEED]))
-    draft.commit()
-    return draft.read(changes.CUSTOMER_HISTORY)
-
-
-def collapse_duplicate_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge customers stored more than once, and point their reservations at the surviving record."""
-    inputs, draft = Inputs(spark, data_dir), Warehouse(spark, location).begin()
-    changes.collapse_customers(draft, inputs[CUSTOMER], inputs[RESERVATION])
-    draft.commit()
-    return draft.read(changes.REKEYED_RESERVATION, lineage=True).select("reservation_id", "old_customer_id", "customer_id")
+def _dimension(spark: SparkSession, data_dir: str, location: str | None, table: Table) -> DataFrame:
+    return _build_dimensions(spark, data_dir, location, table).read(table)

@@ -13,7 +13,8 @@ bookings AS (
         lower(strip_accents(assigned_room_type)) AS assigned_key,
         lower(strip_accents(country)) AS country_key,
         -- The titles that may open a name, and the suffixes that may close it.
-        regexp_extract(name, '(?i)^(?:(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Dr\.?|Prof\.?|Sir|Madam)\s+)?([^ ]*)', 1) AS first_name,
+        regexp_extract(name, '(?i)^(?:(?:Mr\.?|Mrs\.?|Ms\.?|Miss|Dr\.?|Prof\.?|Sir|Madam)\s+)?([^ ]*)', 1)
+            AS first_name,
         regexp_extract(name, '(?i)([^ ]*?)(?:\s+(?:Jr\.?|Sr\.?|II|III|IV|MD|PhD|DVM|DDS|Esq\.))?$', 1) AS last_name,
         lower(strip_accents(first_name)) AS first_key,
         lower(strip_accents(last_name)) AS last_key,

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
-from staymart.model import CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, ROOM_TYPE
+from staymart.model import CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE
 from staymart.operators.joins import lookup
-from staymart.plans.members import ROOM_ROLES, TEXT_DIMENSIONS
+from staymart.plans.members import TEXT_DIMENSIONS
 from staymart.sources.warehouse import Snapshot
 
 
-def flat_reservations(tables: Snapshot) -> DataFrame:
-    """Every reservation with its hotel, room codes, segment, channel, meal, customer type and contact details."""
-    fact = tables.read(RESERVATION, lineage=True)
-    flat = lookup(fact, tables.read(CUSTOMER).select(CUSTOMER.id, "c_email", "c_phone_no"), [CUSTOMER.id])
+def flat_reservations(tables: Snapshot, of_customer: Sequence[str] = ("c_email", "c_phone_no")) -> DataFrame:
+    """Every reservation with its hotel, room codes, segment, channel, meal, type and some columns of its customer."""
+    customers = tables.read(CUSTOMER, lineage=True).select(CUSTOMER.id, *of_customer)
+    flat = lookup(tables.read(RESERVATION, lineage=True), customers, [CUSTOMER.id])
 
     rooms = tables.read(ROOM_TYPE)
     reserved = rooms.selectExpr("room_id AS reserved_room_id", "room_code AS reserved_room_code", "hotel_id")

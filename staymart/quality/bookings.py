@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.bookings import claimed_history, guest_key, parsed_names, repaired_country
 from staymart.functions.folding import match_key
 from staymart.functions.text import last_digits, trimmed_tail, word_count
+from staymart.model import ROOM_ROLES
 from staymart.operators.grouping import first_spellings, named
 from staymart.operators.joins import lookup
 
 
-def _as_first_seen(columns: Sequence[str]):
-    return F.min_by(F.struct(*columns), "src_row").alias("first")
-
-
 def hotels_per_room_code(staging: DataFrame) -> DataFrame:
     """In which hotels does each room code occur? A code is listed twice if reserved and assigned rooms disagree."""
     codes = F.posexplode(F.array("reserved_room_type", "assigned_room_type")).alias("role", "room_type")
@@ -28,14 +25,19 @@ def hotels_per_room_code(staging: DataFrame) -> DataFrame:
         F.min_by("hotel", "src_row").over(Window.partitionBy("hotel_key")).alias("hotel"),
     )
     alphabetical = F.expr("listagg(hotel, ',') WITHIN GROUP (ORDER BY hotel COLLATE UNICODE_CI_AI, hotel)")
-    profiles = spelled.groupBy("role", "room_type").agg(F.count("hotel").alias("hotel_count"), alphabetical.alias("hotels"))
-    return profiles.drop("role").distinct()
+    return (
+        spelled.groupBy("role", "room_type")
+        .agg(F.count("hotel").alias("hotel_count"), alphabetical.alias("hotels"))
+        .drop("role")
+        .distinct()
+    )
 
 
 def unknown_countries(staging: DataFrame, countries: DataFrame) -> DataFrame:
     """Which staged country codes does the country table lack, and which of them does the repair rule settle?"""
     known = countries.select(match_key("country_id").alias("known_key")).distinct()
-    unknown = lookup(first_spellings(staging.dropna(subset="country"), ["country"]), known, {"known_key": F.col("country_key")}, "anti")
+    staged = first_spellings(staging.dropna(subset="country"), ["country"])
+    unknown = lookup(staged, known, {"known_key": F.col("country_key")}, "anti")
     repaired = unknown.withColumn("repaired", repaired_country())
     return lookup(repaired, known.withColumn("found", F.lit(True)), {"known_key": match_key("repaired")}).select(
         "country", "row_count", "repaired", (F.isnotnull("repaired") & F.isnull("found")).alias("still_unknown")
@@ -49,12 +51,17 @@ def long_names(staging: DataFrame, max_words: int = 2) -> DataFrame:
 
 
 def shared_names(staging: DataFrame) -> DataFrame:
-    """How often does each repeated first and last name occur, without titles and suffixes? Commonest first."""
+    """How often does each repeated first and last name occur, without titles and suffixes? Commonest first.
+
+    Whole names are counted first, so each is parsed once however many bookings bear it.
+    """
     names = parsed_names()
     return (
-        staging.withColumns(names)
+        staging.groupBy("name")
+        .agg(F.min("src_row").alias("src_row"), F.count("*").alias("bookings"))
+        .withColumns(names)
         .groupBy(*(match_key(part).alias(f"{part}_key") for part in names))
-        .agg(_as_first_seen(list(names)), F.count("*").alias("occurrences"))
+        .agg(_as_first_seen(list(names)), F.sum("bookings").alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select("first.*", "occurrences")
         .orderBy(F.desc("occurrences"))
@@ -91,13 +98,17 @@ def card_tails(staging: DataFrame) -> DataFrame:
 
 
 def multi_room_arrivals(staging: DataFrame) -> DataFrame:
-    """Which guests hold several room types for one arrival day, as that day is written?"""
+    """Which guests hold several room types for one arrival day, as that day is written?
+
+    A set of codes is no larger than the room dimension, however many bookings it sums up. Two distinct counts
+    would instead shuffle every booking five times.
+    """
     year, month, day = "arrival_date_year", "arrival_date_month", "arrival_date_day_of_month"
-    counts = {
-        f"distinct_{role}_types": F.count_distinct(match_key(f"{role}_room_type")) for role in ("reserved", "assigned")
-    }
+    codes = {f"{role}_key": match_key(f"{role}_room_type") for role in ROOM_ROLES}
+    counts = {f"distinct_{role}_types": F.size(F.collect_set(f"{role}_key")).cast("bigint") for role in ROOM_ROLES}
     return (
-        staging.groupBy(*named(guest_key()), year, match_key(month).alias("month_key"), day)
+        staging.withColumns(codes)
+        .groupBy(*named(guest_key()), year, match_key(month).alias("month_key"), day)
         .agg(_as_first_seen(["name", "email", year, month, day]), *named(counts))
         .where(F.greatest(*counts) > 1)
         .select("first.*", *counts)
@@ -105,10 +116,22 @@ def multi_room_arrivals(staging: DataFrame) -> DataFrame:
 
 
 def exact_copies(rows: DataFrame, position: str = "src_row") -> DataFrame:
-    """Which rows were exported more than once, identical in everything but their position?"""
+    """Which rows were exported more than once, identical in everything but their position?
+
+    Rows are compared by the SHA-256 digest of their JSON form, so 32 bytes are shuffled in place of each row.
+    """
+    content = F.to_json(F.array(*(F.col(column).cast("string") for column in rows.columns if column != position)))
     return (
-        rows.groupBy(*(column for column in rows.columns if column != position))
-        .agg(F.min(position).alias(f"first_{position}"), F.max(position).alias(f"last_{position}"), F.count("*").alias("copies"))
+        rows.groupBy(F.unhex(F.sha2(content, 256)).alias("digest"))
+        .agg(
+            F.min(position).alias(f"first_{position}"),
+            F.max(position).alias(f"last_{position}"),
+            F.count("*").alias("copies"),
+        )
         .where(F.col("copies") > 1)
-        .select(f"first_{position}", f"last_{position}", "copies")
+        .drop("digest")
     )
+
+
+def _as_first_seen(columns: Sequence[str]) -> Column:
+    return F.min_by(F.struct(*columns), "src_row").alias("first")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.folding import match_key
@@ -55,9 +55,12 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(columns, 2))
     keys = rows.select(*(match_key(column).alias(column) for column in columns))
     cells = ", ".join(f"{index}, `{a}`, `{b}`" for index, (a, b) in enumerate(pairs))
-    together = keys.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)").dropna().groupBy("pair", "a", "b").count()
     per_value = (
-        together.selectExpr("stack(2, 2 * pair, a, 2 * pair + 1, b) AS (direction, value)", "count")
+        keys.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
+        .dropna()
+        .groupBy("pair", "a", "b")
+        .count()
+        .selectExpr("stack(2, 2 * pair, a, 2 * pair + 1, b) AS (direction, value)", "count")
         .groupBy("direction", "value")
         .agg((F.sum("count") - F.max("count")).alias("strays"))
     )
@@ -75,10 +78,32 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def drift(baseline: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each text column's values in a ``batch`` are from those in a ``baseline``. Null is a value.
+
+    ``distance`` is the share of the batch that would have to change for the two to be distributed alike,
+    from 0 to 1, and null if either has no rows. ``new_values`` are those that the baseline never has.
+    """
+    sides = baseline.select(*columns, F.lit(False).alias("is_new")).union(batch.select(*columns, F.lit(True)))
+    old, new = F.col("baseline_rows"), F.col("batch_rows")
+    gap = F.abs(F.try_divide(old, F.lit(baseline.count())) - F.try_divide(new, F.lit(batch.count())))
+    return (
+        sides.unpivot("is_new", list(columns), "column_name", "value")
+        .groupBy("column_name", match_key("value"))
+        .agg(F.count_if(~F.col("is_new")).alias("baseline_rows"), F.count_if("is_new").alias("batch_rows"))
+        .groupBy("column_name")
+        .agg(
+            F.count_if(old == 0).alias("new_values"),
+            F.sum(F.when(old == 0, new).otherwise(0)).alias("new_value_rows"),
+            (F.sum(gap) / 2).alias("distance"),
+        )
+    )
+
+
 def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
     return with_placeholders(counts, [{"column_name": column} for column in columns])
 
 
-def _rows_where(condition):
+def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))

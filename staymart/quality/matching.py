@@ -14,9 +14,14 @@ from staymart.functions.text import first_word, last_word
 from staymart.model import COUNTRY, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE
 from staymart.operators.grouping import named, union_all, with_placeholders
 from staymart.operators.joins import lookup
-from staymart.plans.keys import rooms_by_hotel_name
+from staymart.plans.keys import resolve_keys, rooms_by_hotel_name
+from staymart.plans.members import SOURCE_COLUMNS
 from staymart.rules import COUNTRY_REPAIRS
 from staymart.schema import Table
+from staymart.sources.warehouse import Snapshot
+
+# The dimensions whose key a booking carries, and finds by one column.
+PROBED_DIMENSIONS = tuple(table for table in SOURCE_COLUMNS if table != HOTEL)
 
 # The lookups on one column: its name in staging, and the stored table and column that it is looked up in.
 _PLAIN_LOOKUPS = {
@@ -88,6 +93,12 @@ def reconcile_match_rules(staging: DataFrame) -> DataFrame:
     )
 
 
+def trial_keys(staging: DataFrame, tables: Snapshot) -> DataFrame:
+    """Each booking's staged values, each followed by the key that it finds: null for a blank or 'Undefined'."""
+    keyed = resolve_keys(staging, {table: tables.read(table) for table in PROBED_DIMENSIONS})
+    return keyed.select("src_row", *(name for table in PROBED_DIMENSIONS for name in (SOURCE_COLUMNS[table], table.id)))
+
+
 def lookup_coverage(staging: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """Per lookup, how many bookings have nothing to look up, or would find no, one or several stored rows."""
     asked = [f"'{name}', {name}, ''" for name in _PLAIN_LOOKUPS]
@@ -124,11 +135,11 @@ def lookup_coverage(staging: DataFrame, stored: Mapping[Table, DataFrame]) -> Da
 
 
 def _count_stored_members(stored: Mapping[Table, DataFrame]) -> DataFrame:
+    key = ("offered_by", "hotel_key", "member_key")
     plain = [
-        stored[table].select(F.lit(name).alias("offered_by"), F.lit("").alias("hotel_key"), match_key(column).alias("member_key"))
+        stored[table].select(F.lit(name), F.lit(""), match_key(column)).toDF(*key)
         for name, (table, column) in _PLAIN_LOOKUPS.items()
     ]
-    rooms = rooms_by_hotel_name(stored[ROOM_TYPE], stored[HOTEL]).select(
-        F.explode(F.lit(list(_ROOM_LOOKUPS))).alias("offered_by"), "hotel_key", "member_key"
-    )
-    return union_all([*plain, rooms]).groupBy("offered_by", "hotel_key", "member_key").agg(F.count("*").alias("matches"))
+    rooms = rooms_by_hotel_name(stored[ROOM_TYPE], stored[HOTEL])
+    rooms = rooms.withColumn("offered_by", F.explode(F.lit(list(_ROOM_LOOKUPS)))).select(*key)
+    return union_all([*plain, rooms]).groupBy(*key).agg(F.count("*").alias("matches"))

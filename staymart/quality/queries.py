@@ -8,14 +8,29 @@ from pyspark.sql import functions as F
 from staymart.model import BOOKING_FEED, BOOKING_FIELDS, COUNTRY, CUSTOMER, RESERVATION, ROOM_TYPE, STAGING
 from staymart.operators.constraints import key_violations, orphans
 from staymart.operators.grouping import union_all
-from staymart.quality import audits, bookings, columns, matching
+from staymart.plans.build import DERIVED_TABLES, build_from_staging
+from staymart.plans.dimensions import DimensionBuilder
+from staymart.plans.extract import load_bookings
+from staymart.quality import audits, bookings, columns, loads, matching
 from staymart.rules import UNDEFINED
 from staymart.schema import REASONS
+from staymart.sources.archive import restore_booking_files
+from staymart.sources.csv import read_lines
 from staymart.sources.inputs import Inputs, input_name
 from staymart.sources.warehouse import Warehouse
+from staymart.updates.increments import adopt_tables
 
 DIMENSION_COLUMNS = ("market_segment", "distribution_channel", "meal", "customer_type", "hotel", "company")
-DESCRIPTIVE_COLUMNS = ("hotel", "reserved_room_type", "market_segment", "distribution_channel", "agent", "country", "email")
+DESCRIPTIVE_COLUMNS = (
+    "hotel",
+    "reserved_room_type",
+    "market_segment",
+    "distribution_channel",
+    "agent",
+    "country",
+    "email",
+)
+CATEGORY_COLUMNS = (*DIMENSION_COLUMNS, "agent", "country", "deposit_type", "reservation_status", "reserved_room_type")
 
 # Column sets that ought to identify a row, although nothing has enforced it.
 NATURAL_KEYS = {
@@ -46,6 +61,13 @@ def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.dependencies(Inputs(spark, data_dir)[STAGING], DESCRIPTIVE_COLUMNS)
 
 
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the categories in the booking files that await loading differ from those already staged."""
+    inputs, trial = Inputs(spark, data_dir), Warehouse.temporary(spark).begin()
+    load_bookings(trial, read_lines(spark.read, restore_booking_files(inputs)))
+    return columns.drift(inputs[STAGING], trial.read(STAGING), CATEGORY_COLUMNS)
+
+
 def room_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which hotels each room code occurs, to decide whether rooms depend on the hotel."""
     return bookings.hotels_per_room_code(Inputs(spark, data_dir)[STAGING])
@@ -102,6 +124,13 @@ def match_customer_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_on_parsed_names(Inputs(spark, data_dir)[STAGING])
 
 
+def probe_dimension_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each booking's segment, channel, agent, company, meal and type beside the key that it would get."""
+    staging, trial = Inputs(spark, data_dir)[STAGING], Warehouse.temporary(spark).begin()
+    DimensionBuilder(trial).build(staging, matching.PROBED_DIMENSIONS)
+    return matching.trial_keys(staging, trial)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare staging and fact row counts under both customer matching rules, to detect multiplied bookings."""
     return matching.reconcile_match_rules(Inputs(spark, data_dir)[STAGING])
@@ -144,8 +173,22 @@ def check_stay_logic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store staged bookings as accepted or refused, giving every reason for each refusal."""
-    inputs, draft = Inputs(spark, data_dir), Warehouse(spark, location).begin()
-    draft.write_checked(STAGING, audits.screen_bookings(inputs[STAGING], inputs[COUNTRY]), quarantine=True)
-    draft.commit()
+    inputs = Inputs(spark, data_dir)
+    with Warehouse(spark, location).begin() as draft:
+        draft.write_checked(STAGING, audits.screen_bookings(inputs[STAGING], inputs[COUNTRY]), quarantine=True)
     accepted = draft.read(STAGING).select("src_row", F.lit(True).alias("accepted"), F.lit("").alias(REASONS))
     return accepted.union(draft.read(STAGING.quarantine).select("src_row", F.lit(False), REASONS))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build a checked warehouse from staging, and count per table and rule the rows that were kept out."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
+    adopt_tables(warehouse, {COUNTRY: inputs[COUNTRY]})
+    tables = build_from_staging(warehouse, inputs[STAGING], quarantine=True, bridge=True)
+    return loads.count_refusals(tables, DERIVED_TABLES)
+
+
+def reconcile_values(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the warehouse, read every booking back through its keys, and count per column what was altered."""
+    staging = Inputs(spark, data_dir)[STAGING]
+    return loads.compare_with_staging(build_from_staging(Warehouse(spark, location), staging), staging)

@@ -29,7 +29,8 @@ unconverted(failing) AS (
 SELECT
     column_name,
     count(src_row) FILTER (required AND value IS NULL) AS null_violations,
-    count(*) FILTER (length(value) > max_length AND (column_name, lower(value)) <> ('meal', 'undefined')) AS length_violations,
+    count(*) FILTER (length(value) > max_length AND (column_name, lower(value)) <> ('meal', 'undefined'))
+        AS length_violations,
     (SELECT count(*) FROM unconverted WHERE failing = column_rules.column_name) AS type_violations
 FROM column_rules LEFT JOIN cells USING (column_name)
 GROUP BY column_rules.column_name

@@ -5,7 +5,8 @@ WITH described(column_name) AS (
 cells AS (
     SELECT src_row, column_name, lower(strip_accents(value)) AS value
     FROM staging_reservations UNPIVOT (
-        value FOR column_name IN (hotel, reserved_room_type, market_segment, distribution_channel, agent, country, email)
+        value FOR column_name
+        IN (hotel, reserved_room_type, market_segment, distribution_channel, agent, country, email)
     )
 ),
 combinations AS (

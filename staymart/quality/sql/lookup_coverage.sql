@@ -17,7 +17,8 @@ trials(lookup_name, is_absent, matches) AS (
     FROM bookings
     UNION ALL
     SELECT 'country', repaired_country IS NULL,
-           (SELECT count(*) FROM countries WHERE lower(strip_accents(country_id)) = lower(strip_accents(repaired_country)))
+           (SELECT count(*) FROM countries
+            WHERE lower(strip_accents(country_id)) = lower(strip_accents(repaired_country)))
     FROM bookings
     UNION ALL
     SELECT 'reserved_room', hotel IS NULL OR reserved_key IS NULL,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
+from staymart.operators.grouping import sums
 from staymart.reports.stays import nights, revenue, with_hotel
 from staymart.sources.scratch import materialise
 
@@ -15,12 +16,12 @@ CUBE_AXES = ("hotel_id", "ms_id", "dc_id", "deposit_type")
 PATTERN_COLUMNS = ("agent_id", "ct_id", "dc_id", "deposit_type", "meal_id", "ms_id", "req_car_parking", "special_req")
 
 
-def _counts():
-    return F.count("*").alias("reservations"), F.count_if("is_cancelled").alias("cancelled")
+def _counts() -> list[Column]:
+    return [F.count("*").alias("reservations"), F.count_if("is_cancelled").alias("cancelled")]
 
 
-def _totals():
-    return F.sum("reservations").alias("reservations"), F.sum("cancelled").alias("cancelled")
+def _totals() -> list[Column]:
+    return sums("reservations", "cancelled")
 
 
 def cancellation_cube(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -40,29 +41,29 @@ def cancellation_cube(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-def frequent_patterns(reservations: DataFrame, columns: Sequence[str] = PATTERN_COLUMNS, min_percent: int = 1) -> DataFrame:
+def frequent_patterns(
+    reservations: DataFrame, columns: Sequence[str] = PATTERN_COLUMNS, min_percent: int = 1
+) -> DataFrame:
     """Every set of ``column=value`` items held by at least ``min_percent`` of reservations, and its ``lift``.
 
     Lift is how many times more often than average such reservations are cancelled. No set can be more frequent
     than its items, so rare items are blanked and equal reservations merged before their subsets are counted.
     A column has at most ``100 / min_percent`` frequent values, which bounds what is collected.
     """
-    kinds = materialise(reservations.dropna(subset="is_cancelled").groupBy(*columns).agg(*_counts()), "reservation-kinds")
+    kinds = materialise(reservations.dropna(subset="is_cancelled").groupBy(*columns).agg(*_counts()), "kinds")
     total, total_cancelled = (count or 0 for count in kinds.agg(*_totals()).first())
     is_frequent = 100 * F.col("reservations") >= min_percent * total
 
-    items = F.array_compact(F.array(*(F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in columns)))
+    items = F.array_compact(F.array(*(F.expr(f"'{column}=' || string(`{column}`)") for column in columns)))
     item_counts = kinds.withColumn("item", F.explode(items)).groupBy("item").agg(*_totals())
     frequent = [row.item for row in item_counts.where(is_frequent).collect()]
     baskets = kinds.groupBy(F.filter(items, lambda item: item.isin(frequent)).alias("items")).agg(*_totals())
 
+    chosen_items = (F.expr(f"IF(getbit(chosen, {at}) = 1, items[{at}], NULL)") for at in range(len(columns)))
     return (
         baskets.where(F.size("items") > 0)
         .withColumn("chosen", F.expr("explode(sequence(1, shiftleft(1, size(items)) - 1))"))
-        .groupBy(
-            F.concat_ws(",", *(F.expr(f"IF(getbit(chosen, {at}) = 1, items[{at}], NULL)") for at in range(len(columns)))).alias("pattern"),
-            F.bit_count("chosen").alias("item_count"),
-        )
+        .groupBy(F.concat_ws(",", *chosen_items).alias("pattern"), F.bit_count("chosen").alias("item_count"))
         .agg(*_totals())
         .where(is_frequent)
         .withColumn("lift", F.try_divide(F.col("cancelled") / F.col("reservations") * total, F.lit(total_cancelled)))

@@ -18,16 +18,16 @@ def nightly_occupancy(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
     A stay is a step up on arrival and a step down on departure, so its cost does not grow with its length.
     """
     party = add_counts("guest_adults", "guest_children", "guest_babies", null_as_zero=True)
+    ends = F.expr("stack(2, arrival_date, 1, departure_date, -1) AS (day, step)")
     steps = (
         with_hotel(reservations.where(is_stay()), rooms)
-        .select("hotel_id", party.alias("party"), F.expr("stack(2, arrival_date, 1, departure_date, -1) AS (day, step)"))
+        .select("hotel_id", party.alias("party"), ends)
         .groupBy("hotel_id", "day")
         .agg(F.sum("step").alias("rooms"), F.sum(F.col("step") * F.col("party")).alias("guests"))
     )
     by_day = Window.partitionBy("hotel_id").orderBy("day")
-    levels = steps.withColumns(
-        {"rooms": F.sum("rooms").over(by_day), "guests": F.sum("guests").over(by_day), "until": F.lead("day").over(by_day)}
-    )
+    so_far = {measure: F.sum(measure).over(by_day) for measure in ("rooms", "guests")}
+    levels = steps.withColumns(so_far | {"until": F.lead("day").over(by_day)})
     week = Window.partitionBy("hotel_id").orderBy("night").rowsBetween(-6, 0)
     night = F.explode(F.sequence("day", F.date_sub("until", 1))).alias("night")
     return levels.select("hotel_id", night, "rooms", "guests").withColumn("rooms_avg_7", F.avg("rooms").over(week))
@@ -45,7 +45,10 @@ def booking_pace(reservations: DataFrame, rooms: DataFrame, horizons: Sequence[i
     return (
         with_hotel(reservations.dropna(subset=["booking_date", "arrival_date", "is_cancelled"]), rooms)
         .groupBy("hotel_id", "arrival_date")
-        .agg(F.array(*map(on_books, horizons)).alias("views"), F.count_if(~F.col("is_cancelled")).alias("final_arrivals"))
+        .agg(
+            F.array(*map(on_books, horizons)).alias("views"),
+            F.count_if(~F.col("is_cancelled")).alias("final_arrivals"),
+        )
         .select("hotel_id", "arrival_date", F.inline("views"), "final_arrivals")
     )
 
@@ -80,7 +83,8 @@ def room_moves(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
     )
     reserved = rooms.selectExpr("room_id AS reserved_room_id", "room_code AS reserved_code", "hotel_id")
     assigned = rooms.selectExpr("room_id AS assigned_room_id", "room_code AS assigned_code")
-    return lookup(lookup(moves, reserved, ["reserved_room_id"], "inner"), assigned, ["assigned_room_id"], "inner").select(
+    moves = lookup(moves, reserved, ["reserved_room_id"], "inner")
+    return lookup(moves, assigned, ["assigned_room_id"], "inner").select(
         "reserved_room_id",
         "assigned_room_id",
         "hotel_id",

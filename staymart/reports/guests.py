@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.folding import match_key
 from staymart.functions.numbers import MONEY
+from staymart.operators.grouping import sums
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import rank_descending
 from staymart.reports.stays import is_stay, nights, revenue, share_of, with_hotel
@@ -19,8 +20,7 @@ def origin_mix(reservations: DataFrame, rooms: DataFrame, customers: DataFrame,
         .agg(F.min(F.struct("country_id", "country_name")).alias("country"))
         .select("country_key", "country.*")
     )
-    measures = ("reservations", "customers", "cancelled")
-    totals = [F.sum(measure).alias(measure) for measure in measures]
+    totals = sums("reservations", "customers", "cancelled")
     per_code = (
         with_hotel(reservations, rooms)
         .groupBy("hotel_id", "customer_id")
@@ -55,7 +55,7 @@ def lifetime_value(customers: DataFrame, reservations: DataFrame, rooms: DataFra
     counts = ("reservations", "cancelled", "nights")
     preference = F.when((F.col("stays") > 0) & F.isnotnull("hotel_id"), F.struct(-F.col("stays"), "hotel_id"))
     per_customer = per_hotel.groupBy("customer_id").agg(
-        *(F.sum(measure).alias(measure) for measure in (*counts, "revenue")),
+        *sums(*counts, "revenue"),
         F.max("last_arrival").alias("last_arrival"),
         F.min(preference)["hotel_id"].alias("favourite_hotel_id"),
     )
@@ -105,5 +105,5 @@ def shared_guests(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
     )
     shared = F.col("shared_guests")
     own_guests = F.max(F.when(F.col("hotel_id_a") == F.col("hotel_id_b"), shared))
-    either = own_guests.over(Window.partitionBy("hotel_id_a")) + own_guests.over(Window.partitionBy("hotel_id_b")) - shared
-    return overlaps.withColumn("jaccard", shared / either).where(F.col("hotel_id_a") < F.col("hotel_id_b"))
+    guests_a, guests_b = (own_guests.over(Window.partitionBy(side)) for side in ("hotel_id_a", "hotel_id_b"))
+    return overlaps.withColumn("jaccard", shared / (guests_a + guests_b - shared)).where("hotel_id_a < hotel_id_b")

@@ -6,13 +6,15 @@ are paired: they are reduced to a calendar per customer, the window runs over th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
+from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
 from staymart.operators.timelines import EARLIER_ROWS, number_islands
 from staymart.reports.stays import is_stay, revenue, with_hotel
+from staymart.sources.scratch import materialise
 
 
 def prior_bookings(reservations: DataFrame) -> DataFrame:
@@ -64,32 +66,33 @@ def overlapping_stays(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
 
     A stay overlaps those that began before it ends, less those that had ended when it begins, less itself.
     """
-    # Stays in an unknown hotel must survive the join back, and structs are equal even if their fields are null.
-    stays = with_hotel(reservations.where(is_stay()).dropna(subset="customer_id"), rooms, keep_unknown=True).select(
-        "reservation_id", "customer_id", F.struct("hotel_id", "arrival_date", "departure_date").alias("span")
-    )
-    ends = "stack(2, span.arrival_date, true, span.departure_date, false) AS (day, arrives)"
-    events = stays.groupBy("customer_id", "span").count().selectExpr("*", ends)
-
-    def balance(*scope: str) -> Column:
-        so_far = Window.partitionBy(*scope).orderBy("day", "arrives")
-        begun = F.sum(F.when(F.col("arrives"), F.col("count")).otherwise(0)).over(so_far)
-        ended = F.sum(F.when(F.col("arrives"), 0).otherwise(F.col("count"))).over(so_far)
-        return F.when(F.col("arrives"), -ended).otherwise(begun)
-
-    overlaps = (
-        events.withColumn("anywhere", balance("customer_id"))
-        .withColumn("in_hotel", balance("customer_id", "span.hotel_id"))
-        .groupBy("customer_id", "span")
-        .agg(
-            (F.sum("anywhere") - 1).alias("overlap_count"),
-            F.when(F.isnull("span.hotel_id"), 0).otherwise(F.sum("in_hotel") - 1).alias("same_hotel_count"),
-        )
-        .where(F.col("overlap_count") > 0)
-    )
-    return lookup(stays, overlaps, ["customer_id", "span"], "inner").select(
-        "reservation_id", "customer_id", "overlap_count", "same_hotel_count"
+    known = with_hotel(reservations.where(is_stay()).dropna(subset="customer_id"), rooms, keep_unknown=True)
+    # Stays in an unknown hotel must survive the joins back, and structs are equal even if their fields are null.
+    stays = known.withColumn("place", F.struct("hotel_id"))
+    calendar = (
+        stays.selectExpr("customer_id", "place", "stack(2, arrival_date, true, departure_date, false) AS (day, begins)")
+        .groupBy("customer_id", "place", "day")
+        .agg(F.count_if("begins").alias("begun"), F.count_if(~F.col("begins")).alias("ended"))
     )
+    anywhere = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    here = Window.partitionBy("customer_id", "place").orderBy(F.unix_date("day"))
+    totals = {}
+    for scope, through_today in {"anywhere": anywhere, "here": here}.items():
+        before_today = through_today.rangeBetween(*EARLIER_ROWS)
+        totals[f"begun_{scope}"] = F.zeroifnull(F.sum("begun").over(before_today))
+        totals[f"ended_{scope}"] = F.sum("ended").over(through_today)
+    running = materialise(calendar.select("customer_id", "place", "day", *named(totals)), "stay-calendar")
+
+    counted = stays
+    for event, day in {"begun": "departure_date", "ended": "arrival_date"}.items():
+        on_day = running.selectExpr("customer_id", "place", f"day AS {day}", f"{event}_anywhere", f"{event}_here")
+        counted = lookup(counted, on_day, ["customer_id", "place", day], "inner", key_source=stays)
+    return counted.selectExpr(
+        "reservation_id",
+        "customer_id",
+        "begun_anywhere - ended_anywhere - 1 AS overlap_count",
+        "IF(hotel_id IS NULL, 0, begun_here - ended_here - 1) AS same_hotel_count",
+    ).where("overlap_count > 0")
 
 
 def trips(reservations: DataFrame) -> DataFrame:
@@ -98,7 +101,11 @@ def trips(reservations: DataFrame) -> DataFrame:
         reservations.where(is_stay())
         .dropna(subset="customer_id")
         .groupBy("customer_id", "arrival_date")
-        .agg(F.max("departure_date").alias("departure_date"), F.count("*").alias("stays"), F.sum(revenue()).alias("earned"))
+        .agg(
+            F.max("departure_date").alias("departure_date"),
+            F.count("*").alias("stays"),
+            F.sum(revenue()).alias("earned"),
+        )
     )
     previous_end = F.lag("trip_end").over(Window.partitionBy("customer_id").orderBy("trip_no"))
     return (

@@ -114,9 +114,9 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store a small summary of each hotel's guests per month, and estimate all totals from the summaries."""
-    draft = Warehouse(spark, location).begin()
-    draft.write(sketches.GUEST_SKETCHES, sketches.guest_sketches(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE)))
-    draft.commit()
+    summaries = sketches.guest_sketches(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
+    with Warehouse(spark, location).begin() as draft:
+        draft.write(sketches.GUEST_SKETCHES, summaries)
     return sketches.estimate_guests(draft.read(sketches.GUEST_SKETCHES))
 
 

@@ -28,7 +28,8 @@ def rate_outliers(reservations: DataFrame, fence: int = 3) -> DataFrame:
     quartiles = (
         priced.groupBy(*season, "adr")
         .count()
-        .withColumns({"at_or_below": F.sum("count").over(in_season.orderBy("adr")), "total": F.sum("count").over(in_season)})
+        .withColumn("at_or_below", F.sum("count").over(in_season.orderBy("adr")))
+        .withColumn("total", F.sum("count").over(in_season))
         .groupBy(*season)
         .agg(quartile(1), quartile(3))
     )

@@ -21,7 +21,8 @@ def monthly_revenue(reservations: DataFrame, rooms: DataFrame, hotels: DataFrame
         .agg(F.count("*").alias("stays"), F.count("adr").alias("priced_stays"), F.sum("adr").alias("rates"))
     )
     months = F.sequence(F.trunc("arrival_date", "month"), F.trunc("last_night", "month"), F.expr("INTERVAL 1 MONTH"))
-    in_month = F.datediff(F.least("last_night", F.last_day("month_start")), F.greatest("arrival_date", "month_start")) + 1
+    first, last = F.greatest("arrival_date", "month_start"), F.least("last_night", F.last_day("month_start"))
+    in_month = F.datediff(last, first) + 1
     monthly = (
         spans.withColumn("month_start", F.explode(months))
         .groupBy("hotel_id", "month_start")

@@ -1,7 +1,8 @@
 WITH {{stays}},
 booked AS (SELECT customer_id, count(*) AS total, count(*) FILTER (is_cancelled) AS dropped FROM placed GROUP BY 1),
 stayed AS (
-    SELECT customer_id, sum(nights) AS slept, sum(earned) AS paid, max(arrival_date) AS last_arrival FROM stays GROUP BY 1
+    SELECT customer_id, sum(nights) AS slept, sum(earned) AS paid, max(arrival_date) AS last_arrival
+    FROM stays GROUP BY 1
 ),
 favourites AS (
     SELECT customer_id, hotel_id AS favourite_hotel_id FROM stays WHERE hotel_id IS NOT NULL GROUP BY 1, 2

@@ -6,6 +6,7 @@ partners AS (
     WHERE hotel_id IS NOT NULL GROUP BY ALL
 )
 SELECT hotel_id, arrival_year, partner_kind,
-       row_number() OVER (PARTITION BY hotel_id, arrival_year, partner_kind ORDER BY revenue DESC, partner_id)::INT AS place,
+       row_number() OVER (PARTITION BY hotel_id, arrival_year, partner_kind ORDER BY revenue DESC, partner_id)::INT
+           AS place,
        partner_id, stays, revenue
 FROM partners QUALIFY place <= 10

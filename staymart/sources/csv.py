@@ -41,22 +41,23 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its ``file_name``, its ``line_no`` in that file and its ``src_row`` in the whole load.
 
-    Lines are never shuffled: only their count per file split is, and the offsets are joined back.
-    They are stored first because a second scan could split the files differently.
+    Lines are never shuffled. Only one count per file split is ordered, which is a row for every 128 MB, and the
+    offsets are joined back. The lines are stored first because a second scan could split the files differently.
     """
     placed = materialise(lines.withColumn("ordinal", F.monotonically_increasing_id()), "lines")
     splits = (
         placed.groupBy("part", "split_start")
         .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
-        .withColumn("file_name", _file_name("part"))
+        .withColumn("file", F.regexp_replace("part", r"(/file_name=[^/]*)/[^/]*\z", "$1"))
+        .withColumn("file_name", _file_name("file"))
     )
-    in_load_order = Window.orderBy("file_name", F.length("part"), "part", "split_start")
+    in_load_order = Window.orderBy("file_name", "file", F.length("part"), "part", "split_start")
     offsets = splits.withColumn("before", F.sum("line_count").over(in_load_order) - F.col("line_count")).select(
         "part",
         "split_start",
         "file_name",
         (F.col("before") - F.col("first_ordinal") + 1).alias("shift"),
-        F.min("before").over(Window.partitionBy("file_name")).alias("before_file"),
+        F.min("before").over(Window.partitionBy("file")).alias("before_file"),
     )
     src_row = F.col("ordinal") + F.col("shift")
     return lookup(placed, materialise(offsets, "line-offsets"), ["part", "split_start"], "inner").select(
@@ -68,44 +69,42 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add one typed column per field, taken by position, and the ``reason`` why a line cannot be loaded.
 
     Line 1 is the ``header``. Another is ``malformed`` if its quoting or its number of fields is wrong, and
-    ``unfit`` if a value misses its field's type or length; ``detail`` then names those fields.
+    ``unfit`` if a value misses its field's type or length; ``unfit_field`` then names the first such field.
     Nothing is trimmed, and '' is not null.
     """
-    record = F.regexp_replace("line", r"\r\z", "")
-    well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z")
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\r?\z")
     as_text = ", ".join(f"`{field.name}` string" for field in fields)
-    split = lines.withColumn("record", F.when(well_formed, F.from_csv(record, as_text, {"escape": '"'})))
-
-    texts = split.selectExpr(
+    typed = lines.withColumn("record", F.when(well_formed, F.from_csv(record, as_text, {"escape": '"'}))).selectExpr(
         *lines.columns,
+        *(f"{_value_of(field)} AS `{field.name}`" for field in fields),
         "record IS NULL AS malformed",
-        *(f"{_text_of(field)} AS `text_{field.name}`" for field in fields),
+        f"transform(array(record.*), text -> text IS NULL OR text NOT IN ({_NULL_MARKERS})) AS given",
+    )
+    misfits = " ".join(f"WHEN `{f.name}` IS NULL AND get(given, {at}) THEN '{f.name}'" for at, f in enumerate(fields))
+    is_header, is_unfit = F.col("line_no") == 1, F.isnotnull("unfit_field")
+    return (
+        typed.withColumn("unfit_field", F.expr(f"CASE WHEN malformed THEN NULL {misfits} END"))
+        .withColumn("reason", F.when(is_header, HEADER).when(F.col("malformed"), MALFORMED).when(is_unfit, UNFIT))
+        .drop("malformed", "given")
     )
-    values = texts.selectExpr("*", *(f"{_value_of(field)} AS `{field.name}`" for field in fields))
-    misfits = ", ".join(f"IF(`text_{f.name}` IS NOT NULL AND `{f.name}` IS NULL, '{f.name}', NULL)" for f in fields)
-    checked = values.selectExpr("*", f"IF(malformed, '', concat_ws(',', {misfits})) AS detail")
-    reason = F.when(F.col("line_no") == 1, HEADER).when(F.col("malformed"), MALFORMED).when(F.col("detail") != "", UNFIT)
-    return checked.select(*lines.columns, *(field.name for field in fields), reason.alias("reason"), "detail")
 
 
 def _file_name(uri: str) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    steps = F.split(unescape(F.col(uri)), "/")
-    folder = F.element_at(steps, -2)
-    parted = F.regexp_replace(folder, r"\Afile_name=(__HIVE_DEFAULT_PARTITION__\z)?", "")
-    return F.when(folder.startswith("file_name="), unescape(parted)).otherwise(F.element_at(steps, -1))
-
-
-def _text_of(field: Field) -> str:
-    text = f"record.`{field.name}`"
-    return f"IF({text} IN ({_NULL_MARKERS}), NULL, coalesce({text}, ''))"
+    name = unescape(F.substring_index(uri, "/", -1))
+    partition_value = F.regexp_replace(name, r"\Afile_name=(__HIVE_DEFAULT_PARTITION__\z)?", "")
+    return F.when(name.startswith("file_name="), unescape(partition_value)).otherwise(name)
 
 
 def _value_of(field: Field) -> str:
-    text = f"`text_{field.name}`"
+    """SQL for the field's value, which is null if the text says so or does not fit."""
+    text = f"coalesce(record.`{field.name}`, '')"
     if field.type == "string":
-        return text if field.length is None else f"IF(length({text}) <= {field.length}, {text}, NULL)"
+        too_long = "false" if field.length is None else f"length({text}) > {field.length}"
+        return f"IF({text} IN ({_NULL_MARKERS}) OR {too_long}, NULL, {text})"
     numeral = DECIMAL_NUMERAL if field.type.startswith("decimal") else INTEGER_NUMERAL
     return f"IF({text} RLIKE r'{numeral}', try_cast({text} AS {field.type}), NULL)"

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart import model
 from staymart.schema import Field, Table
+from staymart.sources.warehouse import Warehouse
 
 BOOKING_LINES = Table(
     "booking_csv_lines",
@@ -31,14 +30,20 @@ def input_name(table: Table) -> str:
     return STORED_NAMES.get(table, table.name)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """A folder holding one ``<name>.parquet`` per table: ``Inputs(spark, folder)[model.STAGING]``."""
+    """The tables of a data folder: ``Inputs(spark, folder)[model.STAGING]``.
+
+    The folder holds one ``<name>.parquet`` per table, or else is a warehouse, whose newest version is then read.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._published = Warehouse(spark, folder).snapshot()
 
     def __getitem__(self, table: Table) -> DataFrame:
+        if self._published.version:
+            return self._published.read(table)
         return self.spark.read.schema(table.ddl()).parquet(self.path(table))
 
     def path(self, table: Table) -> str:

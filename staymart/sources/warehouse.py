@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staymart.schema import REASONS, Table
 from staymart.sources.files import Folder
-from staymart.sources.scratch import output_path
+from staymart.sources.scratch import output_path, scratch_path
 
 PUBLISHED = "published"
 
@@ -30,6 +30,11 @@ class Warehouse:
         self.location = location or output_path(spark, "warehouse")
         self._manifests = Folder(spark, f"{self.location}/manifests")
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        """A warehouse for a trial run, which is gone when the application ends."""
+        return cls(spark, scratch_path(spark, "trial"))
+
     def versions(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json"))
 
@@ -94,12 +99,22 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """Changes in progress. The draft reads its own writes; everybody else sees them after :meth:`commit`."""
+    """Changes in progress. The draft reads its own writes; everybody else sees them after :meth:`commit`.
+
+    Used in a ``with`` block, it commits when the block ends without an error.
+    """
 
     def __init__(self, warehouse: Warehouse, version: int, folders: dict[str, list[str]], marks: dict[str, object]):
         super().__init__(warehouse, version, folders, marks)
         self._lock = threading.Lock()
 
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            self.commit()
+
     def write(self, table: Table, rows: DataFrame, append: bool = False) -> None:
         """Replace the table's rows, or add to them."""
         folder = _new_folder(table.name)
@@ -125,6 +140,13 @@ class Draft(Snapshot):
         routes = {"sound": [table], "faulty": [table.quarantine] if quarantine else [table, table.flagged]}
         self.write_split(table.conform(rows, REASONS), outcome, routes, append)
 
+    def drop(self, *tables: Table) -> None:
+        """Leave tables, with their quarantined and flagged rows, out of the next version. Their files stay."""
+        with self._lock:
+            for table in tables:
+                for part in (table, table.quarantine, table.flagged):
+                    self.folders.pop(part.name, None)
+
     def commit(self) -> None:
         """Publish everything written so far, at once."""
         with self._lock:

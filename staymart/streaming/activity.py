@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staymart.functions.bookings import guest_key
 from staymart.functions.dates import elapsed, floor_time, microseconds, shift_time
 from staymart.functions.numbers import MONEY, money_total
-from staymart.operators.grouping import named
+from staymart.operators.grouping import named, sums
 from staymart.operators.timelines import number_islands
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
@@ -73,14 +73,15 @@ def count_hourly_activity(messages: DataFrame, warehouse: Warehouse) -> DataStre
     key = HOURLY_ACTIVITY.key
     new_messages = each_message_once(hourly).selectExpr(*key, "1 AS messages", "0 AS bookings", "adr AS adr_total")
     new_bookings = hourly.dropDuplicates([*key, "booking_ref"]).selectExpr(*key, "0 AS messages", "1 AS bookings")
-    last_day = Window.partitionBy("change_kind").orderBy(F.unix_micros("hour_start")).rangeBetween(-microseconds(23 * _HOUR), 0)
+    by_hour = Window.partitionBy("change_kind").orderBy(F.unix_micros("hour_start"))
+    last_day = by_hour.rangeBetween(-microseconds(23 * _HOUR), 0)
 
     def apply(draft: Draft, additions: DataFrame) -> None:
         hours = (
             draft.read_or_empty(HOURLY_ACTIVITY)
             .unionByName(additions, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(F.sum("messages").alias("messages"), F.sum("bookings").alias("bookings"), money_total("adr_total").alias("adr_total"))
+            .agg(*sums("messages", "bookings"), money_total("adr_total").alias("adr_total"))
         )
         draft.write(HOURLY_ACTIVITY, hours.withColumn("messages_24h", F.sum("messages").over(last_day)))
 
@@ -88,7 +89,9 @@ def count_hourly_activity(messages: DataFrame, warehouse: Warehouse) -> DataStre
     return commit_each_batch(additions, warehouse, HOURLY_ACTIVITY.name, apply)
 
 
-def pair_quick_cancellations(messages: DataFrame, warehouse: Warehouse, within: timedelta = 24 * _HOUR) -> DataStreamWriter:
+def pair_quick_cancellations(
+    messages: DataFrame, warehouse: Warehouse, within: timedelta = 24 * _HOUR
+) -> DataStreamWriter:
     """Append each new booking with every cancellation that follows it ``within`` a span, whichever arrives first.
 
     The two streams meet on the booking and a slot of time, so only messages close in time are compared.
@@ -103,9 +106,13 @@ def pair_quick_cancellations(messages: DataFrame, warehouse: Warehouse, within:
         F.explode(F.array(slot, shift_time(slot, within))).alias("slot"),
     )
     cancelled = each_message_once(messages.where(kind == "cancel")).select(
-        F.col("message_id").alias("cancel_message_id"), "booking_ref", F.col("changed_at").alias("cancelled_at"), slot.alias("slot")
+        F.col("message_id").alias("cancel_message_id"),
+        "booking_ref",
+        F.col("changed_at").alias("cancelled_at"),
+        slot.alias("slot"),
     )
-    pairs = booked.join(cancelled, ["booking_ref", "slot"]).where(elapsed("booked_at", "cancelled_at").between(0, microseconds(within)))
+    is_quick = elapsed("booked_at", "cancelled_at").between(0, microseconds(within))
+    pairs = booked.join(cancelled, ["booking_ref", "slot"]).where(is_quick)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.write(QUICK_CANCELLATIONS, batch, append=True)
@@ -113,7 +120,7 @@ def pair_quick_cancellations(messages: DataFrame, warehouse: Warehouse, within:
     return commit_each_batch(pairs, warehouse, QUICK_CANCELLATIONS.name, apply)
 
 
-def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> DataStreamWriter:
+def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = _HOUR / 2) -> DataStreamWriter:
     """Keep each guest's sessions of activity, which end after a quiet ``gap``. A late message may join two.
 
     Messages in one slot of the gap's length always share a session. They are added up first, so that even the

@@ -10,15 +10,15 @@ from staymart.functions.bookings import arrival_date, booked_nights, claimed_his
 from staymart.functions.folding import unaccented_lower
 from staymart.functions.numbers import MONEY, add_counts, money_total
 from staymart.model import BOOKING_COLUMNS, BOOKING_FEED, BOOKING_FIELDS, CUSTOMER
-from staymart.operators.grouping import named, pick_survivors, survivor, union_all
+from staymart.operators.grouping import named, pick_survivors, sums, survivor, union_all
 from staymart.operators.numbering import assign_keys, highest_key
-from staymart.plans.changes import is_delete, latest_message
 from staymart.plans.customers import GUEST_COLUMNS, customer_columns
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
 from staymart.sources.upserts import read_current, upsert
 from staymart.sources.warehouse import Draft, Warehouse
 from staymart.streaming.sinks import commit_each_batch, each_message_once
+from staymart.updates.changes import is_delete, latest_message
 
 _LATEST_MESSAGE = tuple(BOOKING_FEED[name] for name in ("booking_ref", "message_id", "changed_at"))
 
@@ -110,7 +110,7 @@ def track_rooms_on_books(messages: DataFrame, warehouse: Warehouse) -> DataStrea
             union_all(part.select(*ROOMS_ON_BOOKS.columns) for part in parts)
             .where(F.col("bookings") != 0)
             .groupBy(*ROOMS_ON_BOOKS.key)
-            .agg(F.sum("bookings").alias("bookings"), F.sum("nights").alias("nights"), money_total("revenue").alias("revenue"))
+            .agg(*sums("bookings", "nights"), money_total("revenue").alias("revenue"))
             .where(F.col("bookings") > 0)
         )
         draft.write(ROOMS_ON_BOOKS, summary)

@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.functions.dates import elapsed, microseconds, utc_date
-from staymart.model import BOOKING_FEED, STAGING
-from staymart.operators.numbering import highest_key
-from staymart.plans.changes import is_delete
-from staymart.plans.extract import load_bookings
+from staymart.model import BOOKING_FEED, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE
+from staymart.plans.extract import last_staged_row, load_bookings
 from staymart.plans.keys import resolve_keys
 from staymart.schema import Field, Table
 from staymart.sources.csv import read_lines
 from staymart.sources.files import Folder
-from staymart.sources.warehouse import Draft, Warehouse
+from staymart.sources.warehouse import Draft, Snapshot, Warehouse
 from staymart.streaming.sinks import commit_each_batch, each_message_once, stream_writer
+from staymart.updates.changes import is_delete
 
 LANDED_MESSAGES = Table(
-    "landed_messages", (*BOOKING_FEED.fields, Field("is_late", "boolean"), Field("change_date", "date")), BOOKING_FEED.key
+    "landed_messages",
+    (*BOOKING_FEED.fields, Field("is_late", "boolean"), Field("change_date", "date")),
+    BOOKING_FEED.key,
 )
 
+MESSAGE_DIMENSIONS = (HOTEL, ROOM_TYPE, MARKET_SEGMENT, MEAL)
 RESOLVED_KEYS = ("hotel_id", "ms_id", "meal_id", "reserved_room_id", "assigned_room_id")
 _KEYED_FIELDS = (*BOOKING_FEED.fields, *(Field(key, "bigint") for key in RESOLVED_KEYS))
 RESOLVED_MESSAGES = Table("resolved_messages", _KEYED_FIELDS, BOOKING_FEED.key)
@@ -38,12 +40,14 @@ def ingest_csv_files(folder: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append each booking file that lands in the folder to staging, and its unreadable lines to the rejects."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        load_bookings(draft, lines, after=highest_key(draft.read_or_empty(STAGING).select("src_row")))
+        load_bookings(draft, lines, after=last_staged_row(draft))
 
     return commit_each_batch(read_lines(warehouse.spark.readStream, folder), warehouse, "csv_ingest", apply)
 
 
-def land_messages(messages: DataFrame, warehouse: Warehouse, late_after: timedelta = timedelta(hours=24)) -> DataStreamWriter:
+def land_messages(
+    messages: DataFrame, warehouse: Warehouse, late_after: timedelta = timedelta(hours=24)
+) -> DataStreamWriter:
     """Append each message once to a table divided by the UTC date of the change, marking those sent late."""
     landed = each_message_once(messages).withColumns(
         {"is_late": elapsed("changed_at", "sent_at") > microseconds(late_after), "change_date": utc_date("changed_at")}
@@ -61,16 +65,42 @@ def read_landed(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(LANDED_MESSAGES.ddl()).parquet(path)
 
 
-def resolve_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Mapping[Table, DataFrame]) -> DataStreamWriter:
-    """Give messages their hotel, segment, meal and room keys, holding back those whose room is not known yet."""
+def resolve_messages(
+    messages: DataFrame, warehouse: Warehouse, dimensions: Mapping[Table, DataFrame] | None = None
+) -> DataStreamWriter:
+    """Give messages their hotel, segment, meal and room keys, holding back those whose room is not known yet.
+
+    Without ``dimensions``, every batch is resolved against the warehouse's own as they then stand.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        outcome = F.when(F.isnull("reserved_room_id"), "held").otherwise("resolved")
-        routes = {"resolved": [RESOLVED_MESSAGES], "held": [HELD_MESSAGES]}
-        draft.write_split(RESOLVED_MESSAGES.conform(resolve_keys(batch, dimensions)), outcome, routes, append=True)
+        _route_messages(draft, batch, dimensions or _own_dimensions(draft))
 
     return commit_each_batch(each_message_once(messages.where(~is_delete())), warehouse, RESOLVED_MESSAGES.name, apply)
 
 
+def release_held_messages(draft: Draft) -> None:
+    """Try the held messages against the draft's dimensions again. Those whose room is still unknown stay held."""
+    held = draft.read_or_empty(HELD_MESSAGES).drop(*RESOLVED_KEYS)
+    draft.drop(HELD_MESSAGES)
+    _route_messages(draft, held, _own_dimensions(draft))
+
+
+def read_keyed_messages(tables: Snapshot) -> DataFrame:
+    """The resolved and the held messages together, told apart by ``is_held``."""
+    resolved = tables.read_or_empty(RESOLVED_MESSAGES).withColumn("is_held", F.lit(False))
+    return resolved.unionByName(tables.read_or_empty(HELD_MESSAGES).withColumn("is_held", F.lit(True)))
+
+
+def _own_dimensions(tables: Snapshot) -> dict[Table, DataFrame]:
+    return {table: tables.read(table) for table in MESSAGE_DIMENSIONS}
+
+
+def _route_messages(draft: Draft, messages: DataFrame, dimensions: Mapping[Table, DataFrame]) -> None:
+    outcome = F.when(F.isnull("reserved_room_id"), "held").otherwise("resolved")
+    routes = {"resolved": [RESOLVED_MESSAGES], "held": [HELD_MESSAGES]}
+    draft.write_split(RESOLVED_MESSAGES.conform(resolve_keys(messages, dimensions)), outcome, routes, append=True)
+
+
 def _landed_path(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/streams/{LANDED_MESSAGES.name}/table"

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
-from staymart.model import BOOKING_FEED, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE, STAGING
+from staymart.model import BOOKING_FEED, HOTEL, ROOM_TYPE, STAGING
+from staymart.operators.joins import lookup
 from staymart.plans.extract import rejected_lines
 from staymart.sources.archive import restore_files
 from staymart.sources.inputs import BOOKING_LINES, Inputs
@@ -20,6 +21,8 @@ from staymart.sources.upserts import read_current
 from staymart.sources.warehouse import Snapshot, Warehouse
 from staymart.streaming import activity, current, landing
 from staymart.streaming.replay import FeedJob, backfill, backfill_feed
+from staymart.updates.increments import adopt_tables
+from staymart.updates.merges import merge_dimensions
 
 
 def _run(spark: SparkSession, data_dir: str, location: str | None, job: FeedJob) -> Snapshot:
@@ -32,13 +35,18 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None =
     """Load booking files into staging as they land, each exactly once, and give each file's control totals."""
     warehouse = Warehouse(spark, location)
     lines = Inputs(spark, data_dir)[BOOKING_LINES]
-    backfill(spark, partial(restore_files, lines), partial(landing.ingest_csv_files, warehouse=warehouse))
+    folder = f"{warehouse.location}/landing/bookings"
+    backfill(spark, folder, partial(restore_files, lines), partial(landing.ingest_csv_files, folder, warehouse))
     tables = warehouse.snapshot()
     return (
         tables.read_or_empty(STAGING, lineage=True)
         .unionByName(tables.read_or_empty(rejected_lines(STAGING)), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.count("src_row").alias("loaded"), F.count("reason").alias("rejected"), money_total("adr").alias("adr_total"))
+        .agg(
+            F.count("src_row").alias("loaded"),
+            F.count("reason").alias("rejected"),
+            money_total("adr").alias("adr_total"),
+        )
     )
 
 
@@ -51,17 +59,32 @@ def stream_land_messages(spark: SparkSession, data_dir: str, location: str | Non
 def stream_resolve_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Resolve streamed bookings against the stored dimensions, holding back those whose room is unknown."""
     inputs = Inputs(spark, data_dir)
-    dimensions = {table: inputs[table] for table in (HOTEL, ROOM_TYPE, MARKET_SEGMENT, MEAL)}
+    dimensions = {table: inputs[table] for table in landing.MESSAGE_DIMENSIONS}
     tables = _run(spark, data_dir, location, partial(landing.resolve_messages, dimensions=dimensions))
-    resolved = tables.read_or_empty(landing.RESOLVED_MESSAGES).withColumn("is_held", F.lit(False))
-    held = tables.read_or_empty(landing.HELD_MESSAGES).withColumn("is_held", F.lit(True))
-    return resolved.unionByName(held).select("message_id", "booking_ref", *landing.RESOLVED_KEYS, "is_held")
+    return landing.read_keyed_messages(tables).select("message_id", "booking_ref", *landing.RESOLVED_KEYS, "is_held")
+
+
+def release_held_messages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add staging's hotels and rooms to the stored ones, and say which held messages that releases."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
+    adopt_tables(warehouse, {table: inputs[table] for table in landing.MESSAGE_DIMENSIONS})
+    backfill_feed(inputs[BOOKING_FEED], warehouse, landing.resolve_messages, deliveries=1)
+    with warehouse.begin() as draft:
+        held = draft.read_or_empty(landing.HELD_MESSAGES)
+        merge_dimensions(draft, inputs[STAGING], {table: draft.read(table) for table in (HOTEL, ROOM_TYPE)})
+        landing.release_held_messages(draft)
+    retried = landing.read_keyed_messages(draft).join(held, "message_id", "semi")
+    return lookup(retried, draft.read(HOTEL), [HOTEL.id]).selectExpr(
+        "message_id", "booking_ref", "hotel_name", "NOT is_held AS released"
+    )
 
 
 def stream_current_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep a table of each booking's current state up to date from the change stream."""
     bookings = read_current(_run(spark, data_dir, location, current.track_bookings), current.CURRENT_BOOKINGS)
-    return bookings.select("booking_ref", "message_id", "changed_at", "hotel", "reservation_status", "adr", "message_count")
+    return bookings.select(
+        "booking_ref", "message_id", "changed_at", "hotel", "reservation_status", "adr", "message_count"
+    )
 
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

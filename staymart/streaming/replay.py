@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import batched
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.model import BOOKING_FEED
+from staymart.session import STATE_SETTINGS, settings_unless_set
 from staymart.sources.files import Folder
 from staymart.sources.scratch import scratch_path
 from staymart.sources.warehouse import Warehouse
@@ -18,56 +20,51 @@ FeedJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 DELIVERIES = 3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A backlog is worked off in batches of this size. That also bounds the rows that one key can bring to one task.
+_BATCH_BYTES = 4 * 1024**3
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
     """The change messages in the Parquet files that land below a folder, as a stream."""
-    return spark.readStream.schema(BOOKING_FEED.ddl()).option("recursiveFileLookup", "true").parquet(folder)
+    reader = spark.readStream.schema(BOOKING_FEED.ddl())
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a job from its saved progress, let it process all input that has landed, and stop it.
-
-    Unless the session has chosen a state store, state goes to RocksDB, since it outgrows the executors' memory.
-    """
-    choose_store = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if choose_store:
-        spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
+    """Start a job from its saved progress, let it process all input that has landed, and stop it."""
+    with settings_unless_set(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        if choose_store:
-            spark.conf.unset(_STATE_STORE_SETTING)
     query.awaitTermination()
 
 
 def backfill(
     spark: SparkSession,
+    folder: str,
     write_archive: Callable[[str], None],
-    job: Callable[[str], DataStreamWriter],
+    job: Callable[[], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Hand an archive to a job in a few deliveries, restarting the job for each as a scheduler would.
+    """Hand an archive to the job that watches ``folder`` in a few deliveries, and restart the job for each.
 
-    ``write_archive`` fills a new folder with partition folders. ``job`` is given the folder where they land.
+    ``write_archive`` fills a new folder with partition folders. Those that have landed before are not delivered
+    again, so a backfill that failed midway can simply be repeated.
     """
-    archive_path, landing_path = scratch_path(spark, "archive"), scratch_path(spark, "landing")
+    archive_path = f"{Folder(spark, f'{folder}-pending').create_temporary_child('archive')}/parts"
     write_archive(archive_path)
-    archive, landing = Folder(spark, archive_path), Folder(spark, landing_path)
+    archive, landing = Folder(spark, archive_path), Folder(spark, folder)
     names = sorted(name for name in archive.names() if "=" in name)
-    for delivery in batched(names, max(1, -(-len(names) // deliveries))):
-        for name in delivery:
+    for delivery in batched(names, max(1, math.ceil(len(names) / deliveries))):
+        for name in set(delivery).difference(landing.names()):
             archive.move(name, landing)
-        catch_up(spark, job(landing_path))
+        catch_up(spark, job())
 
 
 def backfill_feed(messages: DataFrame, warehouse: Warehouse, job: FeedJob, deliveries: int = DELIVERIES) -> None:
     """Run a job over stored messages, delivered in equal shares in the order that they were sent."""
-    spark = warehouse.spark
+    spark, folder = warehouse.spark, scratch_path(warehouse.spark, "feed")
     sent = F.unix_seconds("sent_at")
-    cuts = messages.select(sent.alias("sent")).approxQuantile("sent", [n / deliveries for n in range(1, deliveries)], 0.01)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = messages.select(sent.alias("sent")).approxQuantile("sent", shares, 0.01) if shares else []
     delivery = F.format_string("%04d", sum(((sent > cut).cast("int") for cut in cuts), F.lit(0)))
     writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
-    backfill(spark, writer.parquet, lambda landing: job(read_feed(spark, landing), warehouse), deliveries)
+    backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)

@@ -16,9 +16,9 @@ from staymart.operators.grouping import named, survivor
 from staymart.operators.joins import lookup
 from staymart.operators.timelines import dated_versions
 from staymart.plans.keys import stored_name_parts
-from staymart.plans.merges import INSERTED, KEPT, UPDATED
 from staymart.schema import Field, Table
 from staymart.sources.warehouse import Draft
+from staymart.updates.merges import INSERTED, KEPT, UPDATED
 
 CUSTOMER_HISTORY = Table(
     "customer_history",
@@ -65,7 +65,8 @@ def apply_changes(staging: DataFrame, messages: DataFrame) -> DataFrame:
         .join(replaced, "src_row", "left")
         .fillna(INSERTED, "action")
     )
-    return staging.join(touched, "src_row", "anti").withColumn("action", F.lit(KEPT)).unionByName(changed.drop("change_kind"))
+    kept = staging.join(touched, "src_row", "anti").withColumn("action", F.lit(KEPT))
+    return kept.unionByName(changed.drop("change_kind"), allowMissingColumns=True)
 
 
 def contact_history(messages: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def customer_redirects(customers: DataFrame) -> DataFrame:
     key = stored_name_parts()
     comparable = customers.dropna(subset=["c_first_name", "c_last_name"]).where(F.col("c_email") != "").withColumns(key)
     best = survivor([CUSTOMER.id], add_counts("c_completed_book", "c_cancelled_book"), CUSTOMER.id)[CUSTOMER.id]
-    repeated = comparable.groupBy(*key).agg(best.alias("surviving_id"), F.count("*").alias("copies")).where("copies > 1")
+    people = comparable.groupBy(*key).agg(best.alias("surviving_id"), F.count("*").alias("copies"))
     return (
-        lookup(comparable, repeated, list(key), "inner")
+        lookup(comparable, people.where("copies > 1"), list(key), "inner")
         .where(F.col(CUSTOMER.id) != F.col("surviving_id"))
         .select(F.col(CUSTOMER.id).alias("dropped_id"), "surviving_id")
     )

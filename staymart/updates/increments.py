@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 from staymart.concurrency import side_by_side
 from staymart.functions.bookings import arrival_date, parsed_guest_key, typed
 from staymart.functions.folding import match_key
-from staymart.model import CUSTOMER, MARKET_SEGMENT, RESERVATION, ROOM_TYPE, STAGING
+from staymart.model import CUSTOMER, MARKET_SEGMENT, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE, STAGING
 from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
-from staymart.plans import merges
 from staymart.plans.build import audit
 from staymart.plans.dimensions import DIMENSIONS
-from staymart.plans.fact import reservation_rows, with_measures
+from staymart.plans.extract import last_staged_row, load_bookings
+from staymart.plans.fact import build_bridge, reservation_rows, with_measures
 from staymart.plans.keys import as_foreign_key, customer_keys, key_map, resolve_keys, rooms_by_hotel_name
-from staymart.plans.members import ID_DIMENSIONS, ROOM_ROLES
+from staymart.plans.members import ID_DIMENSIONS
 from staymart.schema import REASONS, Table
+from staymart.sources.csv import read_lines
 from staymart.sources.warehouse import PUBLISHED, Draft, Snapshot, Warehouse
+from staymart.updates import merges
+
+QUARANTINED = "quarantined"
+
+_ACTIONS = (merges.KEPT, merges.UPDATED, merges.INSERTED, QUARANTINED)
 
 
 def run_once(warehouse: Warehouse, mark: str, step: Callable[[Draft], None]) -> Snapshot:
@@ -40,16 +46,17 @@ def run_once(warehouse: Warehouse, mark: str, step: Callable[[Draft], None]) ->
 
 
 def adopt_tables(warehouse: Warehouse, stored: Mapping[Table, DataFrame]) -> Snapshot:
-    """Start a warehouse from copies of tables that were kept elsewhere, faults included."""
-
-    def copy(draft: Draft) -> None:
-        side_by_side(warehouse.spark, *(partial(draft.write, table, rows) for table, rows in stored.items()))
-
-    return run_once(warehouse, "adopted", copy)
+    """Copy in tables that were kept elsewhere, faults included, unless the warehouse has them already."""
+    draft = warehouse.begin()
+    copies = [partial(draft.write, table, rows) for table, rows in stored.items() if not draft.has(table)]
+    if copies:
+        side_by_side(warehouse.spark, *copies)
+        draft.commit()
+    return draft
 
 
 def load_batch(warehouse: Warehouse, staging: DataFrame, batch: str) -> Snapshot:
-    """Extend all nine dimensions with the batch's members, then append its bookings to the fact.
+    """Extend all nine dimensions with the batch's members, then append its bookings to the fact and any bridge.
 
     Faulty members are flagged, and faulty bookings are quarantined. Between the two commits the dimensions
     merely have members that no reservation uses yet, so readers always see a consistent warehouse.
@@ -58,30 +65,47 @@ def load_batch(warehouse: Warehouse, staging: DataFrame, batch: str) -> Snapshot
     return run_once(warehouse, f"{batch}:reservations", partial(_extend_fact, staging=staging))
 
 
+def load_files(warehouse: Warehouse, bookings_path: str, batch: str) -> Snapshot:
+    """Append a batch of CSV exports to staging, and then load it as :func:`load_batch` does."""
+    begins_after = f"{batch}:begins_after"
+
+    def stage(draft: Draft) -> None:
+        draft.marks[begins_after] = last_staged_row(draft)
+        load_bookings(draft, read_lines(warehouse.spark.read, bookings_path), after=draft.marks[begins_after])
+
+    marks = run_once(warehouse, f"{batch}:staging", stage).marks
+    staging = warehouse.snapshot(marks[f"{batch}:staging"]).read(STAGING)
+    return load_batch(warehouse, staging.where(F.col("src_row") > marks[begins_after]), batch)
+
+
 def _extend_dimensions(draft: Draft, staging: DataFrame) -> None:
-    stored = {table: draft.read_or_empty(table) for table in (*DIMENSIONS, RESERVATION)}
+    stored = {table: draft.read_or_empty(table, lineage=True) for table in (*DIMENSIONS, RESERVATION)}
     merges.merge_dimensions(draft, staging, stored)
 
 
 def _extend_fact(draft: Draft, staging: DataFrame) -> None:
-    earlier = draft.read_built(RESERVATION).agg(F.count("*").alias("rows"), F.max(RESERVATION.id).alias("key")).first()
+    earlier_rows, last_key = draft.read_built(RESERVATION).agg(F.count("*"), F.max(RESERVATION.id)).first()
     customers = customer_keys(draft.read_built(CUSTOMER))
-    rows = reservation_rows(draft, staging, customers, parsed_guest_key(), earlier.key or 0)
+    rows = reservation_rows(draft, staging, customers, parsed_guest_key(), last_key or 0)
     draft.write_checked(RESERVATION, rows, quarantine=True, append=True)
-    audit(draft, [RESERVATION], earlier.rows + staging.count())
+    if draft.has(RESERVATION_ROOM):
+        build_bridge(draft, after=last_key or 0)
+    audit(draft, list(filter(draft.has, (RESERVATION, RESERVATION_ROOM))), earlier_rows + staging.count())
 
 
 def summarise_batch(warehouse: Warehouse, batch: str) -> DataFrame:
     """Per table, how many rows a loaded batch kept, updated, inserted and quarantined."""
     version = warehouse.snapshot().marks[f"{batch}:reservations"]
     before, after = warehouse.snapshot(version - 1), warehouse.snapshot(version)
-    actions = [merges.read_merged(after, table).select(F.lit(table.name).alias("table_name"), "action") for table in DIMENSIONS]
     is_new = F.col(RESERVATION.id) > highest_key(before.read_built(RESERVATION).select(RESERVATION.id))
-    action = F.when(~is_new, merges.KEPT).when(F.col(PUBLISHED), merges.INSERTED).otherwise("quarantined")
-    reservations = after.read_built(RESERVATION).where(is_new | F.col(PUBLISHED))
-    actions.append(reservations.select(F.lit(RESERVATION.name).alias("table_name"), action.alias("action")))
-    outcomes = (merges.KEPT, merges.UPDATED, merges.INSERTED, "quarantined")
-    return union_all(actions).groupBy("table_name").agg(*(F.count_if(F.col("action") == name).alias(name) for name in outcomes))
+    action = F.when(~is_new, merges.KEPT).when(F.col(PUBLISHED), merges.INSERTED).otherwise(QUARANTINED)
+    rows = {table: merges.read_merged(after, table) for table in DIMENSIONS}
+    rows[RESERVATION] = after.read_built(RESERVATION).where(is_new | F.col(PUBLISHED)).withColumn("action", action)
+    return (
+        union_all(rows[table].select(F.lit(table.name).alias("table_name"), "action") for table in rows)
+        .groupBy("table_name")
+        .agg(*(F.count_if(F.col("action") == name).alias(name) for name in _ACTIONS))
+    )
 
 
 def append_bookings(
@@ -104,10 +128,11 @@ def append_bookings(
             rows = lookup(rows, as_foreign_key(known_rooms, ROOM_TYPE, f"{role}_room_id"), on)
 
         after = highest_key(draft.read_built(RESERVATION).select(RESERVATION.id))
+        numbered = assign_keys(rows, RESERVATION.id, ["src_row"], after, order_source=dated)
         undated = staging.where(arrival_date().isNull()).withColumn(REASONS, F.lit("arrival"))
         side_by_side(
             warehouse.spark,
-            lambda: draft.write(RESERVATION, assign_keys(rows, RESERVATION.id, ["src_row"], after, dated), append=True),
+            lambda: draft.write(RESERVATION, numbered, append=True),
             lambda: draft.write(STAGING.quarantine, undated, append=True),
         )
 

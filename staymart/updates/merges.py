@@ -30,14 +30,17 @@ ACTION = Field("action", "string")
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # What a returning guest's latest batch changes in their stored record.
-_REFRESHED_CUSTOMER_COLUMNS = ("c_phone_no", "c_completed_book", "c_cancelled_book")
+_REFRESHED_COLUMNS = ("c_phone_no", "c_completed_book", "c_cancelled_book")
 
 
 def merge_dimensions(draft: Draft, staging: DataFrame, stored: Mapping[Table, DataFrame]) -> None:
     """Write each dimension among the ``stored`` tables, extended with the members of the staged batch.
 
-    Room types need the hotels as well. Other stored tables, such as the fact, only tell which keys are taken.
+    Room types need the hotels as well. Other stored tables, such as the fact, only tell which keys are taken,
+    as do the draft's quarantines.
     """
+    held = [table.quarantine for table in stored if draft.has(table.quarantine)]
+    stored = {**stored, **{quarantine: draft.read(quarantine) for quarantine in held}}
 
     def merge(table: Table, values: DataFrame) -> None:
         write_merged(draft, table, _merged_members(draft, table, values, stored))
@@ -61,15 +64,17 @@ def _merged_members(draft: Draft, table: Table, values: DataFrame, stored: Mappi
 
 def last_used_key(table: Table, stored: Mapping[Table, DataFrame]) -> int:
     """The highest key of ``table`` that is stored or merely pointed to. A new member must not adopt orphans."""
+    keys = (stored[part].select(table.id) for part in (table, table.quarantine) if part in stored)
     pointers = (
         rows.select(field.name) for child, rows in stored.items() for field in child.fields if field.parent == table
     )
-    return highest_key(stored[table].select(table.id), *pointers)
+    return highest_key(*keys, *pointers)
 
 
 def write_merged(draft: Draft, table: Table, rows: DataFrame) -> None:
     """Replace a table with its merged rows, keeping each row's action and flagging rows that break a rule."""
-    draft.write_checked(table.with_lineage(ACTION), with_reasons(rows, table, draft.parents_of(table)), quarantine=False)
+    checked = with_reasons(rows, table, draft.parents_of(table))
+    draft.write_checked(table.with_lineage(ACTION), checked, quarantine=False)
 
 
 def read_merged(tables: Snapshot, table: Table) -> DataFrame:
@@ -117,15 +122,17 @@ def merge_guests(stored: DataFrame, staging: DataFrame, after: int) -> DataFrame
     key = parsed_guest_key()
     bookings = staging.select("src_row", *GUEST_COLUMNS).dropna(subset=["name", "email"])
     survivors = pick_survivors(bookings, key, claimed_history(), "src_row")
-    guests = materialise(survivors.select(*key, "src_row", *named(customer_columns())), "guests")
-
-    fresh = guests.select(*key, "src_row", F.struct(*_REFRESHED_CUSTOMER_COLUMNS).alias("fresh"))
-    old = F.struct(*_REFRESHED_CUSTOMER_COLUMNS)
-    refreshed = lookup(stored, fresh, stored_name_parts()).withColumns(
-        {column: F.coalesce("fresh", old)[column] for column in _REFRESHED_CUSTOMER_COLUMNS}
+    matched = survivors.join(customer_keys(stored), list(key), "left")
+    guests = materialise(matched.select(CUSTOMER.id, "src_row", *named(customer_columns())), "guests")
+
+    returning = guests.where(F.isnotnull(CUSTOMER.id))
+    fresh = returning.select(*named(stored_name_parts()), "src_row", F.struct(*_REFRESHED_COLUMNS).alias("fresh"))
+    old = F.struct(*_REFRESHED_COLUMNS)
+    refreshed = lookup(stored.drop("src_row"), fresh, stored_name_parts()).withColumns(
+        {column: F.coalesce("fresh", old)[column] for column in _REFRESHED_COLUMNS}
         | {"action": F.when(F.col("fresh") != old, UPDATED).otherwise(KEPT)}
     )
-    new = materialise(guests.join(customer_keys(stored), list(key), "anti"), "new-guests")
+    new = guests.where(F.isnull(CUSTOMER.id))
     return _together(CUSTOMER, refreshed, assign_keys(new, CUSTOMER.id, ["src_row"], after))
 
 

@@ -1,7 +1,9 @@
 WITH {{bookings}},
 guests AS (
     FROM bookings WHERE name IS NOT NULL AND email IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY first_key, last_key, email_key ORDER BY history DESC NULLS LAST, src_row) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY first_key, last_key, email_key ORDER BY history DESC NULLS LAST, src_row
+    ) = 1
 )
 SELECT
     coalesce(

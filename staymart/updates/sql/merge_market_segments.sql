@@ -9,5 +9,6 @@ merged AS (
     FROM segments ANTI JOIN earlier USING (segment_key)
 )
 SELECT ms_id, stored_id, ms_name, coalesce(discount, 0.00) AS ms_discount,
-       CASE WHEN stored_id IS NULL THEN 'inserted' WHEN old_discount = ms_discount THEN 'kept' ELSE 'updated' END AS action
+       CASE WHEN stored_id IS NULL THEN 'inserted' WHEN old_discount = ms_discount THEN 'kept' ELSE 'updated' END
+           AS action
 FROM merged LEFT JOIN discounts USING (segment_key)

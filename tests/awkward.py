@@ -16,6 +16,7 @@ INT_MAX = 2**31 - 1
 _RATES = [Decimal(rate) for rate in ("0", "-7.50", "79.99", "80.01", "120", "99999999.99")]
 _COUNTS = ["1", "2.5", "-1.5", " 3 ", "", " ", "NA", "1e2", "2\t", "2147483647.4", "2147483647.5", "+0.49"]
 _IDS = ["9", "09", "9.4", "9.5", "-9.5", "1234", "123", "", " ", "n/a", "0", "9223372036854775807", "9" * 20]
+_DATES = ["2023-7-4", "2023-02-30", "04/07/2023", "2023", "", " 2023-07-04", "0000-01-01", "0001-1-1"]
 _ROOMS = ["A", "a", "Á", "B", "b", "", "SUITE", "A "]
 _NAMES = [
     *("Ana Silva", "ANA SILVA", "Ána Silva", "Ána Silva", "Ana Silv", "Anna Silvia", "Ana Sliva"),
@@ -55,7 +56,7 @@ _BOOKING_VARIANTS = {
     "adr": _RATES,
     "total_of_special_requests": [1],
     "reservation_status": ["Canceled", "No-Show", "S" * 21],
-    "reservation_status_date": ["2023-7-4", "2023-02-30", "04/07/2023", "2023", "", " 2023-07-04", "0000-01-01", "0001-1-1"],
+    "reservation_status_date": _DATES,
     "name": _NAMES,
     "email": _EMAILS,
     "phone_number": _PHONES,
@@ -95,7 +96,7 @@ _CUSTOMER_VARIANTS = {
 }
 
 _LINE_VARIANTS = {
-    "hotel": ['"Cedar, Quay"', '"The ""Oak"""', '""', "", " Pad ", "#Hash", "Hôtel Birch", "HOTEL BIRCH", "a\rb", '""""'],
+    "hotel": ['"Cedar, Quay"', '"The ""Oak"""', '""', "", " Pad ", "#1", "Hôtel Birch", "HOTEL BIRCH", "a\rb", '""""'],
     "lead_time": ["+7", "-0", "007", '"12"', "NULL", "2147483648", "", "1.0", " 1", "ten"],
     "is_repeated_guest": ["1", "127", "-128", "128"],
     "adr": ["1.005", "-1.005", "7", "99999999.994", "99999999.995", "1e2", r"\N"],

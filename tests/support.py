@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from staymart.operators.joins import BROADCAST_LIMIT_SETTING
+from staymart.operators.sizes import BROADCAST_LIMIT_SETTING
 
 
 def as_on_a_cluster(spark):
