@@ -21,7 +21,7 @@ def last_word(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """The number of spaces plus one, so that stray and doubled spaces show up too."""
-    return F.regexp_count(text, F.lit(" ")) + 1
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
 def digits(text: Column | str) -> Column:

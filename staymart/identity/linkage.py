@@ -41,12 +41,9 @@ class LinkModel:
 
     def probabilities(self) -> np.ndarray:
         """For each agreement pattern, the probability that a pair showing it is one person."""
-
-        def likelihood(rates: np.ndarray) -> np.ndarray:
-            return np.where(_AGREES, rates, 1 - rates).prod(axis=1)
-
-        same = self.prior * likelihood(self.agreement_if_same)
-        return same / (same + (1 - self.prior) * likelihood(self.agreement_by_chance))
+        same, by_chance = self.agreement_if_same, self.agreement_by_chance
+        evidence = np.where(_AGREES, same / by_chance, (1 - same) / (1 - by_chance)).prod(axis=1)
+        return 1 / (1 + (1 - self.prior) / (self.prior * evidence))
 
 
 def link_guests(staging: DataFrame, customers: DataFrame, min_probability: float = 0.5) -> DataFrame:

@@ -41,6 +41,11 @@ def supplied_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))

@@ -121,3 +121,16 @@ def write_tables(folder, rows_by_table):
         for part in range(2):
             pq.write_table(arrow_table(table, rows[part::2]), path / f"part-{part}.parquet")
     return str(folder)
+
+
+def write_exports(folder, files):
+    """Write booking files, each given as its lines without the header, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\r\n".join([BOOKING_HEADER, *lines]), encoding="utf-8", newline="")
+    return str(folder)
+
+
+def write_country_list(path):
+    path.write_text(f"{COUNTRY_HEADER}\nAland,XA,XAA,1\nChinland,CN,CHN,2\n", encoding="utf-8")
+    return str(path)

@@ -1,10 +1,13 @@
 """Helpers for running queries and comparing their results."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from staymart.operators.sizes import BROADCAST_LIMIT_SETTING
 
@@ -49,3 +52,33 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
         close = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in expected_row)
         assert actual_row == close
     assert len(actual_rows) == len(expected_rows)
+
+
+def frame_of(spark, schema, rows):
+    """A frame of tuples. It goes through Arrow, which spares starting Python workers for every read."""
+    declared = spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").schema
+    arrow = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(arrow)
+
+
+def plan_of(frame, mode="formatted"):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def fail_on_call(monkeypatch, owner, name, when=lambda *arguments: True):
+    """Make a function raise ``Interrupted`` the first time that it is called with fitting arguments."""
+    original, failed = getattr(owner, name), []
+
+    def failing(*arguments, **options):
+        if not failed and when(*arguments):
+            failed.append(True)
+            raise Interrupted(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
+class Interrupted(Exception):
+    """Stands for a lost cluster in the middle of a job."""
