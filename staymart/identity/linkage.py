@@ -19,7 +19,7 @@ from staymart.concurrency import side_by_side
 from staymart.functions.folding import match_key
 from staymart.functions.text import digits
 from staymart.operators.joins import lookup
-from staymart.plans.customers import customer_members
+from staymart.plans.customers import customer_columns, surviving_guests
 from staymart.sources.scratch import materialise
 
 FIELDS = ("name", "email", "phone", "card", "country")
@@ -49,12 +49,12 @@ class LinkModel:
 def link_guests(staging: DataFrame, customers: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Each staged guest with the stored customer most likely to be the same person, if one is likely enough.
 
-    A guest is named by their first ``src_row``. ``agreed_on`` lists the fields that agree, and ``candidates``
-    counts the customers who fit equally well; of those, ``customer_id`` is the lowest.
+    A guest is named by the ``src_row`` of their surviving booking. ``agreed_on`` lists the fields that agree, and
+    ``candidates`` counts the customers who fit equally well; of those, ``customer_id`` is the lowest.
     """
     guests, stored = side_by_side(
         staging.sparkSession,
-        lambda: comparable_records(customer_members(staging), "first_seen.src_row"),
+        lambda: comparable_records(surviving_guests(staging).withColumns(customer_columns()), "src_row"),
         lambda: comparable_records(customers, "customer_id"),
     )
     shared = shared_values(guests, stored)

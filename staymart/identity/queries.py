@@ -10,12 +10,12 @@ from staymart.sources.inputs import read_inputs
 
 
 def guest_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group bookings linked by any chain of shared emails or phones, finding guests whom the customer key splits."""
+    """Give the same label to all bookings that emails and phones connect, however indirectly."""
     return contacts.contact_clusters(*read_inputs(spark, data_dir, STAGING))
 
 
 def similar_guest_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers who share an email and whose names differ only by a typing error."""
+    """Pair the customers of one email whose names are so alike that one is probably mistyped."""
     return contacts.mistyped_names(*read_inputs(spark, data_dir, STAGING))
 
 

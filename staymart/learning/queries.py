@@ -13,24 +13,24 @@ from staymart.sources.inputs import Inputs, read_inputs
 
 
 def predict_cancellation(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
-    """Learn from earlier arrivals how likely each booking from ``from_year`` on is to be cancelled."""
+    """Score the cancellation risk of bookings from ``from_year`` on, with a model of the years before."""
     staging, is_later = Inputs(spark, data_dir)[STAGING], F.col("arrival_date_year") >= from_year
     model = cancellations.learn_cancellations(staging.where(~is_later))
     return cancellations.cancellation_risk(staging.where(is_later), model)
 
 
 def predict_daily_rate(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
-    """Learn the usual nightly rate from earlier arrivals, to fill missing rates and question later ones."""
+    """Say what unpriced bookings, and all from ``from_year`` on, would cost by the rates of the years before."""
     staging, is_later = Inputs(spark, data_dir)[STAGING], F.col("arrival_date_year") >= from_year
     model = rates.learn_rates(staging.where(~is_later))
     return rates.usual_rates(staging.where(is_later | F.isnull("adr")), model)
 
 
 def forecast_arrivals(spark: SparkSession, data_dir: str, start: date = date(2021, 10, 4)) -> DataFrame:
-    """Forecast each hotel's arrivals for the twelve weeks from ``start``, and set them against what happened."""
+    """Backtest the arrival forecast: twelve weeks from ``start`` per hotel, predicted and actual."""
     return arrivals.forecast_weekly_arrivals(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE), start)
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide customers into five groups by how often, how long and at what rate they stay."""
+    """Sort paying customers into five segments of similar frequency, length of stay and price."""
     return segments.segment_customers(*read_inputs(spark, data_dir, RESERVATION))

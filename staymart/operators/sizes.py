@@ -1,17 +1,24 @@
-"""Choosing a plan by a table's size, as Spark derives it from the files behind the table. No job is run for it."""
+"""Choosing a plan by the size of the files behind a table. No job is run to learn it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 BROADCAST_LIMIT_SETTING = "spark.staymart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _TINY_BYTES = 128 * 1024
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of all the files that the table is computed from, or Spark's estimate of the result if that is more.
+
+    Spark's estimate alone assumes that all strings are equally long, and so makes far too little of wide columns.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    on_disk = sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return max(on_disk, int(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart.functions.bookings import claimed_history, guest_key, repaired_country
 from staymart.functions.names import first_name, last_name
 from staymart.functions.text import last_digits
-from staymart.operators.grouping import named, pick_survivors
+from staymart.operators.grouping import pick_survivors
 
 # The export columns that describe the guest rather than the stay.
 GUEST_COLUMNS = [
@@ -36,13 +36,12 @@ def customer_columns() -> dict[str, Column]:
     }
 
 
-def customer_members(staging: DataFrame) -> DataFrame:
-    """One unnumbered customer per name and email, from the booking that claims the longest history.
+def surviving_guests(staging: DataFrame, first_seen: bool = False) -> DataFrame:
+    """For each name and email, the guest columns of the booking that claims the longest history.
 
     History counts are copied rather than summed, since each booking already states the guest's whole past.
-    ``first_seen`` is the guest as their first booking gives them. Only survivors are cleaned.
+    With ``first_seen``, a column of that name has the guest as their first booking gives them.
     """
-    first_seen = F.min_by(F.struct("src_row", "name", "email"), "src_row").alias("first_seen")
-    bookings = staging.select("src_row", *GUEST_COLUMNS)
-    survivors = pick_survivors(bookings, guest_key(), claimed_history(), "src_row", first_seen)
-    return survivors.select("src_row", "name", "first_seen", *named(customer_columns()))
+    bookings, key = staging.select("src_row", *GUEST_COLUMNS), guest_key()
+    first = [F.min_by(F.struct("src_row", "name", "email"), "src_row").alias("first_seen")] if first_seen else []
+    return pick_survivors(bookings, key, claimed_history(), "src_row", *first).drop(*key)

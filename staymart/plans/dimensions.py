@@ -18,7 +18,7 @@ from staymart.model import CUSTOMER, HOTEL, ROOM_TYPE
 from staymart.operators.constraints import with_reasons
 from staymart.operators.grouping import union_all
 from staymart.operators.numbering import assign_keys
-from staymart.plans.customers import customer_members
+from staymart.plans.customers import customer_columns, surviving_guests
 from staymart.plans.keys import text_keys
 from staymart.plans.members import (
     ID_DIMENSIONS,
@@ -32,7 +32,7 @@ from staymart.plans.members import (
     unusable_values,
 )
 from staymart.schema import Table
-from staymart.sources.scratch import materialise
+from staymart.sources.scratch import materialise, scratch_scope
 from staymart.sources.warehouse import Draft, Snapshot
 
 DESCRIPTIVE_DIMENSIONS = (*TEXT_DIMENSIONS, *ID_DIMENSIONS, ROOM_TYPE)
@@ -63,7 +63,9 @@ def for_each_dimension(
         chains = [(HOTEL, ROOM_TYPE), *((table,) for table in descriptive if table not in (HOTEL, ROOM_TYPE))]
         side_by_side(spark, *(partial(in_turn, *chain) for chain in chains))
 
-    side_by_side(spark, *([run_descriptive] if descriptive else []), *([customer_job] if CUSTOMER in tables else []))
+    wanted = {run_descriptive: bool(descriptive), customer_job: CUSTOMER in tables}
+    with scratch_scope(spark):
+        side_by_side(spark, *(job for job in wanted if wanted[job]))
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,13 @@ class DimensionBuilder:
 
     With ``quarantine``, faulty members are kept out of their table instead of only being flagged.
     With ``commit_each``, every table is published as soon as it is complete, so that a restart can skip it.
+    With ``first_seen``, customers also record their first booking, which :func:`list_members` shows.
     """
 
     draft: Draft
     quarantine: bool = False
     commit_each: bool = False
+    first_seen: bool = False
 
     def build(self, staging: DataFrame, tables: Collection[Table] = DIMENSIONS) -> None:
         """Write the tables, scanning staging once for customers and once for all others.
@@ -91,8 +95,8 @@ class DimensionBuilder:
             self._write(table, self._numbered_members(values, table))
 
         def build_customers() -> None:
-            customers = materialise(customer_members(staging), "customers")
-            self._write(CUSTOMER, assign_keys(customers, CUSTOMER.id, ["src_row"]))
+            guests = materialise(surviving_guests(staging, self.first_seen), "guests")
+            self._write(CUSTOMER, assign_keys(guests, CUSTOMER.id, ["src_row"]).withColumns(customer_columns()))
 
         for_each_dimension(staging, tables, build_descriptive, build_customers)
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
 from staymart.functions.folding import match_key
 from staymart.model import BOOKING_FIELDS, COUNTRY, STAGING
 from staymart.operators.grouping import union_all
+from staymart.operators.joins import lookup
 from staymart.operators.numbering import highest_key
+from staymart.operators.sizes import gathered_if_tiny
 from staymart.schema import Field, Table
 from staymart.sources.csv import HEADER, MALFORMED, UNFIT, number_lines, parse_lines, read_lines
+from staymart.sources.scratch import materialise, scratch_scope
 from staymart.sources.warehouse import Draft, Snapshot
 
 DUPLICATE = "duplicate"
@@ -49,8 +52,9 @@ def extract(draft: Draft, bookings_path: str, countries_path: str) -> None:
 
 def load_bookings(draft: Draft, lines: DataFrame, after: int | None = None) -> None:
     """Replace staging with the booking lines or, given the highest ``src_row`` so far as ``after``, add them."""
-    numbered = number_lines(lines).withColumn("src_row", F.col("src_row") + (after or 0))
-    _write_lines(draft, STAGING, parse_lines(numbered, BOOKING_FIELDS), append=after is not None)
+    with scratch_scope(lines.sparkSession):
+        numbered = number_lines(lines).withColumn("src_row", F.col("src_row") + (after or 0))
+        _write_lines(draft, STAGING, parse_lines(numbered, BOOKING_FIELDS), append=after is not None)
 
 
 def last_staged_row(tables: Snapshot) -> int:
@@ -59,14 +63,19 @@ def last_staged_row(tables: Snapshot) -> int:
 
 def load_countries(draft: Draft, lines: DataFrame, into: Table = COUNTRY) -> None:
     """Load a country list, keyed by its three-letter codes. Of several lines with one code, the first counts."""
-    parsed = parse_lines(number_lines(lines), COUNTRY_FILE_FIELDS)
     reason = F.col("reason")
     lacks_code = reason.isNull() & ~F.length("alpha3").eqNullSafe(COUNTRY["country_id"].length)
-    same_code = Window.partitionBy("reason", match_key("alpha3")).orderBy("src_row")
-    countries = (
-        parsed.withColumn("unfit_field", F.coalesce("unfit_field", F.when(lacks_code, "alpha3")))
+    parsed = materialise(
+        parse_lines(number_lines(lines), COUNTRY_FILE_FIELDS)
+        .withColumn("unfit_field", F.coalesce("unfit_field", F.when(lacks_code, "alpha3")))
         .withColumn("reason", F.coalesce(reason, F.when(lacks_code, UNFIT)))
-        .withColumn("reason", F.coalesce(reason, F.when(F.row_number().over(same_code) > 1, DUPLICATE)))
+        .withColumn("code_key", F.when(reason.isNull(), match_key("alpha3"))),
+        "country-lines",
+    )
+    first_lines = gathered_if_tiny(parsed).groupBy("code_key").agg(F.min("src_row").alias("first_row"))
+    countries = (
+        lookup(parsed, first_lines, ["code_key"])
+        .withColumn("reason", F.coalesce(reason, F.when(F.col("src_row") > F.col("first_row"), DUPLICATE)))
         .withColumnsRenamed({"alpha3": "country_id", "country": "country_name"})
     )
     _write_lines(draft, into, countries)

@@ -54,7 +54,7 @@ def load_country_csv(spark: SparkSession, data_dir: str, location: str | None =
 
 def transform_dimensions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Derive the nine dimensions in two scans of staging, and list every member with its key."""
-    return list_members(_build_dimensions(spark, data_dir, location, *DIMENSIONS))
+    return list_members(_build_dimensions(spark, data_dir, location, *DIMENSIONS, first_seen=True))
 
 
 def dim_market_segment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -163,13 +163,15 @@ def _restore_files(inputs: Inputs) -> list[str]:
     return side_by_side(inputs.spark, lambda: restore_booking_files(inputs), lambda: restore_country_file(inputs))
 
 
-def _build_dimensions(spark: SparkSession, data_dir: str, location: str | None, *tables: Table) -> Snapshot:
+def _build_dimensions(
+    spark: SparkSession, data_dir: str, location: str | None, *tables: Table, first_seen: bool = False
+) -> Snapshot:
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).begin() as draft:
         draft.drop(*tables)
         if CUSTOMER in tables:
             draft.write(COUNTRY, inputs[COUNTRY])
-        DimensionBuilder(draft).build(inputs[STAGING], tables)
+        DimensionBuilder(draft, first_seen=first_seen).build(inputs[STAGING], tables)
     return draft
 
 

@@ -42,12 +42,12 @@ NATURAL_KEYS = {
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of the columns that become dimensions, sentinels included, before anything is built."""
+    """Count the bookings behind every value of the future dimensions, 'Undefined', blanks and nulls included."""
     return columns.distinct_values(Inputs(spark, data_dir)[STAGING], DIMENSION_COLUMNS, "src_row")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every staging column for nulls, blanks, sentinels, cardinality and range."""
+    """Give each staging column's missing and distinct values, and its length or range, as a basis for its type."""
     staging = Inputs(spark, data_dir)[STAGING]
     texts = [field.name for field in BOOKING_FIELDS if field.type == "string"]
     numbers = [field.name for field in BOOKING_FIELDS if field.type != "string"]
@@ -57,7 +57,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how nearly each descriptive column determines each other, to decide where attributes belong."""
+    """For every two descriptive columns, count the exceptions to one fixing the other. Few suggest one dimension."""
     return columns.dependencies(Inputs(spark, data_dir)[STAGING], DESCRIPTIVE_COLUMNS)
 
 
@@ -69,18 +69,18 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which hotels each room code occurs, to decide whether rooms depend on the hotel."""
+    """Name the hotels that use each room code. Shared codes are why a room type is keyed by its hotel too."""
     return bookings.hotels_per_room_code(Inputs(spark, data_dir)[STAGING])
 
 
 def unknown_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find staged country codes that the country table lacks, and show which the repair rule settles."""
+    """List the staged countries that are not in the country table, and whether they are once repaired."""
     inputs = Inputs(spark, data_dir)
     return bookings.unknown_countries(inputs[STAGING], inputs[COUNTRY])
 
 
 def long_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bookings whose guest name has over two words, exposing titles, suffixes and middle names."""
+    """Pick out the bookings whose name is more than two words, which is what name parsing has to cope with."""
     return bookings.long_names(Inputs(spark, data_dir)[STAGING])
 
 
@@ -90,37 +90,37 @@ def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the number of bookings with the number of distinct name and email combinations."""
+    """Count bookings and distinct guests, to see how far name and email reduce the one to the other."""
     return bookings.guest_key_cardinality(Inputs(spark, data_dir)[STAGING])
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List guests with several bookings, setting their row count against their claimed history."""
+    """Rank returning guests by the history that they claim, beside the bookings that they really have."""
     return bookings.repeat_guests(Inputs(spark, data_dir)[STAGING])
 
 
 def card_tails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each card's last four characters with its last four digits, exposing hidden characters."""
+    """Show where the end of a card number is not four digits, as when a carriage return hides behind it."""
     return bookings.card_tails(Inputs(spark, data_dir)[STAGING])
 
 
 def multi_room_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find guests with several room types on one arrival day, to test whether a stay has just one room."""
+    """List the arrivals for which one guest holds different room types, which one room per stay would hide."""
     return bookings.multi_room_arrivals(Inputs(spark, data_dir)[STAGING])
 
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bookings that were exported more than once, since staging has no key and the load keeps them all."""
+    """Group the staged rows that are identical in every column. A load keeps each as its own reservation."""
     return bookings.exact_copies(Inputs(spark, data_dir)[STAGING])
 
 
 def probe_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try matching bookings to customers on uncleaned names, showing who is missed for a title or suffix."""
+    """Look customers up by the outer words of each booking's name. A title or suffix makes that miss."""
     return matching.match_on_outer_words(Inputs(spark, data_dir)[STAGING])
 
 
 def match_customer_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match bookings to customers on cleaned names and email, keeping the duplicates that this produces."""
+    """Look customers up by parsed names and email, with a row for every customer that a booking fits."""
     return matching.match_on_parsed_names(Inputs(spark, data_dir)[STAGING])
 
 
@@ -132,18 +132,18 @@ def probe_dimension_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare staging and fact row counts under both customer matching rules, to detect multiplied bookings."""
+    """Tell whether matching on whole names, and on parsed names, gives exactly one fact row per booking."""
     return matching.reconcile_match_rules(Inputs(spark, data_dir)[STAGING])
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try each stored dimension before a load, counting bookings that would find no key, one or several."""
+    """Tell how well the stored dimensions cover a staged batch, and where a join would multiply its rows."""
     inputs = Inputs(spark, data_dir)
     return matching.lookup_coverage(inputs[STAGING], inputs.stored())
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated or null values of single and composite natural keys."""
+    """List the natural keys that several stored rows share, or that lack a part."""
     inputs = Inputs(spark, data_dir)
     return union_all(
         key_violations(inputs[table], table, key).select(F.lit(input_name(table)).alias("table_name"), "*")
@@ -152,7 +152,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored rows that point to a parent row that does not exist."""
+    """List every stored key that leads nowhere, with the row that holds it."""
     stored = Inputs(spark, data_dir).stored()
     return union_all(
         orphans(stored[table], table, stored).select(F.lit(input_name(table)).alias("table_name"), "*")
@@ -161,18 +161,18 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per staging column, the values that required columns, lengths and types would refuse."""
+    """Tell, column by column, how many staged values are missing, too long or not convertible."""
     return audits.count_column_violations(Inputs(spark, data_dir)[STAGING])
 
 
 def check_stay_logic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored reservations whose columns contradict each other, which no declared constraint catches."""
+    """List reservations that make no sense, such as those that end before they begin or have no guests."""
     inputs = Inputs(spark, data_dir)
     return audits.stay_contradictions(inputs[RESERVATION], inputs[ROOM_TYPE])
 
 
 def quarantine_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store staged bookings as accepted or refused, giving every reason for each refusal."""
+    """Screen staging before a load, storing unfit bookings apart with everything that is wrong with them."""
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).begin() as draft:
         draft.write_checked(STAGING, audits.screen_bookings(inputs[STAGING], inputs[COUNTRY]), quarantine=True)

@@ -13,107 +13,107 @@ PLACEHOLDER_PRONE_COLUMNS = ("email", "phone_number", "agent", "company", "count
 
 
 def monthly_hotel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each hotel's room nights, revenue and average rate by month, against the year so far and before."""
+    """What each hotel earned in each month, night by night, against the year so far and the year before."""
     return revenue.monthly_revenue(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE, HOTEL))
 
 
 def segment_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each market segment's yearly revenue before and after its discount."""
+    """What each market segment brings in per year, and what is left of that after its discount."""
     return revenue.segment_revenue(*read_inputs(spark, data_dir, RESERVATION, MARKET_SEGMENT))
 
 
 def meal_plan_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the demand for each meal plan per hotel, valued at the plan's cost."""
+    """How many guest nights each hotel caters under each meal plan, and what they are worth."""
     return revenue.meal_demand(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE, MEAL))
 
 
 def top_agents_and_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten agents and the ten companies that bring each hotel the most revenue each year."""
+    """Each hotel's yearly top ten of travel agents, and of companies, by revenue."""
     return revenue.top_partners(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count occupied rooms and guests for every hotel and night, with a seven-night average."""
+    """How full each hotel was on each night, in rooms and in guests, and on average over the past week."""
     return demand.nightly_occupancy(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct how many reservations each hotel held for each arrival day at set times before it."""
+    """How each arrival day filled up: its reservations as they stood 180, 90, 30, 7 and 0 days ahead."""
     return demand.booking_pace(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far ahead kept and cancelled reservations are booked in each market segment."""
+    """The spread of days from booking to arrival, per segment and for kept and cancelled stays apart."""
     return demand.lead_times(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def room_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each reserved room type, which room types guests were given and at what rate."""
+    """How often each room type is swapped for each other one, and what those guests pay."""
     return demand.room_moves(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def cancellation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give cancellation rate and lost revenue by hotel, segment, channel and deposit type, with all subtotals."""
+    """How much is cancelled, and what that costs, along any mix of hotel, segment, channel and deposit."""
     return cancellations.cancellation_cube(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def cancellation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all frequent combinations of booking attributes, and how much more often than average they cancel."""
+    """Which common kinds of reservation are cancelled more often, or less often, than the rest."""
     return cancellations.frequent_patterns(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def guest_origin_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which countries each hotel's guests come from, and how often they cancel."""
+    """Each hotel's reservations, customers and cancellations by the customers' country."""
     return guests.origin_mix(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE, CUSTOMER, COUNTRY))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer's lifetime bookings, nights, revenue, favourite hotel and rank by revenue."""
+    """What each customer has been worth so far, where they like to stay, and how they rank."""
     return guests.lifetime_value(*read_inputs(spark, data_dir, CUSTOMER, RESERVATION, ROOM_TYPE))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each month's first-time guests comes back in each later month."""
+    """How many of the guests who first came in one month are back so many months later."""
     return guests.cohort_retention(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def shared_hotel_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many guests each pair of hotels has in common."""
+    """Which hotels draw on the same guests, as a count and as a Jaccard similarity."""
     return guests.shared_guests(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def booking_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each reservation's prior completed and cancelled bookings, since the claimed counts are unreliable."""
+    """A customer's true record at the time of each booking, to replace the counts that exports claim."""
     return journeys.prior_bookings(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stays during which the same customer holds other rooms, revealing multi-room and double bookings."""
+    """Stays that coincide with others of the same customer, as group and double bookings do."""
     return journeys.overlapping_stays(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each customer's overlapping and back-to-back stays into trips, and measure the time between trips."""
+    """Each customer's unbroken spells of travel, what they earned and how long the pauses were."""
     return journeys.trips(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def rebooking_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cancellation, find the same customer's next booking, to tell lost guests from moved stays."""
+    """Whether a customer who cancelled came back, how soon and at what change in rate."""
     return journeys.next_bookings(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag nightly rates far outside what is usual for the room type and season."""
+    """Reservations whose rate is probably a mistake, judged by their room type's quartiles that season."""
     return rates.rate_outliers(*read_inputs(spark, data_dir, RESERVATION))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of nightly rates for each hotel and year."""
+    """Six percentiles of each hotel's nightly rate per year, from a sketch instead of a sort."""
     return rates.rate_quantiles(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store a small summary of each hotel's guests per month, and estimate all totals from the summaries."""
+    """Roughly how many guests each hotel had per month and overall, from stored sketches that add up."""
     summaries = sketches.guest_sketches(*read_inputs(spark, data_dir, RESERVATION, ROOM_TYPE))
     with Warehouse(spark, location).begin() as draft:
         draft.write(sketches.GUEST_SKETCHES, summaries)
@@ -121,5 +121,5 @@ def approx_distinct_guests(spark: SparkSession, data_dir: str, location: str | N
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the emails, phones, agents, companies and countries that dominate staging, such as placeholders."""
+    """Staged contacts, partners and countries common enough to be placeholders or to skew a join."""
     return sketches.frequent_values(*read_inputs(spark, data_dir, STAGING), PLACEHOLDER_PRONE_COLUMNS)

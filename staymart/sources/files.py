@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,18 +35,31 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary_child(self, prefix: str) -> str:
+    def create_child_until_exit(self, prefix: str) -> str:
         """Create a subfolder under a new name, to be removed when this application ends."""
-        child = self._entry(f"{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child)
+        child = self._create_child(prefix)
         self._system.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new name, and remove it at the end of the block."""
+        child = self._create_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
     def move(self, name: str, destination: Folder) -> None:
         """Move an entry, at once, into another folder of the same file system."""
         self._system.mkdirs(destination._path)
         if not self._system.rename(self._entry(name), destination._entry(name)):
             raise OSError(f"Could not move {self._entry(name).toString()}.")
 
+    def _create_child(self, prefix: str):
+        child = self._entry(f"{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        return child
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)

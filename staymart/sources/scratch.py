@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _work_folders: dict[tuple[str, str], str] = {}
 _work_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _configured_folder(spark: SparkSession) -> str | None:
@@ -32,13 +36,24 @@ def _work_folder(spark: SparkSession) -> str:
     owner = (context.applicationId, parent)
     with _work_folders_lock:
         if owner not in _work_folders:
-            _work_folders[owner] = Folder(spark, parent).create_temporary_child("staymart-work")
+            _work_folders[owner] = Folder(spark, parent).create_child_until_exit("staymart-work")
         return _work_folders[owner]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files of a block at its end, for work whose results are all stored by then."""
+    with Folder(spark, _work_folder(spark)).temporary_child("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path for files that are needed only until the application ends."""
-    return f"{_work_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path for files that last until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    return f"{_scope_folder.get() or _work_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, label: str) -> str:

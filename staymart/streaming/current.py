@@ -11,7 +11,7 @@ from staymart.functions.folding import unaccented_lower
 from staymart.functions.numbers import MONEY, add_counts, money_total
 from staymart.model import BOOKING_COLUMNS, BOOKING_FEED, BOOKING_FIELDS, CUSTOMER
 from staymart.operators.grouping import named, pick_survivors, sums, survivor, union_all
-from staymart.operators.numbering import assign_keys, highest_key
+from staymart.operators.numbering import assign_keys
 from staymart.plans.customers import GUEST_COLUMNS, customer_columns
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
@@ -37,6 +37,7 @@ LIVE_CUSTOMERS = Table(
     ),
     key=("guest",),
 )
+_LAST_CUSTOMER_MARK = f"{LIVE_CUSTOMERS.name}:last_key"
 
 _BOOKS_KEY = (Field("hotel_key", "string"), Field("arrival_month", "date"))
 _BOOKS_AMOUNTS = (Field("bookings", "bigint"), Field("nights", "bigint"), Field("revenue", MONEY))
@@ -83,9 +84,10 @@ def track_customers(messages: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             .select("guest", CUSTOMER.id, "record.*"),
             "merged",
         )
-        last_key = highest_key(draft.read_or_empty(LIVE_CUSTOMERS).select(CUSTOMER.id))
-        new = assign_keys(merged.where(F.isnull(CUSTOMER.id)), CUSTOMER.id, ["message_id"], last_key)
-        upsert(draft, LIVE_CUSTOMERS, merged.where(F.isnotnull(CUSTOMER.id)).unionByName(new))
+        last_key, newcomers = draft.marks.get(_LAST_CUSTOMER_MARK, 0), merged.where(F.isnull(CUSTOMER.id))
+        numbered = assign_keys(newcomers, CUSTOMER.id, ["message_id"], last_key)
+        upsert(draft, LIVE_CUSTOMERS, merged.where(F.isnotnull(CUSTOMER.id)).unionByName(numbered))
+        draft.marks[_LAST_CUSTOMER_MARK] = last_key + newcomers.count()
 
     guests = messages.where(~is_delete()).select("message_id", *GUEST_COLUMNS)
     return commit_each_batch(guests, warehouse, LIVE_CUSTOMERS.name, apply)

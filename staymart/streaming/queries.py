@@ -32,7 +32,7 @@ def _run(spark: SparkSession, data_dir: str, location: str | None, job: FeedJob)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load booking files into staging as they land, each exactly once, and give each file's control totals."""
+    """Stream the booking files into staging, and give each file's control totals."""
     warehouse = Warehouse(spark, location)
     lines = Inputs(spark, data_dir)[BOOKING_LINES]
     folder = f"{warehouse.location}/landing/bookings"
@@ -51,13 +51,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def stream_land_messages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Land the change stream in a table that has each message once, marking those sent late."""
+    """Archive the change feed by date without its redeliveries, noting which messages took over a day."""
     landed = landing.read_landed(_run(spark, data_dir, location, landing.land_messages).warehouse)
     return landed.select("message_id", "booking_ref", "change_kind", "changed_at", "change_date", "is_late")
 
 
 def stream_resolve_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Resolve streamed bookings against the stored dimensions, holding back those whose room is unknown."""
+    """Attach dimension keys to change messages. Those that name an unknown room wait in a table of their own."""
     inputs = Inputs(spark, data_dir)
     dimensions = {table: inputs[table] for table in landing.MESSAGE_DIMENSIONS}
     tables = _run(spark, data_dir, location, partial(landing.resolve_messages, dimensions=dimensions))
@@ -80,7 +80,7 @@ def release_held_messages(spark: SparkSession, data_dir: str, location: str | No
 
 
 def stream_current_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep a table of each booking's current state up to date from the change stream."""
+    """Follow the feed to know what every booking that still exists now looks like."""
     bookings = read_current(_run(spark, data_dir, location, current.track_bookings), current.CURRENT_BOOKINGS)
     return bookings.select(
         "booking_ref", "message_id", "changed_at", "hotel", "reservation_status", "adr", "message_count"
@@ -88,29 +88,29 @@ def stream_current_bookings(spark: SparkSession, data_dir: str, location: str |
 
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Maintain the customer dimension from the stream, keeping each guest's record with the longest history."""
+    """Follow the feed to keep one record per guest, under a key that does not change."""
     customers = read_current(_run(spark, data_dir, location, current.track_customers), current.LIVE_CUSTOMERS)
     contact = ("name", "c_email", "c_phone_no", "c_credit_last")
     return customers.select("customer_id", "message_id", *contact, "c_completed_book", "c_cancelled_book", "country_id")
 
 
 def stream_rooms_on_books(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep each hotel's open bookings and expected revenue per arrival month, taking back changed bookings."""
+    """Follow the feed to know the nights and revenue that each hotel can expect in each month."""
     return _run(spark, data_dir, location, current.track_rooms_on_books).read_or_empty(current.ROOMS_ON_BOOKS)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Count booking changes by kind and hour as they stream in, with a sliding 24-hour total."""
+    """Follow the feed to know how busy each hour, and the day up to it, was with each kind of change."""
     return _run(spark, data_dir, location, activity.count_hourly_activity).read_or_empty(activity.HOURLY_ACTIVITY)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Pair new bookings with the cancellations that follow within a day, as both stream in."""
+    """Follow the feed to catch the bookings that are cancelled within 24 hours of being made."""
     tables = _run(spark, data_dir, location, activity.pair_quick_cancellations)
     return tables.read_or_empty(activity.QUICK_CANCELLATIONS)
 
 
 def stream_change_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Group each guest's booking activity into sessions that end after 30 quiet minutes."""
+    """Follow the feed to find each guest's bursts of changes, which a pause of over half an hour ends."""
     sessions = read_current(_run(spark, data_dir, location, activity.track_sessions), activity.GUEST_SESSIONS)
     return sessions.select("first_message_id", "started_at", "ended_at", "messages", "cancellations")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staymart.model import BOOKING_FEED
 from staymart.session import STATE_SETTINGS, settings_unless_set
 from staymart.sources.files import Folder
-from staymart.sources.scratch import scratch_path
+from staymart.sources.scratch import scratch_path, scratch_scope
 from staymart.sources.warehouse import Warehouse
 
 FeedJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -49,22 +49,24 @@ def backfill(
     ``write_archive`` fills a new folder with partition folders. Those that have landed before are not delivered
     again, so a backfill that failed midway can simply be repeated.
     """
-    archive_path = f"{Folder(spark, f'{folder}-pending').create_temporary_child('archive')}/parts"
-    write_archive(archive_path)
-    archive, landing = Folder(spark, archive_path), Folder(spark, folder)
-    names = sorted(name for name in archive.names() if "=" in name)
-    for delivery in batched(names, max(1, math.ceil(len(names) / deliveries))):
-        for name in set(delivery).difference(landing.names()):
-            archive.move(name, landing)
-        catch_up(spark, job())
+    with Folder(spark, f"{folder}-pending").temporary_child("archive") as pending:
+        write_archive(f"{pending}/parts")
+        archive, landing = Folder(spark, f"{pending}/parts"), Folder(spark, folder)
+        names = sorted(name for name in archive.names() if "=" in name)
+        for delivery in batched(names, max(1, math.ceil(len(names) / deliveries))):
+            for name in set(delivery).difference(landing.names()):
+                archive.move(name, landing)
+            catch_up(spark, job())
 
 
 def backfill_feed(messages: DataFrame, warehouse: Warehouse, job: FeedJob, deliveries: int = DELIVERIES) -> None:
     """Run a job over stored messages, delivered in equal shares in the order that they were sent."""
-    spark, folder = warehouse.spark, scratch_path(warehouse.spark, "feed")
+    spark = warehouse.spark
     sent = F.unix_seconds("sent_at")
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = messages.select(sent.alias("sent")).approxQuantile("sent", shares, 0.01) if shares else []
     delivery = F.format_string("%04d", sum(((sent > cut).cast("int") for cut in cuts), F.lit(0)))
     writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
-    backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)
+    with scratch_scope(spark):
+        folder = scratch_path(spark, "feed")
+        backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)

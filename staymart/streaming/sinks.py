@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from staymart.sources.scratch import scratch_scope
 from staymart.sources.warehouse import Draft, Warehouse
 
 
@@ -42,8 +43,8 @@ def commit_each_batch(
             # The batch still has to run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, batch)
-        draft.marks[mark] = batch_id
-        draft.commit()
+        with scratch_scope(warehouse.spark), draft:
+            apply(draft, batch)
+            draft.marks[mark] = batch_id
 
     return stream_writer(stream, warehouse, job).foreachBatch(commit)

@@ -39,9 +39,9 @@ def run_once(warehouse: Warehouse, mark: str, step: Callable[[Draft], None]) ->
     """Run and commit a step, unless the warehouse already bears its mark."""
     draft = warehouse.begin()
     if mark not in draft.marks:
-        step(draft)
-        draft.marks[mark] = draft.version + 1
-        draft.commit()
+        with draft:
+            step(draft)
+            draft.marks[mark] = draft.version + 1
     return draft
 
 

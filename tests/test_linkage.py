@@ -7,7 +7,7 @@ import pytest
 
 from staymart.identity import linkage, queries
 from staymart.model import CUSTOMER, STAGING
-from staymart.plans.customers import customer_members
+from staymart.plans.customers import customer_columns, surviving_guests
 from staymart.sources.inputs import read_inputs
 from tests.samples import booking, customer, frame
 
@@ -19,7 +19,7 @@ def pattern_of(left, right):
 
 def test_patterns_and_links_equal_those_from_comparing_all_pairs(spark, awkward_dir):
     staging, customers = read_inputs(spark, awkward_dir, STAGING, CUSTOMER)
-    guests = linkage.comparable_records(customer_members(staging), "src_row")
+    guests = linkage.comparable_records(surviving_guests(staging).withColumns(customer_columns()), "src_row")
     stored = linkage.comparable_records(customers, "customer_id")
     others = stored.collect()
     patterns = {guest.record_id: {o.record_id: pattern_of(guest, o) for o in others} for guest in guests.collect()}

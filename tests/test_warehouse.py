@@ -1,15 +1,18 @@
 """Tables change together or not at all, and working files go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.concurrency import side_by_side
 from staymart.plans.publish import insert
 from staymart.schema import Field, Table
 from staymart.sources import upserts
 from staymart.sources.inputs import Inputs
-from staymart.sources.scratch import SHARED_FOLDER_SETTING, materialise, scratch_path
+from staymart.sources.scratch import SHARED_FOLDER_SETTING, materialise, scratch_path, scratch_scope
 from tests.support import Interrupted, frame_of, rows_of
 
 STOCK = Table(
@@ -92,6 +95,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def stored_file():
+        return Path(urlparse(materialise(spark.range(1), "numbers").inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        within = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(file.exists() for file in within)
+    assert before.exists() and stored_file().exists() and not any(file.exists() for file in within)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
