@@ -7,11 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast
+from staymart.operators.sizes import fits_broadcast, is_tiny
 
 # Any key beyond these holds under 0.5% of the rows, and is left to adaptive execution's skew handling.
 _MOST_SALTED_KEYS = 200
 
+# Salts fall on tasks at random, so a hot key needs more of them than there are tasks to spread evenly.
+_SALTS_PER_TASK = 4
+
+# The share of a large input that is looked at to find its hot keys. A miss costs time, never rows.
+_INSPECTED_SHARE = 0.02
+
 
 def lookup(
     rows: DataFrame,
@@ -28,13 +34,14 @@ def lookup(
     ``key_source`` if there is a cheaper frame with the same keys.
     """
     computed = dict(on) if isinstance(on, Mapping) else {}
-    keys = list(on)
-    rows = rows.withColumns(computed)
+    keyed, keys = rows.withColumns(computed), list(on)
     if fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), keys, how)
+        joined = keyed.join(F.broadcast(table), keys, how)
     else:
-        hot = _hot_key_hashes(rows if key_source is None else key_source.withColumns(computed), keys)
-        joined = _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
+        source = rows if key_source is None else key_source
+        inspected = source if is_tiny(source) else source.sample(_INSPECTED_SHARE, seed=1)
+        hot = _hot_key_hashes(inspected.withColumns(computed), keys)
+        joined = _salted_join(keyed, table, keys, how, hot) if hot else keyed.join(table, keys, how)
     return joined.drop(*computed) if computed else joined
 
 
@@ -55,7 +62,7 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
     """Each input task sends its hot rows to a salt of its own, which a retried task chooses again."""
-    salts = _shuffle_partitions(rows)
+    salts = _SALTS_PER_TASK * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
     salted_rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

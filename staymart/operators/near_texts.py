@@ -25,6 +25,22 @@ def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """Each two rows of a ``group`` whose ``text`` is at most two edits apart: ``<key>_a, <key>_b, distance``."""
     rows = materialise(rows.select(group, text, key).toDF("group", "text", "key"), "texts")
     sizes = rows.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    accompanied = materialise(lookup(rows, sizes, ["group"], "inner"), "grouped-texts")
+
+    pairs = _candidates(accompanied)
+    for side in ("a", "b"):
+        described = accompanied.selectExpr(*(f"`{column}` AS {column}_{side}" for column in rows.columns))
+        pairs = pairs.join(described, f"key_{side}")
+    return (
+        pairs.where("group_a = group_b")
+        .select("key_a", "key_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .toDF(f"{key}_a", f"{key}_b", "distance")
+    )
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The keys of texts that share a signature. Signatures far outnumber texts, so each travels as one number."""
     length = F.length("text")
     signatures = (
         F.when(F.col("group_size") <= _FEW_TEXTS, F.array(F.lit(0).cast("bigint")))
@@ -32,15 +48,12 @@ def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
         .when(length <= _SHORT_TEXT + MAX_EDITS, F.concat(_deletion_signatures(), _part_signatures()))
         .otherwise(_part_signatures())
     )
-    signed = lookup(rows, sizes, ["group"], "inner").select(
-        "group", F.explode(F.array_distinct(signatures)).alias("signature"), "text", "key"
-    )
+    signed = texts.withColumn("own", F.explode(F.array_distinct(signatures))).select(F.xxhash64("group", "own"), "key")
     return (
-        signed.toDF("group", "signature", "text_a", f"{key}_a")
-        .join(signed.toDF("group", "signature", "text_b", f"{key}_b"), ["group", "signature"])
-        .where(F.col(f"{key}_a") < F.col(f"{key}_b"))
-        .select(f"{key}_a", f"{key}_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-        .where(F.col("distance") >= 0)
+        signed.toDF("signature", "key_a")
+        .join(signed.toDF("signature", "key_b").hint("merge"), "signature")
+        .where("key_a < key_b")
+        .select("key_a", "key_b")
         .distinct()
     )
 

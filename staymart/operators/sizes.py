@@ -26,6 +26,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= int(limit)
 
 
+def is_tiny(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= _TINY_BYTES
+
+
 def gathered_if_tiny(table: DataFrame) -> DataFrame:
     """A table of a few kilobytes as one partition, which spares its aggregates a shuffle. Others stay as they are."""
-    return table.coalesce(1) if estimated_bytes(table) <= _TINY_BYTES else table
+    return table.coalesce(1) if is_tiny(table) else table

@@ -35,7 +35,8 @@ _BUILD_MARK = "build"
 def audit(draft: Draft, tables: Collection[Table], bookings: int) -> None:
     """Count what was written into ``load_audit``, and refuse a draft that repeats a key or miscounts bookings.
 
-    Published and quarantined rows together must equal ``bookings`` in the fact and in its bridge.
+    Published and quarantined rows together must equal ``bookings`` in the fact and in its bridge, and no table may
+    have a value twice in its first column.
     """
 
     def keys_of(table: Table) -> DataFrame:

@@ -88,17 +88,17 @@ class DimensionBuilder:
         Room types need the hotel table, from this call or an earlier one. Customers' countries are checked
         if the draft has a country table.
         """
+        for_each_dimension(staging, tables, self._build_descriptive, partial(self._build_customers, staging))
 
-        def build_descriptive(table: Table, values: DataFrame) -> None:
-            if table in SCREENED_DIMENSIONS:
-                self.draft.write(unusable_table(table), unusable_values(values, table))
-            self._write(table, self._numbered_members(values, table))
+    def _build_descriptive(self, table: Table, values: DataFrame) -> None:
+        # The report comes first, so that no table is committed without it.
+        if table in SCREENED_DIMENSIONS:
+            self.draft.write(unusable_table(table), unusable_values(values, table))
+        self._write(table, self._numbered_members(values, table))
 
-        def build_customers() -> None:
-            guests = materialise(surviving_guests(staging, self.first_seen), "guests")
-            self._write(CUSTOMER, assign_keys(guests, CUSTOMER.id, ["src_row"]).withColumns(customer_columns()))
-
-        for_each_dimension(staging, tables, build_descriptive, build_customers)
+    def _build_customers(self, staging: DataFrame) -> None:
+        guests = materialise(surviving_guests(staging, self.first_seen), "guests")
+        self._write(CUSTOMER, assign_keys(guests, CUSTOMER.id, ["src_row"]).withColumns(customer_columns()))
 
     def _numbered_members(self, values: DataFrame, table: Table) -> DataFrame:
         if table in ID_DIMENSIONS:

@@ -20,6 +20,8 @@ SETTINGS = STATE_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side turns out to have partitions of at most this size is done without sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sound and faulty rows leave one write through two open files instead of through a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression dominates the planning of wide tables.

@@ -1,18 +1,20 @@
 """A strict CSV reader that accounts for every line.
 
-Spark's own CSV source skips blank lines, repairs bad quoting and reads empty text as null. A load that has to
-say what became of each line reads the files as text, and hands only well-formed lines to Spark's CSV parser.
+Spark's own CSV source skips blank lines, repairs bad quoting, reads empty text as null, and lets a stray U+FFFF
+spill one row into the next. A load that has to say what became of each line reads text and splits it by pattern.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staymart.functions.numbers import DECIMAL_NUMERAL, INTEGER_NUMERAL
+from staymart.operators.codegen import codegen_break
 from staymart.operators.joins import lookup
 from staymart.schema import Field
 from staymart.sources.scratch import materialise
@@ -21,8 +23,11 @@ HEADER = "header"
 MALFORMED = "malformed"
 UNFIT = "unfit"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_NULL_MARKERS = r"r'\N', 'NULL'"
+_NEXT_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
+_NULL_MARKERS = (r"\N", "NULL")
+
+# The conversions of this many fields fit into one compiled method.
+_FIELDS_PER_STEP = 12
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -72,23 +77,29 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``unfit`` if a value misses its field's type or length; ``unfit_field`` then names the first such field.
     Nothing is trimmed, and '' is not null.
     """
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\r?\z")
-    as_text = ", ".join(f"`{field.name}` string" for field in fields)
-    typed = lines.withColumn("record", F.when(well_formed, F.from_csv(record, as_text, {"escape": '"'}))).selectExpr(
-        *lines.columns,
-        *(f"{_value_of(field)} AS `{field.name}`" for field in fields),
-        "record IS NULL AS malformed",
-        f"transform(array(record.*), text -> text IS NULL OR text NOT IN ({_NULL_MARKERS})) AS given",
+    texts = F.col("texts")
+    without_markers = F.transform(texts, lambda text: F.when(~text.isin(*_NULL_MARKERS), text))
+    well_formed = (F.size(texts) == len(fields) + 1) & (F.element_at(texts, -1) == "")
+    rows = lines.withColumn("texts", _split("line")).withColumns(
+        {"texts": F.when(well_formed, without_markers), "unfit_field": F.lit(None)}
     )
-    misfits = " ".join(f"WHEN `{f.name}` IS NULL AND get(given, {at}) THEN '{f.name}'" for at, f in enumerate(fields))
+    for some in batched(enumerate(fields), _FIELDS_PER_STEP):
+        misfits = " ".join(_misfit_case(field, at) for at, field in some)
+        typed = rows.selectExpr("*", *(f"{_value_of(field, at)} AS `{field.name}`" for at, field in some))
+        rows = codegen_break(typed.withColumn("unfit_field", F.expr(f"coalesce(unfit_field, CASE {misfits} END)")))
+
     is_header, is_unfit = F.col("line_no") == 1, F.isnotnull("unfit_field")
-    return (
-        typed.withColumn("unfit_field", F.expr(f"CASE WHEN malformed THEN NULL {misfits} END"))
-        .withColumn("reason", F.when(is_header, HEADER).when(F.col("malformed"), MALFORMED).when(is_unfit, UNFIT))
-        .drop("malformed", "given")
-    )
+    reason = F.when(is_header, HEADER).when(texts.isNull(), MALFORMED).when(is_unfit, UNFIT)
+    return rows.withColumn("reason", reason).drop("texts")
+
+
+def _split(column: str) -> Column:
+    """The unquoted fields of a line, and then what is left of it: '' unless a quote is out of place."""
+    line = F.col(column)
+    record = F.concat(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(","))
+    # No line holds a line feed, so that can stand in for the commas between fields.
+    unquoted = F.replace(F.regexp_replace(record, _NEXT_FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(record, ","))
 
 
 def _file_name(uri: str) -> Column:
@@ -100,11 +111,14 @@ def _file_name(uri: str) -> Column:
     return F.when(name.startswith("file_name="), unescape(partition_value)).otherwise(name)
 
 
-def _value_of(field: Field) -> str:
-    """SQL for the field's value, which is null if the text says so or does not fit."""
-    text = f"coalesce(record.`{field.name}`, '')"
+def _value_of(field: Field, at: int) -> str:
+    """SQL for the value of the field at a position, which is null if its text does not fit."""
+    text = f"get(texts, {at})"
     if field.type == "string":
-        too_long = "false" if field.length is None else f"length({text}) > {field.length}"
-        return f"IF({text} IN ({_NULL_MARKERS}) OR {too_long}, NULL, {text})"
+        return text if field.length is None else f"IF(length({text}) <= {field.length}, {text}, NULL)"
     numeral = DECIMAL_NUMERAL if field.type.startswith("decimal") else INTEGER_NUMERAL
     return f"IF({text} RLIKE r'{numeral}', try_cast({text} AS {field.type}), NULL)"
+
+
+def _misfit_case(field: Field, at: int) -> str:
+    return f"WHEN `{field.name}` IS NULL AND get(texts, {at}) IS NOT NULL THEN '{field.name}'"

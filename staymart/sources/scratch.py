@@ -16,6 +16,9 @@ from staymart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let the next step divide a scratch table evenly, however few tasks wrote it.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _work_folders: dict[tuple[str, str], str] = {}
 _work_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -68,5 +71,5 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staymart.concurrency import side_by_side
 from staymart.functions.bookings import arrival_date, booked_nights, claimed_history, guest_key
 from staymart.functions.folding import unaccented_lower
 from staymart.functions.numbers import MONEY, add_counts, money_total
@@ -115,8 +116,9 @@ def track_rooms_on_books(messages: DataFrame, warehouse: Warehouse) -> DataStrea
             .agg(*sums("bookings", "nights"), money_total("revenue").alias("revenue"))
             .where(F.col("bookings") > 0)
         )
-        draft.write(ROOMS_ON_BOOKS, summary)
-        upsert(draft, BOOK_ENTRIES, new)
+        side_by_side(
+            warehouse.spark, lambda: draft.write(ROOMS_ON_BOOKS, summary), lambda: upsert(draft, BOOK_ENTRIES, new)
+        )
 
     return commit_each_batch(_book_entries(messages), warehouse, ROOMS_ON_BOOKS.name, apply)
 

@@ -13,7 +13,7 @@ from tests.support import as_on_a_cluster
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = create_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -1,6 +1,7 @@
 """The strict CSV reader on real files. The broken lines are made up for the tests."""
 
 import gzip
+import random
 from decimal import Decimal
 
 from staymart.schema import Field
@@ -51,6 +52,37 @@ def test_other_lines_get_a_reason(spark):
     assert parsed(spark, expected, "reason", "unfit_field") == expected
 
 
+def split_by_hand(record):
+    """The fields of a record, or None if its quoting is malformed. A comma ends a field if the quotes are even."""
+    raw = [""]
+    for char in record:
+        if char == "," and raw[-1].count('"') % 2 == 0:
+            raw.append("")
+        else:
+            raw[-1] += char
+    fields = [field[1:-1].replace('""', '"') if '"' in field else field for field in raw]
+    quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
+    return fields if all('"' not in given or given == again for given, again in zip(raw, quoted)) else None
+
+
+def test_random_lines_are_split_as_by_hand(spark):
+    chance = random.Random(4)
+    pieces = ["a", ",", '"', '""', " ", "\t", "\r", "\\", "N", "#", "é", "\0", "\N{LINE SEPARATOR}", "\ufeff", "\uffff"]
+
+    def field():
+        return chance.choice(["{}", '"{}"']).format("".join(chance.choices(pieces, k=chance.randrange(4))))
+
+    lines = [",".join(field() for _ in range(3)) + chance.choice(["", "\r"]) for _ in range(20_000)]
+    numbered_lines = frame_of(spark, "line_no bigint, line string", enumerate(lines, 2))
+    for row in parse_lines(numbered_lines, [Field(name, "string") for name in "abc"]).collect():
+        fields = split_by_hand(row.line.removesuffix("\r"))
+        if fields is None or len(fields) != 3:
+            assert row.reason == "malformed", row
+        else:
+            assert row.reason is None, row
+            assert [row.a, row.b, row.c] == [None if text == r"\N" else text for text in fields]
+
+
 def test_lines_keep_their_order_across_file_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

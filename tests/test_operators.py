@@ -5,6 +5,7 @@ from functools import cache
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staymart.operators.components import connected_components
@@ -14,6 +15,7 @@ from staymart.operators.joins import lookup
 from staymart.operators.near_texts import near_pairs
 from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, rank_descending
 from staymart.schema import Field, Table
+from staymart.sources.scratch import materialise
 from tests.support import frame_of, plan_of, rows_of
 
 PARENT = Table("parent", (Field("code", "string"),), key=("code",))
@@ -74,6 +76,20 @@ def test_gapless_positions_are_numbered_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(assign_keys(spark.range(5, 10**6), "key", ["id"]))
 
 
+def test_retried_tasks_lose_and_repeat_no_row(shuffling_spark):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise OSError("This executor is lost.")
+
+    row_count = 3 * SINGLE_RANGE_ROWS
+    rows = shuffling_spark.range(0, row_count, 1, 3).selectExpr("2 * id AS position", "IF(id % 2 = 0, 0, id) AS id")
+    joined = lookup(rows.mapInArrow(failing_once, rows.schema), shuffling_spark.range(row_count), ["id"], "inner")
+    numbered = assign_keys(joined, "key", ["position"], order_source=rows)
+    stored = materialise(numbered.mapInArrow(failing_once, numbered.schema), "numbered")
+    assert rows_of(stored, "key", "position") == [(number + 1, 2 * number) for number in range(row_count)]
+
+
 def test_ranks_count_the_greater_values(spark):
     rows = spark.range(6 * SINGLE_RANGE_ROWS).selectExpr("IF(id % 3 = 0, 0, id % 25000 - 100) AS value")
     ranked = rank_descending(rows, "value", "rank").toPandas()
