@@ -54,9 +54,9 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(combinations(columns, 2))
     keys = rows.select(*(match_key(column).alias(column) for column in columns))
-    cells = ", ".join(f"{index}, `{a}`, `{b}`" for index, (a, b) in enumerate(pairs))
+    cells = ", ".join(f"struct({index} AS pair, `{a}` AS a, `{b}` AS b)" for index, (a, b) in enumerate(pairs))
     per_value = (
-        keys.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
+        keys.selectExpr(f"inline(array({cells}))")
         .dropna()
         .groupBy("pair", "a", "b")
         .count()
@@ -101,7 +101,12 @@ def drift(baseline: DataFrame, batch: DataFrame, columns: Sequence[str]) -> Data
 
 
 def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    counts = (
+        rows.select(F.posexplode(F.array(*columns)).alias("at", "value"))
+        .groupBy("at", "value")
+        .count()
+        .select(F.get(F.lit(list(columns)), "at").alias("column_name"), "value", "count")
+    )
     return with_placeholders(counts, [{"column_name": column} for column in columns])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.bookings import guest_key, is_undefined, name_parts_key, parsed_guest_key
@@ -12,7 +12,7 @@ from staymart.functions.codes import repair_code
 from staymart.functions.folding import match_key
 from staymart.functions.text import first_word, last_word
 from staymart.model import COUNTRY, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE
-from staymart.operators.grouping import named, union_all, with_placeholders
+from staymart.operators.grouping import named, sums, union_all, with_placeholders
 from staymart.operators.joins import lookup
 from staymart.plans.keys import resolve_keys, rooms_by_hotel_name
 from staymart.plans.members import SOURCE_COLUMNS
@@ -65,31 +65,25 @@ def reconcile_match_rules(staging: DataFrame) -> DataFrame:
     """How many fact rows the ``natural`` and the ``parsed`` customer match would give, without joining anything.
 
     Bookings and customers are counted per match key, and a key yields the product of the two counts.
+    The window sees each spelling of a guest once, not their bookings.
     """
-    spellings = staging.groupBy("name", "email").agg(F.count("*").alias("bookings"), F.min("src_row").alias("src_row"))
-    customers = (
-        spellings.dropna(subset=["name", "email"])
-        .groupBy(*named(guest_key()))
-        .agg(F.min_by(F.struct("name", "email"), "src_row").alias("first"))
-        .select("first.*", F.lit(1).alias("customers"))
-    )
-    rules = {"natural": F.array(*guest_key().values()), "parsed": F.array(*parsed_guest_key().values())}
-    per_key = (
-        spellings.unionByName(customers, allowMissingColumns=True)
-        .select("bookings", "customers", *named(rules))
-        .unpivot(["bookings", "customers"], list(rules), "match_rule", "key")
-        .groupBy("match_rule", "key")
-        .agg(F.sum("bookings").alias("bookings"), F.count("customers").alias("customers"))
+    natural, parsed = guest_key(), parsed_guest_key()
+    same_guest = Window.partitionBy(*natural)
+    is_customer = F.isnotnull("name") & F.isnotnull("email") & (F.col("src_row") == F.min("src_row").over(same_guest))
+    fact_rows = F.col("bookings") * F.greatest("customers", F.lit(1))
+    totals = (
+        staging.groupBy("name", "email")
+        .agg(F.count("*").alias("bookings"), F.min("src_row").alias("src_row"))
+        .withColumns(natural)
+        .withColumn("is_customer", is_customer)
+        .withColumn("customers", F.count_if("is_customer").over(same_guest))
+        .groupBy(*named(parsed))
+        .agg(*sums("bookings"), F.count_if("is_customer").alias("customers"), F.sum(fact_rows).alias("natural"))
+        .agg(F.sum("bookings").alias("staging_rows"), *sums("natural"), F.sum(fact_rows).alias("parsed"))
+        .fillna(0)
     )
-    return (
-        with_placeholders(per_key, [{"match_rule": rule} for rule in rules])
-        .groupBy("match_rule")
-        .agg(
-            F.zeroifnull(F.sum("bookings")).alias("staging_rows"),
-            F.zeroifnull(F.sum(F.col("bookings") * F.greatest("customers", F.lit(1)))).alias("fact_rows"),
-        )
-        .withColumn("extra_rows", F.col("fact_rows") - F.col("staging_rows"))
-        .withColumn("passed", F.col("extra_rows") == 0)
+    return totals.unpivot("staging_rows", ["natural", "parsed"], "match_rule", "fact_rows").selectExpr(
+        "match_rule", "staging_rows", "fact_rows", "fact_rows - staging_rows AS extra_rows", "extra_rows = 0 AS passed"
     )
 
 
