@@ -24,6 +24,10 @@ SETTINGS = STATE_SETTINGS | {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sound and faulty rows leave one write through two open files instead of through a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # One load generates more classes than Spark caches by default, and every stream batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
