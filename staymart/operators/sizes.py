@@ -9,6 +9,10 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _TINY_BYTES = 128 * 1024
 
+# The least that Spark gives a scan task by default, and the least that is worth a task when a table is spread.
+_LEAST_SCAN_BYTES = 4 * 1024 * 1024
+_LEAST_SPREAD_BYTES = 1024 * 1024
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The size of all the files that the table is computed from, or Spark's estimate of the result if that is more.
@@ -33,3 +37,13 @@ def is_tiny(table: DataFrame) -> bool:
 def gathered_if_tiny(table: DataFrame) -> DataFrame:
     """A table of a few kilobytes as one partition, which spares its aggregates a shuffle. Others stay as they are."""
     return table.coalesce(1) if is_tiny(table) else table
+
+
+def spread_if_small(table: DataFrame, unique: str) -> DataFrame:
+    """A table too small for its scan to occupy half the cores, spread by a ``unique`` column. Others stay as they are.
+
+    It pays before a step that costs far more per row than the shuffle does, as in loading a day's batch.
+    """
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_SPREAD_BYTES)
+    return table.repartition(tasks, unique) if tasks > 1 and size / _LEAST_SCAN_BYTES < cores / 2 else table

@@ -15,6 +15,7 @@ from staymart.operators.constraints import orphan_fault, with_reasons
 from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys
+from staymart.operators.sizes import spread_if_small
 from staymart.plans.dimensions import DESCRIPTIVE_DIMENSIONS
 from staymart.plans.keys import as_foreign_key, published_flag, resolve_keys
 from staymart.schema import REASONS
@@ -62,7 +63,8 @@ def reservation_rows(
     keys are resolved first, so rows are narrow by the time that the customer join may shuffle them.
     """
     dimensions = {table: draft.read_built(table) for table in DESCRIPTIVE_DIMENSIONS}
-    described = resolve_keys(codegen_break(with_measures(staging)), dimensions)
+    measured = codegen_break(with_measures(spread_if_small(staging, "src_row")))
+    described = resolve_keys(measured, dimensions)
     rows = lookup(described, as_foreign_key(customer_keys, CUSTOMER, CUSTOMER.id), guest, key_source=staging)
 
     foreign_keys = [field.name for field in RESERVATION.fields if field.parent is not None]

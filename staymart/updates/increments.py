@@ -19,6 +19,7 @@ from staymart.model import CUSTOMER, MARKET_SEGMENT, RESERVATION, RESERVATION_RO
 from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
+from staymart.operators.sizes import spread_if_small
 from staymart.plans.build import audit
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.extract import last_staged_row, load_bookings
@@ -119,7 +120,7 @@ def append_bookings(
 
     def append(draft: Draft) -> None:
         dated = staging.where(arrival_date().isNotNull())
-        rows = resolve_keys(with_measures(dated), {MARKET_SEGMENT: segments})
+        rows = resolve_keys(with_measures(spread_if_small(dated, "src_row")), {MARKET_SEGMENT: segments})
         rows = rows.withColumns({table.id: typed(source) for table, source in ID_DIMENSIONS.items()})
         by_name = {name: F.col(name) for name in ("hotel_key", "member_key")}
         known_rooms = key_map(rooms_by_hotel_name(rooms, hotels), ROOM_TYPE, by_name)

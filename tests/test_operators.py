@@ -14,6 +14,7 @@ from staymart.operators.grouping import first_spellings, pick_survivors
 from staymart.operators.joins import lookup
 from staymart.operators.near_texts import near_pairs
 from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, rank_descending
+from staymart.operators.sizes import gathered_if_tiny, spread_if_small
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
 from tests.support import frame_of, plan_of, rows_of
@@ -47,6 +48,12 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
     assert "BroadcastHashJoin" not in plan_of(lookup(rows, spark.range(10**9), ["id"]))
 
 
+def test_shortcuts_for_small_tables_leave_large_ones_alone(spark):
+    large = spark.range(10**9)
+    assert gathered_if_tiny(large) is large and spread_if_small(large, "id") is large
+    assert "Exchange" not in plan_of(gathered_if_tiny(spark.range(100)).groupBy(F.col("id") % 2).count())
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_spreads_a_key_that_holds_half_the_rows(shuffling_spark, hot_key):
     shuffling_spark.conf.set("spark.sql.shuffle.partitions", "16")
