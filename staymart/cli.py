@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalog import FEED_JOBS, QUERIES
-from staymart.plans import build
+from staymart.plans import build, views
 from staymart.session import create_session
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.landing import ingest_csv_files
@@ -29,7 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run" and options.warehouse and not _writes_tables(options.query):
         parser.error(f"{options.query} writes no tables, so it takes no --warehouse")
     result = options.action(create_session(options.master), options)
-    if result is not None:
+    if options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
@@ -56,14 +58,16 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     catch_up(spark, FEED_JOBS[options.job](read_feed(spark, options.feed), Warehouse(spark, options.warehouse)))
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    """Run a query over a data folder or a warehouse, and show or store its result."""
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a listed query over a data folder or a warehouse."""
     location = {"location": options.warehouse} if options.warehouse else {}
-    result = QUERIES[options.query](spark, options.data, **location)
-    if options.output is None:
-        return result
-    result.write.parquet(options.output)
-    return None
+    return QUERIES[options.query](spark, options.data, **location)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over a warehouse's tables."""
+    views.register_views(Warehouse(spark, options.warehouse).snapshot())
+    return spark.sql(options.statement)
 
 
 def _writes_tables(query: str) -> bool:
@@ -73,10 +77,11 @@ def _writes_tables(query: str) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("staymart", description="Build, update and query a hotel booking warehouse.")
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
+    parser.set_defaults(output=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what each is for.")
 
-    def command(name: str, action, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame | None], *paths: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         for path in paths:
@@ -90,5 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of those that 'list' shows")
     run.add_argument("--warehouse", metavar="PATH", help="where a query that writes tables keeps them")
-    run.add_argument("--output", metavar="PATH", help="a new folder for the whole result, as Parquet")
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("statement")
+    for querying in (run, sql):
+        querying.add_argument("--output", metavar="PATH", help="store the whole result here, instead of showing it")
     return parser

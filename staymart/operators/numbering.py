@@ -40,7 +40,12 @@ def assign_keys(
     row_count, lowest, highest = source.agg(F.count("*"), F.min(position), F.max(position)).first()
     if row_count and not ties and highest - lowest + 1 == row_count:
         return rows.withColumn(key, F.col(position).cast("bigint") - lowest + (after + 1))
-    return _running_total(rows, key, order, F.lit(1), after, source, row_count)
+    return _sum_by_ranges(rows, key, order, F.lit(1), after, source, row_count)
+
+
+def running_total(rows: DataFrame, name: str, order: str, amount: str) -> DataFrame:
+    """Add the sum of an integer ``amount`` up to each row of a stored table, by a unique numeric ``order``."""
+    return _sum_by_ranges(rows, name, [order], F.col(amount), 0, rows, rows.count())
 
 
 def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
@@ -50,7 +55,7 @@ def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """
     stored = materialise(rows, "ranked")
     ties = materialise(stored.groupBy((-F.col(measure)).alias("_negated")).count(), "rank-ties")
-    ranks = _running_total(ties, "_through", ["_negated"], F.col("count"), 0, ties, ties.count()).select(
+    ranks = running_total(ties, "_through", "_negated", "count").select(
         "_negated", (F.col("_through") - F.col("count") + 1).alias(name)
     )
     return lookup(stored, ranks, {"_negated": -F.col(measure)})
@@ -62,7 +67,7 @@ def highest_key(*columns: DataFrame) -> int:
     return 0 if highest is None else highest
 
 
-def _running_total(
+def _sum_by_ranges(
     rows: DataFrame, name: str, order: Sequence[str], weight: Column, start: int, source: DataFrame, row_count: int
 ) -> DataFrame:
     """Add the sum of ``start`` and the integer ``weight`` of all rows up to this one.

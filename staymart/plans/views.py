@@ -1,4 +1,4 @@
-"""Flat views of the stored warehouse, with keys followed back to the members that they stand for."""
+"""Views of the stored warehouse: its tables for SQL, and the fact with its keys followed back to their members."""
 
 from __future__ import annotations
 
@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
-from staymart.model import CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE
+from staymart.model import COUNTRY, CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE, STAGING
 from staymart.operators.joins import lookup
-from staymart.plans.members import TEXT_DIMENSIONS
+from staymart.plans.build import DERIVED_TABLES
+from staymart.plans.extract import rejected_lines
+from staymart.plans.members import TEXT_DIMENSIONS, unusable_table
 from staymart.sources.warehouse import Snapshot
 
 
+def register_views(tables: Snapshot) -> None:
+    """Make this version's tables, and what was set aside from each, available to Spark SQL under their names."""
+    for table in (STAGING, COUNTRY, *DERIVED_TABLES):
+        parts = (table, table.quarantine, table.flagged, rejected_lines(table), unusable_table(table))
+        for part in filter(tables.has, parts):
+            tables.read(part, lineage=part != table).createOrReplaceTempView(part.name)
+
+
 def flat_reservations(tables: Snapshot, of_customer: Sequence[str] = ("c_email", "c_phone_no")) -> DataFrame:
     """Every reservation with its hotel, room codes, segment, channel, meal, type and some columns of its customer."""
     customers = tables.read(CUSTOMER, lineage=True).select(CUSTOMER.id, *of_customer)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from staymart.functions.numbers import DECIMAL_NUMERAL, INTEGER_NUMERAL
 from staymart.operators.codegen import codegen_break
 from staymart.operators.joins import lookup
+from staymart.operators.numbering import running_total
 from staymart.schema import Field
 from staymart.sources.scratch import materialise
 
@@ -46,26 +47,29 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its ``file_name``, its ``line_no`` in that file and its ``src_row`` in the whole load.
 
-    Lines are never shuffled. Only one count per file split is ordered, which is a row for every 128 MB, and the
-    offsets are joined back. The lines are stored first because a second scan could split the files differently.
+    Lines are never shuffled: only their count per file split is, and the offsets are joined back.
+    They are stored first because a second scan could split the files differently.
     """
     placed = materialise(lines.withColumn("ordinal", F.monotonically_increasing_id()), "lines")
-    splits = (
+    splits = materialise(
         placed.groupBy("part", "split_start")
         .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
         .withColumn("file", F.regexp_replace("part", r"(/file_name=[^/]*)/[^/]*\z", "$1"))
         .withColumn("file_name", _file_name("file"))
+        .orderBy("file_name", "file", F.length("part"), "part", "split_start")
+        .withColumn("place", F.monotonically_increasing_id()),
+        "splits",
     )
-    in_load_order = Window.orderBy("file_name", "file", F.length("part"), "part", "split_start")
-    offsets = splits.withColumn("before", F.sum("line_count").over(in_load_order) - F.col("line_count")).select(
+    before = F.col("through") - F.col("line_count")
+    offsets = running_total(splits, "through", "place", "line_count").select(
         "part",
         "split_start",
         "file_name",
-        (F.col("before") - F.col("first_ordinal") + 1).alias("shift"),
-        F.min("before").over(Window.partitionBy("file")).alias("before_file"),
+        (before - F.col("first_ordinal") + 1).alias("shift"),
+        F.min(before).over(Window.partitionBy("file")).alias("before_file"),
     )
     src_row = F.col("ordinal") + F.col("shift")
-    return lookup(placed, materialise(offsets, "line-offsets"), ["part", "split_start"], "inner").select(
+    return lookup(placed, offsets, ["part", "split_start"], "inner").select(
         src_row.alias("src_row"), "file_name", (src_row - F.col("before_file")).alias("line_no"), "line"
     )
 

@@ -31,6 +31,8 @@ def test_build_add_report_and_follow(spark, warehouse, tmp_path, capsys):
     main(["build", "--bookings", first, "--countries", write_country_list(tmp_path / "countries.csv"), *target])
     assert "reservation_room" in capsys.readouterr().out
     main(["add", "--bookings", second, *target])
+    main(["sql", "SELECT c_last_name, count(*) FROM reservation JOIN customer USING (customer_id) GROUP BY 1", *target])
+    assert "|Silva|2|" in capsys.readouterr().out.replace(" ", "")
 
     main(["run", "monthly_hotel_revenue", "--data", warehouse.location, "--output", str(tmp_path / "report")])
     report = spark.read.parquet(str(tmp_path / "report"))
