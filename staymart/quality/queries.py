@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staymart.model import BOOKING_FEED, BOOKING_FIELDS, COUNTRY, CUSTOMER, RESERVATION, ROOM_TYPE, STAGING
 from staymart.operators.constraints import key_violations, orphans
 from staymart.operators.grouping import union_all
+from staymart.operators.sizes import spread_if_small
 from staymart.plans.build import DERIVED_TABLES, build_from_staging
 from staymart.plans.dimensions import DimensionBuilder
 from staymart.plans.extract import load_bookings
@@ -58,7 +59,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two descriptive columns, count the exceptions to one fixing the other. Few suggest one dimension."""
-    return columns.dependencies(Inputs(spark, data_dir)[STAGING], DESCRIPTIVE_COLUMNS)
+    return columns.dependencies(spread_if_small(Inputs(spark, data_dir)[STAGING], "src_row"), DESCRIPTIVE_COLUMNS)
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +175,9 @@ def check_stay_logic(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Screen staging before a load, storing unfit bookings apart with everything that is wrong with them."""
     inputs = Inputs(spark, data_dir)
+    screened = audits.screen_bookings(spread_if_small(inputs[STAGING], "src_row"), inputs[COUNTRY])
     with Warehouse(spark, location).begin() as draft:
-        draft.write_checked(STAGING, audits.screen_bookings(inputs[STAGING], inputs[COUNTRY]), quarantine=True)
+        draft.write_checked(STAGING, screened, quarantine=True)
     accepted = draft.read(STAGING).select("src_row", F.lit(True).alias("accepted"), F.lit("").alias(REASONS))
     return accepted.union(draft.read(STAGING.quarantine).select("src_row", F.lit(False), REASONS))
 

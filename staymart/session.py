@@ -40,6 +40,10 @@ def create_session(master: str | None = None, overrides: Mapping[str, str] | Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings on which the session has made no choice of its own."""

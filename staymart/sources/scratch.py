@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.session import is_local
 from staymart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,13 +31,12 @@ def _configured_folder(spark: SparkSession) -> str | None:
 
 def _work_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder, or of the temporary folder in local mode."""
-    context = spark.sparkContext
     parent = _configured_folder(spark)
     if parent is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         parent = Path(tempfile.gettempdir()).as_uri()
-    owner = (context.applicationId, parent)
+    owner = (spark.sparkContext.applicationId, parent)
     with _work_folders_lock:
         if owner not in _work_folders:
             _work_folders[owner] = Folder(spark, parent).create_child_until_exit("staymart-work")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.model import BOOKING_FEED
-from staymart.session import STATE_SETTINGS, settings_unless_set
+from staymart.session import STATE_SETTINGS, is_local, settings_unless_set
 from staymart.sources.files import Folder
 from staymart.sources.scratch import scratch_path, scratch_scope
 from staymart.sources.warehouse import Warehouse
@@ -32,7 +32,11 @@ def read_feed(spark: SparkSession, folder: str, batch_bytes: int = _BATCH_BYTES)
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a job from its saved progress, let it process all input that has landed, and stop it."""
-    with settings_unless_set(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition keeps state stores of its own, and one machine would crawl through the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with settings_unless_set(spark, settings):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 

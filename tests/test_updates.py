@@ -20,6 +20,7 @@ from staymart.plans.views import flat_reservations
 from staymart.sources.inputs import Inputs
 from staymart.sources.warehouse import Warehouse
 from staymart.updates import increments, queries
+from staymart.updates.changes import CUSTOMER_REDIRECTS
 from tests.samples import booking_line, write_country_list, write_exports
 from tests.support import Interrupted, fail_on_call, rows_of
 
@@ -55,6 +56,13 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, warehouse, update):
     assert run() == run()
 
 
+def test_collapsed_customers_are_either_kept_or_redirected_to_a_kept_one(spark, inputs, warehouse):
+    queries.collapse_duplicate_customers(spark, inputs.folder, warehouse.location)
+    redirects, remaining = dict(rows_of(warehouse.read(CUSTOMER_REDIRECTS))), rows_of(warehouse.read(CUSTOMER))
+    assert redirects and remaining == [row for row in rows_of(inputs[CUSTOMER]) if row[0] not in redirects]
+    assert set(redirects.values()) <= {row[0] for row in remaining}
+
+
 def test_an_increment_keeps_every_stored_row_under_its_key(inputs, extended):
     tables, _ = extended
     for table, rows in inputs.stored().items():
