@@ -5,6 +5,8 @@ Every text gets signatures such that two texts at most two edits apart are sure
 * in a group of a few texts, the group itself is the signature;
 * otherwise a short text has one signature for each way of deleting up to two characters (FastSS);
 * a long text, which would have too many of those, is cut in three, as two edits spare one part (Pass-Join).
+
+Long texts with a common opening all share a part. So in a group that has many, they too go by deletions.
 """
 
 from __future__ import annotations
@@ -18,14 +20,17 @@ from staymart.sources.scratch import materialise
 MAX_EDITS = 2
 
 _FEW_TEXTS = 12
+_FEW_LONG_TEXTS = 500
 _SHORT_TEXT = 40
 
 
 def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """Each two rows of a ``group`` whose ``text`` is at most two edits apart: ``<key>_a, <key>_b, distance``."""
     rows = materialise(rows.select(group, text, key).toDF("group", "text", "key"), "texts")
-    sizes = rows.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    accompanied = materialise(lookup(rows, sizes, ["group"], "inner"), "grouped-texts")
+    sizes = rows.groupBy("group").agg(
+        F.count("*").alias("group_size"), F.count_if(F.length("text") > _SHORT_TEXT).alias("long_texts")
+    )
+    accompanied = materialise(lookup(rows, sizes.where("group_size > 1"), ["group"], "inner"), "grouped-texts")
 
     pairs = _candidates(accompanied)
     for side in ("a", "b"):
@@ -44,7 +49,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     length = F.length("text")
     signatures = (
         F.when(F.col("group_size") <= _FEW_TEXTS, F.array(F.lit(0).cast("bigint")))
-        .when(length <= _SHORT_TEXT, _deletion_signatures())
+        .when((length <= _SHORT_TEXT) | (F.col("long_texts") > _FEW_LONG_TEXTS), _deletion_signatures())
         .when(length <= _SHORT_TEXT + MAX_EDITS, F.concat(_deletion_signatures(), _part_signatures()))
         .otherwise(_part_signatures())
     )

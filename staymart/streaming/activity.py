@@ -139,17 +139,24 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = _
         slots = batch.groupBy(*_GUEST, floor_time("started_at", gap)).agg(*named(_session_totals()))
         fresh = materialise(slots.select(*GUEST_SESSIONS.columns), "session-slots")
         stored = read_current(draft, GUEST_SESSIONS, only=fresh.select(*_GUEST))
-        pieces = stored.withColumn("stored", F.lit(True)).unionByName(fresh.withColumn("stored", F.lit(False)))
-        session = Window.partitionBy(*_GUEST, "session_no")
-        merged = number_islands(pieces, _GUEST, "started_at", shift_time("ended_at", gap), "session_no").withColumns(
-            {name: total.over(session) for name, total in _session_totals().items() if name != GUEST_SESSIONS.id}
-            | {"absorbed": F.col(GUEST_SESSIONS.id) > F.min(GUEST_SESSIONS.id).over(session)}
-        )
-        upsert(draft, GUEST_SESSIONS, merged.where("stored OR NOT absorbed"), deleted=F.col("absorbed"))
+        upsert(draft, GUEST_SESSIONS, _changed_sessions(stored, fresh, gap), deleted=F.col("absorbed"))
 
     return commit_each_batch(singles, warehouse, GUEST_SESSIONS.name, apply)
 
 
+def _changed_sessions(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that fresh pieces open or extend, and the stored ones that are ``absorbed`` into those."""
+    pieces = stored.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    session, key = Window.partitionBy(*_GUEST, "session_no"), GUEST_SESSIONS.id
+    totals = {name: total.over(session) for name, total in _session_totals().items() if name != key}
+    fates = {"absorbed": F.col(key) > F.min(key).over(session), "changed": F.bool_or("is_fresh").over(session)}
+    return (
+        number_islands(pieces, _GUEST, "started_at", shift_time("ended_at", gap), "session_no")
+        .withColumns(totals | fates)
+        .where("changed AND NOT (is_fresh AND absorbed)")
+    )
+
+
 def _session_totals() -> dict[str, Column]:
     return {
         "first_message_id": F.min("first_message_id"),

@@ -141,7 +141,8 @@ def within_edits(a, b, edits):
     return a == b or (edits > 0 and any(within_edits(*pair, edits - 1) for pair in shorter))
 
 
-def test_near_pairs_equal_those_from_comparing_all_pairs(spark):
+@pytest.mark.parametrize("long_strangers", [0, 520])
+def test_near_pairs_equal_those_from_comparing_all_pairs(spark, long_strangers):
     chance = random.Random(5)
 
     def mistyped(text):
@@ -153,6 +154,7 @@ def test_near_pairs_equal_those_from_comparing_all_pairs(spark):
     originals = ["".join(chance.choices("abж ", k=length)) for length in (1, 3, 12, 39, 40, 41, 42, 43, 44, 120)]
     texts = {("crowd", mistyped(original)) for original in originals for _ in range(25)}
     texts |= {(f"family {at}", mistyped(original)) for at, original in enumerate(originals) for _ in range(4)}
+    texts |= {("crowd", f"{'party of ' * 4}{chance.randrange(10**6):06}") for _ in range(long_strangers)}
     rows = [(key, *entry) for key, entry in enumerate(sorted(texts))]
     expected = [
         (key_a, key_b, 1 if within_edits(a, b, 1) else 2)
