@@ -12,6 +12,7 @@ from staymart.functions.bookings import guest_key
 from staymart.functions.dates import elapsed, floor_time, microseconds, shift_time
 from staymart.functions.numbers import MONEY, money_total
 from staymart.operators.grouping import named, sums
+from staymart.operators.repeats import drop_repeats
 from staymart.operators.timelines import number_islands
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
@@ -71,21 +72,23 @@ def count_hourly_activity(messages: DataFrame, warehouse: Warehouse) -> DataStre
     """
     hourly = messages.withColumn("hour_start", floor_time("changed_at", _HOUR))
     key = HOURLY_ACTIVITY.key
-    new_messages = each_message_once(hourly).selectExpr(*key, "1 AS messages", "0 AS bookings", "adr AS adr_total")
-    new_bookings = hourly.dropDuplicates([*key, "booking_ref"]).selectExpr(*key, "0 AS messages", "1 AS bookings")
+    new_messages = each_message_once(hourly, *key, "adr")
+    new_bookings = drop_repeats(hourly.select(*key, "booking_ref"), *key, "booking_ref")
+    additions = new_messages.selectExpr(*key, "1 AS messages", "0 AS bookings", "adr AS adr_total").unionByName(
+        new_bookings.selectExpr(*key, "0 AS messages", "1 AS bookings", "NULL AS adr_total")
+    )
     by_hour = Window.partitionBy("change_kind").orderBy(F.unix_micros("hour_start"))
     last_day = by_hour.rangeBetween(-microseconds(23 * _HOUR), 0)
 
-    def apply(draft: Draft, additions: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
         hours = (
             draft.read_or_empty(HOURLY_ACTIVITY)
-            .unionByName(additions, allowMissingColumns=True)
+            .unionByName(batch, allowMissingColumns=True)
             .groupBy(*key)
             .agg(*sums("messages", "bookings"), money_total("adr_total").alias("adr_total"))
         )
         draft.write(HOURLY_ACTIVITY, hours.withColumn("messages_24h", F.sum("messages").over(last_day)))
 
-    additions = new_messages.unionByName(new_bookings, allowMissingColumns=True)
     return commit_each_batch(additions, warehouse, HOURLY_ACTIVITY.name, apply)
 
 
@@ -97,7 +100,7 @@ def pair_quick_cancellations(
     The two streams meet on the booking and a slot of time, so only messages close in time are compared.
     """
     kind, slot = F.col("change_kind"), floor_time("changed_at", within)
-    booked = each_message_once(messages.where(kind == "new")).select(
+    booked = each_message_once(messages.where(kind == "new"), "booking_ref", "changed_at", "hotel", "adr").select(
         F.col("message_id").alias("new_message_id"),
         "booking_ref",
         F.col("changed_at").alias("booked_at"),
@@ -105,7 +108,7 @@ def pair_quick_cancellations(
         "adr",
         F.explode(F.array(slot, shift_time(slot, within))).alias("slot"),
     )
-    cancelled = each_message_once(messages.where(kind == "cancel")).select(
+    cancelled = each_message_once(messages.where(kind == "cancel"), "booking_ref", "changed_at").select(
         F.col("message_id").alias("cancel_message_id"),
         "booking_ref",
         F.col("changed_at").alias("cancelled_at"),
@@ -126,7 +129,8 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = _
     Messages in one slot of the gap's length always share a session. They are added up first, so that even the
     busiest guest brings at most one row per slot to be merged with their stored sessions.
     """
-    singles = each_message_once(messages.dropna(subset=["name", "email"])).select(
+    of_guests = messages.dropna(subset=["name", "email"])
+    singles = each_message_once(of_guests, "name", "email", "changed_at", "change_kind").select(
         *named(guest_key()),
         F.col("message_id").alias("first_message_id"),
         F.col("changed_at").alias("started_at"),

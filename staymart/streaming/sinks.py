@@ -11,13 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from staymart.operators.repeats import drop_repeats
 from staymart.sources.scratch import scratch_scope
 from staymart.sources.warehouse import Draft, Warehouse
 
 
-def each_message_once(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries. The state holds nothing but the ids seen so far."""
-    return messages.dropDuplicates(["message_id"])
+def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
+    """Drop redeliveries, keeping the ``message_id`` and the given ``columns``, by default all."""
+    return drop_repeats(messages.select("message_id", *columns) if columns else messages, "message_id")
 
 
 def stream_writer(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:

@@ -14,6 +14,7 @@ from staymart.operators.grouping import first_spellings, pick_survivors
 from staymart.operators.joins import lookup
 from staymart.operators.near_texts import near_pairs
 from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, rank_descending
+from staymart.operators.repeats import thin_repeats
 from staymart.operators.sizes import gathered_if_tiny, spread_if_small
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
@@ -104,6 +105,13 @@ def test_ranks_count_the_greater_values(spark):
     assert (ranked["rank"] == ranked["value"].rank(method="min", ascending=False)).all()
 
 
+def test_thinning_keeps_every_key_but_few_copies_of_a_hot_one(spark):
+    rows = spark.range(0, 90_000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS id", "'new' AS kind")
+    kept = [id_ for id_, _ in thin_repeats(rows, "id", "kind").collect()]
+    assert sorted(filter(None, kept)) == [id_ for id_ in range(90_000) if id_ % 3]
+    assert 1 <= kept.count(None) <= 12
+
+
 def test_survivor_has_the_best_score_then_the_lowest_position(spark):
     scored = [("a", 1, 0), ("a", 5, 2), ("a", 5, 1), ("b", None, 3), ("b", -4, 4), (None, None, 6), (None, None, 5)]
     rows = frame_of(spark, "guest string, score bigint, position bigint", scored)
