@@ -2,7 +2,7 @@
 
 Spark's ``UNICODE_CI_AI`` collation states the same rule, but grouping by a collated column is a sort that
 calls ICU for every comparison. A folded key is an ordinary string: it hashes, joins and pre-aggregates
-like any other, about ten times faster.
+like any other, two to four times faster.
 """
 
 from __future__ import annotations

@@ -12,6 +12,6 @@ def codegen_break(rows: DataFrame) -> DataFrame:
     """The same rows, with the steps before and after this point compiled apart.
 
     Spark fuses projections and broadcast joins into one Java method, and the JVM only interprets a method of over
-    8,000 bytes, which is about three times slower. Observing a count ends the method without moving any row.
+    8,000 bytes, which takes about twice as long. Observing a count ends the method without moving any row.
     """
     return rows.observe(f"rows-{uuid.uuid4().hex}", F.count("*"))
