@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast, is_tiny
+from staymart.operators.sizes import fits_broadcast, is_tiny, looks_small
 
 # Any key beyond these holds under 0.5% of the rows, and is left to adaptive execution's skew handling.
 _MOST_SALTED_KEYS = 200
@@ -29,7 +29,7 @@ def lookup(
     """Join ``rows`` to ``table`` as a ``left``, ``inner``, ``semi`` or ``anti`` join. Null matches nothing.
 
     ``on`` lists columns of both sides, or maps columns of ``table`` to expressions over ``rows``; mapped columns
-    are left out of the result. A small table is broadcast. Beyond the limit both sides are shuffled, and the
+    are left out of the result. A table that is small in memory is broadcast. Else both sides are shuffled, and the
     rows of hot keys are spread over many tasks. Finding those keys takes a pass over the keys of ``rows``, or of
     ``key_source`` if there is a cheaper frame with the same keys.
     """
@@ -38,6 +38,8 @@ def lookup(
     if fits_broadcast(table):
         joined = keyed.join(F.broadcast(table), keys, how)
     else:
+        # Left to itself, Spark would judge by the compressed files and broadcast it after all.
+        table = table.hint("merge") if looks_small(table) else table
         source = rows if key_source is None else key_source
         inspected = source if is_tiny(source) else source.sample(_INSPECTED_SHARE, seed=1)
         hot = _hot_key_hashes(inspected.withColumns(computed), keys)

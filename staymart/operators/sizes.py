@@ -1,11 +1,15 @@
-"""Choosing a plan by the size of the files behind a table. No job is run to learn it."""
+"""Choosing a plan by the size of a table. The choice never changes a result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.staymart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# What Spark keeps in memory for every row of a broadcast table, and for every value besides its characters.
+_ROW_BYTES, _VALUE_BYTES = 24, 8
 
 _TINY_BYTES = 128 * 1024
 
@@ -25,9 +29,20 @@ def estimated_bytes(table: DataFrame) -> int:
     return max(on_disk, int(plan.stats().sizeInBytes()))
 
 
+def memory_bytes(table: DataFrame) -> int:
+    """What the table's rows take once they are decompressed, measured by reading them."""
+    values = (_value_bytes(_quoted(field.name), field.dataType) for field in table.schema)
+    row = " + ".join([f"{_ROW_BYTES}L", *values])
+    return gathered_if_tiny(table).selectExpr(f"zeroifnull(sum({row}))").collect()[0][0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
+    """Whether the rows are within the limit in memory. Only a table whose files are within it is read to find out."""
+    return looks_small(table) and memory_bytes(table) <= _broadcast_limit(table)
+
+
+def looks_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= _broadcast_limit(table)
 
 
 def is_tiny(table: DataFrame) -> bool:
@@ -47,3 +62,30 @@ def spread_if_small(table: DataFrame, unique: str) -> DataFrame:
     size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_SPREAD_BYTES)
     return table.repartition(tasks, unique) if tasks > 1 and size / _LEAST_SCAN_BYTES < cores / 2 else table
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that one value takes in memory."""
+
+    def elements(array: str, element: DataType) -> str:
+        return f"aggregate({array}, 0L, (total, element) -> total + {_value_bytes('element', element)})"
+
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = elements(value, kind.elementType)
+    elif isinstance(kind, MapType):
+        content = f"{elements(f'map_keys({value})', kind.keyType)} + {elements(f'map_values({value})', kind.valueType)}"
+    else:
+        return str(_VALUE_BYTES)
+    return f"{_VALUE_BYTES} + zeroifnull({content})"
