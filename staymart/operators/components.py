@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.joins import lookup
+from staymart.shipping import ship_library
 from staymart.sources.scratch import materialise
 
-# Contraction stops at this many edges, 8 MB, where a further pass would cost more to schedule than to do.
-FINISHING_EDGES = 500_000
+# A task pools this many Arrow batches of edges, by default 10,000 each, before it offers leaders to their nodes.
+_POOLED_BATCHES = 32
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint edges ``a, b``, each linked ``node`` with its ``component``, which is named after one member.
 
-    In every pass each node merges into its neighbour with the lowest hash. That removes a constant share of the
-    nodes whatever the graph's shape, so even a long chain takes logarithmically many, ever cheaper passes.
-    Nothing lists a node's neighbours, so hubs need no special care.
+    In every pass each node merges into the node with the lowest hash that any one task can reach from it, and
+    that includes all of its neighbours. This removes a constant share of the nodes whatever the graph's shape, so
+    even a long chain takes logarithmically many, ever cheaper passes. They go on until no edge is left. Nothing
+    lists a node's neighbours, so hubs need no special care.
     """
+    ship_library(edges.sparkSession)
     levels: list[DataFrame] = []
     edges = _simplified(edges)
-    while edges.count() > finishing_edges:
+    while not levels or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(levels))
         levels.append(leaders)
         contracted = edges
@@ -34,41 +38,41 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
             contracted = renamed.drop(end).withColumnRenamed("component", end)
         edges = _simplified(contracted)
 
-    components = materialise(_finish(edges), "components")
+    components = levels.pop()
     for leaders in reversed(levels):
         merged = lookup(leaders, components.toDF("component", "final"), ["component"])
         components = materialise(merged.selectExpr("node", "coalesce(final, component) AS component"), "components")
     return components
 
 
+def lowest_reachable(links: np.ndarray, node_count: int) -> np.ndarray:
+    """For the links that one task holds, as rows of two node numbers, the lowest number that each node reaches."""
+    root = np.arange(node_count)
+    while len(links):
+        np.minimum.at(root, links.max(axis=1), links.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        links = root[links]
+        links = links[links[:, 0] != links[:, 1]]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialise(ordered.distinct(), "edges")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS offered"
-    )
-    leader = F.min_by("offered", F.xxhash64("offered", F.lit(seed)))
+    # For a given seed, no two bigints have the same hash.
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
+    offers = ranked.mapInArrow(_offer_leaders, "node bigint, offered bigint")
+    leader = F.min_by("offered", F.xxhash64(F.lit(seed), "offered"))
     return materialise(offers.groupBy("node").agg(leader.alias("component")), "leaders")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the few edges that remain in one task, by hooking roots onto lower ones until no edge joins two."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pooled in batched(batches, _POOLED_BATCHES):
+        edges = np.concatenate([np.column_stack(batch.columns) for batch in pooled])
+        _, first, numbers = np.unique(edges[:, 2:].ravel(), return_index=True, return_inverse=True)
+        nodes = edges[:, :2].ravel()[first]
+        yield pa.record_batch({"node": nodes, "offered": nodes[lowest_reachable(numbers.reshape(-1, 2), len(nodes))]})

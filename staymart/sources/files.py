@@ -28,10 +28,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never in place of another."""
         pending, target = self._entry(f".pending-{uuid.uuid4().hex}"), self._entry(name)
         with closing(self._system.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(target.toString())
 

@@ -29,7 +29,7 @@ def _configured_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
-def _work_folder(spark: SparkSession) -> str:
+def work_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder, or of the temporary folder in local mode."""
     parent = _configured_folder(spark)
     if parent is None:
@@ -46,7 +46,7 @@ def _work_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch files of a block at its end, for work whose results are all stored by then."""
-    with Folder(spark, _work_folder(spark)).temporary_child("scope") as folder:
+    with Folder(spark, work_folder(spark)).temporary_child("scope") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -56,12 +56,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for files that last until the enclosing :func:`scratch_scope`, or else the application, ends."""
-    return f"{_scope_folder.get() or _work_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or work_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, label: str) -> str:
     """An unused path for a job's product when the caller names none. In the shared folder, it is kept."""
-    return f"{_configured_folder(spark) or _work_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_configured_folder(spark) or work_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
