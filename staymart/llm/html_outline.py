@@ -47,6 +47,8 @@ _ENDED_BY = {
     "tr": {"tr"},
 } | dict.fromkeys(_HEADINGS, _HEADINGS | {"p"})
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,8 +75,10 @@ class TextBlock:
 def outline(html: str) -> tuple[list[Element], list[TextBlock]]:
     """A page's block elements and its visible text blocks, both in page order. The first element is the root."""
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # A tag or comment that the page's end cuts off would be given out as text on closing.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 
@@ -135,6 +139,10 @@ class _Reader(HTMLParser):
             if self._in_link:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The base class raises an error for all but a few keywords."""
+        return self.parse_bogus_comment(start)
+
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
