@@ -11,13 +11,13 @@ from staymart.functions.folding import match_key
 
 
 def is_code(code: Column | str, *known: str) -> Column:
-    """Whether the code is one of the ``known`` ASCII codes; null for a null code."""
-    return match_key(code).isin(*(text.lower() for text in known))
+    """Whether the code is one of the ``known`` codes; null for a null code."""
+    return match_key(code).isin(*(match_key(F.lit(text)) for text in known))
 
 
 def decode(code: Column | str, meanings: Mapping[str, object], otherwise: object) -> Column:
     """What a code means. Unlisted and null codes give ``otherwise``, which may be a value or a column."""
-    entries = (F.lit(item) for known, meaning in meanings.items() for item in (known.lower(), meaning))
+    entries = (item for known, meaning in meanings.items() for item in (match_key(F.lit(known)), F.lit(meaning)))
     return F.coalesce(F.try_element_at(F.create_map(*entries), match_key(code)), F.lit(otherwise))
 
 

@@ -1,78 +1,39 @@
-"""Comparison keys for text, so that case and accents make no difference while white space does.
+"""Comparison keys for text, so that case, accents and composition make no difference while white space does.
 
-Spark's ``UNICODE_CI_AI`` collation states the same rule, but grouping by a collated column is a sort that
-calls ICU for every comparison. A folded key is an ordinary string: it hashes, joins and pre-aggregates
-like any other, two to four times faster.
+The rule is Spark's own ``UNICODE_CI_AI`` collation, for every script. Grouping by a collated column would be a sort
+that calls ICU for every comparison, and streaming state cannot be keyed by one. So each text is turned into the
+collation's sort key once. That is an ordinary string, which hashes, joins and pre-aggregates like any other.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Callable
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode ranges whose accents are folded. Text in any other script is only put in lower case.
-_FOLDED_RANGES = (
-    (0x00A0, 0x024F),  # Latin
-    (0x0300, 0x0362),  # combining accents
-    (0x0370, 0x04FF),  # Greek and Cyrillic
-    (0x05B0, 0x05C7),  # Hebrew vowel points
-    (0x064B, 0x0652),  # Arabic vowel marks
-    (0x1E00, 0x1FFF),  # Vietnamese and polytonic Greek
-    (0x2000, 0x202F),  # typographic spaces and invisible characters
-    (0x3000, 0x30FF),  # kana
-    (0xFEFF, 0xFF5E),  # byte order mark and full-width ASCII
-)
-
-# Characters that Unicode collation treats as variants of another although they do not decompose.
-_VARIANTS = {"ð": "d", "đ": "d", "ħ": "h", "ł": "l", "ŀ": "l", "ø": "o", "ς": "σ", "ґ": "г", "‘": "'", "’": "'"}
-_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
-
-# Cyrillic short i decomposes like an accented letter, but is a letter of its own.
-_SHORT_I = "й"
+COLLATION = "UNICODE_CI_AI"
 
 
 def match_key(text: Column | str) -> Column:
-    """A key that is equal for texts differing only in case, accents or composition. Null stays null."""
-    composed = F.replace(F.lower(text), F.lit(unicodedata.normalize("NFD", _SHORT_I)), F.lit(_SHORT_I))
-    folded = F.translate(composed, *_translation(_collation_base))
-    for ligature, letters in _LIGATURES.items():
-        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return _unless_ascii(text, folded)
+    """An opaque key that is equal exactly when the texts are under the collation. Null stays null, and '' stays ''."""
+    sort_key, conversions = _catalyst()
+    collated = conversions.expression(F.collate(text, COLLATION)._jc)
+    key = Column(conversions.column(sort_key(collated)))
+    # A sort key ends with its only zero byte.
+    return F.substring_index(F.decode(key, "ISO-8859-1"), "\0", 1)
 
 
 def unaccented_lower(text: Column | str) -> Column:
-    """The text in lower case without its combining marks. Unlike a match key, it keeps every letter."""
-    return _unless_ascii(text, F.regexp_replace(F.translate(F.lower(text), *_translation(_unaccented)), r"\p{M}", ""))
-
-
-def _unless_ascii(text: Column | str, folded: Column) -> Column:
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
+    """The text in lower case and canonically decomposed, without its combining marks. Every letter stays."""
+    lower, normaliser = F.lower(text), F.lit("com.ibm.icu.text.Normalizer")
+    decomposed = F.reflect(normaliser, F.lit("decompose"), F.coalesce(lower, F.lit("")), F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(lower)
 
 
 @cache
-def _translation(base_of: Callable[[str], str]) -> tuple[str, str]:
-    """Arguments for ``translate``, which deletes the characters that come after the last replacement."""
-    chars = (chr(code) for first, last in _FOLDED_RANGES for code in range(first, last + 1))
-    bases = {char: base_of(char) for char in chars if char == char.lower()}
-    replaced = {char: base for char, base in bases.items() if base and base != char}
-    deleted = [char for char, base in bases.items() if not base]
-    return "".join([*replaced, *deleted]), "".join(replaced.values())
-
-
-def _unaccented(char: str, form: str = "NFD") -> str:
-    """The one character that remains of a decomposition without its marks, or '' for a mark."""
-    base = "".join(part for part in unicodedata.normalize(form, char) if unicodedata.category(part)[0] != "M")
-    return base if len(base) <= 1 else char
-
-
-def _collation_base(char: str) -> str:
-    category = unicodedata.category(char)
-    if category == "Cf":
-        return ""
-    base = _unaccented(char, "NFKD").lower()
-    is_spacing_accent = base == " " and category != "Zs"
-    return char if is_spacing_accent or char == _SHORT_I else _VARIANTS.get(base, base)
+def _catalyst():
+    """Spark computes sort keys for its own hash joins on collated text, but has no SQL function that gives them."""
+    sql = SparkContext._jvm.org.apache.spark.sql
+    return sql.catalyst.expressions.CollationKey, sql.classic.ExpressionUtils

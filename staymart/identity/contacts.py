@@ -53,7 +53,8 @@ def mistyped_names(staging: DataFrame) -> DataFrame:
     """Each two customers with one email whose names, without case and accents, are one or two edits apart."""
     customers = (
         staging.where("name != '' AND email != ''")
-        .groupBy(unaccented_lower("email").alias("plain_email"), unaccented_lower("name").alias("plain_name"))
+        .withColumns({"plain_email": unaccented_lower("email"), "plain_name": unaccented_lower("name")})
+        .groupBy("plain_email", "plain_name")
         .agg(F.min("src_row").alias("src_row"))
     )
     return near_pairs(customers, "plain_email", "plain_name", "src_row")

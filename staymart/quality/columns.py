@@ -26,7 +26,7 @@ def profile_text(rows: DataFrame, columns: Sequence[str], sentinel: str) -> Data
         _rows_where(F.isnull("value")).alias("null_count"),
         F.count_distinct("key").alias("distinct_count"),
         _rows_where(is_blank("value")).alias("blank_count"),
-        _rows_where(F.col("key") == sentinel.lower()).alias("undefined_count"),
+        _rows_where(F.col("key") == match_key(F.lit(sentinel))).alias("undefined_count"),
         F.max(F.length("value")).alias("max_length"),
     )
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.functions.codes import decode, format_code, repair_code
+from staymart.functions.codes import decode, format_code, is_code, repair_code
 from staymart.functions.dates import parse_date
 from staymart.functions.folding import match_key, unaccented_lower
 from staymart.functions.names import first_name, last_name
@@ -122,19 +122,32 @@ def test_unlisted_codes_decode_to_the_fallback(check):
     check(expected, lambda name: decode(name, SEGMENT_DISCOUNTS, Decimal("0.00")))
 
 
+def decomposable_characters():
+    return [char for char in map(chr, range(0x110000)) if unicodedata.normalize("NFKD", char) != char]
+
+
 def test_unaccented_text_keeps_letters_that_a_match_key_folds(check):
-    expected = {"Hôtel BJØRN": ("hotel bjørn", "hotel bjorn"), "Straße ": ("straße ", "strasse "), None: (None, None)}
-    check(expected, unaccented_lower, match_key)
+    expected = {"Hôtel BJØRN": ("hotel bjørn", True), "Straße ": ("straße ", True), None: (None, None)}
+    check(expected, unaccented_lower, lambda text: is_code(text, "hotel bjorn", "strasse "))
+
+
+def test_unaccented_text_is_decomposed_in_every_script(check):
+    def by_hand(text):
+        return "".join(char for char in unicodedata.normalize("NFD", text) if unicodedata.category(char)[0] != "M")
+
+    canonical = (char for char in decomposable_characters() if unicodedata.normalize("NFD", char) != char)
+    check({char: by_hand(char.lower()) for char in canonical}, unaccented_lower)
 
 
 def test_match_keys_group_texts_as_the_unicode_collation_does(spark):
     words = """
         José Jose Jóse Joses Bjørn Bjorn Łódź Lodz Straße Strasse Ærø Aero Œuvre Oeuvre Nguyễn Nguyen Đà Da İzmir Izmir
         Ёлка Елка Йод Иод Οδός Οδοσ Ｌｅｅ Lee がく かく 檀澈 檀砚 שָׁלוֹם שלום
+        김민준 أحمد احمد ﬁona fiona Ĳssel IJssel さくら サクラ ज़रा जरा கௌரி ไก่ ไก
     """.split()
     words += [f"Ana{gap}Lee" for gap in ("", " ", "  ", "\t", "-", "\N{NO-BREAK SPACE}", "\N{SOFT HYPHEN}")]
-    words += [word.upper() for word in words]
-    texts = {unicodedata.normalize(form, word) for word in words for form in ("NFC", "NFD")}
+    words += [word.upper() for word in words] + ["", "\0", *decomposable_characters()]
+    texts = {*words, *(unicodedata.normalize(form, word) for word in words for form in ("NFC", "NFD", "NFKD"))}
     rows = frame_of(spark, "text string", [(text,) for text in texts])
 
     def groups(key):
