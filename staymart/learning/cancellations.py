@@ -44,5 +44,5 @@ def learn_cancellations(history: DataFrame) -> Scorecard:
 
 def cancellation_risk(bookings: DataFrame, model: Scorecard) -> DataFrame:
     """Each booking's ``cancel_probability``."""
-    probability = 1 / (1 + F.exp(-model.score()))
-    return with_features(bookings, _features(), "src_row").select("src_row", probability.alias("cancel_probability"))
+    scored = model.score(with_features(bookings, _features(), "src_row"))
+    return scored.select("src_row", (1 / (1 + F.exp(-F.col("score")))).alias("cancel_probability"))

@@ -43,4 +43,4 @@ def learn_rates(history: DataFrame) -> Scorecard:
 def usual_rates(bookings: DataFrame, model: Scorecard) -> DataFrame:
     """Each booking's ``adr`` beside its ``predicted_adr``."""
     described = with_features(bookings, _features(), "src_row", "adr")
-    return described.select("src_row", "adr", F.exp(model.score()).alias("predicted_adr"))
+    return model.score(described).select("src_row", "adr", F.exp("score").alias("predicted_adr"))

@@ -1,28 +1,26 @@
 """Scorecards: additive models that give each value of each feature some points.
 
 One aggregate measures every value's evidence on its own. A regression then weighs the features against each other,
-which needs one coefficient per feature rather than one per value, and so few passes. The fitted model is plain
-data that a person can read, and it scores rows with built-in expressions.
+which needs one coefficient per feature rather than one per value, and so few passes. The fitted model is a table of
+points, however many values a feature has, and it scores rows by joins.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.codegen import codegen_break
+from staymart.operators.joins import lookup
+from staymart.sources.scratch import materialise
 
 LABEL = "label"
 
-# The size of a model: a feature's values beyond the commonest are scored like unseen ones, as average.
-_MOST_VALUES = 2000
-
 # A value's mean label is drawn towards the overall mean, as if it had this many average examples more.
 _PRIOR_EXAMPLES = 10
 
@@ -32,14 +30,16 @@ _DECIMALS = 4
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A row's score is ``base`` plus the ``points`` of its value of each feature."""
+    """A row's score is ``base`` plus, for each feature, its weight times the ``evidence`` of the row's value."""
 
     base: float
-    points: dict[str, dict[str, float]]
+    weights: dict[str, float]
+    evidence: DataFrame | None = None
 
-    def score(self) -> Column:
-        """The score of rows that went through :func:`with_features`."""
-        return sum((_points_of(name, points) for name, points in self.points.items()), F.lit(self.base))
+    def score(self, described: DataFrame) -> DataFrame:
+        """Add ``score`` to rows that went through :func:`with_features`. A value never seen counts as average."""
+        points = (weight * F.col(feature) for feature, weight in self.weights.items())
+        return _with_evidence(described, self.evidence, self.weights).withColumn("score", sum(points, F.lit(self.base)))
 
 
 def with_features(rows: DataFrame, features: Mapping[str, Column], *keep: Column | str) -> DataFrame:
@@ -59,25 +59,21 @@ def fit_scorecard(
     """Learn from stored ``examples`` of a label and features. ``link`` puts a mean label on the scale of scores."""
     features = [column for column in examples.columns if column != LABEL]
     value_mean = (F.sum(LABEL) + _PRIOR_EXAMPLES * mean_label) / (F.count("*") + _PRIOR_EXAMPLES)
-    commonest_first = Window.partitionBy("feature").orderBy(F.desc("examples"), "value")
-    measured = (
-        examples.unpivot(LABEL, features, "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("examples"), (link(value_mean) - link(F.lit(mean_label))).alias("evidence"))
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= _MOST_VALUES)
-    )
-    evidence: dict[str, dict[str, float]] = {name: {} for name in features}
-    for row in sorted(measured.collect(), key=lambda row: row.place):
-        evidence[row.feature][row.value] = round(row.evidence, _DECIMALS)
-
-    vector = array_to_vector(F.array(*(_points_of(name, evidence[name]) for name in features)))
-    fitted = regression.fit(examples.select(LABEL, vector.alias("features")))
+    own = F.round(link(value_mean) - link(F.lit(mean_label)), _DECIMALS).alias("evidence")
+    values = examples.unpivot(LABEL, features, "feature", "value").groupBy("feature", "value")
+    evidence = materialise(values.agg(own), "evidence")
+
+    vector = array_to_vector(F.array(*features)).alias("features")
+    fitted = regression.fit(_with_evidence(examples, evidence, features).select(LABEL, vector))
     weights = dict(zip(features, fitted.coefficients.toArray().round(_DECIMALS).tolist()))
-    points = {name: {value: weights[name] * own for value, own in evidence[name].items()} for name in features}
-    return Scorecard(round(fitted.intercept, _DECIMALS), points)
+    return Scorecard(round(fitted.intercept, _DECIMALS), weights, evidence)
 
 
-def _points_of(feature: str, points: Mapping[str, float]) -> Column:
-    table = F.from_json(F.lit(json.dumps(points)), "map<string,double>")
-    return F.coalesce(F.try_element_at(table, F.col(feature)), F.lit(0.0))
+def _with_evidence(rows: DataFrame, evidence: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Replace each feature's value by its evidence."""
+    joined = rows
+    for feature in features:
+        own = evidence.where(F.col("feature") == feature).selectExpr("value AS _value", "evidence AS _evidence")
+        joined = lookup(joined, own, {"_value": F.col(feature)}, key_source=rows)
+        joined = joined.withColumn(feature, F.zeroifnull("_evidence")).drop("_evidence")
+    return joined

@@ -75,6 +75,13 @@ def test_a_history_without_signal_still_gives_scores(spark, history):
     assert 0 <= usual_rates(bookings, learn_rates(examples)).first().predicted_adr <= 90
 
 
+def test_every_value_of_a_feature_is_learned_however_many_there_are(spark):
+    stays = [booking(at, hotel=f"Hotel {at % 3000}", adr=Decimal(200 if at % 2 else 50)) for at in range(6000)]
+    history = frame(spark, STAGING, stays)
+    scored = usual_rates(history, learn_rates(history)).toPandas().astype(float)
+    assert scored["predicted_adr"].to_list() == pytest.approx(scored["adr"].to_list(), rel=0.02)
+
+
 def test_forecasts_beat_the_weekly_mean_of_the_past_year(spark, larger_dir):
     sql = f"""
         SELECT hotel_id, count(*) FILTER (DATE '{FORECAST_START}' - arrival_date BETWEEN 1 AND 364) / 52 AS baseline
