@@ -47,10 +47,11 @@ class LinkModel:
 
 
 def link_guests(staging: DataFrame, customers: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Each staged guest with the stored customer most likely to be the same person, if one is likely enough.
+    """Each staged guest with the stored customer most likely to be the same person, wherever any field agrees.
 
     A guest is named by the ``src_row`` of their surviving booking. ``agreed_on`` lists the fields that agree, and
-    ``candidates`` counts the customers who fit equally well; of those, ``customer_id`` is the lowest.
+    ``candidates`` counts the customers who fit equally well; of those, ``customer_id`` is the lowest. Every guest has
+    a ``match_probability``, and ``is_match`` tells whether there is a customer for whom it reaches the minimum.
     """
     guests, stored = side_by_side(
         staging.sparkSession,
@@ -118,11 +119,8 @@ def fit_link_model(pattern_counts: Sequence[int]) -> LinkModel:
 def best_links(left: DataFrame, shared: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
     """For each left record the likeliest right one, found as its likeliest set of fields that some record shares."""
     probabilities = model.probabilities()
-    likely = sorted(
-        (pattern for pattern in _PATTERNS[1:] if probabilities[pattern] >= min_probability),
-        key=lambda pattern: (probabilities[pattern], pattern),
-    )
-    offers = shared.withColumn("pattern", _pattern_of_value()).where(F.col("pattern").isin(likely))
+    likely = sorted(_PATTERNS[1:], key=lambda pattern: (probabilities[pattern], pattern))
+    offers = shared.withColumn("pattern", _pattern_of_value()).where("pattern != 0")
     strength = F.array_position(F.lit(likely).cast("array<int>"), F.col("pattern"))
     best = (
         lookup(_projections(left, likely), offers, ["value"], "inner")
@@ -130,10 +128,12 @@ def best_links(left: DataFrame, shared: DataFrame, model: LinkModel, min_probabi
         .agg(*(F.max_by(column, strength).alias(column) for column in ("linked_id", "pattern", "candidates")))
     )
     names = [",".join(np.array(FIELDS)[agrees]) for agrees in _AGREES]
+    probability = F.get(F.lit(probabilities.tolist()), F.zeroifnull("pattern"))
     return left.join(best, "record_id", "left").select(
         "record_id",
         "linked_id",
-        F.get(F.lit(probabilities.tolist()), "pattern").alias("match_probability"),
+        probability.alias("match_probability"),
+        (F.isnotnull("linked_id") & (probability >= min_probability)).alias("is_match"),
         F.get(F.lit(names), "pattern").alias("agreed_on"),
         F.zeroifnull("candidates").alias("candidates"),
     )

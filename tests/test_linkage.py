@@ -34,10 +34,10 @@ def test_patterns_and_links_equal_those_from_comparing_all_pairs(spark, awkward_
     assert len(links) == len(patterns) and any(link.candidates for link in links)
     for link in links:
         best = max(probabilities[pattern] for pattern in patterns[link.record_id].values())
-        assert (link.linked_id is not None) == (best >= 0.5)
+        assert link.is_match == (best >= 0.5) and link.match_probability == pytest.approx(best)
+        assert (link.linked_id is not None) == any(patterns[link.record_id].values())
         if link.linked_id is not None:
             assert probabilities[patterns[link.record_id][link.linked_id]] == link.match_probability
-            assert link.match_probability == pytest.approx(best)
 
 
 def test_returning_guests_are_found_despite_changed_details(spark):
@@ -63,9 +63,9 @@ def test_returning_guests_are_found_despite_changed_details(spark):
         for number, known in enumerate(people[500:], 500)
     ]
     links = linkage.link_guests(frame(spark, STAGING, bookings), frame(spark, CUSTOMER, stored)).collect()
-    right = sum(link.customer_id == link.src_row for link in links)
+    right = sum(link.is_match and link.customer_id == link.src_row for link in links)
     assert len(links) == len(bookings)
-    assert right >= 0.97 * 500 and right >= 0.99 * sum(link.customer_id is not None for link in links)
+    assert right >= 0.97 * 500 and right >= 0.99 * sum(link.is_match for link in links)
 
 
 def test_empty_tables_give_no_links(spark, empty_dir):
