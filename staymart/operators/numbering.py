@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
+from staymart.operators.sizes import is_tiny
 from staymart.sources.scratch import materialise
 
 # A table of at most this many rows is not worth dividing.
@@ -37,15 +38,38 @@ def assign_keys(
     """
     source = rows if order_source is None else order_source
     position, *ties = order
+    if is_tiny(source):
+        return _sum_by_ranges(rows, key, order, F.lit(1), after, source, cuts=[])
     row_count, lowest, highest = source.agg(F.count("*"), F.min(position), F.max(position)).first()
     if row_count and not ties and highest - lowest + 1 == row_count:
         return rows.withColumn(key, F.col(position).cast("bigint") - lowest + (after + 1))
-    return _sum_by_ranges(rows, key, order, F.lit(1), after, source, row_count)
+    return _sum_by_ranges(rows, key, order, F.lit(1), after, source, _cuts(source, position, row_count))
+
+
+def number_as_stored(rows: DataFrame, key: str, position: str, after: int, stored: DataFrame) -> DataFrame:
+    """As :func:`assign_keys`, but gaps in ``position`` move no row either, because only whole files are put in order.
+
+    ``rows`` are those of the ``stored`` table. A row's key is its place in its Parquet file, plus the rows of the
+    files that start at lower positions. Rows that are not whole stretches of files are numbered by position.
+    """
+    row_count, lowest, highest = stored.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if not row_count or highest - lowest + 1 == row_count:
+        return rows.withColumn(key, F.col(position).cast("bigint") - (lowest or 0) + (after + 1))
+    if stored._jdf.queryExecution().analyzed().metadataOutput().size() == 1:
+        file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        extents = (F.min(position).alias("start"), F.min(place).alias("first"), F.max(place).alias("last"))
+        files = materialise(stored.groupBy(file.alias("_file")).agg(F.count("*").alias("rows"), *extents), "files")
+        if files.where("last - first + 1 != rows").isEmpty():
+            offsets = running_total(files, "through", "start", "rows").selectExpr("_file", "through - last AS _offset")
+            placed = lookup(rows.withColumns({"_file": file, key: place}), offsets, ["_file"], "inner")
+            return placed.withColumn(key, F.col(key) + F.col("_offset") + after).drop("_file", "_offset")
+    return _sum_by_ranges(rows, key, [position], F.lit(1), after, stored, _cuts(stored, position, row_count))
 
 
 def running_total(rows: DataFrame, name: str, order: str, amount: str) -> DataFrame:
     """Add the sum of an integer ``amount`` up to each row of a stored table, by a unique numeric ``order``."""
-    return _sum_by_ranges(rows, name, [order], F.col(amount), 0, rows, rows.count())
+    cuts = [] if is_tiny(rows) else _cuts(rows, order, rows.count())
+    return _sum_by_ranges(rows, name, [order], F.col(amount), 0, rows, cuts)
 
 
 def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
@@ -68,7 +92,7 @@ def highest_key(*columns: DataFrame) -> int:
 
 
 def _sum_by_ranges(
-    rows: DataFrame, name: str, order: Sequence[str], weight: Column, start: int, source: DataFrame, row_count: int
+    rows: DataFrame, name: str, order: Sequence[str], weight: Column, start: int, source: DataFrame, cuts: list[float]
 ) -> DataFrame:
     """Add the sum of ``start`` and the integer ``weight`` of all rows up to this one.
 
@@ -76,10 +100,10 @@ def _sum_by_ranges(
     ranges before it, so the result does not depend on where the cuts fall.
     """
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if row_count <= SINGLE_RANGE_ROWS:
-        ranged, offset = rows.coalesce(1).withColumn("_range", F.spark_partition_id()), F.lit(start)
+    if not cuts:
+        # One range for all rows. They are shuffled to it, so whatever finds them still runs in parallel.
+        ranged, offset = rows.withColumn("_range", F.pmod(F.hash(order[0]), F.lit(1))), F.lit(start)
     else:
-        cuts = _cuts(source, order[0], row_count)
         ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_range")
         totals = dict(ranges.transform(source).groupBy("_range").agg(F.sum(weight)).collect())
         offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=start))
@@ -91,6 +115,8 @@ def _sum_by_ranges(
 
 def _cuts(rows: DataFrame, column: str, row_count: int) -> list[float]:
     """Values that divide a column into ranges of similar size, from a sample of bounded size."""
+    if row_count <= SINGLE_RANGE_ROWS:
+        return []
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / SINGLE_RANGE_ROWS))
     range_count = min(max(2, busy_cores, row_count // _TARGET_RANGE_ROWS), _MOST_RANGES)
     fraction = range_count * _SAMPLES_PER_RANGE / row_count

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -37,8 +39,11 @@ def memory_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the rows are within the limit in memory. Only a table whose files are within it is read to find out."""
-    return looks_small(table) and memory_bytes(table) <= _broadcast_limit(table)
+    """Whether the rows are within the limit in memory. A table is read to find out only if its files leave it open."""
+    limit, on_disk = _broadcast_limit(table), estimated_bytes(table)
+    if on_disk > limit:
+        return False
+    return (on_disk <= _TINY_BYTES and _ceiling_from_footers(table) <= limit) or memory_bytes(table) <= limit
 
 
 def looks_small(table: DataFrame) -> bool:
@@ -68,6 +73,18 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _ceiling_from_footers(table: DataFrame) -> float:
+    """What the rows of a table's Parquet files would take if each held all the uncompressed values of its row group."""
+    spark, files = table.sparkSession, table.inputFiles()
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return math.inf
+    footers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    path, settings = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+    listed = (footers.readFooter(settings, path(spark._jvm.java.net.URI(file))).getBlocks() for file in files)
+    groups = (groups.get(at) for groups in listed for at in range(groups.size()))
+    return sum(group.getRowCount() * (_ROW_BYTES + group.getTotalByteSize()) for group in groups)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -3,10 +3,12 @@
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from staymart.operators.sizes import BROADCAST_LIMIT_SETTING
@@ -67,6 +69,19 @@ def plan_of(frame, mode="formatted"):
     return printed.getvalue()
 
 
+def plans_run_by(job):
+    """The plan of every table that a job writes on its way, and last that of the frame that it returns, if any."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        result = job()
+    return plans if result is None else [*plans, plan_of(result, "simple")]
+
+
 def fail_on_call(monkeypatch, owner, name, when=lambda *arguments: True):
     """Make a function raise ``Interrupted`` the first time that it is called with fitting arguments."""
     original, failed = getattr(owner, name), []

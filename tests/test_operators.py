@@ -13,7 +13,7 @@ from staymart.operators.constraints import key_violations, orphans, with_reasons
 from staymart.operators.grouping import first_spellings, pick_survivors
 from staymart.operators.joins import lookup
 from staymart.operators.near_texts import near_pairs
-from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, rank_descending
+from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, number_as_stored, rank_descending
 from staymart.operators.repeats import thin_repeats
 from staymart.operators.sizes import gathered_if_tiny, spread_if_small
 from staymart.schema import Field, Table
@@ -49,6 +49,14 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
     assert "BroadcastHashJoin" not in plan_of(lookup(rows, spark.range(10**9), ["id"]))
 
 
+@pytest.mark.parametrize("row_count", [2000, 400_000], ids=["tiny_files", "small_files"])
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, row_count):
+    text = F.repeat(F.lit("x"), 100_000_000 // row_count)
+    table = materialise(spark.range(0, row_count, 1, 1).withColumn("text", text), "compressible")
+    assert "Broadcast" not in plan_of(lookup(spark.range(10**6), table, ["id"]))
+    assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**6), table.select("id"), ["id"]))
+
+
 def test_shortcuts_for_small_tables_leave_large_ones_alone(spark):
     large = spark.range(10**9)
     assert gathered_if_tiny(large) is large and spread_if_small(large, "id") is large
@@ -84,6 +92,20 @@ def test_gapless_positions_are_numbered_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(assign_keys(spark.range(5, 10**6), "key", ["id"]))
 
 
+def test_numbering_a_few_rows_leaves_the_scan_for_them_parallel(spark):
+    few = spark.range(0, 2_000_000, 1, 8).withColumn("task", F.spark_partition_id()).where("id % 1000 = 0")
+    numbered = assign_keys(few, "key", ["id"])
+    assert "Coalesce" not in plan_of(numbered)
+    assert rows_of(numbered, "key", "task") == [(number + 1, number // 250) for number in range(2000)]
+
+
+@pytest.mark.parametrize("kept", ["true", "position > 3000", "position % 2 = 0"])
+def test_stored_rows_with_gaps_get_consecutive_keys(spark, kept):
+    stored = materialise(spark.range(0, 30_000, 1, 4).selectExpr("3 * id AS position"), "gaps").where(kept)
+    keys = number_as_stored(stored, "key", "position", 10, stored).toArrow().sort_by("position")["key"]
+    assert keys.to_pylist() == list(range(11, 11 + stored.count()))
+
+
 def test_retried_tasks_lose_and_repeat_no_row(shuffling_spark):
     def failing_once(batches):
         yield from batches
@@ -125,10 +147,11 @@ def test_a_value_is_spelled_as_where_it_first_occurs(spark):
     assert rows_of(first_spellings(rows, ["text"]), "text", "src_row", "row_count") == expected
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 60, 10_000], ids=["contracted", "both", "finished"])
-def test_components_equal_those_from_merging_sets(spark, finishing_edges):
-    chance = random.Random(3)
-    chain = chance.sample(range(1000, 2000), 120)
+@pytest.mark.parametrize("adaptive", [False, True], ids=["many_tasks", "few_tasks"])
+def test_components_equal_those_from_merging_sets(spark, adaptive):
+    spark, chance = spark.newSession(), random.Random(3)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    chain = chance.sample(range(1000, 9000), 2000)
     edges = [*zip(chain, chain[1:]), *((-1, -leaf) for leaf in range(2, 60)), (500, 500), (2**62, 600), (600, 2**62)]
     edges += [(chance.randrange(150), chance.randrange(150)) for _ in range(80)]
     expected = set()
@@ -136,7 +159,7 @@ def test_components_equal_those_from_merging_sets(spark, finishing_edges):
         touched = {component for component in expected if component & edge}
         expected = expected - touched | {edge.union(*touched)}
 
-    labelled = connected_components(frame_of(spark, "a bigint, b bigint", edges), finishing_edges)
+    labelled = connected_components(frame_of(spark, "a bigint, b bigint", edges))
     found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
 
