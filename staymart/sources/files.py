@@ -53,6 +53,13 @@ class Folder:
         finally:
             self._system.delete(child, True)
 
+    def bytes_in(self, name: str) -> int:
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Remove an entry with all that it holds. Callers name only entries that they have just made themselves."""
+        self._system.delete(self._entry(name), True)
+
     def move(self, name: str, destination: Folder) -> None:
         """Move an entry, at once, into another folder of the same file system."""
         self._system.mkdirs(destination._path)

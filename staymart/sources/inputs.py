@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart import model
 from staymart.schema import Field, Table
+from staymart.sources.files import Folder
 from staymart.sources.warehouse import Warehouse
 
 BOOKING_LINES = Table(
@@ -25,9 +26,17 @@ STORED_NAMES = {
     model.RESERVATION: "stored_reservations",
 }
 
+# Further stored dimensions, which a data folder need not have.
+OPTIONAL_STORED_NAMES = {
+    model.DISTRIBUTION_CHANNEL: "stored_channels",
+    model.CUSTOMER_TYPE: "stored_customer_types",
+    model.AGENT: "stored_agents",
+    model.COMPANY: "stored_companies",
+}
+
 
 def input_name(table: Table) -> str:
-    return STORED_NAMES.get(table, table.name)
+    return (STORED_NAMES | OPTIONAL_STORED_NAMES).get(table, table.name)
 
 
 class Inputs:
@@ -53,6 +62,15 @@ class Inputs:
         """All warehouse tables of earlier loads, parents first."""
         return {table: self[table] for table in STORED_NAMES}
 
+    def stored_if_present(self) -> dict[Table, DataFrame]:
+        """Those of the optional stored dimensions that the folder has."""
+        files = Folder(self.spark, self.folder).names()
+        return {
+            table: self[table]
+            for table, name in OPTIONAL_STORED_NAMES.items()
+            if self._published.has(table) or f"{name}.parquet" in files
+        }
+
 
 def read_inputs(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     inputs = Inputs(spark, folder)

@@ -1,7 +1,9 @@
 """Warehouse tables that are updated by key.
 
 An upsert appends only the changed rows, so its cost follows the batch and not the table. Readers take the
-newest row of each key. Once enough changes have piled up, they are folded into a fresh copy of the table.
+newest row of each key. Once enough changes have piled up, the recent ones are folded together. An older folder joins
+them only when they have grown to half its size, so a row is rewritten only logarithmically often. Files are sorted,
+which lets Parquet's statistics skip all that a reader does not ask for.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.schema import Field, Table
+from staymart.sources.files import Folder
 from staymart.sources.warehouse import Draft, Snapshot
 
 MOST_PENDING_UPSERTS = 16
@@ -19,25 +22,52 @@ def _log_of(table: Table) -> Table:
     return table.with_lineage(Field("version", "bigint"), Field("deleted", "boolean", default=False))
 
 
-def upsert(draft: Draft, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
-    """Insert or replace ``rows`` by key, and delete the keys of those that are ``deleted``. Once per commit."""
-    version = F.lit(draft.version + 1)
-    changes = rows.withColumns({"version": version, "deleted": F.lit(False) if deleted is None else deleted})
-    draft.write(_log_of(table), changes, append=True)
-    if len(draft.folders[table.name]) > MOST_PENDING_UPSERTS:
-        draft.write(_log_of(table), read_current(draft, table).withColumn("version", version))
+def upsert(
+    draft: Draft, table: Table, rows: DataFrame, deleted: Column | None = None, order: str | None = None
+) -> None:
+    """Insert or replace ``rows`` by key, and delete the keys of those that are ``deleted``. Once per commit.
 
+    ``order`` names the column that readers select by, if that is not the first of the key.
+    """
+    log, order = _log_of(table), order or table.key[0]
+    deleted = F.lit(False) if deleted is None else deleted
+    changes = rows.withColumns({"version": F.lit(draft.version + 1), "deleted": deleted})
+    draft.write(log, changes.sortWithinPartitions(order), append=True)
+    folders = draft.folders[table.name]
+    if len(folders) > MOST_PENDING_UPSERTS:
+        settled = folders[: _count_settled(draft, folders)]
+        folded = _newest(draft.read_folders(log, folders[len(settled) :], lineage=True), table)
+        # A deletion must be remembered for as long as an older folder may hold its key.
+        folded = folded if settled else folded.where("NOT deleted")
+        draft.folders[table.name] = settled
+        draft.write(log, folded.repartitionByRange(order).sortWithinPartitions(order), append=True)
 
-def read_current(tables: Snapshot, table: Table, only: DataFrame | None = None) -> DataFrame:
-    """The table's present rows, or ``only`` those matching a frame on columns that never change for a key."""
+
+def read_current(
+    tables: Snapshot, table: Table, only: DataFrame | None = None, within: Column | None = None
+) -> DataFrame:
+    """The table's present rows, or ``only`` those matching a frame on columns that never change for a key.
+
+    ``within`` is a condition for the scan to skip files by. If it holds for a row, it must for all that replace it.
+    """
     log = tables.read_or_empty(_log_of(table), lineage=True)
+    if within is not None:
+        log = log.where(within)
     if only is not None:
         log = log.join(only, only.columns, "semi")
-    values = [column for column in table.columns if column not in table.key]
-    return (
-        log.groupBy(*table.key)
-        .agg(F.max_by(F.struct("deleted", *values), "version").alias("newest"))
-        .select(*table.key, "newest.*")
-        .where(~F.col("deleted"))
-        .select(*table.columns)
-    )
+    return _newest(log, table).where("NOT deleted").select(*table.columns)
+
+
+def _newest(log: DataFrame, table: Table) -> DataFrame:
+    values = F.struct(*(column for column in log.columns if column not in table.key))
+    return log.groupBy(*table.key).agg(F.max_by(values, "version").alias("newest")).select(*table.key, "newest.*")
+
+
+def _count_settled(draft: Draft, folders: list[str]) -> int:
+    """How many of the oldest folders are too large to be worth rewriting with the newer ones."""
+    root = Folder(draft.warehouse.spark, draft.warehouse.location)
+    sizes = list(map(root.bytes_in, folders))
+    settled = len(folders) // 2
+    while settled and sizes[settled - 1] <= 2 * sum(sizes[settled:]):
+        settled -= 1
+    return settled

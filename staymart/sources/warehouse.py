@@ -1,8 +1,11 @@
 """A folder of Parquet tables that change together or not at all.
 
 Every write goes to a new data folder that no reader knows of. A commit then adds one small manifest naming
-the folders of each table, and readers follow the newest manifest. Nothing is overwritten or deleted, so
-a failed job leaves the warehouse as it was. One job writes to a warehouse at a time.
+the folders of each table, and readers follow the newest manifest. Nothing is overwritten, so a failed job
+leaves the warehouse as it was. One job writes to a warehouse at a time.
+
+To change a few rows of a large table, a job appends their new form and lists the places of the old ones in a
+companion table of retired rows, which readers leave out.
 """
 
 from __future__ import annotations
@@ -15,12 +18,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.schema import REASONS, Table
+from staymart.operators.joins import lookup
+from staymart.schema import REASONS, Field, Table
 from staymart.sources.files import Folder
 from staymart.sources.scratch import output_path, scratch_path
 
 PUBLISHED = "published"
 
+# Where a row is stored: a hash of its file's folder and name, and its number there.
+PLACE = {"_file": "xxhash64(substring_index(_metadata.file_path, '/', -2))", "_row": "_metadata.row_index"}
+
 
 class Warehouse:
     """The warehouse at ``location``, or a new one in the shared folder. The first commit creates it."""
@@ -29,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.location = location or output_path(spark, "warehouse")
         self._manifests = Folder(spark, f"{self.location}/manifests")
+        self.made: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -56,6 +64,26 @@ class Warehouse:
     def add_manifest(self, version: int, folders: dict[str, list[str]], marks: dict[str, object]) -> None:
         """Publish a version. Fails if another writer has published it first."""
         self._manifests.create_text(_manifest_name(version), json.dumps({"tables": folders, "marks": marks}, indent=1))
+        self.made.add(f"manifests/{_manifest_name(version)}")
+
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the newest ``keep`` versions, and the files that only they use.
+
+        Only what this object has itself written is removed. What earlier runs wrote is left, and its paths are
+        returned, manifests first, for whoever owns the storage to remove.
+        """
+        if keep < 1:
+            raise ValueError("The current version must be kept.")
+
+        def folders_of(versions: list[int]) -> set[str]:
+            return {folder for number in versions for own in self.snapshot(number).folders.values() for folder in own}
+
+        versions, root = self.versions(), Folder(self.spark, self.location)
+        expired = [f"manifests/{_manifest_name(version)}" for version in versions[:-keep]]
+        expired += sorted(folders_of(versions[:-keep]) - folders_of(versions[-keep:]))
+        for name in filter(self.made.__contains__, expired):
+            root.remove(name)
+        return [f"{self.location}/{name}" for name in expired if name not in self.made]
 
 
 class Snapshot:
@@ -78,19 +106,34 @@ class Snapshot:
 
     def read_or_empty(self, table: Table, lineage: bool = False) -> DataFrame:
         """As :meth:`read`, but a table that has not been written yet has no rows."""
-        spark = self.warehouse.spark
-        paths = [f"{self.warehouse.location}/{folder}" for folder in self.folders.get(table.name, [])]
-        if not paths:
-            return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.ddl(lineage)}>>)) LIMIT 0")
-        return spark.read.schema(table.ddl(lineage)).parquet(*paths)
+        return self.read_folders(table, self.folders.get(table.name, []), lineage)
+
+    def read_folders(
+        self, table: Table, folders: Sequence[str], lineage: bool = False, placed: bool = False
+    ) -> DataFrame:
+        """The rows in some of a table's folders. With ``placed``, they also have the columns of ``PLACE``."""
+        spark, retired = self.warehouse.spark, retired_rows(table.name)
+        if not folders:
+            columns = f"{table.ddl(lineage)}, {retired.ddl()}" if placed else table.ddl(lineage)
+            return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
+        rows = spark.read.schema(table.ddl(lineage)).parquet(*(f"{self.warehouse.location}/{name}" for name in folders))
+        if not (placed or self.has(retired)):
+            return rows
+        live = rows.withColumns({name: F.expr(place) for name, place in PLACE.items()})
+        if self.has(retired):
+            live = lookup(live, self.read(retired), list(PLACE), "anti")
+        return live.select(*rows.columns, *(PLACE if placed else ()))
 
-    def read_built(self, table: Table) -> DataFrame:
+    def read_built(self, table: Table, placed: bool = False) -> DataFrame:
         """Every row built for the table, with lineage. ``published`` is false for those in its quarantine."""
-        rows = self.read_or_empty(table, lineage=True).withColumn(PUBLISHED, F.lit(True))
+
+        def rows_of(part: Table) -> DataFrame:
+            rows = self.read_folders(part, self.folders.get(part.name, []), lineage=True, placed=placed)
+            return rows.withColumn(PUBLISHED, F.lit(part == table))
+
         if not self.folders.get(table.quarantine.name):
-            return rows
-        held = self.read(table.quarantine, lineage=True).drop(REASONS)
-        return rows.unionByName(held.withColumn(PUBLISHED, F.lit(False)))
+            return rows_of(table)
+        return rows_of(table).unionByName(rows_of(table.quarantine).drop(REASONS))
 
     def parents_of(self, table: Table) -> dict[Table, DataFrame]:
         """Those of the tables that its foreign keys point to which exist here."""
@@ -140,12 +183,28 @@ class Draft(Snapshot):
         routes = {"sound": [table], "faulty": [table.quarantine] if quarantine else [table, table.flagged]}
         self.write_split(table.conform(rows, REASONS), outcome, routes, append)
 
+    def write_divided(self, table: Table, rows: DataFrame, by: str) -> None:
+        """Replace the table's rows by one folder ``<by>=<value>`` per value of a column that is not itself stored."""
+        folder = _new_folder(table.name)
+        path = f"{self.warehouse.location}/{folder}"
+        table.conform(rows, by).write.partitionBy(by).parquet(path)
+        parts = (name for name in Folder(self.warehouse.spark, path).names() if name.startswith(f"{by}="))
+        self._register({table.name: [f"{folder}/{part}" for part in sorted(parts)]}, append=False)
+
+    def retire(self, table: Table, placed: DataFrame) -> None:
+        """Take rows that were read with their places out of the table, and out of its quarantined and flagged rows."""
+        folder = _new_folder(retired_rows(table.name).name)
+        placed.select(*PLACE).write.parquet(f"{self.warehouse.location}/{folder}")
+        parts = (part.name for part in (table, table.quarantine, table.flagged) if self.folders.get(part.name))
+        self._register({retired_rows(name).name: [folder] for name in parts}, append=True)
+
     def drop(self, *tables: Table) -> None:
         """Leave tables, with their quarantined and flagged rows, out of the next version. Their files stay."""
         with self._lock:
             for table in tables:
                 for part in (table, table.quarantine, table.flagged):
                     self.folders.pop(part.name, None)
+                    self.folders.pop(retired_rows(part.name).name, None)
 
     def commit(self) -> None:
         """Publish everything written so far, at once."""
@@ -157,6 +216,13 @@ class Draft(Snapshot):
         with self._lock:
             for name, folders in additions.items():
                 self.folders[name] = (self.folders.get(name, []) if append else []) + folders
+                self.warehouse.made.update(folders)
+                if not append:
+                    self.folders.pop(retired_rows(name).name, None)
+
+
+def retired_rows(table_name: str) -> Table:
+    return Table(f"{table_name}_retired", tuple(Field(name, "bigint") for name in PLACE))
 
 
 def _manifest_name(version: int) -> str:

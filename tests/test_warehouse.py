@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
+from staymart.operators.pruning import near_keys
 from staymart.plans.publish import insert
 from staymart.schema import Field, Table
 from staymart.sources import upserts
 from staymart.sources.inputs import Inputs
 from staymart.sources.scratch import SHARED_FOLDER_SETTING, materialise, scratch_path, scratch_scope
+from staymart.sources.warehouse import Warehouse
 from tests.support import Interrupted, frame_of, rows_of
 
 STOCK = Table(
@@ -54,6 +56,29 @@ def test_earlier_versions_stay_readable(spark, warehouse):
     assert not warehouse.snapshot().has(STOCK)
 
 
+def test_expiry_removes_only_what_this_run_wrote_and_no_kept_version_uses(spark, warehouse):
+    with Warehouse(spark, warehouse.location).begin() as earlier_run:
+        earlier_run.write(STOCK, spark.range(1))
+    for start, append in ((1, False), (2, False), (3, True), (4, False)):
+        with warehouse.begin() as draft:
+            draft.write(STOCK, spark.range(start, start + 1), append)
+    left = warehouse.expire(keep=2)
+    assert {version: ids(warehouse.snapshot(version)) for version in warehouse.versions()} == {1: [0], 4: [2, 3], 5: [4]}
+    assert len(list(Path(warehouse.location).glob("tables/stock/*"))) == 4
+    assert len(left) == 2 and left[1].endswith(earlier_run.folders[STOCK.name][0])
+
+
+def test_retired_rows_leave_the_table_and_its_flagged_rows(spark, warehouse):
+    rows = frame_of(spark, "id bigint, reasons string", [(1, ""), (2, ""), (3, "odd"), (4, "odd")])
+    with warehouse.begin() as draft:
+        draft.write_checked(STOCK, rows.coalesce(1), quarantine=False)
+    with warehouse.begin() as draft:
+        draft.retire(STOCK, draft.read_built(STOCK, placed=True).where("id IN (1, 4)"))
+        draft.write(STOCK, spark.range(1, 2), append=True)
+    assert (ids(warehouse.snapshot(1)), ids(warehouse)) == ([1, 2, 3, 4], [1, 2, 3])
+    assert rows_of(warehouse.read(STOCK.flagged), "id") == [(3,)]
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.write(STOCK, spark.range(1))
@@ -90,6 +115,24 @@ def test_upserts_equal_a_dictionary_through_compactions(spark, warehouse, monkey
         assert len(draft.folders[STOCK.name]) <= 2
 
 
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_PENDING_UPSERTS", 3)
+    warehouse = Warehouse(shuffling_spark)
+    for start, stop in ((0, 2_000_000), *((number, number + 1) for number in range(7))):
+        with warehouse.begin() as draft:
+            upserts.upsert(draft, STOCK, shuffling_spark.range(start, stop), deleted=F.lit(stop in (1, 4)))
+    assert draft.folders[STOCK.name][0] in warehouse.snapshot(1).folders[STOCK.name]
+    assert len(draft.folders[STOCK.name]) <= 3
+
+    keys = frame_of(shuffling_spark, "id bigint", [(0,), (1,), (3,), (1_500_000,)])
+    nearby = near_keys(draft.read(STOCK), keys)
+    assert rows_of(upserts.read_current(draft, STOCK, keys, nearby), "id") == [(1,), (1_500_000,)]
+    scanned = draft.read(STOCK).where(nearby)
+    scanned.collect()
+    scan = scanned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialise(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
