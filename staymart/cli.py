@@ -9,12 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalog import FEED_JOBS, QUERIES
+from staymart.model import COUNTRY, CUSTOMER, RESERVATION_ROOM
 from staymart.plans import build, views
+from staymart.plans.extract import ExportLayout, LookupLayout
 from staymart.session import create_session
+from staymart.sources.csv import CsvLayout
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.landing import ingest_csv_files
 from staymart.streaming.replay import catch_up, read_feed
-from staymart.updates import increments
+from staymart.updates import compaction, increments
 
 _SHOWN_ROWS = 50
 
@@ -37,20 +40,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build a checked warehouse from CSV exports, replacing the previous one."""
-    tables = build.build_from_files(Warehouse(spark, options.warehouse), options.bookings, options.countries)
+    warehouse = Warehouse(spark, options.warehouse)
+    tables = build.build_from_files(warehouse, options.bookings, options.countries, _layout(options))
     return tables.read(build.LOAD_AUDIT).orderBy("table_name")
 
 
 def _add(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add a batch of CSV exports to a warehouse. Repeating it resumes a failed load, and never doubles one."""
-    warehouse, batch = Warehouse(spark, options.warehouse), options.batch or options.bookings
-    increments.load_files(warehouse, options.bookings, batch)
-    return increments.summarise_batch(warehouse, batch).orderBy("table_name")
+    warehouse = Warehouse(spark, options.warehouse)
+    return increments.load_files(warehouse, options.bookings, options.batch, _layout(options)).orderBy("table_name")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the fact into few files per arrival year, and list the paths that no kept version needs any more."""
+    warehouse = Warehouse(spark, options.warehouse)
+    compaction.compact_fact(warehouse)
+    compaction.fold_retired(warehouse, CUSTOMER, RESERVATION_ROOM)
+    for path in warehouse.expire(options.keep):
+        print(path)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the booking files that have landed in a folder since the last call to staging."""
-    catch_up(spark, ingest_csv_files(options.bookings, Warehouse(spark, options.warehouse)))
+    catch_up(spark, ingest_csv_files(options.bookings, Warehouse(spark, options.warehouse), _layout(options).bookings))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,6 +82,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _layout(options: argparse.Namespace) -> ExportLayout:
+    csv = CsvLayout(options.separator, options.quote, options.skip_rows)
+    countries = LookupLayout(csv)
+    if options.country_fields:
+        fields = options.country_fields.split(",")
+        countries = LookupLayout(csv, fields, {name: name for name in fields if name in COUNTRY.columns})
+    return ExportLayout(csv, countries, options.status_date_format)
+
+
 def _writes_tables(query: str) -> bool:
     return "location" in inspect.signature(QUERIES[query]).parameters
 
@@ -77,7 +98,7 @@ def _writes_tables(query: str) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("staymart", description="Build, update and query a hotel booking warehouse.")
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
-    parser.set_defaults(output=None)
+    parser.set_defaults(output=None, country_fields=None, status_date_format=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what each is for.")
 
@@ -88,9 +109,17 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH")
         return subparser
 
-    command("build", _build, "bookings", "countries", "warehouse")
-    command("add", _add, "bookings", "warehouse").add_argument("--batch", help="its name, by default its path")
-    command("ingest", _ingest, "bookings", "warehouse")
+    building = command("build", _build, "bookings", "countries", "warehouse")
+    building.add_argument("--country-fields", metavar="A,B", help="the list's fields, among them country_id")
+    adding = command("add", _add, "bookings", "warehouse")
+    adding.add_argument("--batch", help="a name, which is refused from then on for any other content")
+    for loading in (building, adding):
+        loading.add_argument("--status-date-format", metavar="PATTERN", help="such as 'dd/MM/yyyy HH:mm'")
+    for reading in (building, adding, command("ingest", _ingest, "bookings", "warehouse")):
+        reading.add_argument("--separator", default=CsvLayout.separator)
+        reading.add_argument("--quote", default=CsvLayout.quote)
+        reading.add_argument("--skip-rows", type=int, default=CsvLayout.skipped_rows, metavar="N")
+    command("compact", _compact, "warehouse").add_argument("--keep", type=int, default=2, help="versions to keep")
     command("follow", _follow, "feed", "warehouse").add_argument("job", choices=FEED_JOBS)
     run = command("run", _run, "data")
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of those that 'list' shows")

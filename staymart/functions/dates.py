@@ -26,9 +26,12 @@ def date_from_parts(year: str, month_name: str, day: str) -> Column:
     return F.try_make_timestamp_ntz(known_year, month_number(month_name), F.col(day), zero, zero, zero).cast("date")
 
 
-def parse_date(text: str) -> Column:
-    """The date written as year-month-day, with a four-digit year. A cast alone would also accept '2015'."""
+def parse_date(text: str, pattern: str | None = None) -> Column:
+    """The date written in one of Spark's datetime patterns, or else as year-month-day with a four-digit year."""
     written = F.col(text)
+    if pattern is not None:
+        # A time zone would move or refuse some times of day.
+        return shift_date(utc_date(F.try_to_timestamp(F.concat(written, F.lit(" Z")), F.lit(f"{pattern} X"))), F.lit(0))
     return F.when(written.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), written.try_cast("date"))
 
 

@@ -209,3 +209,6 @@ RESERVATION_ROOM = Table(
     key=("reservation_id", "reserved_room"),
     lineage=(SRC_ROW,),
 )
+
+# The tables that have foreign keys.
+CHILD_TABLES = (ROOM_TYPE, CUSTOMER, RESERVATION, RESERVATION_ROOM)

@@ -15,7 +15,7 @@ from staymart.schema import REASONS, Field, Table
 
 
 class IntegrityError(Exception):
-    """A load lost or repeated rows, and was not published."""
+    """A load would have lost, repeated or orphaned rows, and was not published."""
 
 
 def list_reasons(faults: Mapping[str, Column]) -> Column:

@@ -11,9 +11,10 @@ from staymart.model import COUNTRY, RESERVATION, RESERVATION_ROOM, STAGING
 from staymart.operators.constraints import IntegrityError
 from staymart.operators.grouping import union_all, with_placeholders
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder
-from staymart.plans.extract import extract
+from staymart.plans.extract import ExportLayout, extract
 from staymart.plans.fact import build_bridge, build_fact
 from staymart.schema import Field, Table
+from staymart.sources.batches import forget_batches
 from staymart.sources.warehouse import PUBLISHED, Draft, Snapshot, Warehouse
 
 LOAD_AUDIT = Table(
@@ -64,17 +65,19 @@ def audit(draft: Draft, tables: Collection[Table], bookings: int) -> None:
             raise IntegrityError(f"{table.table_name} has {table.row_count} rows for {bookings} bookings.")
 
 
-def build_from_files(warehouse: Warehouse, bookings_path: str, countries_path: str) -> Snapshot:
+def build_from_files(
+    warehouse: Warehouse, bookings_path: str, countries_path: str, layout: ExportLayout = ExportLayout()
+) -> Snapshot:
     """Load CSV exports into a checked warehouse that replaces the previous one as a whole.
 
     Lines and rows that break a rule are quarantined with their reasons, as are the rows that depend on them,
     so the published tables satisfy every declared constraint.
     """
     with warehouse.begin(replace=True) as draft:
-        extract(draft, bookings_path, countries_path)
+        extract(draft, bookings_path, countries_path, layout)
         staging = draft.read(STAGING)
         DimensionBuilder(draft, quarantine=True).build(staging)
-        build_fact(draft, staging, quarantine=True)
+        build_fact(draft, staging, quarantine=True, status_date_format=layout.status_date_format)
         build_bridge(draft)
         audit(draft, (STAGING, COUNTRY, *DERIVED_TABLES), staging.count())
     return draft
@@ -86,6 +89,7 @@ def build_from_staging(
     """Rebuild the dimensions, the fact and optionally its bridge from staged bookings, in one commit."""
     with warehouse.begin() as draft:
         draft.drop(*DERIVED_TABLES)
+        forget_batches(draft)
         DimensionBuilder(draft, quarantine).build(staging)
         build_fact(draft, staging, quarantine)
         if bridge:

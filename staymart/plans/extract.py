@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +15,46 @@ from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import highest_key
 from staymart.operators.sizes import gathered_if_tiny
+from staymart.plans.publish import refuse_to_orphan
 from staymart.schema import Field, Table
-from staymart.sources.csv import HEADER, MALFORMED, UNFIT, number_lines, parse_lines, read_lines
+from staymart.sources.csv import (
+    HEADER,
+    MALFORMED,
+    UNFIT,
+    CsvLayout,
+    number_lines,
+    parse_lines,
+    read_lines,
+    steady_splits,
+)
 from staymart.sources.scratch import materialise, scratch_scope
 from staymart.sources.warehouse import Draft, Snapshot
 
 DUPLICATE = "duplicate"
 LOADED = "loaded"
 
-# The fields of a country list, in file order. Only the name and the three-letter code are kept, or checked.
-COUNTRY_FILE_FIELDS = (
-    Field("country", "string", length=COUNTRY["country_name"].length),
-    Field("alpha2", "string"),
-    Field("alpha3", "string"),
-    Field("numeric", "string"),
-)
+
+@dataclass(frozen=True)
+class LookupLayout:
+    """A country list: its ``fields`` in file order, and the column that each fills. Other fields are discarded."""
+
+    csv: CsvLayout = CsvLayout()
+    fields: Sequence[str] = ("country", "alpha2", "alpha3", "numeric")
+    columns: Mapping[str, str] = field(default_factory=lambda: {"alpha3": "country_id", "country": "country_name"})
+
+    def __post_init__(self) -> None:
+        filled = sorted(self.columns[name] for name in self.fields if name in self.columns)
+        if len(filled) != len(self.columns) or filled not in ([COUNTRY.id], sorted(COUNTRY.columns)):
+            raise ValueError("One field must fill country_id, and one other may fill country_name.")
+
+
+@dataclass(frozen=True)
+class ExportLayout:
+    """How a booking system writes its files. ``status_date_format`` is a Spark datetime pattern."""
+
+    bookings: CsvLayout = CsvLayout()
+    countries: LookupLayout = field(default_factory=LookupLayout)
+    status_date_format: str | None = None
 
 
 def rejected_lines(table: Table) -> Table:
@@ -40,45 +68,50 @@ def file_headers(table: Table) -> Table:
     return Table(f"{table.name}_file_headers", (Field("file_name", "string"), Field("line", "string")))
 
 
-def extract(draft: Draft, bookings_path: str, countries_path: str) -> None:
+def extract(draft: Draft, bookings_path: str, countries_path: str, layout: ExportLayout = ExportLayout()) -> None:
     """Replace the staging and country tables with the content of the files."""
     spark = draft.warehouse.spark
-    side_by_side(
-        spark,
-        lambda: load_bookings(draft, read_lines(spark.read, bookings_path)),
-        lambda: load_countries(draft, read_lines(spark.read, countries_path)),
-    )
+    with steady_splits(spark):
+        side_by_side(
+            spark,
+            lambda: load_bookings(draft, read_lines(spark.read, bookings_path), layout=layout.bookings),
+            lambda: load_countries(draft, read_lines(spark.read, countries_path), layout=layout.countries),
+        )
 
 
-def load_bookings(draft: Draft, lines: DataFrame, after: int | None = None) -> None:
+def load_bookings(draft: Draft, lines: DataFrame, after: int | None = None, layout: CsvLayout = CsvLayout()) -> None:
     """Replace staging with the booking lines or, given the highest ``src_row`` so far as ``after``, add them."""
-    with scratch_scope(lines.sparkSession):
+    with scratch_scope(lines.sparkSession), steady_splits(lines.sparkSession):
         numbered = number_lines(lines).withColumn("src_row", F.col("src_row") + (after or 0))
-        _write_lines(draft, STAGING, parse_lines(numbered, BOOKING_FIELDS), append=after is not None)
+        _write_lines(draft, STAGING, parse_lines(numbered, BOOKING_FIELDS, layout), append=after is not None)
 
 
 def last_staged_row(tables: Snapshot) -> int:
     return highest_key(tables.read_or_empty(STAGING).select("src_row"))
 
 
-def load_countries(draft: Draft, lines: DataFrame, into: Table = COUNTRY) -> None:
+def load_countries(
+    draft: Draft, lines: DataFrame, into: Table = COUNTRY, layout: LookupLayout = LookupLayout()
+) -> None:
     """Load a country list, keyed by its three-letter codes. Of several lines with one code, the first counts."""
+    refuse_to_orphan(draft, [into])
+    kept = {name: COUNTRY[column] for name, column in layout.columns.items()}
+    fields = [kept.get(name, Field(f"discarded_{at}", "string")) for at, name in enumerate(layout.fields)]
     reason = F.col("reason")
-    lacks_code = reason.isNull() & ~F.length("alpha3").eqNullSafe(COUNTRY["country_id"].length)
-    parsed = materialise(
-        parse_lines(number_lines(lines), COUNTRY_FILE_FIELDS)
-        .withColumn("unfit_field", F.coalesce("unfit_field", F.when(lacks_code, "alpha3")))
-        .withColumn("reason", F.coalesce(reason, F.when(lacks_code, UNFIT)))
-        .withColumn("code_key", F.when(reason.isNull(), match_key("alpha3"))),
-        "country-lines",
-    )
+    lacks_code = reason.isNull() & ~F.length(COUNTRY.id).eqNullSafe(COUNTRY[COUNTRY.id].length)
+    with steady_splits(lines.sparkSession):
+        parsed = materialise(
+            parse_lines(number_lines(lines), fields, layout.csv)
+            .withColumn("unfit_field", F.coalesce("unfit_field", F.when(lacks_code, COUNTRY.id)))
+            .withColumn("reason", F.coalesce(reason, F.when(lacks_code, UNFIT)))
+            .withColumn("code_key", F.when(reason.isNull(), match_key(COUNTRY.id))),
+            "country-lines",
+        )
     first_lines = gathered_if_tiny(parsed).groupBy("code_key").agg(F.min("src_row").alias("first_row"))
-    countries = (
-        lookup(parsed, first_lines, ["code_key"])
-        .withColumn("reason", F.coalesce(reason, F.when(F.col("src_row") > F.col("first_row"), DUPLICATE)))
-        .withColumnsRenamed({"alpha3": "country_id", "country": "country_name"})
-    )
-    _write_lines(draft, into, countries)
+    is_repeat = F.col("src_row") > F.col("first_row")
+    in_the_file = {column: name for name, column in layout.columns.items()}
+    countries = lookup(parsed, first_lines, ["code_key"]).replace(in_the_file, subset="unfit_field")
+    _write_lines(draft, into, countries.withColumn("reason", F.coalesce(reason, F.when(is_repeat, DUPLICATE))))
 
 
 def _write_lines(draft: Draft, table: Table, parsed: DataFrame, append: bool = False) -> None:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.bookings import arrival_date, booked_nights, guest_key, typed
-from staymart.functions.dates import shift_date
+from staymart.functions.dates import parse_date, shift_date
 from staymart.model import CUSTOMER, RESERVATION, RESERVATION_ROOM, ROOM_TYPE
 from staymart.operators.codegen import codegen_break
 from staymart.operators.constraints import orphan_fault, with_reasons
 from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
-from staymart.operators.numbering import assign_keys
+from staymart.operators.numbering import number_as_stored
 from staymart.operators.sizes import spread_if_small
 from staymart.plans.dimensions import DESCRIPTIVE_DIMENSIONS
 from staymart.plans.keys import as_foreign_key, published_flag, resolve_keys
@@ -37,11 +35,12 @@ CONVERTED = {
 }
 
 
-def with_measures(bookings: DataFrame) -> DataFrame:
+def with_measures(bookings: DataFrame, status_date_format: str | None = None) -> DataFrame:
     """Add the fact's columns other than its keys, and a ``<column>_given`` flag for each converted one."""
     converted = bookings.withColumns(
         {column: F.col(source) for column, source in RENAMED.items()}
         | {column: typed(source) for column, source in CONVERTED.items()}
+        | {"reservation_status_date": parse_date("reservation_status_date", status_date_format)}
         | {f"{column}_given": F.isnotnull(source) for column, source in CONVERTED.items()}
         | {"is_cancelled": F.col("is_canceled") != 0, "arrival_date": arrival_date()}
     )
@@ -54,46 +53,50 @@ def with_measures(bookings: DataFrame) -> DataFrame:
     )
 
 
+def numbered_bookings(staging: DataFrame, after: int = 0) -> DataFrame:
+    """Give each booking its ``reservation_id``, in stored order from ``after + 1``, without shuffling a large table."""
+    return number_as_stored(spread_if_small(staging, "src_row"), RESERVATION.id, "src_row", after, staging)
+
+
 def reservation_rows(
-    draft: Draft, staging: DataFrame, customer_keys: DataFrame, guest: Mapping[str, Column], after: int = 0
+    draft: Draft, bookings: DataFrame, customer_keys: DataFrame, status_date_format: str | None = None
 ) -> DataFrame:
-    """The fact row of every booking, numbered in load order from ``after + 1``, with ``reasons`` if it is faulty.
+    """The fact row of every booking that has its ``reservation_id``, with ``reasons`` if it is faulty.
 
-    ``customer_keys`` is a key map of customers, and ``guest`` gives its match key for a booking. Descriptive
-    keys are resolved first, so rows are narrow by the time that the customer join may shuffle them.
+    ``customer_keys`` is a key map of customers by whole name and email. Descriptive keys are resolved first,
+    so rows are narrow by the time that the customer join may shuffle them.
     """
     dimensions = {table: draft.read_built(table) for table in DESCRIPTIVE_DIMENSIONS}
-    measured = codegen_break(with_measures(spread_if_small(staging, "src_row")))
-    described = resolve_keys(measured, dimensions)
-    rows = lookup(described, as_foreign_key(customer_keys, CUSTOMER, CUSTOMER.id), guest, key_source=staging)
+    described = resolve_keys(codegen_break(with_measures(bookings, status_date_format)), dimensions)
+    rows = lookup(described, as_foreign_key(customer_keys, CUSTOMER, CUSTOMER.id), guest_key(), key_source=bookings)
 
     foreign_keys = [field.name for field in RESERVATION.fields if field.parent is not None]
     faults = {orphan_fault(column): ~F.col(published_flag(column)) for column in foreign_keys}
     faults |= {f"{column}:type": F.col(f"{column}_given") & F.isnull(column) for column in CONVERTED}
-    numbered = assign_keys(codegen_break(rows), RESERVATION.id, ["src_row"], after, order_source=staging)
-    return RESERVATION.conform(with_reasons(numbered, RESERVATION, more_faults=faults), REASONS)
+    return RESERVATION.conform(with_reasons(codegen_break(rows), RESERVATION, more_faults=faults), REASONS)
 
 
-def build_fact(draft: Draft, staging: DataFrame, quarantine: bool = False) -> None:
+def build_fact(
+    draft: Draft, staging: DataFrame, quarantine: bool = False, status_date_format: str | None = None
+) -> None:
     """Write the fact against dimensions that were built from the same staging rows.
 
     Bookings find their customer by whole name and email, the very key that customers are distinct on.
     Matching on parsed names would give a booking of 'Ana Silva' to 'Dr. Ana Silva' as well, and so double it.
     """
     customer_keys = draft.read_built(CUSTOMER).select(*named(guest_key("name", "c_email")), CUSTOMER.id, PUBLISHED)
-    draft.write_checked(RESERVATION, reservation_rows(draft, staging, customer_keys, guest_key()), quarantine)
+    rows = reservation_rows(draft, numbered_bookings(staging), customer_keys, status_date_format)
+    draft.write_checked(RESERVATION, rows, quarantine)
 
 
-def build_bridge(draft: Draft, after: int | None = None) -> None:
-    """Write each reservation's rooms or, given the last key that is already linked as ``after``, add the later ones.
+def build_bridge(draft: Draft, added: DataFrame | None = None) -> None:
+    """Write each reservation's rooms or, given fact rows that were just ``added``, append theirs.
 
     Links that lack part of their key, or a published parent, are quarantined.
     """
-    links = draft.read_built(RESERVATION).selectExpr(
+    links = (draft.read_built(RESERVATION) if added is None else added).selectExpr(
         "src_row", "reservation_id", "reserved_room_id AS reserved_room", "assigned_room_id AS assigned_room", PUBLISHED
     )
-    if after is not None:
-        links = links.where(F.col(RESERVATION.id) > after)
     unpublished = {orphan_fault(RESERVATION.id): ~F.col(PUBLISHED)}
     checked = with_reasons(links, RESERVATION_ROOM, {ROOM_TYPE: draft.read(ROOM_TYPE)}, unpublished)
-    draft.write_checked(RESERVATION_ROOM, checked, quarantine=True, append=after is not None)
+    draft.write_checked(RESERVATION_ROOM, checked, quarantine=True, append=added is not None)

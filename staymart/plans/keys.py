@@ -55,11 +55,6 @@ def stored_name_parts() -> dict[str, Column]:
     return name_parts_key("c_first_name", "c_last_name", "c_email")
 
 
-def customer_keys(customers: DataFrame) -> DataFrame:
-    """The ``customer_id`` per first name, last name and email."""
-    return key_map(customers, CUSTOMER, stored_name_parts())
-
-
 def published_flag(column: str) -> str:
     return f"{column}_{PUBLISHED}"
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
-from staymart.operators.constraints import with_reasons
+from staymart.model import CHILD_TABLES
+from staymart.operators.constraints import IntegrityError, with_reasons
 from staymart.operators.grouping import union_all
 from staymart.schema import REASONS, Field, Table
 from staymart.sources.scratch import materialise
@@ -28,6 +29,14 @@ PUBLICATION_REPORT = Table(
 )
 
 
+def refuse_to_orphan(tables: Snapshot, rebuilt: Collection[Table]) -> None:
+    """Fail if another stored table refers to one that is to be rebuilt, as its keys would then mean other members."""
+    for child in CHILD_TABLES:
+        parents = sorted({field.parent.name for field in child.fields if field.parent in rebuilt})
+        if parents and child not in rebuilt and tables.has(child):
+            raise IntegrityError(f"{child.name} refers to {', '.join(parents)}. Merge instead, or rebuild it too.")
+
+
 def insert(draft: Draft, table: Table, rows: DataFrame) -> None:
     """Add rows to a table, creating it if need be. Omitted columns take their defaults; faulty rows are quarantined."""
     checked = with_reasons(table.conform(rows), table, draft.parents_of(table))

@@ -16,6 +16,7 @@ from staymart.plans import build, extract, publish, views
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder, list_members
 from staymart.schema import Table
 from staymart.sources.archive import restore_booking_files, restore_country_file
+from staymart.sources.batches import fingerprint
 from staymart.sources.csv import read_lines
 from staymart.sources.inputs import STORED_NAMES, Inputs
 from staymart.sources.warehouse import Snapshot, Warehouse
@@ -128,9 +129,10 @@ def read_back_warehouse(spark: SparkSession, data_dir: str, location: str | None
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build in two runs, the first stopping before the fact, and total the stored reservations per hotel."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    build.resume_build(warehouse, inputs[STAGING], inputs.path(STAGING), dimensions_only=True)
-    build.resume_build(warehouse, inputs[STAGING], inputs.path(STAGING))
+    staging, warehouse = Inputs(spark, data_dir)[STAGING], Warehouse(spark, location)
+    content = fingerprint(staging)
+    build.resume_build(warehouse, staging, content, dimensions_only=True)
+    build.resume_build(warehouse, staging, content)
     return views.hotel_totals(warehouse.snapshot())
 
 
@@ -168,6 +170,7 @@ def _build_dimensions(
 ) -> Snapshot:
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, location).begin() as draft:
+        publish.refuse_to_orphan(draft, tables)
         draft.drop(*tables)
         if CUSTOMER in tables:
             draft.write(COUNTRY, inputs[COUNTRY])

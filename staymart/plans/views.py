@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.bookings import repaired_country
+from staymart.functions.folding import match_key
 from staymart.functions.numbers import money_total
 from staymart.model import COUNTRY, CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE, STAGING
 from staymart.operators.joins import lookup
@@ -39,6 +41,17 @@ def flat_reservations(tables: Snapshot, of_customer: Sequence[str] = ("c_email",
     return flat
 
 
+def bookings_as_loaded(tables: Snapshot) -> DataFrame:
+    """Each staged booking with the status date that the fact read from it, and the name of its country.
+
+    It shows at a glance whether an export's layout was understood: a wrong date format leaves all dates null.
+    """
+    dates = tables.read_built(RESERVATION).select("src_row", "reservation_status_date")
+    names = tables.read(COUNTRY).select(match_key(COUNTRY.id).alias("country_key"), "country_name")
+    located = lookup(tables.read(STAGING), names, {"country_key": match_key(repaired_country())})
+    return located.drop("reservation_status_date").join(dates, "src_row")
+
+
 def room_links(tables: Snapshot) -> DataFrame:
     """The room bridge with both room codes, and whether the guest was given another room type."""
     links = tables.read(RESERVATION_ROOM, lineage=True)

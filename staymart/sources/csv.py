@@ -7,9 +7,11 @@ spill one row into the next. A load that has to say what became of each line rea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,20 +19,35 @@ from staymart.functions.numbers import DECIMAL_NUMERAL, INTEGER_NUMERAL
 from staymart.operators.codegen import codegen_break
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import running_total
+from staymart.operators.sizes import gathered_if_tiny
 from staymart.schema import Field
+from staymart.session import settings_unless_set
 from staymart.sources.scratch import materialise
 
 HEADER = "header"
 MALFORMED = "malformed"
 UNFIT = "unfit"
 
-_NEXT_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
 _NULL_MARKERS = (r"\N", "NULL")
 
 # The conversions of this many fields fit into one compiled method.
 _FIELDS_PER_STEP = 12
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """How a file is written. The ``quote`` may enclose a field, and is doubled inside it."""
+
+    separator: str = ","
+    quote: str = '"'
+    skipped_rows: int = 1
+
+    def __post_init__(self) -> None:
+        marks = {self.separator, self.quote} - {"\r", "\n"}
+        if [len(mark) for mark in marks] != [1, 1] or self.skipped_rows < 0:
+            raise ValueError("Separator and quote must be two different characters, and skipped_rows not negative.")
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the file at ``path``, or of all files below it, with the file split that each came from.
 
@@ -44,13 +61,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark divides files among tasks in the same way even if executors come or go."""
+    return settings_unless_set(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its ``file_name``, its ``line_no`` in that file and its ``src_row`` in the whole load.
 
-    Lines are never shuffled: only their count per file split is, and the offsets are joined back.
-    They are stored first because a second scan could split the files differently.
+    Lines are neither shuffled nor copied: a first scan only counts them per file split, and the offsets are joined
+    to the scan that loads them. Use both within :func:`steady_splits`. Should they disagree, the load fails.
     """
-    placed = materialise(lines.withColumn("ordinal", F.monotonically_increasing_id()), "lines")
+    placed = lines.withColumn("ordinal", F.monotonically_increasing_id())
     splits = materialise(
         placed.groupBy("part", "split_start")
         .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("line_count"))
@@ -61,30 +83,33 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "splits",
     )
     before = F.col("through") - F.col("line_count")
-    offsets = running_total(splits, "through", "place", "line_count").select(
+    offsets = running_total(gathered_if_tiny(splits), "through", "place", "line_count").select(
         "part",
         "split_start",
         "file_name",
-        (before - F.col("first_ordinal") + 1).alias("shift"),
+        "first_ordinal",
+        "line_count",
+        before.alias("before"),
         F.min(before).over(Window.partitionBy("file")).alias("before_file"),
     )
-    src_row = F.col("ordinal") + F.col("shift")
-    return lookup(placed, offsets, ["part", "split_start"], "inner").select(
-        src_row.alias("src_row"), "file_name", (src_row - F.col("before_file")).alias("line_no"), "line"
-    )
+    in_split = F.col("ordinal") - F.col("first_ordinal") + 1
+    changed = F.raise_error(F.concat("part", F.lit(" changed, or was split anew, while it was being loaded.")))
+    src_row = F.when(in_split.between(1, F.col("line_count")), F.col("before") + in_split).otherwise(changed)
+    numbered = lookup(placed, offsets, ["part", "split_start"]).withColumn("src_row", src_row)
+    return numbered.selectExpr("src_row", "file_name", "src_row - before_file AS line_no", "line")
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[Field], layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Add one typed column per field, taken by position, and the ``reason`` why a line cannot be loaded.
 
-    Line 1 is the ``header``. Another is ``malformed`` if its quoting or its number of fields is wrong, and
+    A skipped line is a ``header``. Another is ``malformed`` if its quoting or its number of fields is wrong, and
     ``unfit`` if a value misses its field's type or length; ``unfit_field`` then names the first such field.
     Nothing is trimmed, and '' is not null.
     """
     texts = F.col("texts")
     without_markers = F.transform(texts, lambda text: F.when(~text.isin(*_NULL_MARKERS), text))
     well_formed = (F.size(texts) == len(fields) + 1) & (F.element_at(texts, -1) == "")
-    rows = lines.withColumn("texts", _split("line")).withColumns(
+    rows = lines.withColumn("texts", _split("line", layout)).withColumns(
         {"texts": F.when(well_formed, without_markers), "unfit_field": F.lit(None)}
     )
     for some in batched(enumerate(fields), _FIELDS_PER_STEP):
@@ -92,18 +117,21 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         typed = rows.selectExpr("*", *(f"{_value_of(field, at)} AS `{field.name}`" for at, field in some))
         rows = codegen_break(typed.withColumn("unfit_field", F.expr(f"coalesce(unfit_field, CASE {misfits} END)")))
 
-    is_header, is_unfit = F.col("line_no") == 1, F.isnotnull("unfit_field")
+    is_header, is_unfit = F.col("line_no") <= layout.skipped_rows, F.isnotnull("unfit_field")
     reason = F.when(is_header, HEADER).when(texts.isNull(), MALFORMED).when(is_unfit, UNFIT)
     return rows.withColumn("reason", reason).drop("texts")
 
 
-def _split(column: str) -> Column:
+def _split(column: str, layout: CsvLayout) -> Column:
     """The unquoted fields of a line, and then what is left of it: '' unless a quote is out of place."""
     line = F.col(column)
-    record = F.concat(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(","))
-    # No line holds a line feed, so that can stand in for the commas between fields.
-    unquoted = F.replace(F.regexp_replace(record, _NEXT_FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(record, ","))
+    content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    record = F.concat(content, F.lit(layout.separator))
+    end, quote = (mark if mark.isalnum() else f"\\{mark}" for mark in (layout.separator, layout.quote))
+    next_field = rf"\G(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}|([^{quote}{end}]*+)){end}"
+    # No line holds a line feed, so that can stand in for the separators between fields.
+    unquoted = F.replace(F.regexp_replace(record, next_field, "$1$2\n"), F.lit(layout.quote * 2), F.lit(layout.quote))
+    return F.when(line.contains(layout.quote), F.split(unquoted, "\n")).otherwise(F.split(record, end))
 
 
 def _file_name(uri: str) -> Column:

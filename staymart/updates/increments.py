@@ -1,49 +1,59 @@
 """Loading a further staged batch into an existing warehouse.
 
-A batch has a name. Each step is committed together with a mark of that name, so a restarted load skips what
-is done, and loading a batch twice adds nothing.
+A batch is known by its content, so a restarted load skips what is done, and loading it twice adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
-from staymart.functions.bookings import arrival_date, parsed_guest_key, typed
+from staymart.functions.bookings import arrival_date, typed
 from staymart.functions.folding import match_key
 from staymart.model import CUSTOMER, MARKET_SEGMENT, RESERVATION, RESERVATION_ROOM, ROOM_ROLES, ROOM_TYPE, STAGING
+from staymart.operators.constraints import with_reasons
 from staymart.operators.grouping import union_all
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
 from staymart.operators.sizes import spread_if_small
 from staymart.plans.build import audit
 from staymart.plans.dimensions import DIMENSIONS
-from staymart.plans.extract import last_staged_row, load_bookings
-from staymart.plans.fact import build_bridge, reservation_rows, with_measures
-from staymart.plans.keys import as_foreign_key, customer_keys, key_map, resolve_keys, rooms_by_hotel_name
-from staymart.plans.members import ID_DIMENSIONS
-from staymart.schema import REASONS, Table
+from staymart.plans.extract import ExportLayout, last_staged_row, load_bookings
+from staymart.plans.fact import build_bridge, numbered_bookings, reservation_rows, with_measures
+from staymart.plans.keys import as_foreign_key, key_map, resolve_keys, rooms_by_hotel_name
+from staymart.plans.members import ID_DIMENSIONS, SOURCE_COLUMNS, TEXT_DIMENSIONS, attributes
+from staymart.schema import REASONS, Field, Table
+from staymart.sources.batches import Batch, fingerprint
 from staymart.sources.csv import read_lines
 from staymart.sources.warehouse import PUBLISHED, Draft, Snapshot, Warehouse
-from staymart.updates import merges
+from staymart.updates import guests, merges
 
 QUARANTINED = "quarantined"
 
+# The highest reservation key that was ever given out, where that reservation may since have been deleted.
+LAST_KEY_MARK = f"{RESERVATION.name}:last_key"
+
 _ACTIONS = (merges.KEPT, merges.UPDATED, merges.INSERTED, QUARANTINED)
 
+BATCH_SUMMARIES = Table(
+    "batch_summaries",
+    (Field("batch", "string"), Field("table_name", "string"), *(Field(action, "bigint") for action in _ACTIONS)),
+)
+
+
+def guest_keys(batch: str) -> Table:
+    """The table that hands a batch's customer keys from the merge of the dimensions to the load of the fact."""
+    match_keys = (Field("name_key", "string"), Field("email_key", "string"))
+    return Table(f"guest_keys_{batch}", (*match_keys, CUSTOMER[CUSTOMER.id], Field(PUBLISHED, "boolean")))
 
-def run_once(warehouse: Warehouse, mark: str, step: Callable[[Draft], None]) -> Snapshot:
-    """Run and commit a step, unless the warehouse already bears its mark."""
-    draft = warehouse.begin()
-    if mark not in draft.marks:
-        with draft:
-            step(draft)
-            draft.marks[mark] = draft.version + 1
-    return draft
+
+def last_reservation_key(tables: Snapshot) -> int:
+    stored = highest_key(tables.read_built(RESERVATION).select(RESERVATION.id))
+    return max(stored, tables.marks.get(LAST_KEY_MARK, stored))
 
 
 def adopt_tables(warehouse: Warehouse, stored: Mapping[Table, DataFrame]) -> Snapshot:
@@ -56,66 +66,97 @@ def adopt_tables(warehouse: Warehouse, stored: Mapping[Table, DataFrame]) -> Sna
     return draft
 
 
-def load_batch(warehouse: Warehouse, staging: DataFrame, batch: str) -> Snapshot:
+def load_batch(
+    warehouse: Warehouse, staging: DataFrame, batch: Batch | None = None, status_date_format: str | None = None
+) -> DataFrame:
     """Extend all nine dimensions with the batch's members, then append its bookings to the fact and any bridge.
 
     Faulty members are flagged, and faulty bookings are quarantined. Between the two commits the dimensions
-    merely have members that no reservation uses yet, so readers always see a consistent warehouse.
+    merely have members that no reservation uses yet, so readers always see a consistent warehouse. Returns, per
+    table, how many rows the batch kept, updated, inserted and quarantined when it was first loaded.
+    """
+    batch = batch or Batch(fingerprint(staging))
+    keys = guest_keys(batch.content)
+
+    def add_members(draft: Draft) -> None:
+        extend_dimensions(draft, staging, keys, key_holders=(*DIMENSIONS, RESERVATION))
+        _summarise(draft, batch, {table: merges.read_merged(draft, table) for table in DIMENSIONS})
+
+    def add_reservations(draft: Draft) -> None:
+        earlier_rows, last_key = draft.read_built(RESERVATION).count(), last_reservation_key(draft)
+        rows = reservation_rows(draft, numbered_bookings(staging, last_key), draft.read(keys), status_date_format)
+        draft.write_checked(RESERVATION, rows, quarantine=True, append=True)
+        draft.drop(keys)
+        built, is_new = draft.read_built(RESERVATION), F.col(RESERVATION.id) > last_key
+        if draft.has(RESERVATION_ROOM):
+            build_bridge(draft, built.where(is_new))
+        audit(draft, list(filter(draft.has, (RESERVATION, RESERVATION_ROOM))), earlier_rows + staging.count())
+        action = F.when(~is_new, merges.KEPT).when(F.col(PUBLISHED), merges.INSERTED).otherwise(QUARANTINED)
+        _summarise(draft, batch, {RESERVATION: built.where(is_new | F.col(PUBLISHED)).withColumn("action", action)})
+
+    batch.run_once(warehouse, "dimensions", add_members)
+    summaries = batch.run_once(warehouse, "reservations", add_reservations).read_or_empty(BATCH_SUMMARIES)
+    return summaries.where(F.col("batch") == batch.content).drop("batch")
+
+
+def load_files(
+    warehouse: Warehouse, bookings_path: str, name: str | None = None, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
+    """Append a batch of CSV exports to staging, and then load it as :func:`load_batch` does.
+
+    The batch is known by its lines, not by their path. If it has a ``name`` that stood for other lines, that fails.
     """
-    run_once(warehouse, f"{batch}:dimensions", partial(_extend_dimensions, staging=staging))
-    return run_once(warehouse, f"{batch}:reservations", partial(_extend_fact, staging=staging))
+    lines = read_lines(warehouse.spark.read, bookings_path)
+    batch = Batch(fingerprint(lines.select("line")), name)
 
+    def stage(draft: Draft) -> None:
+        after = last_staged_row(draft)
+        load_bookings(draft, lines, after, layout.bookings)
+        draft.marks[batch.mark("rows")] = [after + 1, last_staged_row(draft)]
 
-def load_files(warehouse: Warehouse, bookings_path: str, batch: str) -> Snapshot:
-    """Append a batch of CSV exports to staging, and then load it as :func:`load_batch` does."""
-    begins_after = f"{batch}:begins_after"
+    tables = batch.run_once(warehouse, "staging", stage)
+    staging = tables.read(STAGING).where(F.col("src_row").between(*tables.marks[batch.mark("rows")]))
+    return load_batch(warehouse, staging, batch, layout.status_date_format)
 
-    def stage(draft: Draft) -> None:
-        draft.marks[begins_after] = last_staged_row(draft)
-        load_bookings(draft, read_lines(warehouse.spark.read, bookings_path), after=draft.marks[begins_after])
-
-    marks = run_once(warehouse, f"{batch}:staging", stage).marks
-    staging = warehouse.snapshot(marks[f"{batch}:staging"]).read(STAGING)
-    return load_batch(warehouse, staging.where(F.col("src_row") > marks[begins_after]), batch)
-
-
-def _extend_dimensions(draft: Draft, staging: DataFrame) -> None:
-    stored = {table: draft.read_or_empty(table, lineage=True) for table in (*DIMENSIONS, RESERVATION)}
-    merges.merge_dimensions(draft, staging, stored)
-
-
-def _extend_fact(draft: Draft, staging: DataFrame) -> None:
-    earlier_rows, last_key = draft.read_built(RESERVATION).agg(F.count("*"), F.max(RESERVATION.id)).first()
-    customers = customer_keys(draft.read_built(CUSTOMER))
-    rows = reservation_rows(draft, staging, customers, parsed_guest_key(), last_key or 0)
-    draft.write_checked(RESERVATION, rows, quarantine=True, append=True)
-    if draft.has(RESERVATION_ROOM):
-        build_bridge(draft, after=last_key or 0)
-    audit(draft, list(filter(draft.has, (RESERVATION, RESERVATION_ROOM))), earlier_rows + staging.count())
-
-
-def summarise_batch(warehouse: Warehouse, batch: str) -> DataFrame:
-    """Per table, how many rows a loaded batch kept, updated, inserted and quarantined."""
-    version = warehouse.snapshot().marks[f"{batch}:reservations"]
-    before, after = warehouse.snapshot(version - 1), warehouse.snapshot(version)
-    is_new = F.col(RESERVATION.id) > highest_key(before.read_built(RESERVATION).select(RESERVATION.id))
-    action = F.when(~is_new, merges.KEPT).when(F.col(PUBLISHED), merges.INSERTED).otherwise(QUARANTINED)
-    rows = {table: merges.read_merged(after, table) for table in DIMENSIONS}
-    rows[RESERVATION] = after.read_built(RESERVATION).where(is_new | F.col(PUBLISHED)).withColumn("action", action)
-    return (
+
+def extend_dimensions(draft: Draft, staging: DataFrame, keys: Table, key_holders: Collection[Table]) -> None:
+    """Add the batch's members to the nine dimensions, and write the customer key of each of its guests to ``keys``.
+
+    New keys lie above all that the ``key_holders`` have or point to.
+    """
+    stored = {table: _stored_or_implied(draft, table) for table in key_holders}
+    merges.merge_dimensions(
+        draft, staging, stored, lambda after: draft.write(keys, guests.merge_as_built(draft, staging, after))
+    )
+
+
+def _stored_or_implied(tables: Snapshot, table: Table) -> DataFrame:
+    """A table's rows. For a missing dimension of the fact, a placeholder member for every key that the fact uses."""
+    if tables.has(table) or table not in SOURCE_COLUMNS or table.id not in RESERVATION.columns:
+        return tables.read_or_empty(table, lineage=True)
+    members = tables.read_built(RESERVATION).select(table.id).dropna().distinct()
+    if table in TEXT_DIMENSIONS:
+        members = members.withColumn(TEXT_DIMENSIONS[table][1], F.format_string("Unknown %d", table.id))
+    return table.conform(members.withColumns(attributes(table)))
+
+
+def _summarise(draft: Draft, batch: Batch, rows: Mapping[Table, DataFrame]) -> None:
+    counts = (
         union_all(rows[table].select(F.lit(table.name).alias("table_name"), "action") for table in rows)
         .groupBy("table_name")
         .agg(*(F.count_if(F.col("action") == name).alias(name) for name in _ACTIONS))
     )
+    draft.write(BATCH_SUMMARIES, counts.withColumn("batch", F.lit(batch.content)), append=True)
 
 
 def append_bookings(
-    warehouse: Warehouse, staging: DataFrame, batch: str, hotels: DataFrame, rooms: DataFrame, segments: DataFrame
+    warehouse: Warehouse, staging: DataFrame, hotels: DataFrame, rooms: DataFrame, segments: DataFrame
 ) -> Snapshot:
     """Append a batch to the fact without touching any dimension, continuing its keys without gaps in load order.
 
-    Segments and rooms are looked up in the given tables, and are null if unknown. Bookings that name no real
-    arrival date go to the staging quarantine and use up no key.
+    Segments and rooms are looked up in the given tables, and are null if unknown. Customers are not looked up,
+    so the new rows are all flagged as lacking one. Bookings that name no real arrival date go to the staging
+    quarantine and use up no key.
     """
 
     def append(draft: Draft) -> None:
@@ -128,13 +169,13 @@ def append_bookings(
             on = {"hotel_key": match_key("hotel"), "member_key": match_key(f"{role}_room_type")}
             rows = lookup(rows, as_foreign_key(known_rooms, ROOM_TYPE, f"{role}_room_id"), on)
 
-        after = highest_key(draft.read_built(RESERVATION).select(RESERVATION.id))
-        numbered = assign_keys(rows, RESERVATION.id, ["src_row"], after, order_source=dated)
+        numbered = assign_keys(rows, RESERVATION.id, ["src_row"], last_reservation_key(draft), order_source=dated)
+        checked = with_reasons(RESERVATION.conform(numbered), RESERVATION)
         undated = staging.where(arrival_date().isNull()).withColumn(REASONS, F.lit("arrival"))
         side_by_side(
             warehouse.spark,
-            lambda: draft.write(RESERVATION, numbered, append=True),
+            lambda: draft.write_checked(RESERVATION, checked, quarantine=False, append=True),
             lambda: draft.write(STAGING.quarantine, undated, append=True),
         )
 
-    return run_once(warehouse, f"{batch}:reservations", append)
+    return Batch(fingerprint(staging)).run_once(warehouse, "reservations", append)

@@ -6,49 +6,49 @@ numbered from ``after + 1`` in the order of their bookings.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.bookings import claimed_history, parsed_guest_key
 from staymart.functions.folding import match_key
 from staymart.model import COUNTRY, CUSTOMER, HOTEL, MARKET_SEGMENT, ROOM_TYPE
 from staymart.operators.constraints import with_reasons
-from staymart.operators.grouping import named, pick_survivors
+from staymart.operators.grouping import named
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
-from staymart.plans.customers import GUEST_COLUMNS, customer_columns
 from staymart.plans.dimensions import DIMENSIONS, for_each_dimension
-from staymart.plans.keys import customer_keys, room_keys, stored_name_parts, text_keys
+from staymart.plans.keys import room_keys, text_keys
 from staymart.plans.members import ID_DIMENSIONS, attributes, id_members, room_members, text_members
 from staymart.schema import Field, Table
-from staymart.sources.scratch import materialise
 from staymart.sources.warehouse import Draft, Snapshot
 
 ACTION = Field("action", "string")
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# What a returning guest's latest batch changes in their stored record.
-_REFRESHED_COLUMNS = ("c_phone_no", "c_completed_book", "c_cancelled_book")
+# The warehouse version that wrote a row. Its action is out of date once a later merge has passed it over.
+_MERGED_IN = Field("merged_in", "bigint")
 
 
-def merge_dimensions(draft: Draft, staging: DataFrame, stored: Mapping[Table, DataFrame]) -> None:
+def merge_dimensions(
+    draft: Draft,
+    staging: DataFrame,
+    stored: Mapping[Table, DataFrame],
+    merge_customers: Callable[[int], None] | None = None,
+) -> None:
     """Write each dimension among the ``stored`` tables, extended with the members of the staged batch.
 
-    Room types need the hotels as well. Other stored tables, such as the fact, only tell which keys are taken,
-    as do the draft's quarantines.
+    Room types need the hotels as well. Customers need ``merge_customers``, which is given their last used key.
+    Other stored tables, such as the fact, only tell which keys are taken, as do the draft's quarantines.
     """
-    held = [table.quarantine for table in stored if draft.has(table.quarantine)]
+    held = [table.quarantine for table in stored if draft.folders.get(table.quarantine.name)]
     stored = {**stored, **{quarantine: draft.read(quarantine) for quarantine in held}}
 
     def merge(table: Table, values: DataFrame) -> None:
         write_merged(draft, table, _merged_members(draft, table, values, stored))
 
-    def merge_customers() -> None:
-        write_merged(draft, CUSTOMER, merge_guests(stored[CUSTOMER], staging, last_used_key(CUSTOMER, stored)))
-
-    for_each_dimension(staging, [table for table in DIMENSIONS if table in stored], merge, merge_customers)
+    tables = [table for table in DIMENSIONS if table in stored]
+    for_each_dimension(staging, tables, merge, lambda: merge_customers(last_used_key(CUSTOMER, stored)))
 
 
 def _merged_members(draft: Draft, table: Table, values: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -71,15 +71,18 @@ def last_used_key(table: Table, stored: Mapping[Table, DataFrame]) -> int:
     return highest_key(*keys, *pointers)
 
 
-def write_merged(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Replace a table with its merged rows, keeping each row's action and flagging rows that break a rule."""
-    checked = with_reasons(rows, table, draft.parents_of(table))
-    draft.write_checked(table.with_lineage(ACTION), checked, quarantine=False)
+def write_merged(draft: Draft, table: Table, rows: DataFrame, append: bool = False) -> None:
+    """Write a table's merged rows, or add only the changed ones. Actions are kept, and faulty rows are flagged."""
+    draft.marks[f"merged:{table.name}"] = version = draft.version + 1
+    checked = with_reasons(rows.withColumn(_MERGED_IN.name, F.lit(version)), table, draft.parents_of(table))
+    draft.write_checked(table.with_lineage(ACTION, _MERGED_IN), checked, quarantine=False, append=append)
 
 
 def read_merged(tables: Snapshot, table: Table) -> DataFrame:
-    """A merged table with ``action``, and with ``stored_id``: the key if the row was there before the merge."""
-    rows = tables.read(table.with_lineage(ACTION), lineage=True)
+    """A table with the ``action`` of its last merge, and ``stored_id``: the key if the row was there before that."""
+    is_recent = F.col(_MERGED_IN.name) == tables.marks[f"merged:{table.name}"]
+    rows = tables.read(table.with_lineage(ACTION, _MERGED_IN), lineage=True)
+    rows = rows.withColumn("action", F.when(is_recent, F.col("action")).otherwise(KEPT))
     return rows.withColumn("stored_id", F.when(F.col("action") != INSERTED, F.col(table.id)))
 
 
@@ -113,29 +116,6 @@ def merge_rooms(stored: DataFrame, values: DataFrame, hotels: DataFrame, after:
     return _together(ROOM_TYPE, stored, assign_keys(new, ROOM_TYPE.id, ["src_row", "role"], after))
 
 
-def merge_guests(stored: DataFrame, staging: DataFrame, after: int) -> DataFrame:
-    """Upsert staged guests by first name, last name and email.
-
-    Every stored customer who matches takes the phone and history of the guest's surviving booking, whose
-    ``src_row`` is recorded. Bookings without a name or an email cannot be matched and give no guest.
-    """
-    key = parsed_guest_key()
-    bookings = staging.select("src_row", *GUEST_COLUMNS).dropna(subset=["name", "email"])
-    survivors = pick_survivors(bookings, key, claimed_history(), "src_row")
-    matched = survivors.join(customer_keys(stored), list(key), "left")
-    guests = materialise(matched.select(CUSTOMER.id, "src_row", *named(customer_columns())), "guests")
-
-    returning = guests.where(F.isnotnull(CUSTOMER.id))
-    fresh = returning.select(*named(stored_name_parts()), "src_row", F.struct(*_REFRESHED_COLUMNS).alias("fresh"))
-    old = F.struct(*_REFRESHED_COLUMNS)
-    refreshed = lookup(stored.drop("src_row"), fresh, stored_name_parts()).withColumns(
-        {column: F.coalesce("fresh", old)[column] for column in _REFRESHED_COLUMNS}
-        | {"action": F.when(F.col("fresh") != old, UPDATED).otherwise(KEPT)}
-    )
-    new = guests.where(F.isnull(CUSTOMER.id))
-    return _together(CUSTOMER, refreshed, assign_keys(new, CUSTOMER.id, ["src_row"], after))
-
-
 def merge_country_list(stored: DataFrame, listed: DataFrame) -> DataFrame:
     """Give stored countries their listed names and add new codes. Codes that are no longer listed stay."""
     code = {"code_key": match_key("country_id")}

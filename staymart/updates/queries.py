@@ -7,8 +7,10 @@ does not have yet starts from the data folder's stored copy, so a second run wor
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymart import model
 from staymart.model import COUNTRY, CUSTOMER, HOTEL, MARKET_SEGMENT, RESERVATION, ROOM_TYPE, STAGING
@@ -16,21 +18,23 @@ from staymart.operators.joins import lookup
 from staymart.plans.extract import load_countries
 from staymart.schema import Table
 from staymart.sources.archive import restore_country_file
+from staymart.sources.batches import Batch, fingerprint
 from staymart.sources.csv import read_lines
 from staymart.sources.inputs import Inputs
-from staymart.sources.warehouse import Snapshot, Warehouse
-from staymart.updates import changes, increments, merges
+from staymart.sources.warehouse import Draft, Snapshot, Warehouse
+from staymart.updates import changes, compaction, guests, increments, merges
 
 # A newer country list, as loaded before it is merged.
 COUNTRY_LIST = replace(COUNTRY, name="country_list")
 
+_FACT_APPENDS = 4
+
 
 def load_increment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load staging into the stored warehouse, restartably, and count what each table kept, changed and gained."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
-    increments.adopt_tables(warehouse, inputs.stored())
-    increments.load_batch(warehouse, inputs[STAGING], inputs.path(STAGING))
-    return increments.summarise_batch(warehouse, inputs.path(STAGING))
+    increments.adopt_tables(warehouse, inputs.stored() | inputs.stored_if_present())
+    return increments.load_batch(warehouse, inputs[STAGING])
 
 
 def append_reservations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -38,7 +42,7 @@ def append_reservations(spark: SparkSession, data_dir: str, location: str | None
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
     increments.adopt_tables(warehouse, {RESERVATION: inputs[RESERVATION]})
     tables = increments.append_bookings(
-        warehouse, inputs[STAGING], inputs.path(STAGING), inputs[HOTEL], inputs[ROOM_TYPE], inputs[MARKET_SEGMENT]
+        warehouse, inputs[STAGING], inputs[HOTEL], inputs[ROOM_TYPE], inputs[MARKET_SEGMENT]
     )
     return tables.read(RESERVATION, lineage=True).select(
         "reservation_id", "src_row", "ms_id", "reserved_room_id", "arrival_date", "adr"
@@ -61,7 +65,13 @@ def merge_room_types(spark: SparkSession, data_dir: str, location: str | None =
 
 def merge_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Refresh the phone and history of returning customers, and add the guests who are new."""
-    return merges.read_merged(_merge_dimensions(spark, data_dir, location, CUSTOMER), CUSTOMER).select(
+    inputs = Inputs(spark, data_dir)
+    with Warehouse(spark, location).begin() as draft:
+        if not draft.has(CUSTOMER):
+            draft.write(CUSTOMER, inputs[CUSTOMER])
+        upsert = partial(guests.upsert_by_parsed_names, draft, inputs[STAGING])
+        merges.merge_dimensions(draft, inputs[STAGING], {CUSTOMER: draft.read(CUSTOMER)}, upsert)
+    return merges.read_merged(draft, CUSTOMER).select(
         "customer_id", "stored_id", "src_row", "c_phone_no", "c_completed_book", "c_cancelled_book"
     )
 
@@ -100,6 +110,18 @@ def collapse_duplicate_customers(spark: SparkSession, data_dir: str, location: s
     return rekeyed.select("reservation_id", "old_customer_id", "customer_id")
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str, location: str | None = None, keep: int = 1) -> DataFrame:
+    """Bring the stored fact over in several appends, compact it by arrival year, and keep only the last versions."""
+    warehouse, stored = Warehouse(spark, location), Inputs(spark, data_dir)[RESERVATION]
+    batch = Batch(fingerprint(stored))
+    for part in range(_FACT_APPENDS):
+        rows = stored.where(F.pmod(F.hash(RESERVATION.id), F.lit(_FACT_APPENDS)) == part)
+        batch.run_once(warehouse, f"append {part}", partial(Draft.write, table=RESERVATION, rows=rows, append=True))
+    compaction.compact_fact(warehouse)
+    warehouse.expire(keep)
+    return warehouse.read(RESERVATION).withColumn(compaction.YEAR, compaction.arrival_year())
+
+
 def _latest(tables: Snapshot, inputs: Inputs, table: Table) -> DataFrame:
     return tables.read(table, lineage=True) if tables.has(table) else inputs[table]
 

@@ -1,8 +1,12 @@
 """Whole builds: what they publish, what they keep out, and what happens when they fail."""
 
+import unicodedata
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.catalog import QUERIES
 from staymart.model import (
     AGENT,
     COUNTRY,
@@ -17,13 +21,14 @@ from staymart.model import (
 from staymart.operators.constraints import IntegrityError, key_violations, with_reasons
 from staymart.plans import build, queries
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder
-from staymart.plans.extract import extract, rejected_lines
+from staymart.plans.extract import ExportLayout, LookupLayout, extract, rejected_lines
 from staymart.plans.members import unusable_table
 from staymart.plans.publish import VIOLATIONS, publish_sound_tables
 from staymart.schema import REASONS
+from staymart.sources.csv import CsvLayout
 from staymart.sources.inputs import Inputs
 from staymart.sources.warehouse import Draft, Warehouse
-from tests.samples import booking, booking_line, frame, reservation, write_country_list, write_exports
+from tests.samples import booking, booking_line, frame, reservation, write_country_list, write_exports, write_tables
 from tests.support import Interrupted, fail_on_call, rows_of
 
 
@@ -135,3 +140,46 @@ def test_a_failing_table_and_its_children_keep_their_published_copy(spark, wareh
     assert rows_of(tables.read(ROOM_TYPE)) == [(1, "A", 1)]
     assert rows_of(tables.read(MEAL), "meal_code") == [("B",)]
     assert rows_of(tables.read(VIOLATIONS)) == [("hotel", "1", "hotel_name:required")]
+
+
+def test_composed_and_decomposed_names_are_one_guest_in_any_script(spark, tmp_path):
+    names = [unicodedata.normalize(form, name) for name in ("김민준", "أحمد") for form in ("NFC", "NFD")]
+    folder = write_tables(tmp_path, {STAGING: [booking(at, name=name) for at, name in enumerate(names)]})
+    assert rows_of(QUERIES["dim_customer"](spark, folder), "src_row") == [(0,), (2,)]
+    assert rows_of(QUERIES["customer_key_cardinality"](spark, folder), "distinct_customers") == [(2,)]
+    counts = [QUERIES[name](spark, folder).count() for name in ("repeat_customers", "duplicate_names")]
+    assert counts == [2, 2] and QUERIES["similar_guest_names"](spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize("rebuild", [queries.dim_hotel, queries.dim_agent, queries.transform_dimensions])
+def test_a_dimension_that_others_refer_to_is_not_renumbered(spark, awkward_dir, warehouse, rebuild):
+    with warehouse.begin() as draft:
+        draft.write(ROOM_TYPE, frame(spark, ROOM_TYPE, [(1, "A", 1)]))
+        draft.write(RESERVATION, frame(spark, RESERVATION, [reservation(1)]))
+    with pytest.raises(IntegrityError, match="refers to"):
+        rebuild(spark, awkward_dir, warehouse.location)
+    assert warehouse.versions() == [1]
+
+
+def test_an_export_of_another_layout_builds_a_warehouse(warehouse, tmp_path):
+    def line(hotel, status_date):
+        return booking_line(hotel="@", reservation_status_date=status_date).replace(",", "|").replace("@", hotel)
+
+    lines = ["Export", "", line("'O''Hara|Inn'", "04/07/2023 14:30"), line('"A", B', "2023-07-04"), line("'open", "")]
+    (tmp_path / "bookings.csv").write_text("\n".join(lines))
+    (tmp_path / "countries.csv").write_text("XAA\tunused\tAland\n")
+    countries = LookupLayout(CsvLayout("\t", skipped_rows=0), "abc", {"a": "country_id", "c": "country_name"})
+    layout = ExportLayout(CsvLayout("|", "'", 2), countries, "dd/MM/yyyy HH:mm")
+    tables = build.build_from_files(warehouse, f"{tmp_path}/bookings.csv", f"{tmp_path}/countries.csv", layout)
+
+    assert rows_of(tables.read(COUNTRY)) == [("XAA", "Aland")]
+    assert rows_of(tables.read(HOTEL)) == [(1, "O'Hara|Inn"), (2, '"A", B')]
+    assert rows_of(tables.read(RESERVATION), "reservation_status_date") == [(date(2023, 7, 4),)]
+    assert rows_of(tables.read(RESERVATION.quarantine), REASONS) == [("reservation_status_date:type",)]
+    assert rows_of(tables.read(rejected_lines(STAGING)), "line_no", "reason") == [(5, "malformed")]
+
+
+def test_layouts_that_cannot_be_read_are_refused():
+    for declare in (lambda: CsvLayout(";;"), lambda: CsvLayout("'", "'"), lambda: LookupLayout(fields=["country"])):
+        with pytest.raises(ValueError):
+            declare()

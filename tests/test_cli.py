@@ -1,5 +1,6 @@
 """The command line, from exports to a report."""
 
+from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 
 from staymart.catalog import QUERIES
 from staymart.cli import main
-from staymart.model import BOOKING_FEED, STAGING
+from staymart.model import BOOKING_FEED, RESERVATION, STAGING
 from staymart.streaming.landing import RESOLVED_MESSAGES
 from tests.samples import arrow_table, booking_line, message, write_country_list, write_exports
 from tests.support import rows_of
@@ -45,3 +46,15 @@ def test_build_add_report_and_follow(spark, warehouse, tmp_path, capsys):
 
     main(["ingest", "--bookings", third, *target])
     assert warehouse.read(STAGING).count() == 3
+
+    main(["compact", "--keep", "1", *target])
+    assert len(warehouse.read(RESERVATION).inputFiles()) == 1 and "manifests/" in capsys.readouterr().out
+
+
+def test_the_layout_of_an_export_can_be_stated(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text(booking_line(reservation_status_date="4.7.2023").replace(",", ";"))
+    (tmp_path / "countries.csv").write_text("1;XAA")
+    paths = ["--bookings", f"{tmp_path}/a.csv", "--countries", f"{tmp_path}/countries.csv"]
+    layout = "--separator ; --skip-rows 0 --status-date-format d.M.yyyy --country-fields number,country_id".split()
+    main(["build", *paths, *layout, "--warehouse", warehouse.location])
+    assert rows_of(warehouse.read(RESERVATION), "reservation_status_date") == [(date(2023, 7, 4),)]

@@ -8,11 +8,14 @@ import pytest
 from staymart.catalog import QUERIES
 from staymart.model import BOOKING_FIELDS, STAGING
 from staymart.plans.dimensions import DimensionBuilder
+from staymart.plans.extract import load_bookings
 from staymart.plans.fact import build_fact
-from staymart.sources.csv import parse_lines
+from staymart.sources.csv import parse_lines, read_lines
 from staymart.sources.inputs import BOOKING_LINES, Inputs
+from staymart.sources.scratch import materialise
 from staymart.sources.warehouse import Warehouse
-from tests.support import plan_of
+from tests.samples import booking_line, write_exports
+from tests.support import plan_of, plans_run_by
 
 # The JVM only interprets a method of more bytes.
 COMPILED_METHOD_BYTES = 8000
@@ -37,7 +40,7 @@ def static_spark(spark):
 
 @pytest.mark.parametrize("name", PROFILES_AND_REPORTS)
 def test_no_forced_broadcast_cross_join_python_or_global_window(shuffling_spark, awkward_dir, name):
-    plan = plan_of(QUERIES[name](shuffling_spark, awkward_dir), "simple")
+    plan = "".join(plans_run_by(lambda: QUERIES[name](shuffling_spark, awkward_dir)))
     assert not re.search(r"Broadcast|CartesianProduct|Python|Pandas|InArrow", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
@@ -69,3 +72,18 @@ def test_the_fact_scans_staging_once_and_can_be_compiled(static_spark, supplied_
     (fact,) = written
     assert plan_of(fact).count(f"{STAGING.name}.parquet") == 1
     assert largest_method(fact) < COMPILED_METHOD_BYTES
+
+
+def test_gaps_in_the_load_positions_do_not_shuffle_the_fact(static_spark, supplied_dir):
+    staging = materialise(Inputs(static_spark, supplied_dir)[STAGING].where("src_row % 7 != 0"), "gaps")
+    draft = Warehouse(static_spark).begin()
+    DimensionBuilder(draft).build(staging)
+    *_, plan = plans_run_by(lambda: build_fact(draft, staging))
+    path_of_bookings = plan[: re.search(r"FileScan parquet \[src_row#\w+,hotel#", plan).start()]
+    assert "BroadcastHashJoin" in path_of_bookings and not re.search("Exchange|Sort|Window", path_of_bookings)
+
+
+def test_csv_lines_are_written_only_once_they_are_parsed(spark, warehouse, tmp_path):
+    lines = read_lines(spark.read, write_exports(tmp_path / "exports", {"a.csv": [booking_line()]}))
+    *earlier, last = plans_run_by(lambda: load_bookings(warehouse.begin(), lines))
+    assert "value#" in last and not any("value#" in plan for plan in earlier)

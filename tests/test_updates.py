@@ -1,10 +1,17 @@
 """Merges and increments keep stored keys, lose no booking, and can be repeated."""
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from staymart.model import (
+    AGENT,
+    COMPANY,
     COUNTRY,
     CUSTOMER,
+    CUSTOMER_TYPE,
     DISTRIBUTION_CHANNEL,
     HOTEL,
     MARKET_SEGMENT,
@@ -14,14 +21,24 @@ from staymart.model import (
     ROOM_TYPE,
     STAGING,
 )
-from staymart.operators.constraints import with_reasons
+from staymart.operators.constraints import orphans, with_reasons
 from staymart.plans.build import build_from_files
 from staymart.plans.views import flat_reservations
 from staymart.sources.inputs import Inputs
 from staymart.sources.warehouse import Warehouse
-from staymart.updates import increments, queries
+from staymart.updates import compaction, increments, queries
 from staymart.updates.changes import CUSTOMER_REDIRECTS
-from tests.samples import booking_line, write_country_list, write_exports
+from staymart.updates.merges import read_merged
+from tests.samples import (
+    booking,
+    booking_line,
+    customer,
+    frame,
+    reservation,
+    write_country_list,
+    write_exports,
+    write_tables,
+)
 from tests.support import Interrupted, fail_on_call, rows_of
 
 CHANGED_TABLES = {
@@ -85,23 +102,26 @@ def test_an_increment_publishes_or_quarantines_each_booking_once(inputs, extende
 def test_new_members_do_not_adopt_orphaned_keys(inputs, extended):
     tables, _ = extended
     for table in (DISTRIBUTION_CHANNEL, MEAL, CUSTOMER):
-        new = tables.read(table).join(inputs.stored().get(table, tables.read(table).limit(0)), table.id, "anti")
+        new = read_merged(tables, table).where("action = 'inserted'")
         assert not new.isEmpty() and new.join(inputs[RESERVATION], table.id, "semi").isEmpty()
 
 
 def test_an_interrupted_batch_of_files_resumes_and_loads_once(warehouse, tmp_path, monkeypatch):
     first = write_exports(tmp_path / "first", {"a.csv": [booking_line(), booking_line(meal="ALL")]})
     build_from_files(warehouse, first, write_country_list(tmp_path / "countries.csv"))
-    returning = booking_line(name="Dr. ANA SILVA", phone_number="+999-000-0002", hotel="alder lodge")
+    returning = booking_line(name="ANA SILVA", phone_number="+999-000-0002", previous_cancellations=1)
     newcomer = booking_line(name="Eli Lee", hotel="Birch Inn", meal="HB")
-    second = write_exports(tmp_path / "second", {"b.csv": [returning, newcomer, booking_line(adults="NULL")]})
+    lines = [returning.replace("Alder Lodge", "alder lodge"), newcomer, booking_line(adults="NULL")]
+    second = write_exports(tmp_path / "second", {"b.csv": lines})
 
     fail_on_call(monkeypatch, increments, "audit")
     with pytest.raises(Interrupted):
         increments.load_files(warehouse, second, "january")
     assert warehouse.read(RESERVATION).count() == 1
-    tables = increments.load_files(warehouse, second, "january")
-    assert increments.load_files(warehouse, second, "january").version == tables.version
+    summary, tables = rows_of(increments.load_files(warehouse, second, "january")), warehouse.snapshot()
+    assert rows_of(increments.load_files(warehouse, second, "january")) == summary
+    assert warehouse.snapshot().version == tables.version
+    assert {("customer", 0, 1, 1, 0), ("hotel", 1, 0, 1, 0), ("reservation", 1, 0, 2, 1)} <= set(summary)
 
     flat = flat_reservations(tables)
     assert rows_of(flat, "reservation_id", "customer_id", "c_phone_no", "hotel_name", "meal_id") == [
@@ -112,3 +132,105 @@ def test_an_interrupted_batch_of_files_resumes_and_loads_once(warehouse, tmp_pat
     assert rows_of(tables.read(RESERVATION.quarantine), "reservation_id") == [(2,), (5,)]
     assert rows_of(tables.read(RESERVATION_ROOM)) == [(1, 1, 1), (3, 1, 1), (4, 2, 2)]
     assert tables.read(STAGING).count() == 5
+
+
+def test_dimensions_that_were_not_supplied_get_a_member_for_every_stored_key(extended):
+    tables, _ = extended
+    implied = {table: tables.read(table) for table in (DISTRIBUTION_CHANNEL, CUSTOMER_TYPE, AGENT, COMPANY)}
+    assert rows_of(orphans(tables.read(RESERVATION), RESERVATION, implied)) == []
+
+
+def test_supplied_channels_keep_their_keys_and_are_matched(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "data", {STAGING: [booking(1)]})
+    frame(spark, DISTRIBUTION_CHANNEL, [(7, "DIRECT")]).write.parquet(f"{folder}/stored_channels.parquet")
+    queries.load_increment(spark, folder, warehouse.location)
+    assert rows_of(warehouse.read(RESERVATION), "dc_id") == [(7,)]
+
+
+def test_a_batch_is_known_by_its_rows_and_not_by_its_path(spark, warehouse, tmp_path):
+    first, copy = (write_tables(tmp_path / name, {STAGING: [booking(1), booking(2)]}) for name in ("first", "copy"))
+    counts = [queries.append_reservations(spark, path, warehouse.location).count() for path in (first, f"{first}/", copy)]
+    frame(spark, STAGING, [booking(1, adults=3)]).write.mode("overwrite").parquet(f"{first}/{STAGING.name}.parquet")
+    assert [*counts, queries.append_reservations(spark, first, warehouse.location).count()] == [2, 2, 2, 3]
+    assert all("customer_id:required" in reasons for (reasons,) in rows_of(warehouse.read(RESERVATION.flagged), "reasons"))
+    assert warehouse.read(RESERVATION.flagged).count() == 3
+
+
+def test_a_name_cannot_stand_for_two_batches(warehouse, tmp_path):
+    increments.load_files(warehouse, write_exports(tmp_path / "in", {"a.csv": [booking_line()]}), "january")
+    increments.load_files(warehouse, write_exports(tmp_path / "moved", {"b.csv": [booking_line()]}))
+    with pytest.raises(ValueError, match="other content"):
+        increments.load_files(warehouse, write_exports(tmp_path / "in", {"a.csv": [booking_line(adults=1)]}), "january")
+    assert warehouse.read(RESERVATION).count() == 1
+
+
+def test_one_build_and_two_batches_give_the_same_customers(spark, tmp_path):
+    def guest(name, history, **changes):
+        return booking_line(name=name, previous_cancellations=history, phone_number=f"{name} {history}", **changes)
+
+    earlier = [guest("Ana Silva", 1), guest("Eli Lee", 1), guest("Omar Cruz", 0, country="ZZZ"), guest("NULL", 0)]
+    later = [guest("Dr. Ana Silva", 5), guest("ANA SILVA", 1), guest("ÉLI LEE", 2), guest("Omar Cruz", 1)]
+    files = {"a.csv": earlier, "b.csv": [*later, guest("NULL", 0), guest("Mia Cho", 0, email="NULL")]}
+    countries, (at_once, in_turn) = write_country_list(tmp_path / "countries.csv"), (Warehouse(spark), Warehouse(spark))
+    build_from_files(at_once, write_exports(tmp_path / "both", files), countries)
+    build_from_files(in_turn, write_exports(tmp_path / "a", {"a.csv": files["a.csv"]}), countries)
+    increments.load_files(in_turn, write_exports(tmp_path / "b", {"b.csv": files["b.csv"]}))
+
+    def customers(tables):
+        """All records, and that of each booking. Keys differ, since a batch cannot renumber stored customers."""
+        records = {key: record for key, *record in rows_of(tables.read_built(CUSTOMER))}
+        bookings = rows_of(tables.read_built(RESERVATION), "src_row", "customer_id")
+        return sorted(map(repr, records.values())), [(src_row, records.get(key)) for src_row, key in bookings]
+
+    assert customers(in_turn.snapshot()) == customers(at_once.snapshot())
+    assert in_turn.read(CUSTOMER).count() == 5
+
+
+def test_a_customer_merge_writes_only_the_changes(spark, warehouse, tmp_path):
+    stored = [customer(number, c_email=f"{number}@mail.example") for number in range(1, 101)]
+    staged = [booking(1, email="7@mail.example", phone_number="new"), booking(2, email="other@mail.example")]
+    folder = write_tables(tmp_path / "data", {CUSTOMER: stored, STAGING: staged})
+    before = increments.adopt_tables(warehouse, {CUSTOMER: frame(spark, CUSTOMER, stored)}).folders[CUSTOMER.name]
+    assert queries.merge_customers(spark, folder, warehouse.location).count() == 101
+
+    tables = warehouse.snapshot()
+    *kept, added = tables.folders[CUSTOMER.name]
+    written = rows_of(tables.read_folders(CUSTOMER, [added]), "customer_id", "c_phone_no")
+    assert kept == before and written == [(7, "new"), (101, "+999-000-0001")]
+
+
+def fact_files(warehouse):
+    return set(Path(warehouse.location).glob(f"tables/{RESERVATION.name}/**/*.parquet"))
+
+
+def test_compaction_leaves_each_reservation_once_in_a_file_of_its_year(spark, inputs, warehouse):
+    compacted = queries.compact_warehouse(spark, inputs.folder, warehouse.location)
+    files, years = fact_files(warehouse), dict(rows_of(compacted.groupBy(compaction.YEAR).count()))
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == sorted(years.values())
+    for year, count in years.items():
+        rows = compaction.read_year(warehouse.snapshot(), year)
+        assert (rows.count(), len(rows.inputFiles())) == (count, 1)
+
+    again = queries.compact_warehouse(spark, inputs.folder, warehouse.location)
+    assert rows_of(again, *RESERVATION.columns) == rows_of(inputs[RESERVATION])
+    assert None in years and fact_files(warehouse) == files and len(warehouse.versions()) == 1
+
+
+def test_compaction_is_all_or_nothing_and_spares_unchanged_years(spark, warehouse, monkeypatch):
+    def append(*years):
+        rows = [reservation(year, arrival_date=date(year, 1, 1)) for year in years]
+        with warehouse.begin() as draft:
+            draft.write(RESERVATION, frame(spark, RESERVATION, rows), append=True)
+
+    append(2020, 2021)
+    first, _ = compaction.compact_fact(warehouse).folders[RESERVATION.name]
+    append(2021)
+    before = warehouse.snapshot()
+    fail_on_call(monkeypatch, Warehouse, "add_manifest")
+    with pytest.raises(Interrupted):
+        compaction.compact_fact(warehouse)
+    assert warehouse.snapshot().folders == before.folders
+
+    after = compaction.compact_fact(warehouse)
+    assert first in after.folders[RESERVATION.name] and len(after.read(RESERVATION).inputFiles()) == 2
+    assert rows_of(after.read(RESERVATION)) == rows_of(before.read(RESERVATION))
