@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from staymart.identity import queries as identity
 from staymart.learning import queries as learning
+from staymart.model import RESERVATION
 from staymart.plans import queries as plans
 from staymart.quality import queries as quality
 from staymart.reports import queries as reports
@@ -29,6 +30,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 FEED_JOBS: dict[str, FeedJob] = {
     landing.LANDED_MESSAGES.name: landing.land_messages,
     landing.RESOLVED_MESSAGES.name: landing.resolve_messages,
+    RESERVATION.name: current.track_warehouse,
     current.CURRENT_BOOKINGS.name: current.track_bookings,
     current.LIVE_CUSTOMERS.name: current.track_customers,
     current.ROOMS_ON_BOOKS.name: current.track_rooms_on_books,

@@ -59,6 +59,8 @@ GUEST_SESSIONS = Table(
         Field("cancellations", "bigint"),
     ),
     key=("first_message_id",),
+    # Parquet keeps no statistics of Spark's timestamps, so the end is stored as a number too.
+    lineage=(Field("ended_second", "bigint"),),
 )
 
 _HOUR = timedelta(hours=1)
@@ -127,7 +129,8 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = _
     """Keep each guest's sessions of activity, which end after a quiet ``gap``. A late message may join two.
 
     Messages in one slot of the gap's length always share a session. They are added up first, so that even the
-    busiest guest brings at most one row per slot to be merged with their stored sessions.
+    busiest guest brings at most one row per slot to be merged with their stored sessions. Of those, only the ones
+    that last until shortly before the batch's earliest message, or longer, are read.
     """
     of_guests = messages.dropna(subset=["name", "email"])
     singles = each_message_once(of_guests, "name", "email", "changed_at", "change_kind").select(
@@ -142,8 +145,10 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, gap: timedelta = _
     def apply(draft: Draft, batch: DataFrame) -> None:
         slots = batch.groupBy(*_GUEST, floor_time("started_at", gap)).agg(*named(_session_totals()))
         fresh = materialise(slots.select(*GUEST_SESSIONS.columns), "session-slots")
-        stored = read_current(draft, GUEST_SESSIONS, only=fresh.select(*_GUEST))
-        upsert(draft, GUEST_SESSIONS, _changed_sessions(stored, fresh, gap), deleted=F.col("absorbed"))
+        (earliest,) = fresh.agg(F.min(F.unix_seconds(shift_time("started_at", -gap)))).first()
+        stored = read_current(draft, GUEST_SESSIONS, fresh.select(*_GUEST), within=F.col("ended_second") >= earliest)
+        changed = _changed_sessions(stored, fresh, gap).withColumn("ended_second", F.unix_seconds("ended_at"))
+        upsert(draft, GUEST_SESSIONS, changed, deleted=F.col("absorbed"), order="ended_second")
 
     return commit_each_batch(singles, warehouse, GUEST_SESSIONS.name, apply)
 

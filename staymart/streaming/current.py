@@ -1,4 +1,4 @@
-"""Jobs that keep the present state of things: of each booking, each customer and each hotel's books."""
+"""Jobs that keep the present state of things: of the warehouse, each booking, each customer and each hotel's books."""
 
 from __future__ import annotations
 
@@ -9,17 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from staymart.concurrency import side_by_side
 from staymart.functions.bookings import arrival_date, booked_nights, claimed_history, guest_key
 from staymart.functions.folding import unaccented_lower
-from staymart.functions.numbers import MONEY, add_counts, money_total
-from staymart.model import BOOKING_COLUMNS, BOOKING_FEED, BOOKING_FIELDS, CUSTOMER
-from staymart.operators.grouping import named, pick_survivors, sums, survivor, union_all
+from staymart.functions.numbers import MONEY, money_total
+from staymart.model import BOOKING_COLUMNS, BOOKING_FEED, BOOKING_FIELDS, CUSTOMER, RESERVATION
+from staymart.operators.grouping import named, pick_survivors, sums, union_all
 from staymart.operators.numbering import assign_keys
+from staymart.operators.pruning import near_keys
 from staymart.plans.customers import GUEST_COLUMNS, customer_columns
 from staymart.schema import Field, Table
 from staymart.sources.scratch import materialise
 from staymart.sources.upserts import read_current, upsert
-from staymart.sources.warehouse import Draft, Warehouse
+from staymart.sources.warehouse import Draft, Snapshot, Warehouse
 from staymart.streaming.sinks import commit_each_batch, each_message_once
 from staymart.updates.changes import is_delete, latest_message
+from staymart.updates.sync import apply_messages
 
 _LATEST_MESSAGE = tuple(BOOKING_FEED[name] for name in ("booking_ref", "message_id", "changed_at"))
 
@@ -28,16 +30,11 @@ CURRENT_BOOKINGS = Table(
 )
 
 # The guest is one struct so that guests without a name or an email still equal themselves in joins.
+_GUEST = Field("guest", "struct<name_key:string,email_key:string>")
 LIVE_CUSTOMERS = Table(
-    "live_customers",
-    (
-        Field("guest", "struct<name_key:string,email_key:string>"),
-        Field("message_id", "bigint"),
-        Field("name", "string"),
-        *CUSTOMER.fields,
-    ),
-    key=("guest",),
+    "live_customers", (_GUEST, Field("message_id", "bigint"), CUSTOMER["name"], *CUSTOMER.fields[1:]), key=("guest",)
 )
+LIVE_CUSTOMER_KEYS = Table("live_customer_keys", (_GUEST, CUSTOMER[CUSTOMER.id]), key=("guest",))
 _LAST_CUSTOMER_MARK = f"{LIVE_CUSTOMERS.name}:last_key"
 
 _BOOKS_KEY = (Field("hotel_key", "string"), Field("arrival_month", "date"))
@@ -48,13 +45,23 @@ ROOMS_ON_BOOKS = Table("rooms_on_books", (*_BOOKS_KEY, *_BOOKS_AMOUNTS), key=("h
 BOOK_ENTRIES = Table("book_entries", (*_LATEST_MESSAGE, *_BOOKS_KEY, *_BOOKS_AMOUNTS), key=("booking_ref",))
 
 
+def track_warehouse(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep a built warehouse current. Each batch changes the dimensions, the fact and the bridge in one commit."""
+    return commit_each_batch(messages, warehouse, RESERVATION.name, apply_messages)
+
+
 def track_bookings(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each booking's latest state and message count. A booking whose latest message deletes it is removed."""
+    """Keep each booking's latest state and message count. A booking whose latest message deletes it is removed.
+
+    A redelivered message cannot be later than itself, so whole messages go straight to the aggregate. Only their
+    ids are deduplicated, for the count, and those rows have no time and never come out latest.
+    """
+    counted = each_message_once(messages, "booking_ref").select("booking_ref", F.lit(True).alias("counts"))
     latest = latest_message(["message_id", "changed_at", "change_kind", *BOOKING_COLUMNS])
     bookings = (
-        each_message_once(messages)
+        messages.unionByName(counted, allowMissingColumns=True)
         .groupBy("booking_ref")
-        .agg(latest.alias("latest"), F.count("*").alias("message_count"))
+        .agg(latest.alias("latest"), F.count("counts").alias("message_count"))
         .select("booking_ref", "latest.*", "message_count")
     )
 
@@ -67,31 +74,26 @@ def track_bookings(messages: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 def track_customers(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep, for each guest, the record that claims the longest history, under a key that never changes.
 
-    A redelivered message cannot beat itself, so the stream needs no state beyond the table.
+    The stream's state holds each guest's record, so a batch reads no stored table. A redelivered message cannot beat
+    itself. A guest is new if all their messages bear the same batch time, and is then given the next key.
     """
-    record = [column for column in LIVE_CUSTOMERS.columns if column not in ("guest", CUSTOMER.id)]
+    seen = messages.where(~is_delete()).select("message_id", *GUEST_COLUMNS, F.current_timestamp().alias("batch_time"))
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    best = pick_survivors(seen, {"guest": F.struct(*named(guest_key()))}, claimed_history(), "message_id", is_new)
+    records = best.select("guest", "is_new", "message_id", "name", *named(customer_columns()))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        best = pick_survivors(batch, {"guest": F.struct(*named(guest_key()))}, claimed_history(), "message_id")
-        offered = materialise(best.select("guest", "message_id", "name", *named(customer_columns())), "offered")
-        known = read_current(draft, LIVE_CUSTOMERS, only=offered.select("guest"))
-        merged = materialise(
-            known.unionByName(offered, allowMissingColumns=True)
-            .groupBy("guest")
-            .agg(
-                F.max(CUSTOMER.id).alias(CUSTOMER.id),
-                survivor(record, add_counts("c_completed_book", "c_cancelled_book"), "message_id").alias("record"),
-            )
-            .select("guest", CUSTOMER.id, "record.*"),
-            "merged",
-        )
-        last_key, newcomers = draft.marks.get(_LAST_CUSTOMER_MARK, 0), merged.where(F.isnull(CUSTOMER.id))
-        numbered = assign_keys(newcomers, CUSTOMER.id, ["message_id"], last_key)
-        upsert(draft, LIVE_CUSTOMERS, merged.where(F.isnotnull(CUSTOMER.id)).unionByName(numbered))
+        changed = materialise(batch, "guests")
+        last_key, newcomers = draft.marks.get(_LAST_CUSTOMER_MARK, 0), changed.where("is_new")
+        draft.write(LIVE_CUSTOMER_KEYS, assign_keys(newcomers, CUSTOMER.id, ["message_id"], last_key), append=True)
+        upsert(draft, LIVE_CUSTOMERS, changed)
         draft.marks[_LAST_CUSTOMER_MARK] = last_key + newcomers.count()
 
-    guests = messages.where(~is_delete()).select("message_id", *GUEST_COLUMNS)
-    return commit_each_batch(guests, warehouse, LIVE_CUSTOMERS.name, apply)
+    return commit_each_batch(records, warehouse, LIVE_CUSTOMERS.name, apply).outputMode("update")
+
+
+def read_live_customers(tables: Snapshot) -> DataFrame:
+    return read_current(tables, LIVE_CUSTOMERS).join(tables.read_or_empty(LIVE_CUSTOMER_KEYS), "guest")
 
 
 def track_rooms_on_books(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -104,7 +106,9 @@ def track_rooms_on_books(messages: DataFrame, warehouse: Warehouse) -> DataStrea
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         batch = materialise(batch, "entries")
-        old = materialise(read_current(draft, BOOK_ENTRIES, only=batch.select("booking_ref").distinct()), "old-entries")
+        refs = batch.select("booking_ref")
+        nearby = near_keys(draft.read_or_empty(BOOK_ENTRIES), refs)
+        old = materialise(read_current(draft, BOOK_ENTRIES, only=refs.distinct(), within=nearby), "old-entries")
         latest = old.unionByName(batch).groupBy("booking_ref").agg(latest_message(BOOK_ENTRIES.columns).alias("entry"))
         new = latest.select("entry.*")
         taken_back = old.withColumns({amount: -F.col(amount) for amount in amounts})

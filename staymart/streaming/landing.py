@@ -14,7 +14,7 @@ from staymart.model import BOOKING_FEED, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE
 from staymart.plans.extract import last_staged_row, load_bookings
 from staymart.plans.keys import resolve_keys
 from staymart.schema import Field, Table
-from staymart.sources.csv import read_lines
+from staymart.sources.csv import CsvLayout, read_lines
 from staymart.sources.files import Folder
 from staymart.sources.warehouse import Draft, Snapshot, Warehouse
 from staymart.streaming.sinks import commit_each_batch, each_message_once, stream_writer
@@ -36,11 +36,11 @@ HELD_MESSAGES = Table("held_messages", _KEYED_FIELDS, BOOKING_FEED.key)
 _LOG_MESSAGES_PER_FILE = 20
 
 
-def ingest_csv_files(folder: str, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_csv_files(folder: str, warehouse: Warehouse, layout: CsvLayout = CsvLayout()) -> DataStreamWriter:
     """Append each booking file that lands in the folder to staging, and its unreadable lines to the rejects."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        load_bookings(draft, lines, after=last_staged_row(draft))
+        load_bookings(draft, lines, last_staged_row(draft), layout)
 
     return commit_each_batch(read_lines(warehouse.spark.readStream, folder), warehouse, "csv_ingest", apply)
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import money_total
-from staymart.model import BOOKING_FEED, HOTEL, ROOM_TYPE, STAGING
+from staymart.model import BOOKING_FEED, HOTEL, RESERVATION, ROOM_TYPE, STAGING
 from staymart.operators.joins import lookup
+from staymart.plans.build import build_from_staging
 from staymart.plans.extract import rejected_lines
 from staymart.sources.archive import restore_files
 from staymart.sources.inputs import BOOKING_LINES, Inputs
@@ -23,11 +24,12 @@ from staymart.streaming import activity, current, landing
 from staymart.streaming.replay import FeedJob, backfill, backfill_feed
 from staymart.updates.increments import adopt_tables
 from staymart.updates.merges import merge_dimensions
+from staymart.updates.sync import read_synced
 
 
-def _run(spark: SparkSession, data_dir: str, location: str | None, job: FeedJob) -> Snapshot:
+def _run(spark: SparkSession, data_dir: str, location: str | None, job: FeedJob, **options: object) -> Snapshot:
     warehouse = Warehouse(spark, location)
-    backfill_feed(Inputs(spark, data_dir)[BOOKING_FEED], warehouse, job)
+    backfill_feed(Inputs(spark, data_dir)[BOOKING_FEED], warehouse, job.__name__, partial(job, **options))
     return warehouse.snapshot()
 
 
@@ -60,7 +62,7 @@ def stream_resolve_keys(spark: SparkSession, data_dir: str, location: str | None
     """Attach dimension keys to change messages. Those that name an unknown room wait in a table of their own."""
     inputs = Inputs(spark, data_dir)
     dimensions = {table: inputs[table] for table in landing.MESSAGE_DIMENSIONS}
-    tables = _run(spark, data_dir, location, partial(landing.resolve_messages, dimensions=dimensions))
+    tables = _run(spark, data_dir, location, landing.resolve_messages, dimensions=dimensions)
     return landing.read_keyed_messages(tables).select("message_id", "booking_ref", *landing.RESOLVED_KEYS, "is_held")
 
 
@@ -68,7 +70,7 @@ def release_held_messages(spark: SparkSession, data_dir: str, location: str | No
     """Add staging's hotels and rooms to the stored ones, and say which held messages that releases."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, location)
     adopt_tables(warehouse, {table: inputs[table] for table in landing.MESSAGE_DIMENSIONS})
-    backfill_feed(inputs[BOOKING_FEED], warehouse, landing.resolve_messages, deliveries=1)
+    backfill_feed(inputs[BOOKING_FEED], warehouse, "held_messages", landing.resolve_messages, deliveries=1)
     with warehouse.begin() as draft:
         held = draft.read_or_empty(landing.HELD_MESSAGES)
         merge_dimensions(draft, inputs[STAGING], {table: draft.read(table) for table in (HOTEL, ROOM_TYPE)})
@@ -79,6 +81,16 @@ def release_held_messages(spark: SparkSession, data_dir: str, location: str | No
     )
 
 
+def sync_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the warehouse if there is none, then carry the feed's changes into its dimensions, fact and bridge."""
+    warehouse = Warehouse(spark, location)
+    if not warehouse.snapshot().has(RESERVATION):
+        build_from_staging(warehouse, Inputs(spark, data_dir)[STAGING], bridge=True)
+    keys = ("booking_ref", "message_id", "reservation_id", "built_id", "customer_id", "reserved_room_id")
+    fact = read_synced(_run(spark, data_dir, warehouse.location, current.track_warehouse))
+    return fact.select(*keys, "is_cancelled", "arrival_date", "departure_date", "adr")
+
+
 def stream_current_bookings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Follow the feed to know what every booking that still exists now looks like."""
     bookings = read_current(_run(spark, data_dir, location, current.track_bookings), current.CURRENT_BOOKINGS)
@@ -89,7 +101,7 @@ def stream_current_bookings(spark: SparkSession, data_dir: str, location: str |
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Follow the feed to keep one record per guest, under a key that does not change."""
-    customers = read_current(_run(spark, data_dir, location, current.track_customers), current.LIVE_CUSTOMERS)
+    customers = current.read_live_customers(_run(spark, data_dir, location, current.track_customers))
     contact = ("name", "c_email", "c_phone_no", "c_credit_last")
     return customers.select("customer_id", "message_id", *contact, "c_completed_book", "c_cancelled_book", "country_id")
 

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from staymart.model import BOOKING_FEED
 from staymart.session import STATE_SETTINGS, is_local, settings_unless_set
 from staymart.sources.files import Folder
-from staymart.sources.scratch import scratch_path, scratch_scope
 from staymart.sources.warehouse import Warehouse
 
 FeedJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -63,14 +62,17 @@ def backfill(
             catch_up(spark, job())
 
 
-def backfill_feed(messages: DataFrame, warehouse: Warehouse, job: FeedJob, deliveries: int = DELIVERIES) -> None:
-    """Run a job over stored messages, delivered in equal shares in the order that they were sent."""
-    spark = warehouse.spark
+def backfill_feed(
+    messages: DataFrame, warehouse: Warehouse, name: str, job: FeedJob, deliveries: int = DELIVERIES
+) -> None:
+    """Run the named job over stored messages, delivered in equal spans of the time at which they were sent.
+
+    The deliveries stay beside the job's saved progress, which refers to their files. They depend on nothing but the
+    messages, so a repeated backfill cuts them in the same places.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.location}/landing/{name}"
     sent = F.unix_seconds("sent_at")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = messages.select(sent.alias("sent")).approxQuantile("sent", shares, 0.01) if shares else []
-    delivery = F.format_string("%04d", sum(((sent > cut).cast("int") for cut in cuts), F.lit(0)))
+    first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+    delivery = F.format_string("%04d", F.floor((sent - first) * deliveries / (last - first + 1)))
     writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
-    with scratch_scope(spark):
-        folder = scratch_path(spark, "feed")
-        backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)
+    backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)

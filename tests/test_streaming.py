@@ -1,12 +1,13 @@
 """Streaming jobs give the same tables whatever the delivery order, and wherever they are interrupted."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staymart.catalog import FEED_JOBS
+from staymart.catalog import FEED_JOBS, QUERIES
 from staymart.model import BOOKING_FEED, STAGING
 from staymart.plain_sql import statement
 from staymart.plans.extract import rejected_lines
@@ -14,7 +15,7 @@ from staymart.session import STATE_SETTINGS, settings_unless_set
 from staymart.sources.inputs import Inputs
 from staymart.sources.upserts import read_current
 from staymart.sources.warehouse import Draft, Warehouse
-from staymart.streaming import activity, current, landing, queries
+from staymart.streaming import activity, current, landing, queries, replay, sinks
 from staymart.streaming.replay import catch_up, read_feed
 from staymart.updates.increments import adopt_tables
 from tests.awkward import awkward_tables
@@ -25,13 +26,16 @@ READERS = {
     "landed_messages": lambda tables: landing.read_landed(tables.warehouse),
     "resolved_messages": landing.read_keyed_messages,
     "current_bookings": lambda tables: read_current(tables, current.CURRENT_BOOKINGS),
-    "live_customers": lambda tables: read_current(tables, current.LIVE_CUSTOMERS).drop("guest", "customer_id"),
+    "live_customers": lambda tables: current.read_live_customers(tables).drop("guest", "customer_id"),
     "rooms_on_books": lambda tables: tables.read(current.ROOMS_ON_BOOKS),
     "hourly_activity": lambda tables: tables.read(activity.HOURLY_ACTIVITY),
     "quick_cancellations": lambda tables: tables.read(activity.QUICK_CANCELLATIONS),
     "guest_sessions": lambda tables: read_current(tables, activity.GUEST_SESSIONS),
 }
 
+# Statements of what a query returns apart from the keys that it is free to choose.
+WITHOUT_OPEN_KEYS = {"stream_customer_dimension": "_best_guest_records", "sync_warehouse": "_synced_bookings"}
+
 
 class Follower:
     """One job with its own landing folder and warehouse. Every delivery is a restart."""
@@ -49,7 +53,7 @@ class Follower:
         return READERS[self.job](self.warehouse.snapshot())
 
 
-@pytest.mark.parametrize("job", FEED_JOBS)
+@pytest.mark.parametrize("job", READERS)
 def test_order_repeats_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_path, job):
     at_once, piecemeal = Follower(spark, tmp_path / "at-once", job), Follower(spark, tmp_path / "piecemeal", job)
     if job == landing.RESOLVED_MESSAGES.name:
@@ -97,7 +101,7 @@ def test_a_guest_keeps_their_key_when_a_better_record_arrives(spark, tmp_path):
     better = {"previous_cancellations": 2}
     newcomer = message(1, 3, "new", 1, name="Eli Lee")
     customers.deliver(newcomer, message(7, 2, "amend", 1, name=None, **better), message(8, 1, "amend", 1, **better))
-    stored = read_current(customers.warehouse.snapshot(), current.LIVE_CUSTOMERS)
+    stored = current.read_live_customers(customers.warehouse.snapshot())
     expected = [(1, "Ana Silva", 8), (2, None, 7), (3, "Eli Lee", 1)]
     assert rows_of(stored, "customer_id", "name", "message_id") == expected
 
@@ -126,6 +130,50 @@ def test_a_failed_backfill_of_files_can_be_repeated(spark, awkward_dir, warehous
     assert_same_table(totals.toArrow(), run_sql(awkward_dir, statement("stream_csv_ingest")))
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_every_streaming_query_survives_a_failure_at_a_commit(spark, awkward_dir, monkeypatch, subtests, moment):
+    """Each fails once at its second commit or, if it makes none, before the second start of its stream."""
+    add_manifest, start, spared, started = Warehouse.add_manifest, replay.catch_up, set(), set()
+
+    def failing_commit(warehouse, version, *contents):
+        fails = version == 2 and warehouse.spark not in spared
+        if not fails or moment == "after":
+            add_manifest(warehouse, version, *contents)
+        if fails:
+            raise Interrupted
+
+    def failing_start(session, writer):
+        if session in started - spared and session.conf.get("spark.staymart.query") == "stream_land_messages":
+            raise Interrupted
+        started.add(session)
+        start(session, writer)
+
+    def run_twice(name):
+        session, location = spark.newSession(), Warehouse(spark).location
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        session.conf.set("spark.staymart.query", name)
+        with pytest.raises((Interrupted, StreamingQueryException)):
+            QUERIES[name](session, awkward_dir, location)
+        spared.add(session)
+        return QUERIES[name](session, awkward_dir, location).toArrow()
+
+    monkeypatch.setattr(Warehouse, "add_manifest", failing_commit)
+    monkeypatch.setattr(replay, "catch_up", failing_start)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        running = {name: pool.submit(run_twice, name) for name in QUERIES if QUERIES[name].__module__ == queries.__name__}
+    for name, outcome in running.items():
+        with subtests.test(name):
+            expected = run_sql(awkward_dir, statement(WITHOUT_OPEN_KEYS.get(name, name)))
+            assert_same_table(outcome.result().select(expected.column_names), expected)
+
+
+def test_only_ids_pass_through_python_on_their_way_to_the_current_bookings(spark, warehouse, tmp_path, monkeypatch):
+    thinned = []
+    monkeypatch.setattr(sinks, "drop_repeats", lambda rows, *keys: thinned.append(rows.columns) or rows)
+    current.track_bookings(read_feed(spark, str(tmp_path)), warehouse)
+    assert thinned == [["message_id", "booking_ref"]]
+
+
 def test_borrowed_settings_yield_to_the_session_and_are_taken_back(spark):
     session, chosen = spark.newSession(), next(iter(STATE_SETTINGS))
     with settings_unless_set(session, {chosen: "other", "spark.staymart.example": "on"}):
