@@ -2,12 +2,14 @@
 
 import pytest
 
-from staymart.model import COUNTRY, STAGING
+from staymart.model import BOOKING_FEED, COUNTRY, HOTEL, ROOM_TYPE, STAGING
 from staymart.plans.extract import rejected_lines
 from staymart.plans.queries import load_country_csv
 from staymart.quality import queries
 from staymart.quality.bookings import exact_copies
-from staymart.sources.inputs import Inputs
+from staymart.sources.inputs import BOOKING_LINES, Inputs
+from staymart.streaming.queries import release_held_messages
+from tests.samples import BOOKING_HEADER, booking, booking_line, message, write_tables
 from tests.support import frame_of, rows_of
 
 
@@ -45,3 +47,53 @@ def test_rows_that_only_print_alike_are_no_copies(spark):
     texts = [("a", None), (None, "a"), ("a", "null"), ("a", ""), ('a","b', "c"), ("a", 'b","c'), ("a", None)]
     rows = frame_of(spark, "src_row bigint, x string, y string", [(at, *pair) for at, pair in enumerate(texts)])
     assert rows_of(exact_copies(rows)) == [(0, 6, 2)]
+
+
+@pytest.fixture(scope="module")
+def few_rows(tmp_path_factory):
+    waiting = [BOOKING_HEADER, booking_line(), booking_line(meal="HB")]
+    tables = {
+        STAGING: [
+            booking(1),
+            booking(2, meal="bb", company="4", phone_number="other"),
+            booking(3, meal="Undefined", agent="", hotel="Birch Inn"),
+            booking(4, meal="ALL", adults=None),
+        ],
+        BOOKING_LINES: [(number, "a.csv", number, line) for number, line in enumerate(waiting, 1)],
+        BOOKING_FEED: [
+            message(number, number, "new", 0, hotel=hotel)
+            for number, hotel in enumerate(["Alder Lodge", "BIRCH INN", "Cedar Quay"], 1)
+        ],
+        COUNTRY: [("XAA", "Aland")],
+        HOTEL: [(1, "Alder Lodge")],
+        ROOM_TYPE: [(1, "A", 1)],
+    }
+    return write_tables(tmp_path_factory.mktemp("few"), tables)
+
+
+def test_trial_lookups_by_hand(spark, few_rows):
+    keys = rows_of(queries.probe_dimension_lookups(spark, few_rows), "src_row", "meal_id", "agent_id", "company_id")
+    assert keys == [(1, 1, 9, None), (2, 1, 9, 4), (3, None, None, None), (4, 2, 9, None)]
+
+
+def test_drift_by_hand(spark, few_rows):
+    drift = queries.batch_drift(spark, few_rows).where("column_name IN ('hotel', 'meal', 'market_segment')")
+    assert rows_of(drift) == [("hotel", 0, 0, 0.25), ("market_segment", 0, 0, 0), ("meal", 1, 1, 0.5)]
+
+
+def test_refusals_by_hand(spark, few_rows):
+    assert rows_of(queries.quarantine_summary(spark, few_rows)) == [
+        ("meal", "meal_code:length", 1, 4),
+        ("reservation", "guest_adults:required", 1, 4),
+        ("reservation", "meal_id:no_parent", 1, 4),
+        ("reservation_room", "reservation_id:no_parent", 1, 4),
+    ]
+
+
+def test_altered_values_by_hand(spark, few_rows):
+    fates = queries.reconcile_values(spark, few_rows).where("same < 4")
+    assert rows_of(fates) == [("meal", 2, 1, 0, 1), ("phone_number", 3, 0, 1, 0)]
+
+
+def test_released_messages_by_hand(spark, few_rows):
+    assert rows_of(release_held_messages(spark, few_rows)) == [(2, 2, "Birch Inn", True), (3, 3, None, False)]
