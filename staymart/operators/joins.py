@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,8 +67,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     """Each input task sends its hot rows to a salt of its own, which a retried task chooses again."""
     salts = _SALTS_PER_TASK * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
-    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = f"_salt_{uuid.uuid4().hex[:8]}"
+    salted_rows = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # Equal keys hash alike only if they have the same type.
     typed_table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return salted_rows.join(typed_table.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(typed_table.withColumn(salt, F.explode(all_salts)), [*keys, salt], how).drop(salt)

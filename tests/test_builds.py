@@ -163,7 +163,7 @@ def test_a_dimension_that_others_refer_to_is_not_renumbered(spark, awkward_dir,
 
 def test_an_export_of_another_layout_builds_a_warehouse(warehouse, tmp_path):
     def line(hotel, status_date):
-        return booking_line(hotel="@", reservation_status_date=status_date).replace(",", "|").replace("@", hotel)
+        return booking_line(hotel="{}", reservation_status_date=status_date).replace(",", "|").format(hotel)
 
     lines = ["Export", "", line("'O''Hara|Inn'", "04/07/2023 14:30"), line('"A", B', "2023-07-04"), line("'open", "")]
     (tmp_path / "bookings.csv").write_text("\n".join(lines))
