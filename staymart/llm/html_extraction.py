@@ -23,6 +23,10 @@ _TEXT_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre ul".split()
 )
 _ARTICLE_TAGS = frozenset({"article", "main"})
+_PAGE_TAGS = frozenset({"root", "html", "body"})
+
+# Elements within an article that are menus if nearly all their text is links.
+_LIST_TAGS = frozenset("div ol section table ul".split())
 
 # The share of a paragraph's points that goes to its container, and to the next ancestors.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
@@ -66,34 +70,39 @@ def main_text(html: str) -> str:
     link_chars = _subtree_totals(elements, ((block.element, block.link_chars) for block in blocks))
     density = {element: link_chars[element] / count for element, count in chars.items()}
     scores = _container_scores(blocks, density)
+    if not any(scores.values()):
+        return ""
 
     best = _whole_article(max(scores, key=scores.get), chars)
-    least = max(_SIBLING_SHARE * max(scores.values()), _SIBLING_LEAST_SCORE)
-
-    def continues_article(sibling: Element) -> bool:
-        if density[sibling] >= _PROSE_LINK_DENSITY:
-            return False
-        is_alike = bool(best.classes) and (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        if is_alike or scores.get(sibling, 0) >= least:
-            return True
-        is_prose = sibling.tag == "p" and chars[sibling] >= _SIBLING_PARAGRAPH_CHARS
-        return sibling.tag == "h1" or (is_prose and best.tag not in _ARTICLE_TAGS)
-
-    kept = {best}
+    kept = {best, *_further_parts(best, scores, chars, density)}
     for element in filter(chars.__contains__, elements):
-        if element.parent in kept:
-            is_menu = density[element] > _MENU_LINK_DENSITY and element.tag in ("div", "ol", "section", "table", "ul")
-            if not is_menu:
-                kept.add(element)
-        elif element.parent is best.parent and continues_article(element):
+        is_menu = element.tag in _LIST_TAGS and density[element] > _MENU_LINK_DENSITY
+        if element.parent in kept and not is_menu:
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept) if any(scores.values()) else ""
+    return "\n".join(block.text for block in blocks if block.element in kept)
+
+
+def _further_parts(
+    best: Element, scores: dict[Element, float], chars: Counter[Element], link_density: dict[Element, float]
+) -> Iterator[Element]:
+    """The siblings of the best container that score well, are of its kind, or are its title or more of its prose."""
+    least = max(_SIBLING_SHARE * max(scores.values()), _SIBLING_LEAST_SCORE)
+    # A nested container without blocks inside is only a paragraph, which needs no class to be like the others.
+    is_nested = best.tag == "div" and best.parent.tag not in _PAGE_TAGS
+    has_kind = best.classes or (is_nested and all(other.parent is not best for other in chars))
+    for sibling in chars:
+        if sibling.parent is best.parent and link_density[sibling] < _PROSE_LINK_DENSITY:
+            is_alike = has_kind and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+            is_prose = sibling.tag == "p" and chars[sibling] >= _SIBLING_PARAGRAPH_CHARS
+            is_loose_part = sibling.tag == "h1" or (is_prose and best.tag not in _ARTICLE_TAGS)
+            if is_alike or is_loose_part or scores.get(sibling, 0) >= least:
+                yield sibling
 
 
 def _furniture(elements: list[Element], blocks: list[TextBlock]) -> set[Element]:
     """The elements that are marked as surrounding the article, with all that they hold.
 
-    A mark is ignored on a wrapper around the article and most of the page's text, such as ``class="has-sidebar"``.
+    A mark is ignored on a wrapper around the article and most of the page's text, such as ``class="sidebar-left"``.
     The header of an article keeps its headings.
     """
     chars = _subtree_totals(elements, ((block.element, len(block.text)) for block in blocks))
@@ -108,7 +117,7 @@ def _furniture(elements: list[Element], blocks: list[TextBlock]) -> set[Element]
         if element.parent in marked:
             if not (element.is_heading and element.parent in title_frames):
                 marked.add(element)
-        elif element.is_furniture and element.tag not in ("html", "body", "main"):
+        elif element.is_furniture and element.tag not in (*_PAGE_TAGS, "main"):
             holds_most = 2 * chars[element] > chars[page] and 2 * paragraphs[element] > paragraphs[page]
             if not (titles[element] and holds_most) and not (element.is_heading and element in in_article):
                 marked.add(element)

@@ -35,6 +35,9 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 
+# Class names that start like this tell what an element has or is about, and not what it is.
+_DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
+
 # Elements whose end tag may be left out, each with the start tags that end it.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {
@@ -103,7 +106,7 @@ class _Reader(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-        is_furniture = tag in _FURNITURE_TAGS or _has_furniture_name(values)
+        is_furniture = tag in _FURNITURE_TAGS or (bool(values) and _has_furniture_name(values))
         if tag in _BLOCK_TAGS:
             self._current = Element(tag, self._current, values.get("class", ""), is_furniture)
             self.elements.append(self._current)
@@ -151,5 +154,6 @@ class _Reader(HTMLParser):
 
 
 def _has_furniture_name(values: dict[str, str]) -> bool:
-    names = [values[attribute] for attribute in ("class", "id", "role") if attribute in values]
-    return any(word.lower() in _FURNITURE_WORDS for name in names for word in _NAME_WORD.findall(name))
+    names = (name for attribute in ("class", "id", "role") for name in values.get(attribute, "").split())
+    words = (word for name in names if not name.startswith(_DESCRIBING_PREFIXES) for word in _NAME_WORD.findall(name))
+    return any(word.lower() in _FURNITURE_WORDS for word in words)

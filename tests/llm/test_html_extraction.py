@@ -47,9 +47,11 @@ PAGES = {
         f"Port\n{TOLD}\n{TOLD}\nEnd.",
     ),
     "marked_wrappers": (
-        f'<body class="nav-open"><form><div class="has-sidebar"><div><h1>Port</h1>{STORY}</div><aside>no</aside></div>',
+        f'<body class="nav-open"><form><div class="sidebar-top"><div><h1>Port</h1>{STORY}</div><aside>no</aside></div>',
         f"Port\n{TOLD}",
     ),
+    "descriptive_classes": (f'<div class="post tag-social has-comments">{STORY}</div><aside>{OTHER}</aside>', TOLD),
+    "divisions_as_paragraphs": (f"<div><div>{OTHER}</div><div>End.</div></div><div>Imprint</div>", f"{OTHER[:-1]}\nEnd."),
     "white_space_and_references": (
         "<p> Fish\n\t&amp; <i>ch</i>ips&nbsp;&#8364;5 &lt;p&gt; &amp;amp; </p><p> </p><p>a<br>b</p>",
         "Fish & chips €5 <p> &amp;\na\nb",
