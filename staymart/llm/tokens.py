@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
@@ -27,7 +29,11 @@ _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2000
 
 # Text that a tokenizer encodes differently word by word if it keeps white space, or merges or marks across it.
-_PROBE = "  It's one\ttest,\n\nof the 12 words  \r\nin café É. of the end "
+_PROBE = "  It's one\ttest,\n\nof the 12 mixedCase WORDS  \r\nin café É. of the end "
+
+# Most unseen words are Latin letters, which end at this code point, and then at most one of these marks.
+_LATIN_END = 0x250
+_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,6 +84,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._spellings = self._spell_letters()
+        self._mark_ids = {mark: self._text_ids(mark) for mark in _MARKS if len(self._split(f"a{mark}")) == 2}
+        letters, marks = "".join(map(chr, self._spellings)), "".join(self._mark_ids)
+        self._plain = re.compile(f"([ {letters}]+)([ {marks}]?)")
         marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self._by_word = marks_word_ends and self._text_ids(_PROBE) == b"".join(self._word_ids(_PROBE.split()))
 
@@ -101,9 +111,30 @@ class _Encoder:
         return encoded
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pack(np.array(encoding.ids, TOKEN_ID), bounds).to_numpy(zero_copy_only=False).tolist()
+        """Plain words go straight to the tokenizer's model, since normalising and splitting take most of its time."""
+        matches, merge = list(map(self._plain.fullmatch, words)), self._tokenizer.model.tokenize
+
+        def plain_ids(letters: str, mark: str) -> bytes:
+            ids = [token.id for token in merge(letters.translate(self._spellings))]
+            return struct.pack(f"<{len(ids)}I", *ids) + self._mark_ids.get(mark, b"")
+
+        others = [word for word, match in zip(words, matches) if not match]
+        encoding = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(others) + 1))
+        other_ids = iter(pack(np.array(encoding.ids, TOKEN_ID), bounds).to_numpy(zero_copy_only=False))
+        return [plain_ids(*match.groups()) if match else next(other_ids) for match in matches]
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What the model is given for each Latin letter within a word. None, if a word could hide an added token."""
+        if any(token.content.rstrip(_MARKS).isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        split = {code: self._split(f"a{chr(code)}a") for code in range(_LATIN_END) if chr(code).isalpha()}
+        return {code: parts[0][1:-1] for code, parts in split.items() if re.fullmatch("a[^ ]+a", " ".join(parts))}
+
+    def _split(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normaliser.normalize_str(text) if normaliser else text
+        return [part for part, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
     def _text_ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
