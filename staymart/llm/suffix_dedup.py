@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ _LEAST_BLOCK_BYTES = 1 << 18
 _RUN_SUFFIXES = 1 << 17
 
 # These bound what is collected and sent to every task. With more blocks than ranges, each range is merged in lanes.
-_MOST_RANGES = 2048
+MOST_RANGES = 2048
 _SAMPLES_PER_RANGE = 32
 _SAMPLED_BLOCKS = 6
 
@@ -128,7 +128,7 @@ class _SuffixSort:
 
     @property
     def range_count(self) -> int:
-        return min(self.block_count, _MOST_RANGES)
+        return min(self.block_count, MOST_RANGES)
 
     def sample(self, documents: pa.Table, judged: pa.Table) -> pa.Table:
         wanted = self.range_count * _SAMPLES_PER_RANGE // min(self.block_count, _SAMPLED_BLOCKS)
@@ -167,9 +167,17 @@ class _SuffixSort:
         shared, hot = shared_stretches(block, judged, self.window, self.block_count)
         for begin in range(0, len(shared), _RUN_SUFFIXES):
             yield self._sorted_run(block, shared[begin : begin + _RUN_SUFFIXES], whole_windows=False)
-        at_once = _RUN_SUFFIXES // (self.lead_width + 1) * 2
-        for begin in range(0, len(hot), at_once):
-            yield self._sorted_run(block, self._windows(hot[begin : begin + at_once]), whole_windows=True)
+        for begin in range(0, len(hot), _RUN_SUFFIXES):
+            yield from self._window_runs(block, hot[begin : begin + _RUN_SUFFIXES])
+
+    def _window_runs(self, block: Block, hot: np.ndarray) -> Iterator[_Run]:
+        """Most hot stretches equal one of an earlier document in the block. Only the others are taken apart."""
+        findings = self._sorted_run(block, hot, whole_windows=False).findings
+        settled = findings[findings["high"] > 0]
+        unsettled, at_once = hot[~np.isin(hot["start"], settled["start"])], 2 * _RUN_SUFFIXES // (self.lead_width + 1)
+        for begin in range(0, len(unsettled), at_once):
+            run = self._sorted_run(block, self._windows(unsettled[begin : begin + at_once]), whole_windows=True)
+            yield run if begin else replace(run, findings=np.concatenate([settled, run.findings]))
 
     def _windows(self, stretches: np.ndarray) -> np.ndarray:
         bounds = bounds_of(stretches["stop"] - stretches["start"] - self.window + 1)
