@@ -1,7 +1,7 @@
 """Sharding by histogram sort (Kalé and Krishnan, 1993): find the splitters first, then move every row once.
 
 Candidate boundaries, the probes, go to all partitions, which count the exact bytes between them. Where no probe is
-close enough to an ideal cut, the interval around that cut is probed more finely. The rounds read only a narrow table
+close enough to an ideal cut, the interval around that cut is probed more finely. The passes read only a narrow table
 of keys and sizes, and return a bounded number of counts. Only DataFrame functions are used.
 """
 

@@ -66,7 +66,8 @@ def odd_rows(seed=0, long_words=60_000):
     chance = random.Random(seed)
     long_text, twice = prose(chance, long_words), prose(chance, 60)
     rows = list(enumerate([*ODD_TEXTS, long_text, f"{long_text} more", "x" * 100_000, "x" * 70_000], start=9000))
-    return [*rows, (-(2**63), "lowest"), (2**63 - 2, twice), (8000, twice), (8000, twice), (None, twice), (None, "lost")]
+    copies = [(doc_id, twice) for doc_id in (2**63 - 2, 8000, 8000, None)]
+    return [*rows, (-(2**63), "lowest"), *copies, (None, "lost")]
 
 
 def documents(spark, rows, schema="doc_id bigint, text string"):

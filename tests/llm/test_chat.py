@@ -23,21 +23,16 @@ def test_only_the_first_of_the_maximal_conversations_are_rendered(request, sessi
     chance, logged = random.Random(5), [[("user", "Hello")]]
     for _ in range(150):
         earlier = chance.choice(logged)
-        more = [(chance.choice(["user", "assistant"]), chance.choice(["a", "b", "é"])) for _ in range(chance.randrange(4))]
+        more = [(chance.choice(["user", "assistant"]), chance.choice("abé")) for _ in range(chance.randrange(4))]
         logged.append(earlier[: chance.choice([None, None, 1, 3])][:: chance.choice([1, 1, 1, -1])] + more)
     chance.shuffle(logged)
-    expected = {
-        conv_id: written(own)
-        for conv_id, own in enumerate(logged)
-        if logged.index(own) == conv_id and not any(len(other) > len(own) and other[: len(own)] == own for other in logged)
-    }
-    rows = [(conv_id, at * (1 + conv_id % 2), *turn) for conv_id, own in enumerate(logged) for at, turn in enumerate(own)]
-    rows = chance.sample(rows, len(rows)) + rows[::7]
+    continued = [own[:length] for own in logged for length in range(len(own))]
+    expected = {logged.index(own): written(own) for own in logged if own not in continued}
+    rows = [(key, at * (1 + key % 2), *turn) for key, own in enumerate(logged) for at, turn in enumerate(own)]
+    given = turns(request.getfixturevalue(session), chance.sample(rows, len(rows)) + rows[::7])
 
     rendered = {}
-    for conv_id, _, _, text, _ in rows_of(
-        format_conversations(turns(request.getfixturevalue(session), rows), part_turns=part_turns)
-    ):
+    for conv_id, _, text in rows_of(format_conversations(given, part_turns=part_turns), "conv_id", "part", "text"):
         rendered[conv_id] = rendered.get(conv_id, "") + text
     assert rendered == expected and 20 < len(expected) < 100
 

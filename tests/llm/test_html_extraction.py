@@ -13,11 +13,11 @@ from staymart.llm.html_extraction import extract_main_text, main_text
 from tests.llm.corpora import documents
 from tests.support import rows_of
 
-FIRST = "The harbour, closed since March, reopened on Monday, and the first boats were out well before the sun came up."
+FIRST = "The harbour, closed since March, reopened on Monday, and the first boats were out before the sun came up."
 SECOND = "Fishers, ferry crews and the council all welcomed the news, though dredging is to go on until the autumn."
-OTHER = "Something else entirely, at some length, with commas, clauses, asides, and more words than the article has. " * 3
+OTHER = "Something else entirely, at length, with commas, clauses, asides, and more words than the article has. " * 3
 STORY, TOLD = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
-LINKS = "".join(f'<li><a href="/{number}">{OTHER}</a></li>' for number in range(9))
+LINKS = f'<li><a href="/other">{OTHER}</a></li>' * 9
 FRAGMENTS = "<p> </p> <div> </div> <a/href> </a> <li> <td> <nav> <article> <svg> </svg> <h1/> <![ <!-- &# < x".split()
 
 PAGES = {
@@ -43,7 +43,7 @@ PAGES = {
         f"Port\n{FIRST}\n{TOLD}\n{TOLD}\nEnd.",
     ),
     "sections": (
-        f"<article><header><h1>Port</h1><p>2 min read</p></header><section>{STORY * 2}</section><section>End.</section>",
+        f"<article><header><h1>Port</h1><p>2 min read</p></header><section>{STORY * 2}</section><section>End.",
         f"Port\n{TOLD}\n{TOLD}\nEnd.",
     ),
     "marked_wrappers": (
@@ -51,7 +51,7 @@ PAGES = {
         f"Port\n{TOLD}",
     ),
     "descriptive_classes": (f'<div class="post tag-social has-comments">{STORY}</div><aside>{OTHER}</aside>', TOLD),
-    "divisions_as_paragraphs": (f"<div><div>{OTHER}</div><div>End.</div></div><div>Imprint</div>", f"{OTHER[:-1]}\nEnd."),
+    "divisions_as_paragraphs": (f"<div><div>{OTHER}</div><div>End.</div></div><div>Imprint", f"{OTHER[:-1]}\nEnd."),
     "white_space_and_references": (
         "<p> Fish\n\t&amp; <i>ch</i>ips&nbsp;&#8364;5 &lt;p&gt; &amp;amp; </p><p> </p><p>a<br>b</p>",
         "Fish & chips €5 <p> &amp;\na\nb",
@@ -99,7 +99,8 @@ def test_odd_rows_keep_their_other_columns(spark):
 def test_the_entry_point_gives_the_blocks_of_each_article_element(spark, supplied_dir):
     def article(page):
         blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        words = (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks)
+        text = "\n".join(" ".join(own) for own in words if own)
         return page["page_id"], page["url"], text, len(text)
 
     pages = pq.read_table(f"{supplied_dir}/pages.parquet").to_pylist()

@@ -36,9 +36,8 @@ def test_measures_equal_those_counted_by_hand(spark):
 def test_accuracies_are_recovered_without_labels_and_beat_a_majority_vote():
     chance, accuracies = random.Random(8), (0.97, 0.9, 0.7, 0.6, 0.6, 0.5)
     truths = chance.choices([1, -1], [3, 1], k=30_000)
-    cast = [
-        tuple(chance.choices([truth, -truth, 0], [right, 1 - right, 0.3])[0] for right in accuracies) for truth in truths
-    ]
+    odds = [(right, 1 - right, 0.3) for right in accuracies]
+    cast = [tuple(chance.choices([truth, -truth, 0], own)[0] for own in odds) for truth in truths]
     model = fit_vote_model(Counter(cast), len(accuracies))
     assert model.good_share == pytest.approx(0.75, abs=0.03)
     assert model.right_on_good + model.right_on_bad == pytest.approx(accuracies * 2, abs=0.05)

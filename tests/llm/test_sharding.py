@@ -56,9 +56,10 @@ def test_odd_rows_are_each_placed_once(spark, shards):
 
 
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):
-    write_shards(assign_shards(spark.range(500).selectExpr("id AS doc_id", "string(id) AS text"), 2), str(tmp_path / "s"))
+    rows = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text")
+    write_shards(assign_shards(rows, 2), str(tmp_path / "shards"))
     for shard in range(2):
-        files = sorted(tmp_path.glob(f"s/shard={shard}/*.parquet"))
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(len(slots)))
 

@@ -99,5 +99,6 @@ def test_no_rows_give_no_rows(spark):
 def test_the_entry_point_writes_fingerprints_in_hexadecimal(spark, data_root):
     folder = data_root / "sf0.001"
     table = pq.read_table(folder / "documents.parquet").to_pydict()
-    expected = [(i, f"{bits & ALL_BITS:016x}", first) for i, bits, first in by_hand(zip(table["doc_id"], table["text"]))]
+    components = by_hand(zip(table["doc_id"], table["text"]))
+    expected = [(doc_id, f"{bits & ALL_BITS:016x}", first) for doc_id, bits, first in components]
     assert rows_of(queries.simhash_near_dedup(spark, str(folder))) == expected
