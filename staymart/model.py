@@ -210,5 +210,18 @@ RESERVATION_ROOM = Table(
     lineage=(SRC_ROW,),
 )
 
+# Each changed booking's latest message and its key, which outlast a delete. ``built_id`` is the key from the build.
+BOOKING_VERSIONS = Table(
+    "booking_versions",
+    (
+        SRC_ROW,
+        BOOKING_FEED["message_id"],
+        BOOKING_FEED["changed_at"],
+        RESERVATION["reservation_id"],
+        Field("built_id", "bigint"),
+    ),
+    key=("src_row",),
+)
+
 # The tables that have foreign keys.
 CHILD_TABLES = (ROOM_TYPE, CUSTOMER, RESERVATION, RESERVATION_ROOM)

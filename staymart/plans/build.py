@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.model import COUNTRY, RESERVATION, RESERVATION_ROOM, STAGING
+from staymart.model import BOOKING_VERSIONS, COUNTRY, RESERVATION, RESERVATION_ROOM, STAGING
 from staymart.operators.constraints import IntegrityError
 from staymart.operators.grouping import union_all, with_placeholders
 from staymart.plans.dimensions import DIMENSIONS, DimensionBuilder
@@ -88,7 +88,7 @@ def build_from_staging(
 ) -> Snapshot:
     """Rebuild the dimensions, the fact and optionally its bridge from staged bookings, in one commit."""
     with warehouse.begin() as draft:
-        draft.drop(*DERIVED_TABLES)
+        draft.drop(*DERIVED_TABLES, BOOKING_VERSIONS)
         forget_batches(draft)
         DimensionBuilder(draft, quarantine).build(staging)
         build_fact(draft, staging, quarantine)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.bookings import name_parts_key, typed
 from staymart.functions.folding import match_key
-from staymart.model import CUSTOMER, ROOM_ROLES, ROOM_TYPE
+from staymart.model import ROOM_ROLES, ROOM_TYPE
 from staymart.operators.codegen import codegen_break
 from staymart.operators.grouping import named
 from staymart.operators.joins import lookup

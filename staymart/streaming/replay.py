@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.model import BOOKING_FEED
 from staymart.session import STATE_SETTINGS, is_local, settings_unless_set
+from staymart.sources.batches import fingerprint
 from staymart.sources.files import Folder
 from staymart.sources.warehouse import Warehouse
 
@@ -67,12 +68,13 @@ def backfill_feed(
 ) -> None:
     """Run the named job over stored messages, delivered in equal spans of the time at which they were sent.
 
-    The deliveries stay beside the job's saved progress, which refers to their files. They depend on nothing but the
-    messages, so a repeated backfill cuts them in the same places.
+    The deliveries stay beside the job's saved progress, which refers to their files. They are cut and named by their
+    content alone, so a repeated backfill lands only what is missing, and other messages are never mistaken for them.
     """
     spark, folder = warehouse.spark, f"{warehouse.location}/landing/{name}"
     sent = F.unix_seconds("sent_at")
     first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
-    delivery = F.format_string("%04d", F.floor((sent - first) * deliveries / (last - first + 1)))
+    number = F.floor((sent - first) * deliveries / (last - first + 1))
+    delivery = F.format_string(f"{fingerprint(messages.select('message_id'))}-%04d", number)
     writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
     backfill(spark, folder, writer.parquet, lambda: job(read_feed(spark, folder), warehouse), deliveries)

@@ -10,32 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
-from staymart.model import BOOKING_COLUMNS, BOOKING_FEED, RESERVATION, RESERVATION_ROOM, SRC_ROW
+from staymart.model import BOOKING_COLUMNS, BOOKING_VERSIONS, RESERVATION, RESERVATION_ROOM
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
 from staymart.operators.pruning import near_keys
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.fact import build_bridge, reservation_rows
-from staymart.schema import Field, Table
+from staymart.schema import Table
 from staymart.sources.scratch import materialise, scratch_scope
 from staymart.sources.upserts import read_current, upsert
 from staymart.sources.warehouse import PLACE, PUBLISHED, Draft, Snapshot
 from staymart.updates.changes import is_delete, latest_message
 from staymart.updates.increments import LAST_KEY_MARK, extend_dimensions, guest_keys, last_reservation_key
 
-# Each changed booking's latest message and its key, which outlast a delete. ``built_id`` is the key from the build.
-BOOKING_VERSIONS = Table(
-    "booking_versions",
-    (
-        SRC_ROW,
-        BOOKING_FEED["message_id"],
-        BOOKING_FEED["changed_at"],
-        RESERVATION["reservation_id"],
-        Field("built_id", "bigint"),
-    ),
-    key=("src_row",),
-)
-
 _GUEST_KEYS = guest_keys("changes")
 
 
@@ -87,13 +74,14 @@ def _retire_superseded(draft: Draft, messages: DataFrame) -> DataFrame:
 
     def retire(table: Table) -> DataFrame:
         rows = lookup(draft.read_built(table, placed=True).where(nearby), newer.select("src_row"), ["src_row"], "semi")
-        rows = materialise(rows.select(*PLACE, "src_row", F.col(RESERVATION.id).alias("stored_id")), "superseded")
+        rows = materialise(rows.select(*PLACE, "src_row", RESERVATION.id), "superseded")
         draft.retire(table, rows)
         return rows
 
     last_key = last_reservation_key(draft)
     stored, _ = side_by_side(draft.warehouse.spark, lambda: retire(RESERVATION), lambda: retire(RESERVATION_ROOM))
-    keyed = newer.join(stored.drop(*PLACE), "src_row", "left").withColumns(
+    stored_ids = stored.groupBy("src_row").agg(F.min(RESERVATION.id).alias("stored_id"))
+    keyed = newer.join(stored_ids, "src_row", "left").withColumns(
         {
             RESERVATION.id: F.coalesce(RESERVATION.id, "stored_id"),
             "built_id": F.when(F.isnull("applied"), F.col("stored_id")).otherwise(F.col("built_id")),

@@ -119,7 +119,11 @@ CASES = [
     (
         "guest_trips",
         "true",
-        [(1, 1, day(29), day(33), 2, 400, None), (1, 2, day(40), day(41), 1, 0, 7), (2, 1, day(43), day(44), 1, 80, None)],
+        [
+            (1, 1, day(29), day(33), 2, 400, None),
+            (1, 2, day(40), day(41), 1, 0, 7),
+            (2, 1, day(43), day(44), 1, 80, None),
+        ],
     ),
     ("rebooking_after_cancel", "true", [(4, 5, 3, -20)]),
     ("shared_hotel_guests", "true", [(1, 2, 1, 1 / 2)]),

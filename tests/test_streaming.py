@@ -19,7 +19,7 @@ from staymart.streaming import activity, current, landing, queries, replay, sink
 from staymart.streaming.replay import catch_up, read_feed
 from staymart.updates.increments import adopt_tables
 from tests.awkward import awkward_tables
-from tests.samples import arrow_table, booking_line, message, write_exports
+from tests.samples import arrow_table, booking_line, message, write_exports, write_tables
 from tests.support import Interrupted, assert_same_table, fail_on_call, rows_of, run_sql
 
 READERS = {
@@ -159,14 +159,22 @@ def test_every_streaming_query_survives_a_failure_at_a_commit(spark, awkward_dir
 
     monkeypatch.setattr(Warehouse, "add_manifest", failing_commit)
     monkeypatch.setattr(replay, "catch_up", failing_start)
+    names = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        running = {name: pool.submit(run_twice, name) for name in QUERIES if QUERIES[name].__module__ == queries.__name__}
+        running = {name: pool.submit(run_twice, name) for name in names}
     for name, outcome in running.items():
         with subtests.test(name):
             expected = run_sql(awkward_dir, statement(WITHOUT_OPEN_KEYS.get(name, name)))
             assert_same_table(outcome.result().select(expected.column_names), expected)
 
 
+def test_a_backfill_of_a_longer_feed_adds_only_its_new_messages(spark, warehouse, tmp_path):
+    for count in (1, 2):
+        feed = {BOOKING_FEED: [message(number, number, "new", 0) for number in range(count)]}
+        hours = queries.stream_hourly_activity(spark, write_tables(tmp_path / str(count), feed), warehouse.location)
+        assert rows_of(hours, "messages") == [(count,)]
+
+
 def test_only_ids_pass_through_python_on_their_way_to_the_current_bookings(spark, warehouse, tmp_path, monkeypatch):
     thinned = []
     monkeypatch.setattr(sinks, "drop_repeats", lambda rows, *keys: thinned.append(rows.columns) or rows)

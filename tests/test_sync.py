@@ -49,6 +49,15 @@ def test_reservations_keep_their_keys_through_changes_deletes_and_repeats(spark,
     assert compacted.read(RESERVATION_ROOM).count() == 4 and not any("retired" in name for name in compacted.folders)
 
 
+def test_a_rebuild_forgets_earlier_changes_and_a_booking_stored_twice_becomes_one(spark, warehouse):
+    for refs in ([20], [10, 20]):
+        build_from_staging(warehouse, frame(spark, STAGING, list(map(booking, refs))), bridge=True)
+        with warehouse.begin() as draft:
+            draft.write(RESERVATION, spark.sql("SELECT 9 AS reservation_id, 20 AS src_row"), append=True)
+            apply_messages(draft, frame(spark, BOOKING_FEED, [message(1, 20, "amend", 0, adults=5)]))
+    assert rows_of(warehouse.read(RESERVATION), "reservation_id", "guest_adults") == [(1, 2), (2, 5)]
+
+
 @pytest.mark.parametrize("folder", ["supplied_dir", "empty_dir"])
 def test_the_synced_fact_has_each_bookings_latest_state(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

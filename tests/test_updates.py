@@ -149,11 +149,14 @@ def test_supplied_channels_keep_their_keys_and_are_matched(spark, warehouse, tmp
 
 def test_a_batch_is_known_by_its_rows_and_not_by_its_path(spark, warehouse, tmp_path):
     first, copy = (write_tables(tmp_path / name, {STAGING: [booking(1), booking(2)]}) for name in ("first", "copy"))
-    counts = [queries.append_reservations(spark, path, warehouse.location).count() for path in (first, f"{first}/", copy)]
+
+    def append(folder):
+        return queries.append_reservations(spark, folder, warehouse.location).count()
+
+    assert append(first) == append(f"{first}/") == append(copy) == 2
     frame(spark, STAGING, [booking(1, adults=3)]).write.mode("overwrite").parquet(f"{first}/{STAGING.name}.parquet")
-    assert [*counts, queries.append_reservations(spark, first, warehouse.location).count()] == [2, 2, 2, 3]
-    assert all("customer_id:required" in reasons for (reasons,) in rows_of(warehouse.read(RESERVATION.flagged), "reasons"))
-    assert warehouse.read(RESERVATION.flagged).count() == 3
+    assert append(first) == 3
+    assert warehouse.read(RESERVATION.flagged).where("contains(reasons, 'customer_id:required')").count() == 3
 
 
 def test_a_name_cannot_stand_for_two_batches(warehouse, tmp_path):

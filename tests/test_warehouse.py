@@ -63,7 +63,7 @@ def test_expiry_removes_only_what_this_run_wrote_and_no_kept_version_uses(spark,
         with warehouse.begin() as draft:
             draft.write(STOCK, spark.range(start, start + 1), append)
     left = warehouse.expire(keep=2)
-    assert {version: ids(warehouse.snapshot(version)) for version in warehouse.versions()} == {1: [0], 4: [2, 3], 5: [4]}
+    assert {number: ids(warehouse.snapshot(number)) for number in warehouse.versions()} == {1: [0], 4: [2, 3], 5: [4]}
     assert len(list(Path(warehouse.location).glob("tables/stock/*"))) == 4
     assert len(left) == 2 and left[1].endswith(earlier_run.folders[STOCK.name][0])
 
