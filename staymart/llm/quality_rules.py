@@ -9,7 +9,7 @@ have at most 3 ** r of those.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -155,21 +155,24 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` counts the words that lie in a run of three which
     occurs more than once in the text, the first time included.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, rare = map(F.col, ("text", "words", "lines", "rare"))
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Without the commonest characters, little is left for the searches for all others.
+        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("rare"),
     )
+    word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.length(text) - _length_without(text, f"[{SYMBOLS}]+"),
+        "word_chars": word_chars,
+        "n_symbols": _count_characters(rare, f"[{SYMBOLS}]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"[.!?…\"”»]\s*$"))),
-        "n_letters": _length_without(text, r"[^\p{L}\p{M} ]+") - F.length(text) + F.length(F.replace(text, F.lit(" "))),
-        "n_capitals": F.length(text) - _length_without(text, r"\p{Lu}+"),
+        "n_letters": word_chars - _count_characters(rare, r"[^\p{L}\p{M}]"),
+        "n_capitals": _count_characters(rare, r"\p{Lu}"),
         "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
     }
@@ -178,29 +181,44 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     return split.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _length_without(text: Column, pattern: str) -> Column:
-    return F.length(F.regexp_replace(text, pattern, ""))
+def _count_characters(text: Column, character_class: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows by a 64-bit hash, take those with an equal neighbour, and count the words that they cover."""
+    """Sort the windows, take those with an equal neighbour, and count the words that they cover.
 
-    def window(start: Column) -> Column:
-        digest = F.xxhash64(*(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(digest.alias("digest"), start.alias("start"))
+    Numbers sort much faster than texts. So each window is first one number, its hash above its start, and only those
+    whose hash occurs twice are then compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_REPEAT_WINDOW)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def among(digests: Column) -> Column:
-            return F.filter(
-                windows["start"],
-                lambda _, at: (digests[at] == F.get(digests, at - 1)) | (digests[at] == F.get(digests, at + 1)),
-            )
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(bind(windows["digest"], among))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window))
-    return F.when(F.size(words) > _REPEAT_WINDOW, bind(bind(windows, repeated_starts), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), as_number)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.transform(suspects, as_text), lambda suspect: suspect.text)
+    return F.when(F.size(words) > _REPEAT_WINDOW, bind(F.sort_array(repeated.start), covered)).otherwise(0)
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Sorting the items must bring equal keys together."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
+        )
+
+    return bind(F.sort_array(items), with_equal_neighbour)
