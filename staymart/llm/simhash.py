@@ -45,17 +45,18 @@ def find_near_duplicates(
     other columns are ignored, and no rows give no rows. ``bucket_limit`` changes the plan, never the result.
     """
     prints = materialise(fingerprint_documents(documents, shingle_words), "fingerprints")
-    classes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "print-classes")
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
+    classes = materialise(classes, "print-classes")
     links = link_close_fingerprints(classes.select("fingerprint"), max_distance, bucket_limit)
+
+    # Most documents are alone and name their own component, so only the others' names are joined back.
     linked = lookup(classes, connected_components(links).toDF("fingerprint", "component"), ["fingerprint"])
-    names = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("lowest_id"))
-    named = lookup(
-        linked.withColumn("component", F.coalesce("component", "fingerprint")),
-        materialise(names, "component-names"),
-        ["component"],
-    ).select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
-    labelled = lookup(prints, materialise(named, "print-components"), ["fingerprint"], "inner")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    accompanied = linked.where("component IS NOT NULL OR members > 1")
+    accompanied = materialise(accompanied.withColumn("component", F.coalesce("component", "fingerprint")), "grouped")
+    names = materialise(accompanied.groupBy("component").agg(F.min("first_id").alias("lowest_id")), "component-names")
+    named = lookup(accompanied, names, ["component"], "inner").select("fingerprint", "lowest_id")
+    labelled = lookup(prints, materialise(named, "print-components"), ["fingerprint"])
+    return labelled.select("doc_id", "fingerprint", F.coalesce("lowest_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
