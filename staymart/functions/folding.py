@@ -1,12 +1,14 @@
 """Comparison keys for text, so that case, accents and composition make no difference while white space does.
 
 The rule is Spark's own ``UNICODE_CI_AI`` collation, for every script. Grouping by a collated column would be a sort
-that calls ICU for every comparison, and streaming state cannot be keyed by one. So each text is turned into the
-collation's sort key once. That is an ordinary string, which hashes, joins and pre-aggregates like any other.
+that calls the collator for every comparison, and all tasks of an executor take turns at one collator. So each text
+becomes an ordinary string, which hashes, joins and pre-aggregates like any other. Plain ASCII is only put in lower
+case. Any other text becomes its sort key, in which each weight that an ASCII character has is spelled as that one.
 """
 
 from __future__ import annotations
 
+import string
 from functools import cache
 
 from pyspark import SparkContext
@@ -15,14 +17,13 @@ from pyspark.sql import functions as F
 
 COLLATION = "UNICODE_CI_AI"
 
+# Anything but printable ASCII and white space. The collation ignores the other ASCII control characters.
+_NOT_PLAIN = r"[^\x09-\x0D\x20-\x7E]"
+
 
 def match_key(text: Column | str) -> Column:
-    """An opaque key that is equal exactly when the texts are under the collation. Null stays null, and '' stays ''."""
-    sort_key, conversions = _catalyst()
-    collated = conversions.expression(F.collate(text, COLLATION)._jc)
-    key = Column(conversions.column(sort_key(collated)))
-    # A sort key ends with its only zero byte.
-    return F.substring_index(F.decode(key, "ISO-8859-1"), "\0", 1)
+    """A key that is equal exactly when the texts are under the collation. Null stays null."""
+    return F.when(F.regexp_like(text, F.lit(_NOT_PLAIN)), _spelled(_sort_key(text))).otherwise(F.lower(text))
 
 
 def unaccented_lower(text: Column | str) -> Column:
@@ -32,6 +33,29 @@ def unaccented_lower(text: Column | str) -> Column:
     return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(lower)
 
 
+def _sort_key(text: Column | str) -> Column:
+    collation_key, conversions = _catalyst()
+    return Column(conversions.column(collation_key(conversions.expression(F.collate(text, COLLATION)._jc))))
+
+
+def _spelled(sort_key: Column) -> Column:
+    """Widen every weight of one or two bytes to one character, and then translate those of ASCII characters."""
+    weights = _ascii_weights()
+    first_of_two = "".join(sorted({rf"\x{weight[0]:02X}" for weight in weights.values() if len(weight) == 2}))
+    widened = F.regexp_replace(F.decode(sort_key, "ISO-8859-1"), f"(?s)(?=(.))[{first_of_two}]?(.)", "\0\1$1$2")
+    known = "".join(bytes([0, 1, weight[0], weight[-1]]).decode("utf-32-be") for weight in weights.values())
+    return F.translate(F.decode(F.encode(widened, "ISO-8859-1"), "UTF-32"), known, "".join(weights))
+
+
+@cache
+def _ascii_weights() -> dict[str, bytes]:
+    """The collation's weight of each plain character, and last the zero that ends a sort key and spells nothing."""
+    spark = SparkContext._jvm.org.apache.spark
+    collations, as_text = spark.sql.catalyst.util.CollationFactory, spark.unsafe.types.UTF8String.fromString
+    sort_key, collation = collations.getCollationKeyBytes, collations.collationNameToId(COLLATION)
+    return {char: bytes(sort_key(as_text(char), collation))[:-1] for char in string.printable.lower()} | {"": b"\0"}
+
+
 @cache
 def _catalyst():
     """Spark computes sort keys for its own hash joins on collated text, but has no SQL function that gives them."""

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.functions.codes import decode, format_code, is_code, repair_code
+from staymart.functions.codes import decode, format_code, repair_code
 from staymart.functions.dates import parse_date
 from staymart.functions.folding import match_key, unaccented_lower
 from staymart.functions.names import first_name, last_name
@@ -127,8 +127,8 @@ def decomposable_characters():
 
 
 def test_unaccented_text_keeps_letters_that_a_match_key_folds(check):
-    expected = {"Hôtel BJØRN": ("hotel bjørn", True), "Straße ": ("straße ", True), None: (None, None)}
-    check(expected, unaccented_lower, lambda text: is_code(text, "hotel bjorn", "strasse "))
+    expected = {"Hôtel BJØRN": ("hotel bjørn", "hotel bjorn"), "Straße ": ("straße ", "strasse "), None: (None, None)}
+    check(expected, unaccented_lower, match_key)
 
 
 def test_unaccented_text_is_decomposed_in_every_script(check):
@@ -147,6 +147,8 @@ def test_match_keys_group_texts_as_the_unicode_collation_does(spark):
     """.split()
     words += [f"Ana{gap}Lee" for gap in ("", " ", "  ", "\t", "-", "\N{NO-BREAK SPACE}", "\N{SOFT HYPHEN}")]
     words += [word.upper() for word in words] + ["", "\0", *decomposable_characters()]
+    # Every two ASCII characters, also around one that the collation ignores but that makes the text not plain.
+    words += [chr(a) + gap + chr(b) for a in range(128) for b in range(128) for gap in ("", "\N{SOFT HYPHEN}")]
     texts = {*words, *(unicodedata.normalize(form, word) for word in words for form in ("NFC", "NFD", "NFKD"))}
     rows = frame_of(spark, "text string", [(text,) for text in texts])
 
