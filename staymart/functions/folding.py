@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 COLLATION = "UNICODE_CI_AI"
 
-# Anything but printable ASCII and white space. The collation ignores the other ASCII control characters.
-_NOT_PLAIN = r"[^\x09-\x0D\x20-\x7E]"
+# Only printable ASCII and white space. The collation ignores the other ASCII control characters.
+_PLAIN = r"\A[\x20-\x7E\x09-\x0D]*+\z"
 
 
 def match_key(text: Column | str) -> Column:
     """A key that is equal exactly when the texts are under the collation. Null stays null."""
-    return F.when(F.regexp_like(text, F.lit(_NOT_PLAIN)), _spelled(_sort_key(text))).otherwise(F.lower(text))
+    return F.when(F.regexp_like(text, F.lit(_PLAIN)), F.lower(text)).otherwise(_spelled(_sort_key(text)))
 
 
 def unaccented_lower(text: Column | str) -> Column:

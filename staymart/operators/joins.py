@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast, is_tiny, looks_small
+from staymart.operators.sizes import fits_broadcast, is_costly_to_measure, is_tiny, looks_small
+from staymart.sources.scratch import materialise
 
 # Any key beyond these holds under 0.5% of the rows, and is left to adaptive execution's skew handling.
 _MOST_SALTED_KEYS = 200
@@ -36,6 +37,8 @@ def lookup(
     """
     computed = dict(on) if isinstance(on, Mapping) else {}
     keyed, keys = rows.withColumns(computed), list(on)
+    if is_costly_to_measure(table):
+        table = materialise(table, "lookup")
     if fits_broadcast(table):
         joined = keyed.join(F.broadcast(table), keys, how)
     else:

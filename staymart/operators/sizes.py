@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -50,6 +51,14 @@ def looks_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_limit(table)
 
 
+def is_costly_to_measure(table: DataFrame) -> bool:
+    """Whether :func:`fits_broadcast` would have to run an aggregate, join or window of some size to decide."""
+    if not _TINY_BYTES < estimated_bytes(table) <= _broadcast_limit(table):
+        return False
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"^[ :+-]*(Aggregate|Join|Window) ", plan, re.MULTILINE) is not None
+
+
 def is_tiny(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _TINY_BYTES
 

@@ -12,7 +12,7 @@ from staymart.functions.codes import repair_code
 from staymart.functions.folding import match_key
 from staymart.functions.text import first_word, last_word
 from staymart.model import COUNTRY, HOTEL, MARKET_SEGMENT, MEAL, ROOM_TYPE
-from staymart.operators.grouping import named, sums, union_all, with_placeholders
+from staymart.operators.grouping import first_spellings, named, sums, union_all, with_placeholders
 from staymart.operators.joins import lookup
 from staymart.plans.keys import resolve_keys, rooms_by_hotel_name
 from staymart.plans.members import SOURCE_COLUMNS
@@ -35,16 +35,10 @@ _ROOM_LOOKUPS = {"reserved_room": "reserved_room_type", "assigned_room": "assign
 
 def _parsed_customers(staging: DataFrame) -> DataFrame:
     """Each distinct name and email with its first booking, keyed by the names parsed from that booking."""
-    return (
-        staging.dropna(subset=["name", "email"])
-        .groupBy(*named(guest_key()))
-        .agg(F.min_by(F.struct("src_row", "name", "email"), "src_row").alias("first"))
-        .select("name_key", "first.*")
-        .select(
-            *named(parsed_guest_key()),
-            F.col("name_key").alias("customer_name_key"),
-            F.col("src_row").alias("customer_src_row"),
-        )
+    return first_spellings(staging.dropna(subset=["name", "email"]), ["name", "email"]).select(
+        *named(parsed_guest_key()),
+        F.col("name_key").alias("customer_name_key"),
+        F.col("src_row").alias("customer_src_row"),
     )
 
 

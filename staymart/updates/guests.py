@@ -37,10 +37,11 @@ def upsert_by_parsed_names(draft: Draft, staging: DataFrame, after: int) -> None
     ``src_row`` is recorded. Bookings without a name or an email cannot be matched and give no guest.
     """
     bookings = staging.select("src_row", *GUEST_COLUMNS).dropna(subset=["name", "email"])
-    survivors = pick_survivors(bookings, parsed_guest_key(), claimed_history(), "src_row")
+    survivors = pick_survivors(bookings, {"parsed": _parsed_identity(parsed_guest_key())}, claimed_history(), "src_row")
     described = survivors.withColumns(customer_columns()).withColumn("name", F.lit(None).cast("string"))
-    guests = materialise(described.select(*_RECORD), "guests")
-    _write_changes(draft, guests, _matches(draft, guests, _parsed_identity(), [_parsed_identity()]), after)
+    guests = materialise(described.select(*_RECORD, F.array("parsed").alias("identities")), "guests")
+    matches = _matches(draft, guests, _parsed_identity(stored_name_parts()))
+    _write_changes(draft, matches, _unmatched(guests, matches), after)
 
 
 def merge_as_built(draft: Draft, staging: DataFrame, after: int) -> DataFrame:
@@ -50,13 +51,16 @@ def merge_as_built(draft: Draft, staging: DataFrame, after: int) -> DataFrame:
     guest whom no row has by that identity is matched to adopted rows, as in :func:`upsert_by_parsed_names`.
     Returns the key map of the batch's guests.
     """
-    guests = materialise(surviving_guests(staging).withColumns(customer_columns()).select(*_RECORD), "guests")
+    whole, parsed = _whole_identity(), _parsed_identity(stored_name_parts())
+    described = surviving_guests(staging).withColumns(customer_columns())
+    guests = materialise(described.select(*_RECORD, F.array(whole, parsed).alias("identities")), "guests")
     is_recorded = F.isnotnull("name") | (F.isnull("c_first_name") & F.isnotnull("src_row"))
-    identity = F.when(is_recorded, _whole_identity()).otherwise(_parsed_identity())
-    found = _matches(draft, guests, identity, [_whole_identity(), _parsed_identity()])
+    found = _matches(draft, guests, F.when(is_recorded, whole).otherwise(parsed))
     exact = found.where("is_whole")
     matches = exact.unionByName(found.join(exact.select("guest_row"), "guest_row", "anti"))
-    written = _write_changes(draft, guests, matches, after)
+    # Several whole names may parse alike, and so offer to refresh the same adopted row.
+    best = matches.groupBy(*PLACE).agg(F.min_by(F.struct(*matches.columns), _rank("guest")).alias("match"))
+    written = _write_changes(draft, best.select("match.*"), _unmatched(guests, found), after)
 
     # A quarantined record that a better booking has replaced is published from now on.
     is_published = F.col(PUBLISHED) | (_merged_record() != F.col("stored"))
@@ -71,13 +75,13 @@ def _whole_identity() -> Column:
     return F.concat_ws("\0", F.lit("whole"), *keys)
 
 
-def _parsed_identity() -> Column:
-    return F.concat(F.lit("parsed"), *(part for key in stored_name_parts().values() for part in (F.lit("\0"), key)))
+def _parsed_identity(keys: dict[str, Column]) -> Column:
+    return F.concat(F.lit("parsed"), *(part for key in keys.values() for part in (F.lit("\0"), key)))
 
 
-def _matches(draft: Draft, guests: DataFrame, identity: Column, offered: list[Column]) -> DataFrame:
-    """Each ``stored`` record, with its place, beside each ``guest`` who offers its identity."""
-    offers = guests.select(F.explode(F.array(*offered)).alias("identity"), F.struct(*_RECORD).alias("guest"))
+def _matches(draft: Draft, guests: DataFrame, identity: Column) -> DataFrame:
+    """Each ``stored`` record, with its place, beside each ``guest`` who has its identity among their ``identities``."""
+    offers = guests.select(F.explode("identities").alias("identity"), F.struct(*_RECORD).alias("guest"))
     customers = draft.read_built(CUSTOMER, placed=True).withColumn("identity", identity)
     matches = lookup(customers, offers, ["identity"], "inner").select(
         *PLACE,
@@ -91,14 +95,16 @@ def _matches(draft: Draft, guests: DataFrame, identity: Column, offered: list[Co
     return materialise(matches, "customer-matches")
 
 
-def _write_changes(draft: Draft, guests: DataFrame, matches: DataFrame, after: int) -> DataFrame:
-    """Retire the records that change, and append their new form and the unmatched guests. Returns those rows."""
-    best = matches.groupBy(*PLACE).agg(F.min_by(F.struct(*matches.columns), _rank("guest")).alias("match"))
-    changed = best.select("match.*").withColumn("merged", _merged_record()).where("merged != stored")
+def _unmatched(guests: DataFrame, matches: DataFrame) -> DataFrame:
+    return guests.select(*_RECORD).join(matches.select(F.col("guest_row").alias("src_row")), "src_row", "anti")
+
+
+def _write_changes(draft: Draft, matches: DataFrame, new: DataFrame, after: int) -> DataFrame:
+    """Retire the records that their one match changes, and append their new form and the new guests. Returns those."""
+    changed = matches.withColumn("merged", _merged_record()).where("merged != stored")
     is_updated = F.col("merged").dropFields("src_row") != F.col("stored").dropFields("src_row")
     updates = changed.select(CUSTOMER.id, "merged.*", F.when(is_updated, UPDATED).otherwise(KEPT).alias("action"))
 
-    new = guests.join(matches.select(F.col("guest_row").alias("src_row")), "src_row", "anti")
     _, numbered = side_by_side(
         draft.warehouse.spark,
         lambda: draft.retire(CUSTOMER, changed),
