@@ -40,6 +40,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Iter
     """The same rows in slices of about ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
         yield from slices_by_size(batch, pc.binary_length(batch["text"]), limit)
+        # Workers outlive their tasks, and Arrow would keep the freed memory from the executor's other processes.
+        pa.default_memory_pool().release_unused()
 
 
 def pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:

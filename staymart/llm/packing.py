@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from staymart.llm.corpus import spare_names
 from staymart.llm.tokens import tokenize_into_pieces
+from staymart.session import settings_unless_set
 from staymart.shipping import ship_library
 from staymart.sources.scratch import materialise
 
@@ -27,6 +28,9 @@ from staymart.sources.scratch import materialise
 # lengths, so that costs about one sequence per pool.
 POOL_PIECES = 8192
 
+# Storing the pieces is what runs the tokenizer, and a worker holds every batch of texts several times over.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize and pack: ``doc_id, piece, start, length, ids, sequence_id, offset``. Only longer documents are cut.
@@ -44,7 +48,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, pool_pieces: int = POOL_PIEC
     A null length counts as zero, a length over ``max_tokens`` is an error, and no rows give no rows.
     """
     ship_library(pieces.sparkSession)
-    stored = materialise(pieces.drop("sequence_id", "offset"), "pieces")
+    with settings_unless_set(pieces.sparkSession, _SMALL_BATCHES):
+        stored = materialise(pieces.drop("sequence_id", "offset"), "pieces")
     (pool,) = spare_names(stored, "pool")
     pool_count = max(1, math.ceil(stored.count() / pool_pieces))
 

@@ -23,8 +23,8 @@ from staymart.shipping import ship_library
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many short words, about 70 MB. Others are encoded each time they occur in a slice.
-_REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many short words, about 35 MB. Others are encoded each time they occur in a slice.
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2000
 
