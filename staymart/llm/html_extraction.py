@@ -7,8 +7,10 @@ container is the article, together with those of its siblings that look like mor
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,16 @@ _PAGE_TAGS = frozenset({"root", "html", "body"})
 # Elements within an article that are menus if nearly all their text is links.
 _LIST_TAGS = frozenset("div ol section table ul".split())
 
+# Commas of the Latin, Chinese, Japanese and Arabic scripts.
+_COMMAS = ",，、،"
+
+# A heading that opens the readers' comments, in English, French, German or Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|commentaires|kommentare|comentarios)( \(\d+\))?:?"
+    r"|\d+ (comment|responses?|reply|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 # The share of a paragraph's points that goes to its container, and to the next ancestors.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _CHARS_PER_POINT, _MOST_LENGTH_POINTS = 100, 3
@@ -74,7 +86,9 @@ def main_text(html: str) -> str:
         return ""
 
     best = _whole_article(max(scores, key=scores.get), chars)
-    kept = {best, *_further_parts(best, scores, chars, density)}
+    siblings = [element for element in elements if element.parent is best.parent and element in chars]
+    siblings = [element for element in siblings if element is best or density[element] < _PROSE_LINK_DENSITY]
+    kept = _with_connecting_text(siblings, {best, *_further_parts(best, siblings, scores, chars)}, chars)
     for element in filter(chars.__contains__, elements):
         is_menu = element.tag in _LIST_TAGS and density[element] > _MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
@@ -83,55 +97,116 @@ def main_text(html: str) -> str:
 
 
 def _further_parts(
-    best: Element, scores: dict[Element, float], chars: Counter[Element], link_density: dict[Element, float]
+    best: Element, siblings: list[Element], scores: dict[Element, float], chars: Counter[Element]
 ) -> Iterator[Element]:
     """The siblings of the best container that score well, are of its kind, or are its title or more of its prose."""
     least = max(_SIBLING_SHARE * max(scores.values()), _SIBLING_LEAST_SCORE)
     # A nested container without blocks inside is only a paragraph, which needs no class to be like the others.
     is_nested = best.tag == "div" and best.parent.tag not in _PAGE_TAGS
     has_kind = best.classes or (is_nested and all(other.parent is not best for other in chars))
-    for sibling in chars:
-        if sibling.parent is best.parent and link_density[sibling] < _PROSE_LINK_DENSITY:
-            is_alike = has_kind and (sibling.tag, sibling.classes) == (best.tag, best.classes)
-            is_prose = sibling.tag == "p" and chars[sibling] >= _SIBLING_PARAGRAPH_CHARS
-            is_loose_part = sibling.tag == "h1" or (is_prose and best.tag not in _ARTICLE_TAGS)
-            if is_alike or is_loose_part or scores.get(sibling, 0) >= least:
-                yield sibling
+    for sibling in siblings:
+        is_alike = has_kind and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        is_prose = sibling.tag == "p" and chars[sibling] >= _SIBLING_PARAGRAPH_CHARS
+        is_loose_part = sibling.tag == "h1" or (is_prose and best.tag not in _ARTICLE_TAGS)
+        if is_alike or is_loose_part or scores.get(sibling, 0) >= least:
+            yield sibling
 
 
-def _furniture(elements: list[Element], blocks: list[TextBlock]) -> set[Element]:
-    """The elements that are marked as surrounding the article, with all that they hold.
+def _with_connecting_text(siblings: list[Element], parts: set[Element], chars: Counter[Element]) -> set[Element]:
+    """The parts of an article, with the headings, lists and prose that stand between them.
 
-    A mark is ignored on a wrapper around the article and most of the page's text, such as ``class="sidebar-left"``.
-    The header of an article keeps its headings.
+    Where the parts have a wrapper of their own, the headings just before them and the paragraphs just after count too.
     """
+    places = [at for at, sibling in enumerate(siblings) if sibling in parts]
+    first, last, wrapper = places[0], places[-1], siblings[0].parent
+    if wrapper and wrapper.tag not in _PAGE_TAGS and all(part.tag not in _ARTICLE_TAGS for part in parts):
+        while first and siblings[first - 1].is_heading:
+            first -= 1
+        while last + 1 < len(siblings) and siblings[last + 1].tag == "p":
+            last += 1
+    between = siblings[first : last + 1]
+    return parts | {other for other in between if other.tag in _TEXT_TAGS or chars[other] >= _SIBLING_PARAGRAPH_CHARS}
+
+
+def _furniture(elements: list[Element], blocks: list[TextBlock]) -> set[Element]:
+    """The elements that surround the article, with all that they hold. The header of an article keeps its headings."""
     chars = _subtree_totals(elements, ((block.element, len(block.text)) for block in blocks))
-    titles = _subtree_totals(elements, ((element, 1) for element in elements if element.tag in ("h1", "main")))
     paragraphs = _subtree_totals(elements, ((element, 1) for element in elements if element.tag == "p"))
-    page = elements[0]
+    roots = {element for element in elements if element.is_furniture} | set(_unmarked_comments(elements, blocks))
+    roots -= _layout_wrappers(elements, roots, chars, paragraphs)
 
     marked, in_article, title_frames = set(), set(), set()
     for element in elements:
         if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
-        if element.parent in marked:
-            if not (element.is_heading and element.parent in title_frames):
+        if element.parent in title_frames and not element.is_heading:
+            marked.add(element)
+            if element not in roots or _is_header(element):
+                title_frames.add(element)
+        elif element.parent in marked:
+            if element.parent not in title_frames:
                 marked.add(element)
-        elif element.is_furniture and element.tag not in (*_PAGE_TAGS, "main"):
-            holds_most = 2 * chars[element] > chars[page] and 2 * paragraphs[element] > paragraphs[page]
-            if not (titles[element] and holds_most) and not (element.is_heading and element in in_article):
+        elif element in roots and element.tag not in (*_PAGE_TAGS, "main"):
+            if not (element.is_heading and element in in_article):
                 marked.add(element)
-                if element in in_article and (element.tag == "header" or "header" in element.classes):
+                if element in in_article and _is_header(element):
                     title_frames.add(element)
     return marked
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.classes
+
+
+def _unmarked_comments(elements: list[Element], blocks: list[TextBlock]) -> Iterator[Element]:
+    """Comments that no name gives away: boxes that open with their heading, and articles after an article's prose."""
+    articles: dict[Element | None, Element | None] = {None: None}
+    with_prose = set()
+    for element in elements:
+        outer = articles[element.parent]
+        articles[element] = element if element.tag == "article" else outer
+        if element.tag == "p" and outer:
+            with_prose.add(outer)
+        elif element.tag == "article" and outer in with_prose:
+            yield element
+
+    begun = set()
+    for block in blocks:
+        box = block.element.parent
+        if block.element.is_heading and box not in begun and _COMMENTS_HEADING.fullmatch(block.text):
+            if block.element.tag != "h1" and box.tag not in _ARTICLE_TAGS:
+                yield box
+        begun.update(list(takewhile(lambda element: element not in begun, _lineage(block.element))))
+
+
+def _layout_wrappers(
+    elements: list[Element], marked: set[Element], chars: Counter[Element], paragraphs: Counter[Element]
+) -> set[Element]:
+    """Marked elements that in truth hold the article, such as ``class="sidebar-left"`` or a form around the page.
+
+    They have most of the text, and either the page's title, or all its paragraphs, a heading and other furniture.
+    """
+    page = elements[0]
+    large = [one for one in marked if 2 * chars[one] > chars[page] and 2 * paragraphs[one] > paragraphs[page]]
+    if not large:
+        return set()
+    titles = _subtree_totals(elements, ((element, 1) for element in elements if element.tag in ("h1", "main")))
+    headings = _subtree_totals(elements, ((element, 1) for element in elements if element.is_heading))
+    furniture = _subtree_totals(elements, ((element, 1) for element in marked))
+
+    def frames_the_page(one: Element) -> bool:
+        holds_all = paragraphs[one] == paragraphs[page] and headings[one] == headings[page] > 0
+        return one.tag in ("div", "form") and holds_all and furniture[one] > 1
+
+    return {one for one in large if titles[one] or frames_the_page(one)}
+
+
 def _container_scores(blocks: list[TextBlock], link_density: dict[Element, float]) -> dict[Element, float]:
     earned: Counter[Element] = Counter()
     containers: dict[Element, Element] = {}
     for block in blocks:
         length_points = min(len(block.text) / _CHARS_PER_POINT, _MOST_LENGTH_POINTS)
-        earned[_container(block.element, containers)] += 1 + block.text.count(",") + length_points
+        earned[_container(block.element, containers)] += 1 + sum(map(block.text.count, _COMMAS)) + length_points
     points: Counter[Element] = Counter()
     for container, amount in earned.items():
         for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container)):

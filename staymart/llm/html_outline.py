@@ -28,15 +28,16 @@ _UNREAD_TAGS = frozenset(
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget
+    ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus
+    footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice notices notification pager
+    pagination popup promo promoted recommended related replies reply respond search share sharing sidebar sidenav
+    signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav trending widget widgets
     """.split()
 )
 
 # Class names that start like this tell what an element has or is about, and not what it is.
-_DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
+_DESCRIBING_PREFIXES = ("category-", "comments-closed", "comments-open", "has-", "no-", "tag-", "with-", "without-")
 
 # Elements whose end tag may be left out, each with the start tags that end it.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -105,7 +106,7 @@ class _Reader(HTMLParser):
         if tag in _VOID_TAGS:
             return
         values = {name: value or "" for name, value in attrs}
-        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
+        is_hidden = bool(values) and _is_hidden(values)
         is_furniture = tag in _FURNITURE_TAGS or (bool(values) and _has_furniture_name(values))
         if tag in _BLOCK_TAGS:
             self._current = Element(tag, self._current, values.get("class", ""), is_furniture)
@@ -153,6 +154,11 @@ class _Reader(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    by_attribute = "hidden" in values or values.get("aria-hidden") == "true"
+    return by_attribute or _HIDING_STYLE.search(values.get("style", "")) is not None
+
+
 def _has_furniture_name(values: dict[str, str]) -> bool:
     names = (name for attribute in ("class", "id", "role") for name in values.get(attribute, "").split())
     words = (word for name in names if not name.startswith(_DESCRIBING_PREFIXES) for word in _NAME_WORD.findall(name))

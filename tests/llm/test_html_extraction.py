@@ -64,6 +64,35 @@ PAGES = {
     "cut_off": (f"<![x]><div>{STORY}<p>&#{'9' * 5000};<img alt='cut", f"{TOLD}\n\N{REPLACEMENT CHARACTER}"),
     "tiny_article": (f'<div class="ad">{OTHER}</div><article><p>Yes.</p></article><footer>{OTHER}', "Yes."),
     "only_furniture": (f"<title>Site</title><nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
+    "form_around_the_page": (
+        f'<form><div class="menu"><a href="/">Home</a></div><div><h2>Port</h2>{STORY}</div></form>',
+        f"Port\n{TOLD}",
+    ),
+    "only_a_form": (f"<nav>Home</nav><form><h2>Sign up</h2>{STORY}</form>", ""),
+    "open_for_comments": (f'<article class="post comments-open">{STORY}</article>', TOLD),
+    "embedded_comments": (f'<div>{STORY}</div><div id="disqus_thread">{f"<p>{OTHER}</p>" * 9}</div>', TOLD),
+    "comments_by_heading": (f"<div>{STORY}</div><div><h3>9 Comments</h3>{f'<p>{OTHER}</p>' * 9}</div>", TOLD),
+    "section_about_comments": (f"<div>{STORY}<h2>Comments</h2>{STORY}</div>", f"{TOLD}\nComments\n{TOLD}"),
+    "comments_as_inner_articles": (f"<article>{STORY}<section><article><p>{OTHER}</p></article></section>", TOLD),
+    "article_wrapped_in_an_article": (f"<article><article>{STORY}</article></article>", TOLD),
+    "lead_between_title_and_body": (
+        f'<div><h1>Port</h1><div class="lead"><p>{FIRST}</p></div><div class="body">{STORY * 4}</div></div>',
+        "\n".join(["Port", FIRST, *[TOLD] * 4]),
+    ),
+    "text_around_the_parts": (
+        f'<div><h2>Port</h2><div class="a">{STORY * 4}</div><h3>Why</h3><div class="a">{STORY}</div><p>End.</p></div>',
+        "\n".join(["Port", *[TOLD] * 4, "Why", TOLD, "End."]),
+    ),
+    "loose_line_of_the_page": (f"<body><div>{STORY * 2}</div><p>All rights reserved.</p>", f"{TOLD}\n{TOLD}"),
+    "hidden_and_inline_adverts": (
+        f'<article>{STORY}<div aria-hidden="true">no</div><ins class="adsbygoogle">Buy</ins></article>',
+        TOLD,
+    ),
+    "title_deep_in_a_header": (
+        f"<article><header><div><h1>Port</h1><p>2 min read</p></div><nav><h2>Menu</h2></nav></header>{STORY}",
+        f"Port\n{TOLD}",
+    ),
+    "commas_of_other_scripts": ("<div><p>一，二，三、四。</p></div><div><p>Call us, today</p></div>", "一，二，三、四。"),
     "plain_text": ("\N{BYTE ORDER MARK}No markup, 1 < 2", "No markup, 1 < 2"),
 }
 
