@@ -18,8 +18,9 @@ from staymart.llm.corpus import id_and_text, spare_names, text_or_empty
 from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialise
 
-# The filter is broadcast, so it never has more 64-bit words than this. It lets 99.9% of unrepeated rows through up
-# to two rows per word, and 80% at sixteen. Beyond that ever more rows are shuffled, with the same result.
+# The counters grow with the corpus, but the bits of the repeated digests are folded into at most this many 64-bit
+# words to be broadcast. At two repeated texts per word, 99.9% of the other rows pass, and at sixteen 80%. Beyond
+# that ever more rows are shuffled, with the same result.
 MAX_FILTER_WORDS = 1 << 23
 _ROWS_PER_WORD = 2
 
@@ -62,17 +63,17 @@ def drop_exact_duplicates(documents: DataFrame, max_filter_words: int = MAX_FILT
 
 def split_by_repeat_filter(rows: DataFrame, digest: str, max_filter_words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose hexadecimal ``digest`` certainly occurs once, and the rest. Neither frame needs a shuffle."""
-    word_count = max(1, min(rows.count() // _ROWS_PER_WORD, max_filter_words))
-    word = _hex_number(digest, _LANES, 15) % word_count
+    word = _hex_number(digest, _LANES, 15) % max(1, rows.count() // _ROWS_PER_WORD)
     bits = [(_hex_number(digest, lane, 1) + lane * _LANE_BITS).cast("int") for lane in range(_LANES)]
 
     index, twice = spare_names(rows, "word", "twice")
     counters = rows.select(word.alias(index), F.explode(F.array(*bits)).alias("bit")).groupBy(index, "bit").count()
     words = counters.where("count > 1").groupBy(index).agg(F.bit_or(_flag(F.col("bit"))).alias(twice))
-    repeats = F.broadcast(materialise(words.where(F.bit_count(twice) >= _LANES), "repeat-filter"))
+    by_fold = words.where(F.bit_count(twice) >= _LANES).groupBy((F.col(index) % max_filter_words).alias(index))
+    repeats = F.broadcast(materialise(by_fold.agg(F.bit_or(twice).alias(twice)), "repeat-filter"))
 
     wanted = reduce(lambda flags, flag: flags.bitwiseOR(flag), map(_flag, bits))
-    may_repeat = (word == F.col(index)) & (F.bitwise_not(twice).bitwiseAND(wanted) == 0)
+    may_repeat = (word % max_filter_words == F.col(index)) & (F.bitwise_not(twice).bitwiseAND(wanted) == 0)
     return rows.join(repeats, may_repeat, "anti"), rows.join(repeats, may_repeat, "semi")
 
 

@@ -51,10 +51,11 @@ def test_dropping_keeps_whole_rows(spark):
     assert rows_of(kept, "doc_id") == [row[:1] for row in by_hand(ROWS) if row[3]]
 
 
-def test_the_filter_stops_every_repeat_and_lets_nearly_all_others_through_unshuffled(spark):
+@pytest.mark.parametrize("filter_words", [256, MAX_FILTER_WORDS], ids=["far_fewer_words_than_rows", "roomy"])
+def test_the_filter_stops_every_repeat_and_lets_nearly_all_others_through_unshuffled(spark, filter_words):
     text = F.when(F.col("id") < 1000, F.col("id") % 300).otherwise(F.col("id")).cast("string")
     rows = spark.range(30_000).withColumn("digest", F.sha2(text, 256))
-    alone, suspects = split_by_repeat_filter(rows, "digest", MAX_FILTER_WORDS)
+    alone, suspects = split_by_repeat_filter(rows, "digest", filter_words)
     assert suspects.where("id < 1000").count() == 1000
     assert alone.count() == 30_000 - suspects.count() > 0.99 * 29_000
     assert "hashpartitioning" not in plan_of(alone)
