@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.llm.copies import with_copy_numbers
 from staymart.llm.corpus import WORD, spare_names, text_or_empty
 from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialise
@@ -54,14 +55,14 @@ def mix_sources(
     A null ``source`` is a source of its own, and a null text is empty. Repeated rows and rows without a ``doc_id``
     are documents like any other. No rows give no rows. The draw depends on the seed, and not on partitioning.
     """
-    source, size, block, draw, count, before, plan = spare_names(
-        documents, "source", "size", "block", "draw", "blocks", "before", "plan"
+    source, size, block, draw, count, before, plan, copy = spare_names(
+        documents, "source", "size", "block", "draw", "blocks", "before", "plan", "copy"
     )
-    sized = documents.withColumns(
+    sized = with_copy_numbers(documents, copy, ["doc_id"], ["source", text_or_empty()]).withColumns(
         {
             source: F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
             size: F.greatest((word_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1)),
-            draw: F.xxhash64(F.lit(seed), "doc_id", text_or_empty()),
+            draw: F.xxhash64(F.lit(seed), "doc_id", text_or_empty(), copy),
         }
     )
     sizes = materialise(sized.select(source, size, draw), "mix-sizes")
@@ -88,7 +89,7 @@ def mix_sources(
         "mix_order": F.xxhash64(draw, reading.epoch),
     }
     drawn = placed.join(readings, [source, block]).where(progress < 1)
-    return drawn.withColumns(added).drop(source, size, block, draw, count, before, plan)
+    return drawn.withColumns(added).drop(source, size, block, draw, count, before, plan, copy)
 
 
 def draw_mixture(documents: DataFrame, target_entropy: float = 0.98, max_epochs: float = 4.0) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm.anchors import STRETCH, Block, anchor_length, judge_anchors, shared_stretches
 from staymart.llm.arrays import bounds_of, owners_of, pack, unpack
+from staymart.llm.copies import with_copy_numbers
 from staymart.llm.corpus import text_or_empty
 from staymart.llm.string_merge import as_strings, common_prefixes, front_decode, front_encode, merge_runs, prefix_mask
 from staymart.session import settings_unless_set
@@ -62,8 +63,9 @@ def remove_repeated_passages(
     are judged on the input, and never cross documents.
 
     A null text is empty, and a null id counts as the largest. Rows with the same id remove nothing from each other,
-    so repeated rows get the same result. Texts of any length are read whole, other columns are ignored, and no rows
-    give no rows. ``block_bytes`` and ``hot_above`` size the tasks, and never change the result.
+    so repeated rows get the same result, though they are dealt to different blocks. Texts of any length are read
+    whole, other columns are ignored, and no rows give no rows. ``block_bytes`` and ``hot_above`` size the tasks, and
+    never change the result.
     """
     if not 16 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be between 16 and 1000.")
@@ -74,7 +76,8 @@ def remove_repeated_passages(
     busy_cores = min(spark.sparkContext.defaultParallelism, total // _LEAST_BLOCK_BYTES)
     sort = _SuffixSort(min_bytes, max(math.ceil(total / block_bytes), busy_cores))
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(sort.block_count)).cast("int"))
+    block = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(sort.block_count)) + F.col("copy")) % sort.block_count
+    blocks = with_copy_numbers(texts, "copy", ["doc_id"], ["text"]).withColumn("block", block.cast("int")).drop("copy")
     with settings_unless_set(spark, _FREE_SHUFFLE_FILES):
         judged = materialise(judge_anchors(blocks, min_bytes, sort.block_count, hot_above), "anchor-verdicts")
     splitters = _choose_splitters(sort, blocks, judged)

@@ -86,5 +86,12 @@ def test_a_corpus_that_is_even_enough_is_drawn_once_with_all_its_odd_rows(spark)
     assert rows_of(draw_mixture(with_epoch, target_entropy=0)) == rows_of(with_epoch)
 
 
+def test_copies_of_a_row_are_shuffled_like_other_documents(spark):
+    rows = [(0 if at % 3 == 0 else at, "word", "web") for at in range(900)]
+    copies = mix_sources(corpus(spark, rows), block_tokens=180).where("doc_id = 0")
+    blocks, orders = zip(*rows_of(copies, "mix_block", "mix_order"))
+    assert len(set(orders)) == 300 and set(blocks) == set(range(10))
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(mix_sources(corpus(spark, []))) == []

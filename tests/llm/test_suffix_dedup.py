@@ -87,6 +87,12 @@ def test_odd_rows(spark):
     assert rows_of(remove_repeated_passages(documents(spark, rows))) == by_hand(rows)
 
 
+def test_copies_of_a_row_in_different_blocks_remove_nothing_from_each_other(spark):
+    rows = patchwork(seed=5, count=60)
+    rows += [min(rows), rows[30], (None, prose(random.Random(6), 50))] * 15
+    assert rows_of(remove_repeated_passages(documents(spark, rows), 50, 3000, 8)) == by_hand(rows)
+
+
 def test_only_whole_windows_of_an_earlier_document_go(spark):
     text = prose(random.Random(3), 80).encode("ascii", "ignore").decode()
     rows = [
