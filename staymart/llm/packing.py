@@ -13,11 +13,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from staymart.llm.copies import with_copy_numbers
 from staymart.llm.corpus import spare_names
 from staymart.llm.tokens import tokenize_into_pieces
 from staymart.session import settings_unless_set
@@ -28,6 +27,8 @@ from staymart.sources.scratch import materialise
 # lengths, so that costs about one sequence per pool.
 POOL_PIECES = 8192
 
+_PIECE = ("doc_id", "piece", "length")
+
 # Storing the pieces is what runs the tokenizer, and a worker holds every batch of texts several times over.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -43,31 +44,35 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, max_tokens: int =
 def pack_pieces(pieces: DataFrame, max_tokens: int, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Give each row of ``doc_id, piece, length`` a ``sequence_id``, and its ``offset`` there, gapless from zero.
 
-    Other columns travel with their piece, except any of those two names. Repeated rows are each packed, as a mixture
-    that repeats documents needs. Ties go by ``doc_id`` and ``piece``, so the result does not depend on partitioning.
-    A null length counts as zero, a length over ``max_tokens`` is an error, and no rows give no rows.
+    Other columns stay with their piece, except any of those two names, and never pass through Python. Repeated rows
+    are each packed, as a mixture that repeats documents needs. They are dealt round the pools, so two copies cannot
+    share a sequence unless there are more copies than pools. Ties go by ``doc_id`` and ``piece``, so the result does
+    not depend on partitioning. A null length counts as zero, a length over ``max_tokens`` is an error, and no rows
+    give no rows.
     """
     ship_library(pieces.sparkSession)
+    (row,) = spare_names(pieces, "row")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     with settings_unless_set(pieces.sparkSession, _SMALL_BATCHES):
-        stored = materialise(pieces.drop("sequence_id", "offset"), "pieces")
-    (pool,) = spare_names(stored, "pool")
+        stored = materialise(numbered, "pieces")
     pool_count = max(1, math.ceil(stored.count() / pool_pieces))
 
-    def place(rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [(name, "ascending") for name in ("doc_id", "piece", "length")]).to_numpy()
-        lengths = rows["length"].fill_null(0).to_numpy()[order].tolist()
-        sequences, offsets = np.zeros((2, len(rows)), np.int64)
+    def place(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([(name, "ascending") for name in ("copy", *_PIECE)])
+        lengths = pool["length"].fill_null(0).to_pylist()
+        sequences, offsets = np.zeros((2, len(pool)), np.int64)
         for number, members in enumerate(best_two_fit(lengths, max_tokens)):
             used = 0
             for member in members:
-                sequences[order[member]], offsets[order[member]] = number, used
+                sequences[member], offsets[member] = number, used
                 used += lengths[member]
-        sequence_ids = sequences * pool_count + rows[pool][0].as_py()
-        return rows.drop_columns(pool).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        sequence_ids = sequences * pool_count + pool["pool"][0].as_py()
+        return pa.table({row: pool["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    placed = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    pooled = stored.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pool_count)))
-    return pooled.groupBy(pool).applyInArrow(place, placed)
+    sizes = with_copy_numbers(stored.select(*_PIECE, F.col(row).alias("row")), "copy", _PIECE)
+    pooled = sizes.withColumn("pool", (F.pmod(F.xxhash64(*_PIECE), F.lit(pool_count)) + F.col("copy")) % pool_count)
+    places = pooled.groupBy("pool").applyInArrow(place, f"{row} bigint, sequence_id bigint, offset bigint")
+    return stored.join(places.hint("merge"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -83,6 +83,20 @@ def test_pools_lose_little_and_ignore_the_partitioning(spark, shuffling_spark):
     assert rows_of(pack_pieces(frame_of(shuffling_spark, schema, rows[::-1]), 2048, 3000)) == rows_of(packed)
 
 
+def test_the_draws_of_one_document_never_share_a_sequence(spark):
+    chance = random.Random(14)
+    rows = [(doc_id, 0, chance.randrange(1, 500)) for doc_id in range(500)] * 4
+    packed = pack_pieces(frame_of(spark, "doc_id bigint, piece int, length bigint", rows), 2048, pool_pieces=500)
+    assert len(set(rows_of(packed, "doc_id", "sequence_id"))) == len(rows)
+
+
+def test_a_row_that_is_a_third_of_all_is_dealt_round_the_pools(spark):
+    rows = [(None, 0, 1) if doc_id % 3 == 0 else (doc_id, 0, doc_id % 60) for doc_id in range(3000)]
+    packed = pack_pieces(frame_of(spark, "doc_id bigint, piece int, length bigint", rows), 64, pool_pieces=100)
+    assert rows_of(packed, "doc_id", "piece", "length") == nulls_first(rows)
+    assert max(Counter(sequence_id % 30 for (sequence_id,) in rows_of(packed, "sequence_id")).values()) < 150
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(pack_documents(documents(spark, []), tokenizer_file(production.TOKENIZER))) == []
 
