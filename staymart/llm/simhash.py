@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from staymart.llm.arrays import bounds_of, owners_of, slices_by_size, text_slices
-from staymart.llm.corpus import id_and_text, without_ids
+from staymart.llm.copies import with_copy_numbers
+from staymart.llm.corpus import id_and_text, spare_names, text_or_empty
 from staymart.operators.components import connected_components, lowest_reachable
-from staymart.operators.grouping import union_all
+from staymart.operators.grouping import named, union_all
 from staymart.operators.joins import lookup
+from staymart.operators.sizes import spread_if_small
 from staymart.shipping import ship_library
 from staymart.sources.scratch import materialise
 
+# A bucket with more members than this is divided before any task gathers it.
+BUCKET_LIMIT = 256
+
 _BITS = 64
 _HASH_SEED = 42
 
@@ -35,7 +40,7 @@ _MEMBERS_AT_ONCE = 20_000
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = 256
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its bigint ``fingerprint``, and ``component_id``.
 
@@ -44,28 +49,24 @@ def find_near_duplicates(
     zero, which links like any other. Texts of any length are read whole, repeated rows are repeated in the result,
     other columns are ignored, and no rows give no rows. ``bucket_limit`` changes the plan, never the result.
     """
-    prints = materialise(fingerprint_documents(documents, shingle_words), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
-    classes = materialise(classes, "print-classes")
-    links = link_close_fingerprints(classes.select("fingerprint"), max_distance, bucket_limit)
-
-    # Most documents are alone and name their own component, so only the others' names are joined back.
-    linked = lookup(classes, connected_components(links).toDF("fingerprint", "component"), ["fingerprint"])
-    accompanied = linked.where("component IS NOT NULL OR members > 1")
-    accompanied = materialise(accompanied.withColumn("component", F.coalesce("component", "fingerprint")), "grouped")
-    names = materialise(accompanied.groupBy("component").agg(F.min("first_id").alias("lowest_id")), "component-names")
-    named = lookup(accompanied, names, ["component"], "inner").select("fingerprint", "lowest_id")
-    labelled = lookup(prints, materialise(named, "print-components"), ["fingerprint"])
-    return labelled.select("doc_id", "fingerprint", F.coalesce("lowest_id", "doc_id").alias("component_id"))
+    prints = fingerprint_documents(documents, shingle_words)
+    return _with_lowest_linked(prints, "doc_id", max_distance, bucket_limit).withColumnRenamed("lowest", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The whole rows of the document with the smallest id in each component of :func:`find_near_duplicates`.
+    """Exactly one whole row of each component of :func:`find_near_duplicates`, which also defines the odd texts.
 
-    Rows go by their id: those that share one stay or go together, and those without one stay.
+    The row with the smallest id stays, where null counts as the largest, and ties go by a hash of the text. Each row
+    is judged by its own text, even if it shares its id or has none, and of repeated rows at most one stays.
     """
-    components = find_near_duplicates(documents, shingle_words, max_distance)
-    return without_ids(documents, components.where("doc_id != component_id").select("doc_id"))
+    copy, *parts = spare_names(documents, "copy", "nameless", "id", "content", "repeat")
+    numbered = with_copy_numbers(documents, copy, ["doc_id"], [text_or_empty()])
+    doc_id = F.col("doc_id").cast("bigint")
+    rank = dict(zip(parts, (F.isnull(doc_id), F.zeroifnull(doc_id), F.xxhash64(text_or_empty()), F.col(copy))))
+    ranked = numbered.select(F.struct(*named(rank)).alias("rank"), text_or_empty().alias("text"))
+    prints = _fingerprints(spread_if_small(ranked, "rank"), "rank", shingle_words)
+    outranked = _with_lowest_linked(prints, "rank", max_distance, BUCKET_LIMIT).where("rank != lowest")
+    return lookup(numbered, materialise(outranked.select("rank.*"), "outranked"), rank, "anti").drop(copy)
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -73,15 +74,7 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 3) -> DataF
 
     Only A to Z are put in lower case. Repeated shingles count each time, and a text with too few words is one shingle.
     """
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            prints = b"".join(_simhash(text, shingle_words) for text in batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(prints, np.int64)})
-
-    ship_library(documents.sparkSession)
-    texts = id_and_text(documents).withColumn("text", F.col("text").cast("binary"))
-    return texts.mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
+    return _fingerprints(id_and_text(documents), "doc_id", shingle_words)
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -100,7 +93,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ]
 
 
-def link_close_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit: int = 256) -> DataFrame:
+def link_close_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Edges ``a, b`` that connect distinct, stored fingerprints exactly as all pairs within the radius would.
 
     A bucket with more than ``bucket_limit`` members is never gathered. They can differ only outside its mask, so it
@@ -128,6 +121,36 @@ def link_close_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit:
     return shared.mapInArrow(partial(_spanning_links, radius=radius), "a bigint, b bigint")
 
 
+def _fingerprints(texts: DataFrame, label: str, shingle_words: int) -> DataFrame:
+    """The ``label`` column of each row, and the ``fingerprint`` of its ``text``."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            prints = b"".join(_simhash(text, shingle_words) for text in batch["text"].to_pylist())
+            yield pa.record_batch({label: batch[label], "fingerprint": np.frombuffer(prints, np.int64)})
+
+    ship_library(texts.sparkSession)
+    schema = f"{label} {texts.schema[label].dataType.simpleString()}, fingerprint bigint"
+    return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(fingerprint, schema)
+
+
+def _with_lowest_linked(prints: DataFrame, label: str, radius: int, bucket_limit: int) -> DataFrame:
+    """Each row's ``label`` and ``fingerprint``, and the ``lowest`` label in its component."""
+    prints = materialise(prints, "fingerprints")
+    classes = prints.groupBy("fingerprint").agg(F.min(label).alias("first"), F.count("*").alias("members"))
+    classes = materialise(classes, "print-classes")
+    links = link_close_fingerprints(classes.select("fingerprint"), radius, bucket_limit)
+
+    # Most documents are alone and name their own component, so only the others' names are joined back.
+    linked = lookup(classes, connected_components(links).toDF("fingerprint", "component"), ["fingerprint"])
+    accompanied = linked.where("component IS NOT NULL OR members > 1")
+    accompanied = materialise(accompanied.withColumn("component", F.coalesce("component", "fingerprint")), "grouped")
+    names = materialise(accompanied.groupBy("component").agg(F.min("first").alias("lowest")), "component-names")
+    by_print = lookup(accompanied, names, ["component"], "inner").select("fingerprint", "lowest")
+    labelled = lookup(prints, materialise(by_print, "print-components"), ["fingerprint"])
+    return labelled.select(label, "fingerprint", F.coalesce("lowest", label).alias("lowest"))
+
+
 def _family_entry(radius: int, mask: int) -> tuple[np.int64, np.ndarray]:
     return np.int64(mask), np.array(covering_masks(radius, mask), np.int64)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -85,11 +86,18 @@ def test_components_equal_those_from_comparing_all_pairs(request, rows, session)
     assert rows_of(find_near_duplicates(documents(request.getfixturevalue(session), rows))) == expected
 
 
-def test_one_document_of_each_component_stays(spark, rows):
-    given = documents(spark, rows)
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_exactly_one_row_of_each_component_stays(request, rows, session):
+    shared_ids = [(7000, "a copy"), (7001, "A COPY"), (7001, "its own text"), (7002, "tie"), (7002, "TIE")]
+    rows = [*rows, *shared_ids, (None, "LOST"), (None, "nameless and alone")]
+    given = documents(request.getfixturevalue(session), rows)
     kept = drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes
-    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, _, first in by_hand(rows) if doc_id in (first, None)]
+
+    prints = {text: simhash_by_hand(text) for _, text in rows}
+    component = components_by_hand(list(prints.values()), 2)
+    expected = [(group, lowest_id(i for i, text in rows if prints[text] in group)) for group in set(component.values())]
+    assert Counter((component[prints[text]], i) for i, text in rows_of(kept, "doc_id", "text")) == Counter(expected)
 
 
 def test_no_rows_give_no_rows(spark):
