@@ -7,6 +7,7 @@ Every text gets signatures such that two texts at most two edits apart are sure
 * a long text, which would have too many of those, is cut in three, as two edits spare one part (Pass-Join).
 
 Long texts with a common opening all share a part. So in a group that has many, they too go by deletions.
+The texts of a signature that is crowded all the same are dealt into blocks, each of which can go to another task.
 """
 
 from __future__ import annotations
@@ -18,21 +19,28 @@ from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialise
 
 MAX_EDITS = 2
+BLOCK_TEXTS = 1000
+
+# The share of the texts that is looked at to find crowded signatures. A miss costs time, never pairs.
+_INSPECTED_SHARE = 0.02
 
 _FEW_TEXTS = 12
 _FEW_LONG_TEXTS = 500
 _SHORT_TEXT = 40
 
 
-def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
-    """Each two rows of a ``group`` whose ``text`` is at most two edits apart: ``<key>_a, <key>_b, distance``."""
+def near_pairs(rows: DataFrame, group: str, text: str, key: str, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Each two rows of a ``group`` whose ``text`` is at most two edits apart: ``<key>_a, <key>_b, distance``.
+
+    ``block_texts`` is the size of the blocks of a crowded signature. It changes the plan, never the result.
+    """
     rows = materialise(rows.select(group, text, key).toDF("group", "text", "key"), "texts")
     sizes = rows.groupBy("group").agg(
         F.count("*").alias("group_size"), F.count_if(F.length("text") > _SHORT_TEXT).alias("long_texts")
     )
     accompanied = materialise(lookup(rows, sizes.where("group_size > 1"), ["group"], "inner"), "grouped-texts")
 
-    pairs = _candidates(accompanied)
+    pairs = _candidates(accompanied, block_texts)
     for side in ("a", "b"):
         described = accompanied.selectExpr(*(f"`{column}` AS {column}_{side}" for column in rows.columns))
         pairs = pairs.join(described, f"key_{side}")
@@ -44,8 +52,30 @@ def near_pairs(rows: DataFrame, group: str, text: str, key: str) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """The keys of texts that share a signature. Signatures far outnumber texts, so each travels as one number."""
+def _candidates(texts: DataFrame, block_texts: int) -> DataFrame:
+    """The keys of texts that share a signature. Of a crowded one, every block meets all of its texts."""
+    blocks = F.ceil(F.count("*") / (_INSPECTED_SHARE * block_texts)).alias("blocks")
+    estimates = _signed(texts.sample(_INSPECTED_SHARE, seed=1)).groupBy("signature").agg(blocks)
+    crowded = materialise(estimates.where("blocks > 1"), "crowded-signatures")
+
+    left = right = _signed(texts)
+    on = ["signature"]
+    if not crowded.isEmpty():
+        counted = lookup(left, crowded, on).fillna({"blocks": 1})
+        left = counted.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+        right = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        on = [*on, "block"]
+    return (
+        left.withColumnRenamed("key", "key_a")
+        .join(right.withColumnRenamed("key", "key_b").hint("merge"), on)
+        .where("key_a < key_b")
+        .select("key_a", "key_b")
+        .distinct()
+    )
+
+
+def _signed(texts: DataFrame) -> DataFrame:
+    """A row for each ``signature`` of each ``key``. Signatures far outnumber texts, so each travels as one number."""
     length = F.length("text")
     signatures = (
         F.when(F.col("group_size") <= _FEW_TEXTS, F.array(F.lit(0).cast("bigint")))
@@ -53,14 +83,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .when(length <= _SHORT_TEXT + MAX_EDITS, F.concat(_deletion_signatures(), _part_signatures()))
         .otherwise(_part_signatures())
     )
-    signed = texts.withColumn("own", F.explode(F.array_distinct(signatures))).select(F.xxhash64("group", "own"), "key")
-    return (
-        signed.toDF("signature", "key_a")
-        .join(signed.toDF("signature", "key_b").hint("merge"), "signature")
-        .where("key_a < key_b")
-        .select("key_a", "key_b")
-        .distinct()
-    )
+    signed = texts.withColumn("own", F.explode(F.array_distinct(signatures)))
+    return signed.select(F.xxhash64("group", "own").alias("signature"), "key")
 
 
 def _deletion_signatures() -> Column:

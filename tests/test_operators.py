@@ -12,7 +12,7 @@ from staymart.operators.components import connected_components
 from staymart.operators.constraints import key_violations, orphans, with_reasons
 from staymart.operators.grouping import first_spellings, pick_survivors
 from staymart.operators.joins import lookup
-from staymart.operators.near_texts import near_pairs
+from staymart.operators.near_texts import BLOCK_TEXTS, near_pairs
 from staymart.operators.numbering import SINGLE_RANGE_ROWS, assign_keys, number_as_stored, rank_descending
 from staymart.operators.repeats import thin_repeats
 from staymart.operators.sizes import gathered_if_tiny, spread_if_small
@@ -172,8 +172,8 @@ def within_edits(a, b, edits):
     return a == b or (edits > 0 and any(within_edits(*pair, edits - 1) for pair in shorter))
 
 
-@pytest.mark.parametrize("long_strangers", [0, 520])
-def test_near_pairs_equal_those_from_comparing_all_pairs(spark, long_strangers):
+@pytest.mark.parametrize(("long_strangers", "block_texts"), [(0, BLOCK_TEXTS), (520, BLOCK_TEXTS), (520, 10)])
+def test_near_pairs_equal_those_from_comparing_all_pairs(spark, long_strangers, block_texts):
     chance = random.Random(5)
 
     def mistyped(text):
@@ -192,7 +192,17 @@ def test_near_pairs_equal_those_from_comparing_all_pairs(spark, long_strangers):
         for (key_a, group_a, a), (key_b, group_b, b) in combinations(rows, 2)
         if group_a == group_b and within_edits(a, b, 2)
     ]
-    pairs = near_pairs(frame_of(spark, "id bigint, owner string, name string", rows), "owner", "name", "id")
+    names = frame_of(spark, "id bigint, owner string, name string", rows)
+    assert rows_of(near_pairs(names, "owner", "name", "id", block_texts)) == expected
+
+
+def test_a_crowded_signature_is_joined_in_blocks_and_loses_no_pair(shuffling_spark):
+    # Any two texts of two letters are at most two edits apart, so all of them share the empty signature.
+    texts = [a + b for a in "abcdefghijklmno" for b in "ABCDEFGHIJKLMNO"]
+    names = frame_of(shuffling_spark, "id bigint, name string", enumerate(texts)).withColumn("owner", F.lit("crowd"))
+    pairs = near_pairs(names, "owner", "name", "id", block_texts=10)
+    assert "block#" in plan_of(pairs, "simple")
+    expected = [(i, j, (a[0] != b[0]) + (a[1] != b[1])) for (i, a), (j, b) in combinations(enumerate(texts), 2)]
     assert rows_of(pairs) == expected
 
 
