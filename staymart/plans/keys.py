@@ -22,6 +22,9 @@ from staymart.plans.members import ID_DIMENSIONS, TEXT_DIMENSIONS
 from staymart.schema import Table
 from staymart.sources.warehouse import PUBLISHED
 
+# The lookups of this many texts fit into one compiled method.
+_TEXTS_PER_STEP = 3
+
 
 def key_map(members: DataFrame, table: Table, match_on: Mapping[str, Column]) -> DataFrame:
     """The table's key per match key. A ``published`` flag comes along, which saves checking the key later."""
@@ -69,17 +72,18 @@ def resolve_keys(bookings: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
 
     Rooms are looked up within the hotel, which must then be given too, once as reserved and once as assigned.
     """
-    for table, (source, _) in TEXT_DIMENSIONS.items():
+    for number, (table, (source, _)) in enumerate(TEXT_DIMENSIONS.items(), 1):
         if table in dimensions:
             keys = as_foreign_key(text_keys(dimensions[table], table), table, table.id)
             bookings = lookup(bookings, keys, {"member_key": match_key(source)})
-    bookings = codegen_break(bookings)
+        if number == _TEXTS_PER_STEP:
+            bookings = codegen_break(bookings)
     for table, source in ID_DIMENSIONS.items():
         if table in dimensions:
             keys = as_foreign_key(key_map(dimensions[table], table, {"member_id": F.col(table.id)}), table, table.id)
             bookings = lookup(bookings, keys, {"member_id": typed(source)})
     if ROOM_TYPE in dimensions:
-        rooms = room_keys(dimensions[ROOM_TYPE])
+        bookings, rooms = codegen_break(bookings), room_keys(dimensions[ROOM_TYPE])
         for role in ROOM_ROLES:
             on = {"room_hotel_id": F.col("hotel_id"), "member_key": match_key(f"{role}_room_type")}
             bookings = lookup(bookings, as_foreign_key(rooms, ROOM_TYPE, f"{role}_room_id"), on)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from staymart.concurrency import side_by_side
 from staymart.functions.bookings import claimed_history, guest_key, parsed_guest_key
+from staymart.functions.folding import match_key
 from staymart.functions.numbers import add_counts
 from staymart.model import CUSTOMER
 from staymart.operators.grouping import pick_survivors
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys
+from staymart.operators.pruning import sieve_for
 from staymart.plans.customers import GUEST_COLUMNS, customer_columns, surviving_guests
 from staymart.plans.keys import key_map, stored_name_parts
 from staymart.sources.scratch import materialise
@@ -82,7 +84,9 @@ def _parsed_identity(keys: dict[str, Column]) -> Column:
 def _matches(draft: Draft, guests: DataFrame, identity: Column) -> DataFrame:
     """Each ``stored`` record, with its place, beside each ``guest`` who has its identity among their ``identities``."""
     offers = guests.select(F.explode("identities").alias("identity"), F.struct(*_RECORD).alias("guest"))
-    customers = draft.read_built(CUSTOMER, placed=True).withColumn("identity", identity)
+    # Every identity includes the email.
+    sieve = sieve_for(draft.read_written(CUSTOMER), guests, match_key("c_email"))
+    customers = draft.read_built(CUSTOMER, placed=True, sieve=sieve).withColumn("identity", identity)
     matches = lookup(customers, offers, ["identity"], "inner").select(
         *PLACE,
         CUSTOMER.id,

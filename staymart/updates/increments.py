@@ -52,7 +52,9 @@ def guest_keys(batch: str) -> Table:
 
 
 def last_reservation_key(tables: Snapshot) -> int:
-    stored = highest_key(tables.read_built(RESERVATION).select(RESERVATION.id))
+    """The highest key given out so far. Those of retired rows count, as they are never given out again."""
+    parts = (RESERVATION, RESERVATION.quarantine)
+    stored = highest_key(*(tables.read_written(part).select(RESERVATION.id) for part in parts))
     return max(stored, tables.marks.get(LAST_KEY_MARK, stored))
 
 
@@ -124,7 +126,11 @@ def extend_dimensions(draft: Draft, staging: DataFrame, keys: Table, key_holders
 
     New keys lie above all that the ``key_holders`` have or point to.
     """
-    stored = {table: _stored_or_implied(draft, table) for table in key_holders}
+    # The customers only tell which keys are taken, and a retired record has passed its key on to a newer one.
+    stored = {
+        table: draft.read_written(table) if table == CUSTOMER else _stored_or_implied(draft, table)
+        for table in key_holders
+    }
     merges.merge_dimensions(
         draft, staging, stored, lambda after: draft.write(keys, guests.merge_as_built(draft, staging, after))
     )

@@ -13,7 +13,7 @@ from staymart.concurrency import side_by_side
 from staymart.model import BOOKING_COLUMNS, BOOKING_VERSIONS, RESERVATION, RESERVATION_ROOM
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys, highest_key
-from staymart.operators.pruning import near_keys
+from staymart.operators.pruning import near_keys, sieve_for
 from staymart.plans.dimensions import DIMENSIONS
 from staymart.plans.fact import build_bridge, reservation_rows
 from staymart.schema import Table
@@ -64,16 +64,18 @@ def _retire_superseded(draft: Draft, messages: DataFrame) -> DataFrame:
     latest = latest_message(["message_id", "changed_at", "change_kind", *BOOKING_COLUMNS]).alias("latest")
     offered = messages.groupBy(F.col("booking_ref").alias("src_row")).agg(latest).select("src_row", "latest.*")
     refs = messages.select(F.col("booking_ref").alias("src_row"))
-    nearby = near_keys(draft.read_or_empty(RESERVATION), refs)
+    nearby = near_keys(draft.read_written(RESERVATION), refs)
 
     recency = F.struct("changed_at", "message_id")
     known = read_current(draft, BOOKING_VERSIONS, only=refs, within=nearby)
     known = known.select("src_row", recency.alias("applied"), RESERVATION.id, "built_id")
     newer = offered.join(known, "src_row", "left").where(F.isnull("applied") | (recency > F.col("applied")))
     newer = materialise(newer, "newer-messages")
+    touched = newer.select("src_row")
+    sieve = sieve_for(draft.read_written(RESERVATION), touched, F.col("src_row").cast("bigint"))
 
     def retire(table: Table) -> DataFrame:
-        rows = lookup(draft.read_built(table, placed=True).where(nearby), newer.select("src_row"), ["src_row"], "semi")
+        rows = lookup(draft.read_built(table, placed=True, sieve=sieve).where(nearby), touched, ["src_row"], "semi")
         rows = materialise(rows.select(*PLACE, "src_row", RESERVATION.id), "superseded")
         draft.retire(table, rows)
         return rows

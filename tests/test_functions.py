@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.functions import folding
 from staymart.functions.codes import decode, format_code, repair_code
 from staymart.functions.dates import parse_date
 from staymart.functions.folding import match_key, unaccented_lower
@@ -156,3 +157,16 @@ def test_match_keys_group_texts_as_the_unicode_collation_does(spark):
         return rows_of(rows.groupBy(key).agg(F.sort_array(F.collect_list("text")).alias("texts")), "texts")
 
     assert groups(match_key("text")) == groups(F.collate("text", "UNICODE_CI_AI"))
+
+
+def test_accented_latin_text_gets_its_key_without_the_collator(check, monkeypatch):
+    monkeypatch.setattr(folding, "_spelled", lambda sort_key: F.lit("collated"))
+    check({"Hôtel BJØRN": "hotel bjorn", "Łódź": "lodz", "Jose\u0301 ": "jose ", "Straße": "collated"}, match_key)
+
+
+def test_every_two_latin_characters_have_the_key_that_the_collator_gives(spark):
+    codes = (*range(0x180), *range(0x300, 0x370))
+    chars = frame_of(spark, "a string", [(chr(code),) for code in codes])
+    text = F.concat("a", "b")
+    collated = F.concat(F.lit("\N{SOFT HYPHEN}"), text)
+    assert rows_of(chars.crossJoin(chars.toDF("b")).where(match_key(text) != match_key(collated))) == []

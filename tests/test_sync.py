@@ -4,11 +4,15 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymart.model import BOOKING_FEED, CUSTOMER, HOTEL, RESERVATION, RESERVATION_ROOM, STAGING
 from staymart.operators.constraints import orphans
+from staymart.operators.pruning import sieve_for
+from staymart.operators.sizes import BROADCAST_LIMIT_SETTING
 from staymart.plain_sql import statement
 from staymart.plans.build import build_from_staging
+from staymart.sources.warehouse import Warehouse
 from staymart.streaming.queries import sync_warehouse
 from staymart.updates import compaction
 from staymart.updates.sync import apply_messages, read_synced
@@ -68,3 +72,16 @@ def test_the_synced_fact_has_each_bookings_latest_state(spark, request, folder):
     assert len(fact["reservation_id"].drop_null().unique()) == len(fact)
     for row in fact.to_pylist():
         assert row["built_id"] == (row["reservation_id"] if row["booking_ref"] in staged else None)
+
+
+def test_a_sieved_read_keeps_the_live_rows_of_a_batch_and_few_others(shuffling_spark):
+    shuffling_spark.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    draft = Warehouse(shuffling_spark).begin()
+    stored = shuffling_spark.range(20_000).selectExpr("id AS reservation_id", "nullif(id, 0) AS src_row")
+    draft.write(RESERVATION, stored)
+    draft.retire(RESERVATION, draft.read_built(RESERVATION, placed=True).where("src_row = 100"))
+    batch = shuffling_spark.range(0, 20_000, 100).selectExpr("nullif(id, 0) AS src_row")
+    sieve = sieve_for(draft.read_written(RESERVATION), batch, F.col("src_row"))
+    kept = [key for (key,) in rows_of(draft.read_built(RESERVATION, sieve=sieve), "reservation_id")]
+    assert [key for key in kept if key % 100 == 0] == [0, *range(200, 20_000, 100)]
+    assert len(kept) < 1000
