@@ -85,6 +85,18 @@ def rank_descending(rows: DataFrame, measure: str, name: str) -> DataFrame:
     return lookup(stored, ranks, {"_negated": -F.col(measure)})
 
 
+def sort_by_position(rows: DataFrame, position: str, order_source: DataFrame) -> DataFrame:
+    """As ``orderBy`` on an integer column, nulls first, for rows that are costly to compute.
+
+    Spark would compute them all a second time to plan its ranges. These come from the stored ``order_source``.
+    """
+    cuts = [] if is_tiny(order_source) else _cuts(order_source, position, order_source.count())
+    if not cuts:
+        return rows.orderBy(position)
+    ranged = _with_range(rows, position, cuts).repartitionById(len(cuts) + 1, F.zeroifnull("_range"))
+    return ranged.drop("_range").sortWithinPartitions(position)
+
+
 def highest_key(*columns: DataFrame) -> int:
     """The greatest value in any of the one-column frames, or 0 if they hold none."""
     (highest,) = union_all(column.toDF("used") for column in columns).agg(F.max("used")).first()
@@ -104,15 +116,18 @@ def _sum_by_ranges(
         # One range for all rows. They are shuffled to it, so whatever finds them still runs in parallel.
         ranged, offset = rows.withColumn("_range", F.pmod(F.hash(order[0]), F.lit(1))), F.lit(start)
     else:
-        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_range")
-        totals = dict(ranges.transform(source).groupBy("_range").agg(F.sum(weight)).collect())
+        totals = dict(_with_range(source, order[0], cuts).groupBy("_range").agg(F.sum(weight)).collect())
         offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=start))
         offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]
-        ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
-        ranged = ranged.repartitionById(len(offsets), "_range")
+        ranged = _with_range(rows, order[0], cuts).repartitionById(len(offsets), "_range")
     return ranged.withColumn(name, F.sum(weight).over(so_far) + offset).drop("_range")
 
 
+def _with_range(rows: DataFrame, column: str, cuts: list[float]) -> DataFrame:
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_range")
+    return ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+
+
 def _cuts(rows: DataFrame, column: str, row_count: int) -> list[float]:
     """Values that divide a column into ranges of similar size, from a sample of bounded size."""
     if row_count <= SINGLE_RANGE_ROWS:

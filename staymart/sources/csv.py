@@ -107,15 +107,15 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field], layout: CsvLayout = C
     Nothing is trimmed, and '' is not null.
     """
     texts = F.col("texts")
-    without_markers = F.transform(texts, lambda text: F.when(~text.isin(*_NULL_MARKERS), text))
     well_formed = (F.size(texts) == len(fields) + 1) & (F.element_at(texts, -1) == "")
-    rows = lines.withColumn("texts", _split("line", layout)).withColumns(
-        {"texts": F.when(well_formed, without_markers), "unfit_field": F.lit(None)}
-    )
+    split = lines.withColumn("texts", _split("line", layout))
+    rows = codegen_break(split.withColumns({"texts": F.when(well_formed, texts), "unfit_field": F.lit(None)}))
     for some in batched(enumerate(fields), _FIELDS_PER_STEP):
         misfits = " ".join(_misfit_case(field, at) for at, field in some)
-        typed = rows.selectExpr("*", *(f"{_value_of(field, at)} AS `{field.name}`" for at, field in some))
-        rows = codegen_break(typed.withColumn("unfit_field", F.expr(f"coalesce(unfit_field, CASE {misfits} END)")))
+        given = rows.selectExpr("*", *(f"{_text_at(at)} AS _text_{at}" for at, _ in some))
+        typed = given.selectExpr("*", *(f"{_value_of(field, at)} AS `{field.name}`" for at, field in some))
+        checked = typed.withColumn("unfit_field", F.expr(f"coalesce(unfit_field, CASE {misfits} END)"))
+        rows = codegen_break(checked.drop(*(f"_text_{at}" for at, _ in some)))
 
     is_header, is_unfit = F.col("line_no") <= layout.skipped_rows, F.isnotnull("unfit_field")
     reason = F.when(is_header, HEADER).when(texts.isNull(), MALFORMED).when(is_unfit, UNFIT)
@@ -131,7 +131,10 @@ def _split(column: str, layout: CsvLayout) -> Column:
     next_field = rf"\G(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}|([^{quote}{end}]*+)){end}"
     # No line holds a line feed, so that can stand in for the separators between fields.
     unquoted = F.replace(F.regexp_replace(record, next_field, "$1$2\n"), F.lit(layout.quote * 2), F.lit(layout.quote))
-    return F.when(line.contains(layout.quote), F.split(unquoted, "\n")).otherwise(F.split(record, end))
+    # Quotes that enclose neither a separator nor a quote can simply be dropped, which is far cheaper.
+    simply_quoted = rf"\A(?:{quote}[^{quote}{end}]*+{quote}{end}|[^{quote}{end}]*+{end})*+\z"
+    is_simple = ~line.contains(layout.quote) | record.rlike(simply_quoted)
+    return F.when(is_simple, F.split(F.replace(record, F.lit(layout.quote)), end)).otherwise(F.split(unquoted, "\n"))
 
 
 def _file_name(uri: str) -> Column:
@@ -143,9 +146,16 @@ def _file_name(uri: str) -> Column:
     return F.when(name.startswith("file_name="), unescape(partition_value)).otherwise(name)
 
 
+def _text_at(at: int) -> str:
+    """SQL for the text at a position, which is null if it is a null marker."""
+    text = f"get(texts, {at})"
+    markers = ", ".join(f"r'{marker}'" for marker in _NULL_MARKERS)
+    return f"IF({text} IN ({markers}), NULL, {text})"
+
+
 def _value_of(field: Field, at: int) -> str:
     """SQL for the value of the field at a position, which is null if its text does not fit."""
-    text = f"get(texts, {at})"
+    text = f"_text_{at}"
     if field.type == "string":
         return text if field.length is None else f"IF(length({text}) <= {field.length}, {text}, NULL)"
     numeral = DECIMAL_NUMERAL if field.type.startswith("decimal") else INTEGER_NUMERAL
@@ -153,4 +163,4 @@ def _value_of(field: Field, at: int) -> str:
 
 
 def _misfit_case(field: Field, at: int) -> str:
-    return f"WHEN `{field.name}` IS NULL AND get(texts, {at}) IS NOT NULL THEN '{field.name}'"
+    return f"WHEN `{field.name}` IS NULL AND _text_{at} IS NOT NULL THEN '{field.name}'"

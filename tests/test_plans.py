@@ -7,6 +7,7 @@ import pytest
 
 from staymart.catalog import QUERIES
 from staymart.model import BOOKING_FIELDS, STAGING
+from staymart.operators.numbering import sort_by_position
 from staymart.plans.dimensions import DimensionBuilder
 from staymart.plans.extract import load_bookings
 from staymart.plans.fact import build_fact
@@ -87,3 +88,23 @@ def test_csv_lines_are_written_only_once_they_are_parsed(spark, warehouse, tmp_p
     lines = read_lines(spark.read, write_exports(tmp_path / "exports", {"a.csv": [booking_line()]}))
     *earlier, last = plans_run_by(lambda: load_bookings(warehouse.begin(), lines))
     assert "value#" in last and not any("value#" in plan for plan in earlier)
+
+
+def test_line_parsing_interprets_no_function_per_field(static_spark, awkward_dir):
+    lines = Inputs(static_spark, awkward_dir)[BOOKING_LINES]
+    assert "lambdafunction" not in plan_of(parse_lines(lines, BOOKING_FIELDS))
+
+
+def test_sorting_by_position_computes_each_row_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    stored = spark.range(30_000).selectExpr("id * 7 % 30000 AS position")
+    rows = stored.mapInArrow(counted, stored.schema).union(spark.sql("SELECT CAST(NULL AS bigint)"))
+    ordered = sort_by_position(rows, "position", stored)
+    assert [position for (position,) in ordered.collect()] == [None, *range(30_000)]
+    assert computed.value == 30_000
