@@ -15,7 +15,7 @@ from staymart.functions.bookings import claimed_history, guest_key, parsed_guest
 from staymart.functions.folding import match_key
 from staymart.functions.numbers import add_counts
 from staymart.model import CUSTOMER
-from staymart.operators.grouping import pick_survivors
+from staymart.operators.grouping import named, pick_survivors
 from staymart.operators.joins import lookup
 from staymart.operators.numbering import assign_keys
 from staymart.operators.pruning import sieve_for
@@ -23,7 +23,7 @@ from staymart.plans.customers import GUEST_COLUMNS, customer_columns, surviving_
 from staymart.plans.keys import key_map, stored_name_parts
 from staymart.sources.scratch import materialise
 from staymart.sources.warehouse import PLACE, PUBLISHED, Draft
-from staymart.updates.merges import INSERTED, KEPT, UPDATED, write_merged
+from staymart.updates.merges import ACTION, INSERTED, KEPT, UPDATED, write_merged
 
 _DESCRIPTION = [column for column in CUSTOMER.columns if column != CUSTOMER.id]
 _RECORD = ["src_row", "name", *_DESCRIPTION]
@@ -55,20 +55,23 @@ def merge_as_built(draft: Draft, staging: DataFrame, after: int) -> DataFrame:
     """
     whole, parsed = _whole_identity(), _parsed_identity(stored_name_parts())
     described = surviving_guests(staging).withColumns(customer_columns())
-    guests = materialise(described.select(*_RECORD, F.array(whole, parsed).alias("identities")), "guests")
+    guests = materialise(described.select(*_RECORD), "guests").withColumn("identities", F.array(whole, parsed))
     is_recorded = F.isnotnull("name") | (F.isnull("c_first_name") & F.isnotnull("src_row"))
     found = _matches(draft, guests, F.when(is_recorded, whole).otherwise(parsed))
-    exact = found.where("is_whole")
-    matches = exact.unionByName(found.join(exact.select("guest_row"), "guest_row", "anti"))
-    # Several whole names may parse alike, and so offer to refresh the same adopted row.
-    best = matches.groupBy(*PLACE).agg(F.min_by(F.struct(*matches.columns), _rank("guest")).alias("match"))
-    written = _write_changes(draft, best.select("match.*"), _unmatched(guests, found), after)
+    exact, loose = found.where("is_whole"), found.where("NOT is_whole")
+    matches = best = exact
+    if not loose.isEmpty():
+        settled = materialise(exact.select("guest_row").join(loose, "guest_row", "semi"), "settled-guests")
+        loose = lookup(loose, settled, ["guest_row"], "anti")
+        matches, best = exact.unionByName(loose), exact.unionByName(_best_offers(loose))
+    written = _write_changes(draft, best, _unmatched(guests, found), after)
 
     # A quarantined record that a better booking has replaced is published from now on.
     is_published = F.col(PUBLISHED) | (_merged_record() != F.col("stored"))
     returning = matches.select("guest.name", "guest.c_email", CUSTOMER.id, is_published.alias(PUBLISHED))
-    new = written.where(F.col("action") == INSERTED).select("name", "c_email", CUSTOMER.id, F.lit(True))
-    return key_map(returning.union(new), CUSTOMER, guest_key("name", "c_email"))
+    key = guest_key("name", "c_email")
+    new = written.where(F.col("action") == INSERTED).select(*named(key), CUSTOMER.id, F.lit(True).alias(PUBLISHED))
+    return key_map(returning, CUSTOMER, key).unionByName(new)
 
 
 def _whole_identity() -> Column:
@@ -87,6 +90,7 @@ def _matches(draft: Draft, guests: DataFrame, identity: Column) -> DataFrame:
     # Every identity includes the email.
     sieve = sieve_for(draft.read_written(CUSTOMER), guests, match_key("c_email"))
     customers = draft.read_built(CUSTOMER, placed=True, sieve=sieve).withColumn("identity", identity)
+    offers = sieve_for(guests, customers.select("identity"), F.col("identity"))(offers)
     matches = lookup(customers, offers, ["identity"], "inner").select(
         *PLACE,
         CUSTOMER.id,
@@ -99,6 +103,16 @@ def _matches(draft: Draft, guests: DataFrame, identity: Column) -> DataFrame:
     return materialise(matches, "customer-matches")
 
 
+def _best_offers(matches: DataFrame) -> DataFrame:
+    """The best match of each stored row. Several whole names may parse alike, and so offer to refresh the same one.
+
+    Only places and ranks are shuffled to find the rows that have several.
+    """
+    ranks = matches.groupBy(*PLACE).agg(F.min(_rank("guest"))["row"].alias("best_row"), F.count("*").alias("offers"))
+    contested = materialise(ranks.where("offers > 1").drop("offers"), "contested-customers")
+    return lookup(matches, contested, list(PLACE)).where("best_row IS NULL OR best_row = guest_row").drop("best_row")
+
+
 def _unmatched(guests: DataFrame, matches: DataFrame) -> DataFrame:
     return guests.select(*_RECORD).join(matches.select(F.col("guest_row").alias("src_row")), "src_row", "anti")
 
@@ -115,8 +129,9 @@ def _write_changes(draft: Draft, matches: DataFrame, new: DataFrame, after: int)
         lambda: assign_keys(new, CUSTOMER.id, ["src_row"], after),
     )
     rows = updates.unionByName(numbered.withColumn("action", F.lit(INSERTED)))
+    earlier_folders = len(draft.folders.get(CUSTOMER.name, []))
     write_merged(draft, CUSTOMER, rows, append=True)
-    return rows
+    return draft.read_written(CUSTOMER.with_lineage(ACTION), earlier_folders)
 
 
 def _merged_record() -> Column:

@@ -26,7 +26,7 @@ from staymart.plans.build import build_from_files
 from staymart.plans.views import flat_reservations
 from staymart.sources.inputs import Inputs
 from staymart.sources.warehouse import Warehouse
-from staymart.updates import compaction, increments, queries
+from staymart.updates import compaction, guests, increments, queries
 from staymart.updates.changes import CUSTOMER_REDIRECTS
 from staymart.updates.merges import read_merged
 from tests.samples import (
@@ -39,7 +39,7 @@ from tests.samples import (
     write_exports,
     write_tables,
 )
-from tests.support import Interrupted, fail_on_call, rows_of
+from tests.support import Interrupted, fail_on_call, plan_of, rows_of
 
 CHANGED_TABLES = {
     queries.merge_market_segments: [MARKET_SEGMENT],
@@ -202,6 +202,21 @@ def test_a_customer_merge_writes_only_the_changes(spark, warehouse, tmp_path):
     assert kept == before and written == [(7, "new"), (101, "+999-000-0001")]
 
 
+def test_guest_keys_are_read_back_instead_of_being_merged_again(spark, warehouse):
+    draft = warehouse.begin()
+    draft.write(CUSTOMER, frame(spark, CUSTOMER, [customer(1)]))
+    recorded = frame(spark, CUSTOMER, [customer(2)]).selectExpr("*", "'Ms Ana Silva' AS name", "0L AS src_row")
+    draft.write(CUSTOMER, recorded, append=True)
+    names = ["Ana Silva", "Dr. Ana Silva", "Ms Ana Silva", "Eli Lee"]
+    staged = [booking(at, name=name, phone_number=name, previous_cancellations=at) for at, name in enumerate(names, 1)]
+    keys = guests.merge_as_built(draft, frame(spark, STAGING, staged), 2)
+
+    expected = [("ana silva", 1), ("dr. ana silva", 1), ("eli lee", 3), ("ms ana silva", 2)]
+    assert rows_of(keys, "name_key", "customer_id") == expected
+    assert rows_of(draft.read(CUSTOMER), "customer_id", "c_phone_no") == list(enumerate(names[1:], 1))
+    assert "Window" not in plan_of(keys)
+
+
 def fact_files(warehouse):
     return set(Path(warehouse.location).glob(f"tables/{RESERVATION.name}/**/*.parquet"))
 
