@@ -19,8 +19,10 @@ from staymart.sources.scratch import materialise
 # A table of at most this many rows is not worth dividing.
 SINGLE_RANGE_ROWS = 10_000
 
-# These bound what is collected to plan the ranges: two million numbers, reached at 200 billion rows.
-_TARGET_RANGE_ROWS = 4_000_000
+# A task holds its range up to three times: to sort it, to sum it, and to divide it among the files that it writes.
+_TARGET_RANGE_ROWS = 400_000
+
+# These bound what is collected to plan the ranges: two million numbers, reached at 20 billion rows.
 _MOST_RANGES = 50_000
 _SAMPLES_PER_RANGE = 40
 
@@ -133,7 +135,7 @@ def _cuts(rows: DataFrame, column: str, row_count: int) -> list[float]:
     if row_count <= SINGLE_RANGE_ROWS:
         return []
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / SINGLE_RANGE_ROWS))
-    range_count = min(max(2, busy_cores, row_count // _TARGET_RANGE_ROWS), _MOST_RANGES)
+    range_count = min(max(2, busy_cores, math.ceil(row_count / _TARGET_RANGE_ROWS)), _MOST_RANGES)
     fraction = range_count * _SAMPLES_PER_RANGE / row_count
     sample = sorted(float(value) for (value,) in rows.select(column).sample(fraction, seed=1).collect())
     return sorted({sample[len(sample) * index // range_count] for index in range(1, range_count)})

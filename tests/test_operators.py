@@ -1,6 +1,7 @@
 """The generic operators against plain Python, on random rows with hot keys and nulls."""
 
 import random
+import re
 from functools import cache
 from itertools import combinations
 
@@ -88,6 +89,13 @@ def test_keys_of_a_large_table_are_assigned_by_many_tasks(spark):
     assert largest_task_share(assign_keys(rows, "key", ["position"]).where("key > 0")) < 0.7
 
 
+def test_ranges_do_not_grow_with_the_table(spark):
+    row_count = 600_000 * max(2, spark.sparkContext.defaultParallelism)
+    numbered = assign_keys(spark.range(0, 2 * row_count, 2), "key", ["id"])
+    (ranges,) = re.findall(r"Exchange \w+\(.*, (\d+)\)", plan_of(numbered, "simple"))
+    assert row_count / int(ranges) <= 400_000
+
+
 def test_gapless_positions_are_numbered_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(assign_keys(spark.range(5, 10**6), "key", ["id"]))
 
