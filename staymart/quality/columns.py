@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, permutations
 
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 
 from staymart.functions.folding import match_key
 from staymart.functions.text import is_blank
-from staymart.operators.grouping import first_spellings, with_placeholders
+from staymart.operators.grouping import first_spellings, sums, with_placeholders
+
+# About the most pairs of values that one task counts, and the fewest that are worth a task.
+TASK_PAIRS = 3_000_000
+_LEAST_TASK_PAIRS = 200_000
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
@@ -51,18 +56,33 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``violating_values`` occur with several dependent values, and ``violating_rows`` is the fewest rows whose
     removal would make the dependency hold. Both directions of a pair share one count of value combinations.
+
+    Nearly every combination may be distinct, so each step works on parts of a fixed size, whose number grows with
+    the rows. Each part is aggregated before its rows move on, so a frequent value costs no more than a rare one.
     """
     pairs = list(combinations(columns, 2))
-    keys = rows.select(*(match_key(column).alias(column) for column in columns))
+    cell_count, cores = rows.count() * len(pairs), rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, cell_count // _LEAST_TASK_PAIRS), math.ceil(cell_count / TASK_PAIRS))
+
+    def dealt(frame: DataFrame, *by: Column | str) -> DataFrame:
+        return frame.withColumn("_part", F.pmod(F.hash(*by), F.lit(parts))).repartitionById(parts, "_part")
+
+    texts = dealt(rows.select(*columns), *columns, F.spark_partition_id())
+    keys = texts.select("_part", *(match_key(column).alias(column) for column in columns))
     cells = ", ".join(f"struct({index} AS pair, `{a}` AS a, `{b}` AS b)" for index, (a, b) in enumerate(pairs))
+    seen = keys.selectExpr("_part", f"inline(array({cells}))").dropna().groupBy("_part", "pair", "a", "b").count()
+    per_part = (
+        dealt(seen, "pair", "a", "b")
+        .groupBy("_part", "pair", "a", "b")
+        .agg(*sums("count"))
+        .selectExpr("_part", "stack(2, 2 * pair, a, 2 * pair + 1, b) AS (direction, value)", "count")
+        .groupBy("_part", "direction", "value")
+        .agg(*sums("count"), F.max("count").alias("commonest"))
+    )
     per_value = (
-        keys.selectExpr(f"inline(array({cells}))")
-        .dropna()
-        .groupBy("pair", "a", "b")
-        .count()
-        .selectExpr("stack(2, 2 * pair, a, 2 * pair + 1, b) AS (direction, value)", "count")
+        per_part.repartition(parts, "direction", "value")
         .groupBy("direction", "value")
-        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .agg((F.sum("count") - F.max("commonest")).alias("strays"))
     )
     determinants = F.lit([name for pair in pairs for name in pair])[F.col("direction")]
     dependents = F.lit([name for pair in pairs for name in reversed(pair)])[F.col("direction")]

@@ -1,16 +1,18 @@
 """What the profiles and screens do beyond returning the right rows: their order, and what they store."""
 
+import re
+
 import pytest
 
 from staymart.model import BOOKING_FEED, COUNTRY, HOTEL, ROOM_TYPE, STAGING
 from staymart.plans.extract import rejected_lines
 from staymart.plans.queries import load_country_csv
-from staymart.quality import queries
+from staymart.quality import columns, queries
 from staymart.quality.bookings import exact_copies
 from staymart.sources.inputs import BOOKING_LINES, Inputs
 from staymart.streaming.queries import release_held_messages
 from tests.samples import BOOKING_HEADER, booking, booking_line, message, write_tables
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -97,3 +99,14 @@ def test_altered_values_by_hand(spark, few_rows):
 
 def test_released_messages_by_hand(spark, few_rows):
     assert rows_of(release_held_messages(spark, few_rows)) == [(2, 2, "Birch Inn", True), (3, 3, None, False)]
+
+
+@pytest.mark.parametrize("row_count", [600, 1200])
+def test_dependencies_are_counted_in_more_parts_as_rows_grow(shuffling_spark, monkeypatch, row_count):
+    monkeypatch.setattr(columns, "TASK_PAIRS", 100)
+    rows = shuffling_spark.range(row_count).selectExpr("string(id div 3) AS guest", "string(sign(id % 3)) AS room")
+    counted = columns.dependencies(rows, ["guest", "room"])
+    _, *steps = re.findall(r"Exchange \w+\(.*, (\d+)\)", plan_of(counted, "simple"))
+    assert steps == [str(row_count // 100)] * 3
+    guests = row_count // 3
+    assert rows_of(counted) == [("guest", "room", guests, guests, guests), ("room", "guest", 2, 2, row_count - 3)]
